@@ -1,0 +1,9 @@
+-- Distinct results that break no rule of their own request.
+SELECT x.*, r.business_employee_id, r.course_code, r.request_status AS stored_status
+FROM (SELECT DISTINCT * FROM exam_results) x
+JOIN requests r USING (training_request_id)
+WHERE r.enrollment_date <= DATE '2025-01-01'
+    AND x.request_status IN ('Pending', 'Completed', 'Failed', 'Expired')
+    AND (x.exam_date >= r.enrollment_date) IS NOT FALSE
+    AND (x.score BETWEEN 0 AND 100) IS NOT FALSE
+    AND (x.certification_expiry_date >= x.exam_date) IS NOT FALSE
