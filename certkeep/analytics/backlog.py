@@ -19,9 +19,9 @@ from certkeep.domain import (
     WAIVED,
 )
 from certkeep.functions.dates import days_overdue
-from certkeep.functions.labels import is_compliant
+from certkeep.functions.labels import is_active, is_compliant
 from certkeep.functions.text import first_match, is_blank
-from certkeep.operators.joins import current_members
+from certkeep.operators.joins import current_members, semi_join_active
 from certkeep.operators.skew import lacking, lookup, top_per_key
 from certkeep.sources.tables import Tables
 
@@ -69,6 +69,19 @@ def most_overdue_per_department(t: Tables, today: date, count: int) -> DataFrame
     )
 
 
+def superseded_queue_items(t: Tables) -> DataFrame:
+    """The open items whose employee has enrolled again since, so that a waiver would be refused.
+
+    Items whose own request is still active are left out; the next sweep deals with those first.
+    """
+    closed = t.requests.where(~is_active(F.col("request_status")))
+    items = _open_items(t).select("queue_id", REQUEST_ID, "expiry_date", "queue_status")
+    lapsed = items.join(closed.select(REQUEST_ID, *EMPLOYEE_COURSE), REQUEST_ID)
+    return semi_join_active(lapsed, t.requests).select(
+        "queue_id", REQUEST_ID, *EMPLOYEE_COURSE, "expiry_date", "queue_status"
+    )
+
+
 def reviewer_activity(t: Tables) -> DataFrame:
     """Per signature, the decisions sent, the share of waivers and how long the items had waited."""
     decision = F.col("review_decision")

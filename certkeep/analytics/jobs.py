@@ -83,6 +83,11 @@ def most_overdue_per_department(
     return backlog.most_overdue_per_department(Tables.read(spark, folder), today, count)
 
 
+def superseded_queue_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Find open queue items that can be closed, because the employee has enrolled again."""
+    return backlog.superseded_queue_items(Tables.read(spark, folder))
+
+
 def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the people who sign review decisions by what they decide, and how late."""
     return backlog.reviewer_activity(Tables.read(spark, folder))

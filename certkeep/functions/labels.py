@@ -31,7 +31,7 @@ NOT_GRADED = "Not Graded"
 
 def score_class(score: Column) -> Column:
     """Pass, Conditional, Fail or Not Graded, judged on the score at two decimal places."""
-    stored = F.round(score, 2)
+    stored = score.cast("decimal(5,2)")
     classes = {label: stored >= floor for label, floor in SCORE_CLASSES.items()}
     return first_match({NOT_GRADED: score.isNull(), **classes}, otherwise=LOWEST_CLASS)
 

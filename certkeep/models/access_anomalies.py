@@ -7,30 +7,34 @@ from certkeep.access.permissions import OPERATION, audit_access, with_grantees
 from certkeep.functions.text import first_match
 from certkeep.operators.numbering import Ordered
 from certkeep.operators.skew import lookup
-from certkeep.sources.files import materialize
+from certkeep.sources.scratch import materialize
 from certkeep.sources.tables import Tables
 
 NO_ROLE = "(none)"
-SIGNALS = ("rare_operations", "unusual_hours", "volume", "refusals")
+_HABITS = {"rare_operation": "operation", "unusual_hour": "time_slot"}
+SIGNALS = (*_HABITS, "volume", "refusals")
 # Added to each signal's variance, so that a role which never varies is not alarmed by a trifle.
 _VARIANCE_FLOOR = 0.25
-_LOGIN_DAY = ("role", "login", "day")
 
 
 def access_anomaly_scores(t: Tables) -> DataFrame:
     """Every login and day, ranked by how far it lies above what is usual for the login's role.
 
-    Four signals are measured per day: how rare its operations and its hours are in the role, how
-    many attempts it had and how many were refused. Each is standardized within the role. The score
-    is the length of their positive parts, and ``main_signal`` names the largest.
+    Four signals are measured per day: its rarest operation and its rarest hour in the role, the
+    number of attempts and the number refused. Each is standardized within the role. The score is
+    the length of their positive parts, and ``main_signal`` names the largest.
     """
     activity = materialize(_activity(t))
-    counts = activity.groupBy(*_LOGIN_DAY).agg(
-        F.sum("attempts").alias("attempt_count"), F.sum("refused").alias("refused_count")
-    )
+    rated = activity
+    for signal, habit in _HABITS.items():
+        rated = lookup(rated, _rarities(activity, habit, signal), ["role", habit])
     days = materialize(
-        counts.join(_surprise(activity, "operation", "rare_operations"), list(_LOGIN_DAY))
-        .join(_surprise(activity, "time_slot", "unusual_hours"), list(_LOGIN_DAY))
+        rated.groupBy("role", "login", "day")
+        .agg(
+            F.sum("attempts").alias("attempt_count"),
+            F.sum("refused").alias("refused_count"),
+            *(F.max(signal).alias(signal) for signal in _HABITS),
+        )
         .withColumns({"volume": F.log("attempt_count"), "refusals": F.log1p("refused_count")})
     )
     norms = days.groupBy("role").agg(
@@ -71,24 +75,21 @@ def _activity(t: Tables) -> DataFrame:
         "login",
         "day",
         "time_slot",
-        F.struct(*OPERATION).alias("operation"),
+        F.concat_ws(" ", *OPERATION).alias("operation"),
         F.col("count").alias("attempts"),
         F.expr("if(allowed, 0, count)").alias("refused"),
     )
 
 
-def _surprise(activity: DataFrame, habit: str, signal: str) -> DataFrame:
-    """Per login and day, the log of how much its distinct habits surprise in the role.
+def _rarities(activity: DataFrame, habit: str, signal: str) -> DataFrame:
+    """Per role and value of a habit, minus the log of its share of the role's activity.
 
-    Habits count once per login and day, so a burst of attempts cannot make itself look usual.
+    Repeats within a slot count once, so a burst of attempts cannot make itself look usual.
     """
-    shown = activity.select(*_LOGIN_DAY, habit).distinct()
-    role_days = shown.select(*_LOGIN_DAY).distinct().groupBy("role").agg(F.count("*").alias("days"))
-    rarities = lookup(shown.groupBy("role", habit).count(), role_days, ["role"]).select(
-        "role", habit, F.log(F.col("days") / F.col("count")).alias("rarity")
-    )
-    rated = lookup(shown, rarities, ["role", habit])
-    return rated.groupBy(*_LOGIN_DAY).agg(F.log1p(F.sum("rarity")).alias(signal))
+    counts = activity.groupBy("role", habit).count()
+    totals = counts.groupBy("role").agg(F.sum("count").alias("total"))
+    rarity = F.log(F.col("total") / F.col("count"))
+    return lookup(counts, totals, ["role"]).select("role", habit, rarity.alias(signal))
 
 
 def _excess(signal: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from certkeep.domain import EMPLOYEE_ID
 from certkeep.models.limits import collect_courses
 from certkeep.models.recommendations import course_profiles
-from certkeep.sources.files import materialize
+from certkeep.sources.scratch import materialize
 from certkeep.sources.tables import Tables
 
 ITERATIONS = 10

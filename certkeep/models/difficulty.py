@@ -16,7 +16,7 @@ from certkeep.domain import EMPLOYEE_ID
 from certkeep.functions.labels import is_valid_score
 from certkeep.models.limits import collect_courses
 from certkeep.operators.numbering import Ordered, literal_array
-from certkeep.sources.files import materialize
+from certkeep.sources.scratch import materialize
 
 # The weight of the squared effects, in exams: someone with this many keeps half their deviation.
 PENALTY = 5.0

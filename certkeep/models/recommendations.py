@@ -10,7 +10,7 @@ from certkeep.models.limits import collect_courses
 from certkeep.operators.joins import active_employees
 from certkeep.operators.numbering import literal_array
 from certkeep.operators.skew import flag_matches, lookup
-from certkeep.sources.files import materialize
+from certkeep.sources.scratch import materialize
 from certkeep.sources.tables import Tables
 
 

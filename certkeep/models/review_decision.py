@@ -9,7 +9,7 @@ from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, RE_ENROLL, TERMINATED,
 from certkeep.functions.text import translate
 from certkeep.operators import joins
 from certkeep.operators.skew import flag_matches, lookup
-from certkeep.sources.files import materialize
+from certkeep.sources.scratch import materialize
 from certkeep.sources.tables import Tables
 
 PROBABILITIES = {RE_ENROLL: "p_reenroll", WAIVED: "p_waived", TERMINATED: "p_terminated"}
@@ -56,18 +56,21 @@ def predict_review_decision(t: Tables, cutoff: date) -> DataFrame:
         *(F.count_if(is_past & (decision == name)).alias(p) for name, p in PROBABILITIES.items()),
     )
 
-    def chance(column: str, depth: int) -> Column:
+    def chance(column: str) -> Column:
         estimate = F.lit(1 / len(PROBABILITIES))
-        for level in range(depth + 1):
-            node = Window.partitionBy(*FEATURES[:level])
+        for depth in range(len(FEATURES) + 1):
+            node = Window.partitionBy(*FEATURES[:depth])
             hits, size = F.sum(column).over(node), F.sum("case_count").over(node)
             estimate = (hits + estimate * PRIOR_CASES) / (size + PRIOR_CASES)
-        return estimate
+        return estimate.alias(column)
+
+    def overall_share(column: str) -> Column:
+        return F.expr(f"try_divide(sum({column}) OVER (), sum(case_count) OVER ())").alias(column)
 
     model = kinds.select(
         *FEATURES,
-        *(chance(p, len(FEATURES)).alias(p) for p in PROBABILITIES.values()),
-        F.struct(*(chance(p, 0).alias(p) for p in PROBABILITIES.values())).alias("usual"),
+        *map(chance, PROBABILITIES.values()),
+        F.struct(*map(overall_share, PROBABILITIES.values())).alias("usual"),
     )
     usual = translate(decision, {name: F.col(f"usual.{p}") for name, p in PROBABILITIES.items()})
     return lookup(cases.where(~is_past), model, FEATURES, "inner").select(

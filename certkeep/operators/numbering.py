@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from certkeep.sources.files import materialize
+from certkeep.sources.scratch import checkpoint
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = 2**33 - 1
@@ -31,7 +31,7 @@ class Ordered:
     @classmethod
     def by(cls, rows: DataFrame, *order_by: Column | str) -> Ordered:
         """Sort by columns that together are unique, which also spreads any hot value."""
-        return cls(materialize(rows.orderBy(*order_by)))
+        return cls(checkpoint(rows.orderBy(*order_by)))
 
     def where(self, condition: Column | str) -> Ordered:
         return Ordered(self.rows.where(condition))

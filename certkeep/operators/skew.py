@@ -75,7 +75,7 @@ def carry(
     and a second window over one row per block hands values from block to block. Positions are
     unique within a key. ``block`` must not fall as they rise; the default suits counted ids.
     """
-    direction, edge_value = (F.desc, F.min_by) if ahead else (F.asc, F.max_by)
+    direction, edge_value = (F.desc_nulls_first, F.min_by) if ahead else (F.asc, F.max_by)
 
     def nearest(partition: Sequence[str], order: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(direction(order))
@@ -85,14 +85,16 @@ def carry(
     block_keys = [*keys, "_block"]
     block = F.shiftright(position, BLOCK_BITS) if block is None else block
     blocks = rows.withColumns({"_block": block, "_value": value})
+    # What is handed to a block enters it as an extra first row, the only one without a position.
     handed_in = (
         blocks.groupBy(block_keys)
         .agg(edge_value("_value", F.when(F.isnotnull("_value"), F.col(position))).alias("_value"))
-        .select(*block_keys, nearest(keys, "_block").alias("_handed_in"))
-        .where("_handed_in IS NOT NULL")
+        .select(*block_keys, nearest(keys, "_block").alias("_value"))
+        .where("_value IS NOT NULL")
     )
     return (
-        blocks.join(handed_in, block_keys, "left")
-        .withColumn(into, F.coalesce(nearest(block_keys, position), "_handed_in"))
-        .drop("_block", "_value", "_handed_in")
+        blocks.unionByName(handed_in, allowMissingColumns=True)
+        .withColumn(into, nearest(block_keys, position))
+        .where(F.isnotnull(position))
+        .drop("_block", "_value")
     )

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, REQUEST_ID
 from certkeep.functions.labels import is_active
 from certkeep.functions.text import first_match
-from certkeep.operators.mutations import update_where
 from certkeep.operators.selection import union_all
 from certkeep.operators.skew import flag_matches, lookup
 from certkeep.quality.constraints import parent_keys, row_faults
-from certkeep.sources.files import materialize
+from certkeep.sources.scratch import materialize
 from certkeep.sources.schemas import EXPIRY_QUEUE, REQUESTS, TableSpec
 from certkeep.sources.store import Changes, Store
 from certkeep.sources.tables import Tables
@@ -37,50 +36,45 @@ def load_with_quarantine(t: Tables) -> Changes:
 
     An item whose request was set aside follows it, so the loaded tables have no orphans.
     """
-    requests = _mark_repeats(
-        _mark_faults(t, REQUESTS),
-        REQUESTS,
-        EMPLOYEE_COURSE,
-        among=is_active(F.col("request_status")),
-        rule="duplicate_active",
-    )
-    items = _mark_repeats(
-        _mark_faults(t.replacing(requests=requests.where("rule IS NULL")), EXPIRY_QUEUE),
-        EXPIRY_QUEUE,
-        [REQUEST_ID],
-        among=F.lit(True),
-        rule="duplicate_request",
-    )
-    tables = {}
-    for spec, rows in zip(EXTRACTS, (requests, items)):
-        tables[spec.name] = rows.where("rule IS NULL").drop("rule")
-        tables[quarantine_of(spec)] = rows.where("rule IS NOT NULL")
-    return Changes(replace=tables)
+    active = is_active(F.col("request_status"))
+    bad_requests = _rejects(t, REQUESTS, "duplicate_active", EMPLOYEE_COURSE, among=active)
+    requests = _split(t, REQUESTS, bad_requests)
+    loaded = t.replacing(requests=requests["requests"])
+    bad_items = _rejects(loaded, EXPIRY_QUEUE, "duplicate_request", [REQUEST_ID], among=F.lit(True))
+    return Changes(replace=requests | _split(t, EXPIRY_QUEUE, bad_items))
+
 
+def _split(t: Tables, spec: TableSpec, rejects: DataFrame) -> dict[str, DataFrame]:
+    return {
+        spec.name: t[spec.name].join(rejects, spec.id_column, "left_anti"),
+        quarantine_of(spec): t[spec.name].join(rejects, spec.id_column),
+    }
+
+
+def _rejects(
+    t: Tables, spec: TableSpec, repeat_rule: str, keys: Sequence[str], among: Column
+) -> DataFrame:
+    """The id of each faulty row with the first rule that it breaks.
 
-def _mark_faults(t: Tables, spec: TableSpec) -> DataFrame:
-    """The table's rows with the first value rule or foreign key that each breaks, or null."""
+    Value rules come first, then foreign keys. Of the sound rows ``among`` which ``keys`` must be
+    unique, all but the one with the lowest id break ``repeat_rule``.
+    """
     rows, faults = t[spec.name], row_faults(spec)
     for column, parent in spec.foreign_keys.items():
         rows = flag_matches(rows, parent_keys(t, parent, column), [column], f"in_{parent}")
         faults[_ORPHAN_RULES[column]] = F.isnotnull(column) & ~F.col(f"in_{parent}")
-    return materialize(rows.select(*spec.columns, first_match(faults).alias("rule")))
-
-
-def _mark_repeats(
-    rows: DataFrame, spec: TableSpec, keys: Sequence[str], among: Column, rule: str
-) -> DataFrame:
-    """Of the sound rows ``among`` which the keys must be unique, refuse all but the lowest id."""
-    competes = F.isnull("rule") & among
+    marked = materialize(
+        rows.select(spec.id_column, *keys, first_match(faults).alias("rule"), among.alias("among"))
+    )
+    rivals = marked.where("rule IS NULL AND among")
     repeated = (
-        rows.where(competes)
-        .groupBy(*keys)
+        rivals.groupBy(*keys)
         .agg(F.min(spec.id_column).alias("first_id"), F.count("*").alias("row_count"))
         .where("row_count > 1")
     )
-    is_repeat = competes & (F.col(spec.id_column) > F.col("first_id"))
-    marked = update_where(lookup(rows, repeated, keys), is_repeat, {"rule": rule})
-    return marked.selectExpr(*spec.columns, "rule")
+    repeats = lookup(rivals, repeated, keys, "inner").where(f"{spec.id_column} > first_id")
+    rejects = [marked.where("rule IS NOT NULL"), repeats.withColumn("rule", F.lit(repeat_rule))]
+    return materialize(union_all(rejects).select(spec.id_column, "rule"))
 
 
 def load_report(store: Store) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_ID, OPEN_QUEUE_STATUSES, REQUEST_ID
 from certkeep.operators import joins
-from certkeep.operators.selection import preview, recent_rows
+from certkeep.operators.selection import optional_filters, preview, recent_rows
 from certkeep.operators.skew import top_per_key
 from certkeep.reports import catalog, departments, requests
 from certkeep.run import DEFAULT_DAY, Run
+from certkeep.sources.store import Store
 from certkeep.sources.tables import Tables, scan_table
 from certkeep.workflows.records import refusals_logged
 
@@ -136,3 +137,18 @@ def recent_items_per_employee(spark: SparkSession, folder: str, count: int = 3)
     return newest.select(
         EMPLOYEE_ID, "recency", "queue_id", "course_code", "expiry_date", "queue_status"
     )
+
+
+def recent_records(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    table: str = "notifications",
+    count: int = 10,
+    employee_id: int | None = None,
+    log_category: str | None = None,
+) -> DataFrame:
+    """Show the newest notifications, reviews or log entries that jobs have left in ``output``."""
+    rows = Store(spark, output, folder).read(table)
+    wanted = optional_filters(rows, business_employee_id=employee_id, log_category=log_category)
+    return recent_rows(wanted, rows.columns[0], count)

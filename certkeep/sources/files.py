@@ -1,37 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="certkeep-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A path inside the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/certkeep-{uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -71,6 +44,16 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.url}/{name}")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new random name, and remove that same folder afterwards."""
+        path = self._child(f"certkeep-{uuid4().hex}")
+        self._fs.mkdirs(path)
+        try:
+            yield path.toString()
+        finally:
+            self._fs.delete(path, True)
+
     def fingerprint(self, name: str) -> str:
         """A text that changes when the file or directory is rewritten or gains files."""
         path = self._child(name)

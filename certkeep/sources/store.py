@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from certkeep.operators.selection import union_all
 from certkeep.operators.skew import top_per_key
 from certkeep.session import in_parallel
-from certkeep.sources.files import Folder, scratch_folder
+from certkeep.sources.files import Folder
+from certkeep.sources.scratch import scratch_folder, workspace
 from certkeep.sources.schemas import INPUT_SPECS, SPECS
 from certkeep.sources.tables import Tables, empty_table, scan_table, table_path
 
@@ -91,7 +92,7 @@ class Changes:
 class TableFiles:
     """A table's entry in the manifest: its rows, and the keyed patches on top, oldest first."""
 
-    schema: str
+    columns: Mapping[str, str]
     parts: Sequence[str]
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
@@ -171,7 +172,8 @@ class Store:
         if stage in self._stages and self._stages[stage]["token"] == token:
             log.info("%s is already committed for %s", stage, token)
             return self.affected_counts(stage)
-        return self.commit(stage, plan(), token)
+        with workspace(self.spark):
+            return self.commit(stage, plan(), token)
 
     def affected_counts(self, stage: str) -> dict[str, int]:
         """The counts of a stage's last commit, such as rows queued or notices sent."""
@@ -185,10 +187,11 @@ class Store:
         return scan_table(self.spark, self._source, name)
 
     def _assemble(self, files: TableFiles) -> DataFrame:
-        rows = self.spark.read.schema(files.schema).parquet(*files.parts)
+        ddl = ", ".join(f"{column} {kind}" for column, kind in files.columns.items())
+        rows = self.spark.read.schema(ddl).parquet(*files.parts).selectExpr(*files.columns)
         if not files.patches:
             return rows
-        reader = self.spark.read.schema(f"{files.schema}, is_retracted boolean")
+        reader = self.spark.read.schema(f"{ddl}, is_retracted boolean")
         patches = union_all(
             reader.parquet(path).withColumn("patch_number", F.lit(number))
             for number, path in enumerate(files.patches)
@@ -203,14 +206,14 @@ class Store:
         return path
 
     def _replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
-        return TableFiles(_ddl(rows), [self._write_part(name, rows, partition_by)])
+        return TableFiles(dict(rows.dtypes), [self._write_part(name, rows, partition_by)])
 
     def _append(self, name: str, rows: DataFrame) -> TableFiles:
         if name in self._files:
             files = self._files[name]
         elif name in INPUT_SPECS and self._source is not None:
             source = Folder(self.spark, self._source).url
-            files = TableFiles(SPECS[name].ddl, [table_path(source, name)])
+            files = TableFiles(dict(self.read(name).dtypes), [table_path(source, name)])
         else:
             return self._replace(name, rows)
         _require_schema(name, files, rows)
@@ -230,10 +233,6 @@ def _manifest_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-
-
 def _require_schema(name: str, files: TableFiles, rows: DataFrame) -> None:
-    if _ddl(rows) != files.schema:
-        raise ValueError(f"{name} holds ({files.schema}), but the new rows hold ({_ddl(rows)})")
+    if dict(rows.dtypes) != files.columns:
+        raise ValueError(f"{name} holds {files.columns}, but the new rows hold {dict(rows.dtypes)}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from certkeep.access.permissions import audit_access
 from certkeep.functions.dates import hour_start
 from certkeep.operators.skew import lookup, matching
-from certkeep.sources.files import materialize
+from certkeep.sources.scratch import materialize
 from certkeep.sources.store import Changes, Merge, StateTable, Store
 
 ALERT_REFUSALS = 5

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID
+from certkeep.operators.exclusivity import blocked_steps
 from certkeep.operators.skew import matching, top_per_key
 from certkeep.rules import is_accepted
-from certkeep.sources.files import materialize
+from certkeep.sources.scratch import materialize
 from certkeep.sources.store import Changes, Merge, StateTable, Store
 from certkeep.workflows import enrollment, exams, reviews
 
@@ -93,10 +94,11 @@ def absorb_reviews(store: Store, batch: DataFrame) -> Changes:
     known = store.read(*SOUND_REVIEWS)
     sound = reviews.screen_reviews(named, batch).where(is_accepted())
     arrived = materialize(sound.select(known.columns))
-    earlier = matching(known, arrived, EMPLOYEE_COURSE)
+    earlier, rivals = (matching(rows, arrived, EMPLOYEE_COURSE) for rows in (known, t.requests))
 
-    settled = reviews.settle_reviews(arrived.unionByName(earlier).distinct(), t.requests)
-    resolved = settled.where(is_accepted()).select(store.read(*RESOLVED_ITEMS).columns)
+    commands = materialize(arrived.unionByName(earlier).distinct())
+    blocked = blocked_steps(reviews.review_steps(commands), rivals)
+    resolved = reviews.resolutions(commands, blocked).select(store.read(*RESOLVED_ITEMS).columns)
     return Changes(
         append={SOUND_REVIEWS.name: arrived},
         merge={RESOLVED_ITEMS.name: Merge(resolved, ["queue_id"], retract=earlier)},

@@ -14,7 +14,7 @@ from certkeep.operators.aggregates import request_statistics
 from certkeep.operators.joins import named_departments
 from certkeep.operators.numbering import assign_ids
 from certkeep.run import DEFAULT_DAY, Run
-from certkeep.sources.files import materialize
+from certkeep.sources.scratch import materialize
 from certkeep.sources.store import Changes, Store
 from certkeep.sources.tables import stream_table
 from certkeep.streaming import access_log, commands, followups

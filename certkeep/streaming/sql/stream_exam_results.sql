@@ -1,4 +1,5 @@
 SELECT training_request_id, cmd_id, exam_date, score, certification_expiry_date, request_status,
     request_status <> stored_status AS status_changed
-FROM (${valid_exam_results})
+FROM (${screened_exam_results})
+WHERE own_rule = 'accepted'
 QUALIFY cmd_id = max(cmd_id) OVER (PARTITION BY training_request_id)

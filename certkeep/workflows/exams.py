@@ -10,15 +10,17 @@ from certkeep.functions.dates import derive_expiry
 from certkeep.functions.labels import is_active, is_valid_score
 from certkeep.operators.exclusivity import as_steps, blocked_steps
 from certkeep.operators.joins import join_before_after
-from certkeep.operators.mutations import update_by_key, update_where
+from certkeep.operators.mutations import update_by_key
 from certkeep.operators.numbering import Ordered
-from certkeep.operators.skew import carry, flag_matches, lookup, top_per_key
-from certkeep.rules import DUPLICATE_ACTIVE, EXAM_RESULT_RULES, is_accepted
+from certkeep.operators.skew import lookup, top_per_key
+from certkeep.rules import EXAM_RESULT_RULES, is_accepted
 from certkeep.run import Run
-from certkeep.sources.files import materialize
+from certkeep.session import in_parallel
+from certkeep.sources.scratch import materialize
 from certkeep.sources.store import Changes
 from certkeep.sources.tables import Tables
 from certkeep.workflows import records
+from certkeep.workflows.statuses import refuse_blocked, unblocked, with_old_status
 
 DESK = records.CommandDesk("record_exam_results", EXAM_RESULT_RULES, "refused_exam_results")
 
@@ -48,13 +50,14 @@ def fill_missing_expiry(t: Tables, results: DataFrame) -> DataFrame:
 def screen_exam_results(t: Tables, results: DataFrame, today: date | Column) -> DataFrame:
     """Judge each distinct result against its own request alone.
 
-    Adds ``rule`` and the request's employee, course and ``stored_status``.
+    Adds ``rule``, ``new_status`` and the request's employee, course and ``stored_status``.
     """
     requests = t.requests.selectExpr(
         REQUEST_ID, *EMPLOYEE_COURSE, "enrollment_date", "request_status AS stored_status"
     )
     rows = lookup(results.distinct(), requests, [REQUEST_ID])
-    return rows.withColumn("rule", exam_result_rule(today)).drop("enrollment_date")
+    added = {"rule": exam_result_rule(today), "new_status": F.col("request_status")}
+    return rows.withColumns(added).drop("enrollment_date")
 
 
 def exam_result_rule(today: date | Column) -> Column:
@@ -71,43 +74,40 @@ def exam_result_rule(today: date | Column) -> Column:
     )
 
 
+def _blocked_results(screened: DataFrame, requests: DataFrame) -> DataFrame:
+    steps = as_steps(screened.where(is_accepted()), "cmd_id", is_active(F.col("new_status")))
+    return blocked_steps(steps, requests)
+
+
 def validate_exam_results(t: Tables, results: DataFrame, today: date) -> DataFrame:
     """Each distinct result with the first ``rule`` that it breaks, in the light of earlier ones."""
     screened = materialize(screen_exam_results(t, results, today))
-    steps = as_steps(screened.where(is_accepted()), "cmd_id", is_active(F.col("request_status")))
-    return refuse_blocked(screened, blocked_steps(steps, t.requests))
-
-
-def refuse_blocked(commands: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Refuse the commands that would have made a second request active."""
-    rows = flag_matches(commands, blocked.toDF("cmd_id"), ["cmd_id"], "blocked")
-    return update_where(rows, F.col("blocked"), {"rule": DUPLICATE_ACTIVE.name}).drop("blocked")
-
-
-def with_old_status(judged: DataFrame) -> DataFrame:
-    """Add each request's status just before the command, from the accepted ``new_status``."""
-    applied = F.when(is_accepted(), F.col("new_status"))
-    rows = carry(judged, [REQUEST_ID], "cmd_id", applied, "old_status")
-    return rows.withColumn("old_status", F.coalesce("old_status", "stored_status"))
+    return refuse_blocked(screened, _blocked_results(screened, t.requests))
 
 
 def record_exam_results(t: Tables, results: DataFrame, run: Run) -> Changes:
     """Write acceptable results over their requests, audit status changes and log the refusals.
 
-    The details are the accepted results.
+    The details are the ids of the changed requests, each with its ``results_applied``.
     """
-    validated = validate_exam_results(t, DESK.unhandled(t, results), run.today)
-    validated = with_old_status(validated.withColumn("new_status", F.col("request_status")))
-    judged = Ordered.by(validated, "cmd_id")
-    accepted = judged.where(is_accepted())
-    final_values = latest_results(accepted.rows.select(REQUEST_ID, "cmd_id", *RESULT_COLUMNS))
+    screened = materialize(screen_exam_results(t, DESK.unhandled(t, results), run.today))
+    blocked = _blocked_results(screened, t.requests)
+    applied = unblocked(screened, blocked)
+    per_request = applied.groupBy(REQUEST_ID).agg(
+        F.max_by(F.struct(*RESULT_COLUMNS), "cmd_id").alias("last"),
+        F.count("*").alias("results_applied"),
+    )
+    judged, outcomes = in_parallel(
+        results.sparkSession,
+        lambda: Ordered.by(with_old_status(refuse_blocked(screened, blocked), applied), "cmd_id"),
+        lambda: materialize(per_request),
+    )
+    final_values = outcomes.select(REQUEST_ID, "last.*")
+    accepted_count = judged.where(is_accepted()).count()
     recorded = Changes(
-        replace={"requests": update_by_key(t.requests, final_values.drop("cmd_id"), REQUEST_ID)},
-        counts={
-            "exams_recorded": accepted.count(),
-            "exams_refused": judged.count() - accepted.count(),
-        },
-        details=accepted.rows,
+        replace={"requests": update_by_key(t.requests, final_values, REQUEST_ID)},
+        counts={"exams_recorded": accepted_count, "exams_refused": judged.count() - accepted_count},
+        details=outcomes.drop("last"),
     )
     audit = records.status_audit_entry(records.sender(run))
     return recorded | DESK.answer(t, judged, results.columns, run, audit)

@@ -80,6 +80,14 @@ def enroll_missing_required(
     return changes.details
 
 
+def validate_exam_results(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
+    """Tag each exam result with the first rule that it breaks, changing nothing."""
+    t = Tables.read(spark, folder)
+    results = t.exam_results.drop("submitted_at", "submitted_by")
+    judged = exams.validate_exam_results(t, results, today)
+    return judged.select("cmd_id", "rule", exams.DESK.rules.error_number())
+
+
 def record_exam_results(
     spark: SparkSession,
     folder: str,
@@ -97,17 +105,9 @@ def record_exam_results(
     results = exams.fill_missing_expiry(t, t.exam_results) if fill_expiry else t.exam_results
     changes = exams.record_exam_results(t, results, Run.on(today, login))
     store.commit("record_exam_results", changes)
-    applied = changes.details.groupBy(REQUEST_ID).count()
-    return (
-        store.read("requests")
-        .join(applied, REQUEST_ID, "left")
-        .select(
-            REQUEST_ID,
-            *EMPLOYEE_COURSE,
-            "enrollment_date",
-            *exams.RESULT_COLUMNS,
-            F.coalesce("count", F.lit(0)).alias("results_applied"),
-        )
+    merged = store.read("requests").join(changes.details, REQUEST_ID, "left")
+    return merged.fillna(0, "results_applied").select(
+        REQUEST_ID, *EMPLOYEE_COURSE, "enrollment_date", *exams.RESULT_COLUMNS, "results_applied"
     )
 
 

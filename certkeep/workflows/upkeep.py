@@ -9,7 +9,7 @@ from certkeep.operators import mutations
 from certkeep.operators.joins import department_on, for_each_course
 from certkeep.operators.skew import lookup
 from certkeep.run import Run
-from certkeep.sources.files import materialize
+from certkeep.sources.scratch import materialize
 from certkeep.sources.schemas import REQUIREMENTS
 from certkeep.sources.store import Changes
 from certkeep.sources.tables import Tables
@@ -54,7 +54,7 @@ def purge_requests(t: Tables, before: date) -> Changes:
     The details are all requests with their ``outcome`` and ``child_count``.
     """
     is_old = F.col("request_status").isin(FAILED, EXPIRED) & (F.col("exam_date") < before)
-    judged = materialize(mutations.delete_where(t, "requests", is_old))
+    judged = mutations.delete_where(t, "requests", is_old)
     outcome = F.col("outcome")
     return Changes(
         replace={

@@ -21,6 +21,13 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def expected_rows(name: str, folder: str, columns: str) -> list[tuple]:
+    """Some columns of a statement's result, sorted."""
+    with connect(folder) as database:
+        query = f"SELECT {columns} FROM ({plain_sql.statement(name)}) ORDER BY ALL"
+        return database.sql(query).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     """Same columns, types and rows, in any order; doubles are compared to nine places."""
     with connect(folder) as database:
