@@ -50,7 +50,7 @@ def _valid_certificates(t: Tables, today: date) -> DataFrame:
 
 
 def expiry_forecast(t: Tables, today: date, horizons: Sequence[int] = (30, 60, 90)) -> DataFrame:
-    """The staff's certificates that expire within each horizon, by present department and course."""
+    """The staff's certificates expiring within each horizon, by present department and course."""
     within = {days: F.col(EXPIRY) <= warning_horizon(today, days) for days in horizons}
     staff = active_employees(t).join(current_department(t.department_history), EMPLOYEE_ID, "left")
     expiring = _valid_certificates(t, today).where(within[max(horizons)])

@@ -20,7 +20,8 @@ from certkeep.functions.text import first_match
 from certkeep.operators import joins
 from certkeep.operators.aggregates import grain
 from certkeep.operators.selection import union_all
-from certkeep.operators.skew import flag_matches
+from certkeep.operators.skew import carry, flag_matches
+from certkeep.sources.scratch import materialize
 from certkeep.sources.tables import Tables
 
 # A trend keeps its months as the bits of one number.
@@ -145,17 +146,18 @@ def compliance_trend(t: Tables, today: date, months: int) -> DataFrame:
 
 
 def transfers(history: DataFrame) -> DataFrame:
-    """Each start in a department other than the one started before, ``from_department_id``.
-
-    The window sees distinct days and departments only, so neither grows with repeated rows.
-    """
-    starts = joins.by_employee(history).select(EMPLOYEE_ID, "start_date", "department_id")
-    career = Window.partitionBy(EMPLOYEE_ID).orderBy("start_date", "department_id")
-    return (
-        starts.distinct()
-        .withColumn("from_department_id", F.lag("department_id").over(career))
-        .where("from_department_id != department_id")
+    """Each start in a department other than the one started before, ``from_department_id``."""
+    stays = joins.by_employee(history)
+    starts = stays.select(EMPLOYEE_ID, "start_date", "department_id").distinct()
+    careers = carry(
+        starts.withColumn("start", F.struct("start_date", "department_id")),
+        [EMPLOYEE_ID],
+        position="start",
+        value=F.col("department_id"),
+        into="from_department_id",
+        block=F.trunc("start_date", "month"),
     )
+    return careers.where("from_department_id != department_id").drop("start")
 
 
 def transfer_training_gaps(t: Tables) -> DataFrame:
@@ -165,7 +167,8 @@ def transfer_training_gaps(t: Tables) -> DataFrame:
     per day, instead of pairing every move with every certificate.
     """
     occasion = [*EMPLOYEE_COURSE, "start_date"]
-    needs = transfers(t.department_history).join(joins.required_courses(t), "department_id")
+    moves = materialize(transfers(t.department_history))
+    needs = moves.join(joins.required_courses(t), "department_id")
     spans = certified_spans(t.requests).withColumn("start_date", F.col("exam_date"))
     timeline = union_all([needs.select(occasion).distinct(), spans])
 

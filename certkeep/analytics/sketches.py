@@ -9,17 +9,20 @@ from certkeep.domain import EMPLOYEE_ID
 from certkeep.functions.labels import is_valid_score
 from certkeep.operators.aggregates import grain
 
-# 2 ** 15 HyperLogLog registers take 16 KB and have a standard error near 0.6 percent.
-SKETCH_BITS = 15
+# 2 ** 14 HyperLogLog registers take 8 KB and have a standard error near 0.8 percent.
+SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of scores divided by this.
 QUANTILE_ACCURACY = 1000
 # With this many counters, a frequent-items sketch is off by under 0.04 percent of all rows.
 TRACKED_LOGINS = 10_000
+# The tasks' sketches are first merged into this many, so that no one task merges them all.
+MERGE_GROUPS = 256
 
 
 def enrollment_sketches(requests: DataFrame) -> DataFrame:
     """Per department and year, the number of requests and a mergeable sketch of their employees."""
-    return requests.groupBy("department_id", F.year("enrollment_date").alias("enrollment_year")).agg(
+    year = F.year("enrollment_date").alias("enrollment_year")
+    return requests.groupBy("department_id", year).agg(
         F.count("*").alias("request_count"),
         F.hll_sketch_agg(EMPLOYEE_ID, SKETCH_BITS).alias("employee_sketch"),
     )
@@ -56,9 +59,17 @@ def busiest_logins(attempts: DataFrame, share: float) -> DataFrame:
     if not 0.004 <= share <= 1:
         raise ValueError(f"the sketch can only tell shares from 0.004 to 1 apart, not {share}")
     candidates = math.ceil(1 / (0.8 * share))
-    summary = attempts.where("login IS NOT NULL").agg(
-        F.expr(f"approx_top_k(login, {candidates}, {TRACKED_LOGINS})").alias("top"),
-        F.count("*").alias("total_attempts"),
+    groups = attempts.where("login IS NOT NULL").withColumn(
+        "merge_group", F.spark_partition_id() % MERGE_GROUPS
+    )
+    partial = groups.groupBy("merge_group").agg(
+        F.expr(f"approx_top_k_accumulate(login, {TRACKED_LOGINS})").alias("sketch"),
+        F.count("*").alias("attempts"),
+    )
+    merged = f"approx_top_k_combine(sketch, {TRACKED_LOGINS})"
+    summary = partial.agg(
+        F.expr(f"approx_top_k_estimate({merged}, {candidates})").alias("top"),
+        F.sum("attempts").alias("total_attempts"),
     )
     return (
         summary.select(F.inline("top"), "total_attempts")

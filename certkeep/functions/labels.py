@@ -7,7 +7,6 @@ its own label. ``analytics.exams.status_label_matrix`` shows them side by side.
 from datetime import date
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from certkeep.domain import (
     ACTIVE_STATUSES,

@@ -27,7 +27,7 @@ def access_anomaly_scores(t: Tables) -> DataFrame:
     activity = materialize(_activity(t))
     rated = activity
     for signal, habit in _HABITS.items():
-        rated = lookup(rated, _rarities(activity, habit, signal), ["role", habit])
+        rated = lookup(rated, materialize(_rarities(activity, habit, signal)), ["role", habit])
     days = materialize(
         rated.groupBy("role", "login", "day")
         .agg(
@@ -41,7 +41,7 @@ def access_anomaly_scores(t: Tables) -> DataFrame:
         *(F.avg(signal).alias(f"{signal}_mean") for signal in SIGNALS),
         *(F.var_pop(signal).alias(f"{signal}_variance") for signal in SIGNALS),
     )
-    standardized = lookup(days, norms, ["role"]).withColumns(
+    standardized = lookup(days, materialize(norms), ["role"]).withColumns(
         {signal: _excess(signal) for signal in SIGNALS}
     )
     strongest = F.greatest(*SIGNALS)
@@ -68,7 +68,8 @@ def _activity(t: Tables) -> DataFrame:
     attempts = t.access_attempts.dropna(subset=["login", "attempted_at"]).distinct()
     day = F.to_date("attempted_at")
     slot = F.floor(F.hour("attempted_at") / 3) + F.when(F.weekday(day) >= 5, 8).otherwise(0)
-    visits = attempts.groupBy("login", day.alias("day"), slot.alias("time_slot"), *OPERATION).count()
+    visit = ("login", day.alias("day"), slot.alias("time_slot"))
+    visits = attempts.groupBy(*visit, *OPERATION).count()
     roles = F.sort_array(F.array_remove("grantees", F.col("login")))
     return with_grantees(t, audit_access(t, visits)).select(
         F.when(F.size(roles) == 0, NO_ROLE).otherwise(F.array_join(roles, "+")).alias("role"),

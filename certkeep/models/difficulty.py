@@ -28,17 +28,21 @@ LinearMap = Callable[[np.ndarray], np.ndarray]
 
 
 def course_difficulty(requests: DataFrame, dense_courses: int = DENSE_COURSES) -> DataFrame:
-    """Per course, its exams' count and mean, and the score expected of an average employee."""
+    """Per course, its exams' count and mean, and the score expected of an average employee.
+
+    The number of courses is checked on the way, so the result is safe to broadcast.
+    """
     exams = requests.where(is_valid_score(F.col("score")))
     totals = [F.count("*").alias("exam_count"), F.sum(F.col("score").cast("double")).alias("total")]
-    courses = Ordered.by(exams.groupBy("course_code").agg(*totals), "course_code").numbered(course=-1)
+    per_course = exams.groupBy("course_code").agg(*totals)
+    courses = Ordered.by(per_course, "course_code").numbered(course=-1)
     course_rows = sorted(collect_courses(courses.select("course", "exam_count", "total")))
     _, counts, sums = np.array(course_rows, dtype=float).reshape(-1, 3).T
     mean = sums.sum() / max(counts.sum(), 1)
 
     # One row per employee, with one entry per course, however many exams they sat.
     learners = (
-        exams.join(courses.select("course_code", "course"), "course_code")
+        exams.join(F.broadcast(courses.select("course_code", "course")), "course_code")
         .groupBy(EMPLOYEE_ID, "course")
         .agg(*totals)
         .groupBy(EMPLOYEE_ID)
@@ -112,7 +116,9 @@ def _summed(cells: DataFrame, size: int) -> np.ndarray:
     return vector
 
 
-def _conjugate_gradient(multiply: LinearMap, target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+def _conjugate_gradient(
+    multiply: LinearMap, target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
     """Solve a symmetric positive definite system, preconditioned by an estimate of its diagonal."""
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal

@@ -9,6 +9,7 @@ from certkeep.analytics.exams import graded_exams
 from certkeep.domain import EMPLOYEE_ID, PASS_SCORE, REQUEST_ID
 from certkeep.models.difficulty import course_difficulty
 from certkeep.operators.skew import lookup
+from certkeep.sources.scratch import materialize
 
 # An employee's record is weighed against this many exams of an average colleague.
 PRIOR_EXAMS = 2.0
@@ -27,10 +28,10 @@ def predict_exam_pass(requests: DataFrame, cutoff: date) -> DataFrame:
     exams = graded_exams(requests)
     is_past = F.col("exam_date") < cutoff
     levels = course_difficulty(exams.where(is_past)).select("course_code", "adjusted_score")
-    exams = lookup(exams, levels, ["course_code"]).withColumn(
+    exams = exams.join(F.broadcast(levels), "course_code", "left").withColumn(
         "edge", F.col("score") - F.col("adjusted_score")
     )
-    records = (
+    records = materialize(
         exams.where(is_past)
         .groupBy(EMPLOYEE_ID)
         .agg(F.sum("edge").alias("total_edge"), F.count("*").alias("exam_count"))
@@ -69,7 +70,8 @@ def _ability(total_edge: Column, exam_count: Column) -> Column:
 def squared_errors(predictions: DataFrame, requests: DataFrame, cutoff: date) -> DataFrame:
     """The predictions' mean squared error, and that of always giving the past pass rate."""
     outcome = F.col("passed").cast("double")
-    (pass_rate,) = graded_exams(requests).where(F.col("exam_date") < cutoff).agg(F.avg(outcome)).first()
+    past = graded_exams(requests).where(F.col("exam_date") < cutoff)
+    (pass_rate,) = past.agg(F.avg(outcome)).first()
     return predictions.agg(
         F.count("*").alias("case_count"),
         F.avg((F.col("pass_probability") - outcome) ** 2).alias("model_value"),

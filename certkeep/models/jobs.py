@@ -69,7 +69,7 @@ def model_quality(
     request_cutoff: date = REQUEST_CUTOFF,
     review_cutoff: date = REVIEW_CUTOFF,
 ) -> DataFrame:
-    """Measure each model against the simplest alternative, to see whether it still earns its keep."""
+    """Measure each model against the simplest alternative, to see whether it is worth keeping."""
     t = Tables.read(spark, folder)
     measures = {
         ("predict_exam_pass", "mean_squared_error"): lambda: exam_pass.squared_errors(

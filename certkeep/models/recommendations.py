@@ -51,7 +51,7 @@ def recommend_courses(
         .groupBy("peer_group")
         .agg(F.sort_array(F.collect_list(entry))["course_code"].alias("ranking"))
     )
-    # A ranking's first places, one per course taken plus one per suggestion, hold all that is needed.
+    # One place per course already taken, plus one per suggestion, is as deep as a list is needed.
     depth = F.size("courses") + count
     candidates = F.concat(
         F.slice(F.coalesce("ranking", F.array()), 1, depth),

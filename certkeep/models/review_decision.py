@@ -56,6 +56,7 @@ def predict_review_decision(t: Tables, cutoff: date) -> DataFrame:
         *(F.count_if(is_past & (decision == name)).alias(p) for name, p in PROBABILITIES.items()),
     )
 
+    # The windows and the broadcast below see only the kinds, of which there are at most 40.
     def chance(column: str) -> Column:
         estimate = F.lit(1 / len(PROBABILITIES))
         for depth in range(len(FEATURES) + 1):
@@ -73,7 +74,7 @@ def predict_review_decision(t: Tables, cutoff: date) -> DataFrame:
         F.struct(*map(overall_share, PROBABILITIES.values())).alias("usual"),
     )
     usual = translate(decision, {name: F.col(f"usual.{p}") for name, p in PROBABILITIES.items()})
-    return lookup(cases.where(~is_past), model, FEATURES, "inner").select(
+    return cases.where(~is_past).join(F.broadcast(model), list(FEATURES)).select(
         "cmd_id", "review_decision", *PROBABILITIES.values(), usual.alias("usual_chance")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A block of unique ids holds at most 2 ** BLOCK_BITS rows.
-BLOCK_BITS = 16
+BLOCK_BITS = 14
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -38,7 +38,9 @@ def compliance_audit(
     report = compliance_report(t, run.today, department_name, course_code, from_date, to_date)
     stats = optional_filters(department_stats(t, run.today), department_name=department_name)
     view = optional_filters(
-        department_compliance(t, run.today), department_name=department_name, course_code=course_code
+        department_compliance(t, run.today),
+        department_name=department_name,
+        course_code=course_code,
     )
     notices = notify_department_gaps(t, run, department_name)
     return notices | Changes(

@@ -1,4 +1,4 @@
--- The inner names hide the input tables, so the reviews see them as the sweep and warnings left them.
+-- The inner names hide the input tables, so the reviews see them as the earlier stages left them.
 WITH swept AS (
     SELECT * REPLACE (
         if(request_status = 'Completed' AND certification_expiry_date < DATE '2025-01-01',

@@ -7,7 +7,8 @@ problems(business_entity_id, problem) AS (
     SELECT business_entity_id, 'reversed' FROM department_history WHERE end_date < start_date
     UNION SELECT business_entity_id, 'overlap' FROM stays a JOIN stays b USING (business_entity_id)
         WHERE a.start_date <= b.last_day AND b.start_date <= a.last_day
-        AND (a.department_id, a.start_date, a.last_day) <> (b.department_id, b.start_date, b.last_day)
+        AND (a.department_id, a.start_date, a.last_day)
+            <> (b.department_id, b.start_date, b.last_day)
     UNION SELECT business_entity_id, 'gap' FROM stays a JOIN stays b USING (business_entity_id)
         GROUP BY business_entity_id, a.last_day
         HAVING bool_or(b.start_date > a.last_day)

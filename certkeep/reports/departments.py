@@ -17,10 +17,8 @@ from certkeep.sources.tables import Tables
 def catalogued_training(t: Tables) -> DataFrame:
     """Required training whose department and course are both known, with their names."""
     courses = t.courses.select("course_code", "course_name", "is_mandatory")
-    named = t.requirements.join(joins.named_departments(t), "department_id").join(
-        courses, "course_code"
-    )
-    return joins.required_training(t.replacing(requirements=named))
+    placed = joins.required_training(t).join(joins.named_departments(t), "department_id")
+    return placed.join(courses, "course_code")
 
 
 def department_compliance(

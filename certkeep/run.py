@@ -25,3 +25,9 @@ class Run:
     @property
     def today(self) -> date:
         return self.now.date()
+
+
+def months_back(today: date, months: int) -> date:
+    """The first day of the month that lies so many months before today's."""
+    year, month = divmod(today.year * 12 + today.month - 1 - months, 12)
+    return date(year, month + 1, 1)

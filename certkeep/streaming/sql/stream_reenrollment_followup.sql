@@ -1,5 +1,6 @@
 SELECT r.cmd_id AS review_cmd_id, q.business_employee_id, q.course_code,
-    e.cmd_id AS enrollment_cmd_id, date_sub('second', r.submitted_at, e.submitted_at) AS delay_seconds
+    e.cmd_id AS enrollment_cmd_id,
+    date_sub('second', r.submitted_at, e.submitted_at) AS delay_seconds
 FROM review_commands r
 JOIN expiry_queue q USING (queue_id)
 LEFT JOIN enrollment_commands e

@@ -60,6 +60,8 @@ def catch_up_sweeps(t: Tables, run: Run, cutoffs: Sequence[date]) -> Changes:
 
     A request belongs to the first sweep by which it had both been entered and expired.
     """
+    if not cutoffs:
+        raise ValueError("name at least one missed sweep")
     due_after = F.when(F.isnotnull(EXPIRY), F.greatest(EXPIRY, F.to_date("created_date")))
     swept_on = F.coalesce(*(F.when(due_after < day, F.lit(day)) for day in sorted(cutoffs)))
     items = _unqueued(t, swept_on).withColumn("queued_date", F.col("swept_on"))

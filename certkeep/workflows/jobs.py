@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID
-from certkeep.run import DEFAULT_DAY, DEFAULT_LOGIN, Run
+from certkeep.run import DEFAULT_DAY, DEFAULT_LOGIN, Run, months_back
 from certkeep.sources.store import Store
 from certkeep.sources.tables import Tables
 from certkeep.workflows import enrollment, exams, expiry, gaps, queue, register, reviews, upkeep
@@ -180,13 +180,10 @@ def catch_up_sweeps(
     output: str | None = None,
     today: date = DEFAULT_DAY,
     login: str = DEFAULT_LOGIN,
-    last_sweep: date = date(2024, 10, 1),
+    weeks: int = 13,
 ) -> DataFrame:
-    """Make up for the weekly sweeps missed since ``last_sweep``; return the new queue items."""
-    weeks = (today - last_sweep).days // 7
-    if weeks < 1:
-        raise ValueError(f"no weekly sweep was due between {last_sweep} and {today}")
-    cutoffs = [last_sweep + timedelta(weeks=week) for week in range(1, weeks + 1)]
+    """Make up for missed weekly sweeps, the last one due yesterday; return the new queue items."""
+    cutoffs = [today - timedelta(days=1, weeks=week) for week in range(weeks)]
     store = Store(spark, output, folder)
     changes = expiry.catch_up_sweeps(store.tables, Run.on(today, login), cutoffs)
     store.commit("catch_up_sweeps", changes)
@@ -285,11 +282,15 @@ def backfill_request_departments(
 
 
 def purge_requests(
-    spark: SparkSession, folder: str, output: str | None = None, before: date = date(2022, 1, 1)
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    today: date = DEFAULT_DAY,
+    keep_months: int = 36,
 ) -> DataFrame:
     """Delete old closed requests that nothing refers to; return every request's outcome."""
     store = Store(spark, output, folder)
-    changes = upkeep.purge_requests(store.tables, before)
+    changes = upkeep.purge_requests(store.tables, before=months_back(today, keep_months))
     store.commit("purge_requests", changes)
     return changes.details.select(REQUEST_ID, "outcome", "child_count")
 
@@ -298,12 +299,16 @@ def upsert_training_register(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    increment_from: date = date(2024, 10, 1),
+    today: date = DEFAULT_DAY,
+    recent_months: int = 3,
 ) -> DataFrame:
-    """Load the register from older requests, merge in those entered since, and return it."""
+    """Load the register from older requests, merge in the recently entered ones, and return it.
+
+    Later calls with the same ``output`` merge only what has been entered since.
+    """
     store = Store(spark, output, folder)
     requests = store.read("requests")
-    is_recent = F.to_date("created_date") >= increment_from
-    register.load_increment(store, f"before {increment_from}", requests.where(~is_recent))
-    register.load_increment(store, f"from {increment_from}", requests.where(is_recent))
+    is_old = F.to_date("created_date") < months_back(today, recent_months)
+    register.load_increment(store, requests.where(is_old))
+    register.load_increment(store, requests)
     return store.read(*register.REGISTER)

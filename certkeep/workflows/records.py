@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certkeep.domain import AUDIT, ERROR, REQUEST_ID
+from certkeep.domain import AUDIT, ERROR
 from certkeep.functions.text import render_message
 from certkeep.operators.mutations import conform
 from certkeep.operators.numbering import Ordered, last_id

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID
+from certkeep.functions.dates import local_time
 from certkeep.functions.text import first_match
 from certkeep.sources.store import Changes, StateTable, Store
 
@@ -12,6 +13,7 @@ REGISTER = StateTable(
     f"{EMPLOYEE_ID} bigint, course_code string, {REQUEST_ID} bigint, enrollment_date date, "
     f"request_status string, {EXPIRY} date, attempt_count bigint, change_type string",
 )
+LAST_MERGED = StateTable("register_mark", f"created_date timestamp_ntz, {REQUEST_ID} bigint")
 
 
 def merge_into_register(register: DataFrame, increment: DataFrame) -> DataFrame:
@@ -41,11 +43,21 @@ def merge_into_register(register: DataFrame, increment: DataFrame) -> DataFrame:
     )
 
 
-def load_increment(store: Store, name: str, increment: DataFrame) -> None:
-    """Merge a named increment into the stored register, unless it has been merged before."""
+def load_increment(store: Store, requests: DataFrame) -> None:
+    """Merge into the stored register the requests entered after the last one that it has seen.
 
-    def plan() -> Changes:
-        merged = merge_into_register(store.read(*REGISTER), increment)
-        return Changes(replace={REGISTER.name: merged})
-
-    store.commit_once(f"{REGISTER.name} {name}", "merged", plan)
+    That mark is committed with the register, so merging the same requests again changes nothing.
+    """
+    mark = store.read(*LAST_MERGED).first()
+    if mark is not None:
+        entered, marked = F.col("created_date"), local_time(mark.created_date)
+        is_later = (entered > marked) | (F.col(REQUEST_ID) > mark[REQUEST_ID])
+        requests = requests.where((entered >= marked) & is_later)
+    if requests.isEmpty():
+        return
+    entries = requests.select("created_date", REQUEST_ID)
+    tables = {
+        REGISTER.name: merge_into_register(store.read(*REGISTER), requests),
+        LAST_MERGED.name: entries.orderBy(entries.columns, ascending=False).limit(1),
+    }
+    store.commit("upsert_training_register", Changes(replace=tables))

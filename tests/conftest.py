@@ -10,7 +10,13 @@ from tests.samples import messy_company, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+        }
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -144,7 +144,9 @@ def messy_company(seed: int, people: int = 30, size: int = 300) -> dict[str, lis
         row("access_attempts", n, mostly(moment(1), None), pick("svc", login()), *operation())
         for n in range(1, 3 * size)
     ]
-    history = [row("department_history", person(), department(), *stay()) for _ in range(people * 3)]
+    history = [
+        row("department_history", person(), department(), *stay()) for _ in range(people * 3)
+    ]
     return {
         "courses": [
             course("A", 12, True),
@@ -194,7 +196,8 @@ def messy_company(seed: int, people: int = 30, size: int = 300) -> dict[str, lis
             for n in range(1, size // 2 + 1)
         ],
         "role_grants": [
-            row("role_grants", pick(*roles[:-1], "svc"), *operation(), pick("GRANT", "GRANT", "DENY"))
+            row("role_grants", pick(*roles[:-1], "svc"), *operation())
+            | {"effect": pick("GRANT", "GRANT", "DENY")}
             for _ in range(25)
         ]
         + [row("role_grants", "clerk", "training", "courses", "SELECT", "REVOKE")],

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, time, timedelta
+from itertools import count
 
 ACTIVE = ("Pending", "Completed")
 EFFECTS = {
@@ -26,6 +27,8 @@ class Office:
         self.tables, self.now, self.login = tables, now, login
         self.requests = {r["training_request_id"]: dict(r) for r in tables["requests"]}
         self.queue = {q["queue_id"]: dict(q) for q in tables["expiry_queue"]}
+        self.request_ids = count(max(self.requests, default=0) + 1)
+        self.queue_ids = count(max(self.queue, default=0) + 1)
         self.staff = {e["business_entity_id"] for e in tables["employees"] if e["current_flag"]}
         self.courses = {c["course_code"] for c in tables["courses"]}
         self.departments = {d["department_id"]: d["name"] for d in tables["departments"]}
@@ -90,7 +93,7 @@ class Office:
             return "already_active", 51005
         if department is not None and department not in self.departments:
             return "unknown_department", None
-        number = max(self.requests, default=0) + 1
+        number = next(self.request_ids)
         self.requests[number] = {
             "training_request_id": number,
             "business_employee_id": person,
@@ -131,7 +134,7 @@ class Office:
         return None
 
     def review(self, command):
-        number, decision, name = (command[k] for k in ("queue_id", "review_decision", "reviewed_by"))
+        number, decision, name = map(command.get, ("queue_id", "review_decision", "reviewed_by"))
         if None in (number, decision, name):
             return "missing_value", 51201
         if decision not in EFFECTS:
@@ -171,7 +174,7 @@ class Office:
                 self.set_status(request, "Expired", self.login)
                 self.counts["expired"] += 1
             if request["request_status"] in ("Expired", "Failed") and number not in queued:
-                queue_id = max(self.queue, default=0) + 1
+                queue_id = next(self.queue_ids)
                 self.queue[queue_id] = {
                     "queue_id": queue_id,
                     "training_request_id": number,
@@ -200,7 +203,8 @@ class Office:
         for person in self.staff:
             for stay in self.open_stays[person]:
                 for asked in self.tables["requirements"]:
-                    applies = asked["is_required"] and asked["department_id"] == stay["department_id"]
+                    is_theirs = asked["department_id"] == stay["department_id"]
+                    applies = is_theirs and asked["is_required"]
                     if applies and not self.has_active(person, asked["course_code"]):
                         gaps[stay["department_id"]].append(person)
         for name, number in sorted((name, n) for n, name in self.departments.items() if gaps[n]):
@@ -224,7 +228,7 @@ class Office:
     def replay(self) -> dict:
         """Run all commands in sending order with a sweep each night; return the counts by day."""
         feeds = ("enrollment_commands", "exam_results", "review_commands")
-        times = [c["submitted_at"] for feed in feeds for c in self.tables[feed] if c["submitted_at"]]
+        times = {c["submitted_at"] for feed in feeds for c in self.tables[feed]} - {None}
         journal = defaultdict(list)
         for feed in feeds:
             sent_at = min(times)

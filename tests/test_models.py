@@ -43,7 +43,7 @@ def test_course_difficulty_is_the_exact_ridge_solution(spark, messy_folder, dens
     exams = scored(read_tables(messy_folder)["requests"])
     levels = list({r[key] for r in exams for key in ("business_employee_id", "course_code")})
     design = np.array(
-        [[level in (r["business_employee_id"], r["course_code"]) for level in levels] for r in exams]
+        [[at in (r["business_employee_id"], r["course_code"]) for at in levels] for r in exams]
     ).astype(float)
     scores = np.array([float(r["score"]) for r in exams])
     effects = np.linalg.solve(
@@ -67,7 +67,9 @@ def test_pass_chances_beat_the_past_pass_rate(spark, sample_folder, sample, repo
     rows = jobs.predict_exam_pass(spark, sample_folder).collect()
 
     assert sorted(r[:2] for r in rows) == sorted(
-        (r["training_request_id"], r["score"] >= 70) for r in exams if r["exam_date"] >= REQUEST_CUTOFF
+        (r["training_request_id"], r["score"] >= 70)
+        for r in exams
+        if r["exam_date"] >= REQUEST_CUTOFF
     )
     assert all(0 <= r.pass_probability <= 1 for r in rows)
     error = sum((r.pass_probability - r.passed) ** 2 for r in rows)
@@ -113,7 +115,7 @@ def test_decision_chances_beat_the_past_shares(spark, sample_folder, sample, rep
 def test_decision_chances_do_not_see_later_decisions(spark, messy_folder):
     t = Tables.read(spark, messy_folder)
     is_later = F.to_date("submitted_at") >= REVIEW_CUTOFF
-    swapped = {"review_decision": F.replace("review_decision", F.lit("Waived"), F.lit("Terminated"))}
+    swapped = {"review_decision": F.regexp_replace("review_decision", "Waived", "Terminated")}
     tampered = t.replacing(review_commands=update_where(t.review_commands, is_later, swapped))
     first, second = (
         review_decision.predict_review_decision(tables, REVIEW_CUTOFF).select("cmd_id", "p_waived")
@@ -151,7 +153,8 @@ def test_suggestions_fall_back_on_the_catalog_until_it_runs_out(tables_with):
         + [request(99, 6, "A", "Pending", enrollment_date=REQUEST_CUTOFF)],
     )
     lists = defaultdict(str)
-    for person, _, code in sorted(recommendations.recommend_courses(t, REQUEST_CUTOFF, 5).collect()):
+    suggestions = recommendations.recommend_courses(t, REQUEST_CUTOFF, 5)
+    for person, _, code in sorted(suggestions.collect()):
         lists[person] += code
     assert lists == {1: "DBA", 2: "BA", 3: "CDA", 4: "CDA"}
 
@@ -168,7 +171,8 @@ def test_clusters_are_tighter_than_the_whole(spark, sample_folder, sample, repor
     assert set(clusters) <= set(range(12))
     labelled = {(frozenset(taken[r[0]]), r.cluster_id) for r in rows}
     assert len(labelled) == len(dict(labelled))
-    within = sum(profiles[clusters == c].var(axis=0).sum() * sum(clusters == c) for c in set(clusters))
+    groups = [profiles[clusters == cluster] for cluster in set(clusters)]
+    within = sum(group.var(axis=0).sum() * len(group) for group in groups)
     ratio = within / (profiles.var(axis=0).sum() * len(rows))
     assert ratio <= 0.88
     assert reported_ratios["cluster_training_profiles"] == pytest.approx(ratio)
@@ -177,7 +181,8 @@ def test_clusters_are_tighter_than_the_whole(spark, sample_folder, sample, repor
 def test_night_time_probing_ranks_above_a_busy_service(spark, folder_with):
     # Made-up logins and attempts.
     def visit(login, start, count, name="requests", action="SELECT"):
-        return [(start + timedelta(seconds=n), login, "training", name, action) for n in range(count)]
+        times = (start + timedelta(seconds=n) for n in range(count))
+        return [(time, login, "training", name, action) for time in times]
 
     attempts = visit("u3", datetime(2024, 11, 10, 3), 25, "error_log", "DELETE")
     for weekday in range(4, 9):
@@ -190,7 +195,7 @@ def test_night_time_probing_ranks_above_a_busy_service(spark, folder_with):
             row("role_grants", grantee, "training", "requests", "SELECT", "GRANT")
             for grantee in ("clerk", "svc")
         ],
-        access_attempts=[row("access_attempts", n, *values) for n, values in enumerate(attempts)] * 2,
+        access_attempts=[row("access_attempts", n, *made) for n, made in enumerate(attempts)] * 2,
     )
 
     ranked = sorted(jobs.access_anomaly_scores(spark, folder).collect())

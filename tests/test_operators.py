@@ -87,7 +87,7 @@ def test_a_given_null_is_not_replaced_by_the_default(spark):
 
 
 def test_keyed_updates_write_nulls_and_leave_other_rows(spark):
-    table = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id int, name string, note string")
+    table = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], ["id", "name", "note"])
     updates = spark.createDataFrame([(2, None), (3, "c")], "id int, name string")
     updated = mutations.update_by_key(table, updates, "id").orderBy("id")
     assert updated.collect() == [(1, "a", "x"), (2, None, "y")]
@@ -97,7 +97,7 @@ def test_deleting_is_blocked_by_children_in_any_table(tables_with):
     t = tables_with(
         courses=[course(code) for code in "ABCD"],
         requests=[request(1, 1, "A", "Failed"), request(2, 1, "D", "Failed")],
-        requirements=[row("requirements", n, 1, code, True, LONG_AGO) for n, code in enumerate("AB")],
+        requirements=[row("requirements", n, 1, "AB"[n], True, LONG_AGO) for n in range(2)],
     )
     judged = mutations.delete_where(t, "courses", F.col("course_code") != "D")
     assert sorted(judged.select("course_code", "outcome", "child_count").collect()) == [

@@ -39,7 +39,8 @@ def test_loaded_tables_are_sound_and_no_row_is_lost(spark, messy_folder, output)
         assert constraints.check_unique_keys(t[spec.name], spec).isEmpty()
         assert constraints.check_foreign_keys(t, spec).isEmpty()
         rows = t[spec.name].unionByName(store.read(f"quarantined_{spec.name}").drop("rule"))
-        assert rows.sort(spec.id_column).toArrow().to_pylist() == read_tables(messy_folder)[spec.name]
+        originals = read_tables(messy_folder)[spec.name]
+        assert rows.sort(spec.id_column).toArrow().to_pylist() == originals
 
 
 @pytest.mark.parametrize(
@@ -52,7 +53,7 @@ def test_loaded_tables_are_sound_and_no_row_is_lost(spark, messy_folder, output)
         ),
         (
             schemas.NOTIFICATIONS,
-            ["1 AS business_employee_id", "'Hello' AS notification_type", "space(501) message_text"],
+            ["1 business_employee_id", "'Hello' notification_type", "space(501) message_text"],
             {"bad_type", "blank_text", "too_long"},
         ),
         (schemas.ERROR_LOG, ["'Debug' AS log_category"], {"bad_category"}),

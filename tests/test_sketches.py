@@ -37,7 +37,8 @@ def test_distinct_employees_are_within_five_percent(spark, folder):
 
 
 def test_stored_sketches_combine_without_counting_anyone_twice(spark, messy_folder, output):
-    once = jobs.approx_trained_employees(spark, messy_folder, output).where("grain = 'total'").first()
+    estimates = jobs.approx_trained_employees(spark, messy_folder, output)
+    once = estimates.where("grain = 'total'").first()
     stored = Store(spark, output).read("enrollment_sketches")
     twice = sketches.trained_employees(stored.union(stored)).where("grain = 'total'").first()
     assert twice[3:] == (2 * once.request_count, once.employee_estimate)

@@ -2,13 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from certkeep.session import in_parallel
 from certkeep.sources import store as store_module
-from certkeep.sources.scratch import shared_folder
+from certkeep.sources.scratch import materialize, shared_folder, workspace
 from certkeep.sources.store import Changes, Merge, Store
 from tests.samples import course, read_tables
 
@@ -94,3 +96,14 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_workspace_drops_its_own_tables_and_nothing_else(spark):
+    lasting = materialize(spark.range(3))
+    with workspace(spark):
+        (passing,) = in_parallel(spark, lambda: materialize(spark.range(2)))
+        files = [Path(urlparse(name).path) for name in passing.inputFiles()]
+        assert files and all(path.exists() for path in files)
+
+    assert ids(lasting) == [0, 1, 2]
+    assert not any(path.exists() for path in files)

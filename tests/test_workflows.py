@@ -2,13 +2,14 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from certkeep import Store
 from certkeep.workflows import jobs
 from tests.comparison import expected_rows
-from tests.samples import course, day, item, read_tables, request, review, row
+from tests.samples import course, day, item, read_tables, request, review, row, write_file
 
 
 def stored(spark, output: str, table: str) -> list[dict]:
@@ -20,6 +21,7 @@ def stored(spark, output: str, table: str) -> list[dict]:
     ("job", "tables"),
     [
         (jobs.enroll_employees, ["requests", "notifications", "error_log"]),
+        (jobs.log_errors, ["error_log"]),
         (jobs.enroll_missing_required, ["requests"]),
         (jobs.record_exam_results, ["requests", "error_log", "refused_exam_results"]),
         (jobs.expire_certifications, ["requests", "error_log"]),
@@ -78,7 +80,8 @@ def test_catching_up_expires_only_what_the_missed_sweeps_saw(spark, messy_folder
         lapses = r["request_status"] == "Completed" and due_after < date(2024, 12, 31)
         return r | {"request_status": "Expired"} if lapses else r
 
-    assert stored(spark, output, "requests") == list(map(swept, read_tables(messy_folder)["requests"]))
+    originals = read_tables(messy_folder)["requests"]
+    assert stored(spark, output, "requests") == list(map(swept, originals))
 
 
 def test_a_missing_expiry_can_be_filled_in_from_the_course(spark, folder_with):
@@ -116,7 +119,7 @@ def test_backfilling_changes_only_departments(spark, messy_folder, output):
 
 
 def test_purging_stores_the_survivors_and_lists_the_blocked(spark, messy_folder, output):
-    judged = jobs.purge_requests(spark, messy_folder, output, before=day(-100)).collect()
+    judged = jobs.purge_requests(spark, messy_folder, output, keep_months=3).collect()
     outcomes = {r.training_request_id: r.outcome for r in judged}
 
     assert set(outcomes.values()) == {"kept", "blocked", "deleted"}
@@ -128,3 +131,14 @@ def test_purging_stores_the_survivors_and_lists_the_blocked(spark, messy_folder,
     blocked = [r["training_request_id"] for r in stored(spark, output, "blocked_requests")]
     assert blocked == sorted(number for number in outcomes if outcomes[number] == "blocked")
     assert "expiry_queue" not in Store(spark, output)
+
+
+def test_the_register_takes_in_only_requests_that_it_has_not_seen(spark, folder_with, output):
+    folder = folder_with(requests=[request(1, 1, "A", "Pending", enrollment_date=day(-5))])
+    jobs.upsert_training_register(spark, folder, output)
+    entered_late = request(2, 1, "A", "Failed", enrollment_date=day(-50))
+    write_file(Path(folder, "requests.parquet", "001.parquet"), "requests", [entered_late])
+
+    register = jobs.upsert_training_register(spark, folder, output)
+
+    assert register.collect() == [(1, "A", 1, day(-5), "Pending", None, 2, "updated")]
