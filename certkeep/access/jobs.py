@@ -6,48 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from certkeep.access import permissions, scopes, usage, visibility
 from certkeep.run import DEFAULT_DAY
-from certkeep.sources.tables import Tables
+from certkeep.sources.store import open_tables
 
 
 def login_scope(spark: SparkSession, folder: str) -> DataFrame:
     """Read the department or employee that each login name is scoped to."""
-    return scopes.login_scope(scopes.known_logins(Tables.read(spark, folder)))
+    return scopes.login_scope(scopes.known_logins(open_tables(spark, folder)))
 
 
 def self_service_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the training records that each login can see, administrators included."""
-    return visibility.self_service_row_counts(Tables.read(spark, folder))
+    return visibility.self_service_row_counts(open_tables(spark, folder))
 
 
 def manager_compliance_views(
     spark: SparkSession, folder: str, today: date = DEFAULT_DAY
 ) -> DataFrame:
     """Summarize what each manager or administrator sees in the department compliance report."""
-    return visibility.manager_compliance_views(Tables.read(spark, folder), today)
+    return visibility.manager_compliance_views(open_tables(spark, folder), today)
 
 
 def effective_permissions(spark: SparkSession, folder: str) -> DataFrame:
     """Expand roles and schema-wide rules into what each login may and may not do."""
-    return permissions.effective_permissions(Tables.read(spark, folder))
+    return permissions.effective_permissions(open_tables(spark, folder))
 
 
 def audit_access(spark: SparkSession, folder: str) -> DataFrame:
     """Label every attempt in the access log as allowed, denied or lacking a grant."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     judged = permissions.audit_access(t, t.access_attempts.drop("attempted_at").distinct())
     return judged.select("attempt_id", "login", "verdict", "allowed")
 
 
 def authorize_commands(spark: SparkSession, folder: str) -> DataFrame:
     """Check that the sender of each enrollment, exam result and review was entitled to it."""
-    return permissions.authorize_commands(Tables.read(spark, folder))
+    return permissions.authorize_commands(open_tables(spark, folder))
 
 
 def grant_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Show how much each grant and denial is used."""
-    return usage.grant_usage(Tables.read(spark, folder))
+    return usage.grant_usage(open_tables(spark, folder))
 
 
 def leaver_access(spark: SparkSession, folder: str) -> DataFrame:
     """Find logins of former employees that were used after their last day."""
-    return usage.leaver_access(Tables.read(spark, folder))
+    return usage.leaver_access(open_tables(spark, folder))

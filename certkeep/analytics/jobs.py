@@ -7,90 +7,89 @@ from pyspark.sql import DataFrame, SparkSession
 from certkeep.analytics import backlog, certificates, compliance, exams, sketches
 from certkeep.reports.catalog import register_score_class
 from certkeep.run import DEFAULT_DAY
-from certkeep.sources.store import Changes, Store
-from certkeep.sources.tables import Tables, scan_table
+from certkeep.sources.store import Changes, Store, open_tables
 
 
 def employee_scorecard(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """Give each employed person one verdict over all their required courses."""
-    return compliance.employee_scorecard(Tables.read(spark, folder), today)
+    return compliance.employee_scorecard(open_tables(spark, folder), today)
 
 
 def compliance_rollup(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """Give compliance rates by department and course, by each alone, and overall."""
-    return compliance.compliance_rollup(Tables.read(spark, folder), today)
+    return compliance.compliance_rollup(open_tables(spark, folder), today)
 
 
 def compliance_trend(
     spark: SparkSession, folder: str, today: date = DEFAULT_DAY, months: int = 24
 ) -> DataFrame:
     """Rebuild each department's compliance rate at the past month ends."""
-    return compliance.compliance_trend(Tables.read(spark, folder), today, months)
+    return compliance.compliance_trend(open_tables(spark, folder), today, months)
 
 
 def transfer_training_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Find required courses that people lacked when they changed department."""
-    return compliance.transfer_training_gaps(Tables.read(spark, folder))
+    return compliance.transfer_training_gaps(open_tables(spark, folder))
 
 
 def certification_lapses(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """Find every period in which someone who had been certified for a course was not."""
-    return certificates.certification_lapses(scan_table(spark, folder, "requests"), today)
+    return certificates.certification_lapses(open_tables(spark, folder).requests, today)
 
 
 def expiry_forecast(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """Count the certificates that expire within 30, 60 and 90 days, by department and course."""
-    return certificates.expiry_forecast(Tables.read(spark, folder), today)
+    return certificates.expiry_forecast(open_tables(spark, folder), today)
 
 
 def renewal_projection(
     spark: SparkSession, folder: str, today: date = DEFAULT_DAY, months: int = 36
 ) -> DataFrame:
     """Project the monthly renewal exams of each course."""
-    return certificates.renewal_projection(Tables.read(spark, folder), today, months)
+    return certificates.renewal_projection(open_tables(spark, folder), today, months)
 
 
 def score_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Show each course's spread of score classes, and offer the classification to SQL users."""
     register_score_class(spark)
-    return exams.score_class_counts(scan_table(spark, folder, "requests"))
+    return exams.score_class_counts(open_tables(spark, folder).requests)
 
 
 def status_label_matrix(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """Show how the reports label the same requests, so that their totals can be reconciled."""
-    return exams.status_label_matrix(scan_table(spark, folder, "requests"), today)
+    return exams.status_label_matrix(open_tables(spark, folder).requests, today)
 
 
 def attempts_to_pass(spark: SparkSession, folder: str) -> DataFrame:
     """Measure, per course, the exams and days until the first pass."""
-    return exams.attempts_to_pass(scan_table(spark, folder, "requests"))
+    return exams.attempts_to_pass(open_tables(spark, folder).requests)
 
 
 def enrollment_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each month's enrollments per course through to the exam and the pass."""
-    return exams.enrollment_cohorts(scan_table(spark, folder, "requests"))
+    return exams.enrollment_cohorts(open_tables(spark, folder).requests)
 
 
 def queue_aging(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """Show the review backlog by department, status and time spent waiting."""
-    return backlog.queue_aging(Tables.read(spark, folder), today)
+    return backlog.queue_aging(open_tables(spark, folder), today)
 
 
 def most_overdue_per_department(
     spark: SparkSession, folder: str, today: date = DEFAULT_DAY, count: int = 10
 ) -> DataFrame:
     """Give each manager a work list of the longest-lapsed certificates that nobody has renewed."""
-    return backlog.most_overdue_per_department(Tables.read(spark, folder), today, count)
+    return backlog.most_overdue_per_department(open_tables(spark, folder), today, count)
 
 
 def superseded_queue_items(spark: SparkSession, folder: str) -> DataFrame:
     """Find open queue items that can be closed, because the employee has enrolled again."""
-    return backlog.superseded_queue_items(Tables.read(spark, folder))
+    return backlog.superseded_queue_items(open_tables(spark, folder))
 
 
 def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the people who sign review decisions by what they decide, and how late."""
-    return backlog.reviewer_activity(Tables.read(spark, folder))
+    return backlog.reviewer_activity(open_tables(spark, folder))
 
 
 def approx_trained_employees(
@@ -105,9 +104,9 @@ def approx_trained_employees(
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the spread of exam scores for each course."""
-    return sketches.score_quantiles(scan_table(spark, folder, "requests"))
+    return sketches.score_quantiles(open_tables(spark, folder).requests)
 
 
 def approx_busiest_logins(spark: SparkSession, folder: str, share: float = 0.005) -> DataFrame:
     """Find the logins that make up a large share of the access log."""
-    return sketches.busiest_logins(scan_table(spark, folder, "access_attempts"), share)
+    return sketches.busiest_logins(open_tables(spark, folder).access_attempts, share)

@@ -59,7 +59,7 @@ def predict_exam_pass(requests: DataFrame, cutoff: date) -> DataFrame:
         + (offset or 0.0)
     )
     margin = (expected - PASS_SCORE) / max(noise or 0.0, _MIN_NOISE)
-    chance = 1 / (1 + F.exp(-_NORMAL_SLOPE * margin))
+    chance = F.round(1 / (1 + F.exp(-_NORMAL_SLOPE * margin)), 6)
     return exams.where(~is_past).select(REQUEST_ID, "passed", chance.alias("pass_probability"))
 
 

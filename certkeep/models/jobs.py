@@ -19,7 +19,7 @@ from certkeep.models import (
 )
 from certkeep.operators.selection import union_all
 from certkeep.session import in_parallel
-from certkeep.sources.tables import Tables, scan_table
+from certkeep.sources.store import open_tables
 
 REQUEST_CUTOFF = date(2024, 7, 1)
 REVIEW_CUTOFF = date(2024, 12, 22)
@@ -29,19 +29,19 @@ CLUSTERS = 12
 
 def course_difficulty(spark: SparkSession, folder: str) -> DataFrame:
     """Compare courses by the score that an average employee would get in each."""
-    return difficulty.course_difficulty(scan_table(spark, folder, "requests"))
+    return difficulty.course_difficulty(open_tables(spark, folder).requests)
 
 
 def predict_exam_pass(spark: SparkSession, folder: str, cutoff: date = REQUEST_CUTOFF) -> DataFrame:
     """Give each later exam a chance of passing, next to its true outcome."""
-    return exam_pass.predict_exam_pass(scan_table(spark, folder, "requests"), cutoff)
+    return exam_pass.predict_exam_pass(open_tables(spark, folder).requests, cutoff)
 
 
 def predict_review_decision(
     spark: SparkSession, folder: str, cutoff: date = REVIEW_CUTOFF
 ) -> DataFrame:
     """Give each later review the chances of the three decisions, next to the true one."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     return review_decision.predict_review_decision(t, cutoff).drop("usual_chance")
 
 
@@ -49,18 +49,18 @@ def recommend_courses(
     spark: SparkSession, folder: str, cutoff: date = REQUEST_CUTOFF, count: int = SUGGESTIONS
 ) -> DataFrame:
     """Suggest new courses to each employee from what colleagues in the same job took."""
-    return recommendations.recommend_courses(Tables.read(spark, folder), cutoff, count)
+    return recommendations.recommend_courses(open_tables(spark, folder), cutoff, count)
 
 
 def cluster_training_profiles(spark: SparkSession, folder: str, count: int = CLUSTERS) -> DataFrame:
     """Group employees by the courses that they take."""
-    clustered = clusters.cluster_training_profiles(Tables.read(spark, folder), count)
+    clustered = clusters.cluster_training_profiles(open_tables(spark, folder), count)
     return clustered.selectExpr(EMPLOYEE_ID, "bigint(size(courses)) AS course_count", "cluster_id")
 
 
 def access_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Rank logins and days by how far they depart from their role's usual access pattern."""
-    return access_anomalies.access_anomaly_scores(Tables.read(spark, folder))
+    return access_anomalies.access_anomaly_scores(open_tables(spark, folder))
 
 
 def model_quality(
@@ -70,7 +70,7 @@ def model_quality(
     review_cutoff: date = REVIEW_CUTOFF,
 ) -> DataFrame:
     """Measure each model against the simplest alternative, to see whether it is worth keeping."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     measures = {
         ("predict_exam_pass", "mean_squared_error"): lambda: exam_pass.squared_errors(
             exam_pass.predict_exam_pass(t.requests, request_cutoff), t.requests, request_cutoff

@@ -2,21 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, RE_ENROLL, TERMINATED, WAIVED
 from certkeep.functions.text import translate
 from certkeep.operators import joins
+from certkeep.operators.numbering import literal_array
 from certkeep.operators.skew import flag_matches, lookup
 from certkeep.sources.scratch import materialize
 from certkeep.sources.tables import Tables
 
 PROBABILITIES = {RE_ENROLL: "p_reenroll", WAIVED: "p_waived", TERMINATED: "p_terminated"}
-# What tells cases apart, the most telling first. Together they form at most 40 kinds of case.
-FEATURES = ("has_left", "is_required", "is_mandatory", "lapse_band")
 LAPSE_BAND_DAYS = 270
-LAST_LAPSE_BAND = 4
+LAPSE_BANDS = 5
+# What tells cases apart, the most telling first, with the number of values of each.
+FEATURES = {"has_left": 2, "is_required": 2, "is_mandatory": 2, "lapse_band": LAPSE_BANDS}
 # A kind's own cases are weighed against this many from the broader kind that contains it.
 PRIOR_CASES = 30.0
 
@@ -34,49 +36,51 @@ def review_cases(t: Tables) -> DataFrame:
     cases = flag_matches(cases, t.courses.where("is_mandatory"), ["course_code"], "is_mandatory")
     cases = flag_matches(cases, required, EMPLOYEE_COURSE, "is_required")
     band = F.floor(F.datediff(F.to_date("submitted_at"), "expiry_date") / LAPSE_BAND_DAYS)
-    return cases.withColumns(
+    cases = cases.withColumns(
         {
             "has_left": F.expr("current_flag IS FALSE"),
-            "lapse_band": F.least(F.greatest(band, F.lit(0)), F.lit(LAST_LAPSE_BAND)),
+            "lapse_band": F.least(F.greatest(band, F.lit(0)), F.lit(LAPSE_BANDS - 1)),
         }
-    ).select("cmd_id", "review_decision", "submitted_at", *FEATURES)
+    )
+    features = (f"int({feature}) AS {feature}" for feature in FEATURES)
+    return cases.selectExpr("cmd_id", "review_decision", "submitted_at", *features)
+
+
+def _shrunk_shares(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Decision shares for a table with one axis per feature, each node pulled to its parent's."""
+    totals = counts.reshape(-1, len(prior)).sum(axis=0)
+    shares = (totals + PRIOR_CASES * prior) / (totals.sum() + PRIOR_CASES)
+    if counts.ndim == 1:
+        return shares
+    return np.stack([_shrunk_shares(branch, shares) for branch in counts])
 
 
 def predict_review_decision(t: Tables, cutoff: date) -> DataFrame:
     """Each case from the cutoff on with the chance of each decision, learned from earlier cases.
 
-    The model is a fixed tree over the features. Each node's shares are pulled towards its parent's,
-    so rare and unseen kinds of case get sensible chances. ``usual_chance`` is the overall share of
-    the true decision, the guess to beat.
+    The model is a fixed tree over the features, so it is learned from one small table of counts,
+    and rare or unseen kinds of case still get sensible chances. ``usual_chance`` is the overall
+    share of the true decision, the guess to beat.
     """
     cases = materialize(review_cases(t))
-    decision, is_past = F.col("review_decision"), F.to_date("submitted_at") < cutoff
-    kinds = cases.groupBy(*FEATURES).agg(
-        F.count_if(is_past).alias("case_count"),
-        *(F.count_if(is_past & (decision == name)).alias(p) for name, p in PROBABILITIES.items()),
-    )
+    is_past = F.to_date("submitted_at") < cutoff
+    numbers = {name: number for number, name in enumerate(PROBABILITIES)}
+    decision = translate(F.col("review_decision"), numbers)
+    counts = np.zeros((*FEATURES.values(), len(PROBABILITIES)))
+    for *cell, count in cases.where(is_past).groupBy(*FEATURES, decision).count().collect():
+        counts[tuple(cell)] = count
 
-    # The windows and the broadcast below see only the kinds, of which there are at most 40.
-    def chance(column: str) -> Column:
-        estimate = F.lit(1 / len(PROBABILITIES))
-        for depth in range(len(FEATURES) + 1):
-            node = Window.partitionBy(*FEATURES[:depth])
-            hits, size = F.sum(column).over(node), F.sum("case_count").over(node)
-            estimate = (hits + estimate * PRIOR_CASES) / (size + PRIOR_CASES)
-        return estimate.alias(column)
-
-    def overall_share(column: str) -> Column:
-        return F.expr(f"try_divide(sum({column}) OVER (), sum(case_count) OVER ())").alias(column)
-
-    model = kinds.select(
-        *FEATURES,
-        *map(chance, PROBABILITIES.values()),
-        F.struct(*map(overall_share, PROBABILITIES.values())).alias("usual"),
-    )
-    usual = translate(decision, {name: F.col(f"usual.{p}") for name, p in PROBABILITIES.items()})
-    return cases.where(~is_past).join(F.broadcast(model), list(FEATURES)).select(
-        "cmd_id", "review_decision", *PROBABILITIES.values(), usual.alias("usual_chance")
+    model = _shrunk_shares(counts, prior=np.full(len(PROBABILITIES), 1 / len(PROBABILITIES)))
+    kind = F.lit(0)
+    for feature, size in FEATURES.items():
+        kind = kind * size + F.col(feature)
+    chances = (
+        literal_array(model[..., n].ravel().tolist(), "double")[kind].alias(column)
+        for n, column in enumerate(PROBABILITIES.values())
     )
+    usual = counts.reshape(-1, len(PROBABILITIES)).sum(axis=0) / max(counts.sum(), 1)
+    usual_chance = literal_array(usual.tolist(), "double")[decision].alias("usual_chance")
+    return cases.where(~is_past).select("cmd_id", "review_decision", *chances, usual_chance)
 
 
 def log_losses(predictions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certkeep.access.scopes import Principal, scope_rows
+from certkeep.access.scopes import ADMINISTRATOR, Principal, scope_rows
 from certkeep.operators.joins import named_departments
 from certkeep.operators.selection import optional_filters, union_all
 from certkeep.reports.departments import department_compliance, department_stats
@@ -38,7 +38,7 @@ def compliance_audit(
     report = compliance_report(t, run.today, department_name, course_code, from_date, to_date)
     stats = optional_filters(department_stats(t, run.today), department_name=department_name)
     view = optional_filters(
-        department_compliance(t, run.today),
+        department_compliance(t, run.today, ADMINISTRATOR),
         department_name=department_name,
         course_code=course_code,
     )

@@ -1,16 +1,42 @@
-"""Checks of what no constraint states: copied values and unbroken department history."""
+"""Checks of what no constraint states: double entries, copies and department history."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from certkeep.domain import EMPLOYEE_ID, EXPIRY, REQUEST_ID
+from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID
 from certkeep.functions.dates import days_overdue
+from certkeep.operators.joins import by_employee, department_on
 from certkeep.operators.selection import one_row_per_finding
+from certkeep.operators.skew import lookup
+from certkeep.sources.scratch import materialize
 from certkeep.sources.tables import Tables
 
 
+def duplicate_requests(requests: DataFrame) -> DataFrame:
+    """The requests that repeat the employee, course and enrollment date of one with a lower id.
+
+    ``is_exact_copy`` says that the outcome is the same as well, so nothing is lost by dropping it.
+    """
+    enrollment = [*EMPLOYEE_COURSE, "enrollment_date"]
+    outcome = F.struct("exam_date", "score", EXPIRY, "request_status")
+    repeated = (
+        requests.groupBy(enrollment)
+        .agg(F.min(REQUEST_ID).alias("original_id"), F.count("*").alias("entries"))
+        .where("entries > 1")
+    )
+    entries = materialize(lookup(requests, repeated, enrollment, "inner"))
+    is_original = F.col(REQUEST_ID) == F.col("original_id")
+    originals = entries.where(is_original).select("original_id", outcome.alias("original_outcome"))
+    return lookup(entries.where(~is_original), originals, ["original_id"], "inner").select(
+        REQUEST_ID,
+        "original_id",
+        *enrollment,
+        (outcome == F.col("original_outcome")).alias("is_exact_copy"),
+    )
+
+
 def reconcile_queue(t: Tables) -> DataFrame:
     """One row per queue item and way in which it disagrees with its request or its own dates."""
     originals = t.requests.select(
@@ -70,3 +96,26 @@ def check_history_intervals(t: Tables) -> DataFrame:
     }
     people = t.employees.join(careers, "business_entity_id", "left")
     return one_row_per_finding(people, "problem", problems).select("business_entity_id", "problem")
+
+
+def department_timeline(history: DataFrame) -> DataFrame:
+    """The history repaired, so that it names at most one department for any employee and day.
+
+    Where stays overlap, the one that started later counts, and the other resumes if it outlasts it.
+    Adjoining days in one department form one row. Gaps remain, and reversed rows cover nothing.
+    """
+    change_days = F.explode(F.array("start_date", F.date_add("end_date", 1))).alias("day")
+    days = by_employee(history).select(EMPLOYEE_ID, change_days).dropna().distinct()
+    placed = days.join(department_on(days, history), [EMPLOYEE_ID, "day"], "left")
+    in_order = Window.partitionBy(EMPLOYEE_ID).orderBy("day")
+    return (
+        placed.withColumn("previous", F.lag("department_id").over(in_order))
+        .where("department_id IS DISTINCT FROM previous")
+        .select(
+            F.col(EMPLOYEE_ID).alias("business_entity_id"),
+            "department_id",
+            F.col("day").alias("start_date"),
+            F.date_sub(F.lead("day").over(in_order), 1).alias("end_date"),
+        )
+        .where("department_id IS NOT NULL")
+    )

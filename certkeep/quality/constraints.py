@@ -1,5 +1,8 @@
 """Checks of the columns, value rules and keys that ``sources.schemas`` declares."""
 
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,3 +107,24 @@ def check_foreign_keys(t: Tables, spec: TableSpec) -> DataFrame:
         )
         for column, parent in spec.foreign_keys.items()
     )
+
+
+def summarize_constraints(t: Tables, specs: Iterable[TableSpec]) -> DataFrame:
+    """The number of findings per table and broken constraint; a sound table has no rows."""
+
+    def findings(spec: TableSpec) -> Iterator[DataFrame]:
+        rows = t[spec.name]
+        yield check_columns(rows, spec).withColumnRenamed("column_name", "subject")
+        if spec.row_rules:
+            yield check_row_rules(rows, spec)
+        if spec.keyed or spec.unique_keys:
+            repeats = check_unique_keys(rows, spec)
+            yield repeats.selectExpr("table_name", "'repeated_key' AS rule", "key_name AS subject")
+        if spec.foreign_keys:
+            orphans = check_foreign_keys(t, spec)
+            yield orphans.selectExpr("table_name", "'orphan' AS rule", "column_name AS subject")
+
+    everything = union_all(chain.from_iterable(map(findings, specs)))
+    return everything.groupBy("table_name", "rule", "subject").agg(
+        F.count("*").alias("finding_count")
+    )

@@ -13,7 +13,7 @@ from certkeep.quality import change_sets, consistency, constraints, quarantine
 from certkeep.quality.constraints import enforce
 from certkeep.run import DEFAULT_DAY
 from certkeep.sources import schemas
-from certkeep.sources.store import Store
+from certkeep.sources.store import Store, open_tables
 from certkeep.sources.tables import Tables, fingerprint
 from certkeep.workflows.exams import RESULT_COLUMNS, latest_results
 
@@ -24,14 +24,14 @@ _KEYED = tuple(spec for spec in _CHECKED if spec.keyed)
 
 def check_columns(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Find values that are missing, too long or out of range for their column."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     findings = union_all(constraints.check_columns(t[spec.name], spec) for spec in _KEYED)
     return enforce(findings.distinct(), "check_columns", strict)
 
 
 def check_row_rules(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Find rows that break the value rules of courses, requests, queue items and reviews."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     findings = union_all(
         constraints.check_row_rules(t[spec.name], spec) for spec in _CHECKED if spec.row_rules
     )
@@ -40,31 +40,38 @@ def check_row_rules(spark: SparkSession, folder: str, strict: bool = False) -> D
 
 def check_unique_keys(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Find key values that occur more than once in the stored tables and command feeds."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     findings = union_all(constraints.check_unique_keys(t[spec.name], spec) for spec in _KEYED)
     return enforce(findings, "check_unique_keys", strict)
 
 
 def check_active_unique(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Find the requests of employees who have several active ones for one course."""
-    findings = constraints.check_active_unique(Tables.read(spark, folder).requests)
+    findings = constraints.check_active_unique(open_tables(spark, folder).requests)
     return enforce(findings, "check_active_unique", strict)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Find rows that refer to a course, employee, department or request that does not exist."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     findings = union_all(
         constraints.check_foreign_keys(t, spec) for spec in _CHECKED if spec.foreign_keys
     )
     return enforce(findings, "check_foreign_keys", strict)
 
 
+def data_quality_summary(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Count the violations of each column, value and key constraint of all kept tables."""
+    specs = (*schemas.STORED_TABLES, *schemas.JOB_TABLES)
+    summary = constraints.summarize_constraints(open_tables(spark, folder), specs)
+    return enforce(summary, "data_quality_summary", strict)
+
+
 def validate_request_changes(
     spark: SparkSession, folder: str, today: date = DEFAULT_DAY, strict: bool = False
 ) -> DataFrame:
     """Check the bulk update that gives each request the values of its latest exam result."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     updates = latest_results(t.exam_results).select(REQUEST_ID, *RESULT_COLUMNS)
     changed = updates.join(
         t.requests.select(REQUEST_ID, *EMPLOYEE_COURSE, "enrollment_date"), REQUEST_ID
@@ -76,7 +83,7 @@ def validate_request_changes(
 
 def check_queue_transitions(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Check the bulk update that gives each item the last status that a command asks for."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     asked = t.review_commands.where("queue_status IS NOT NULL")
     after = top_per_key(asked, ["queue_id"], [F.desc("cmd_id")])
     findings = change_sets.check_queue_transitions(t.expiry_queue, after).select(
@@ -87,12 +94,22 @@ def check_queue_transitions(spark: SparkSession, folder: str, strict: bool = Fal
 
 def reconcile_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Find queue items whose copied values disagree with their request or their own dates."""
-    return consistency.reconcile_queue(Tables.read(spark, folder))
+    return consistency.reconcile_queue(open_tables(spark, folder))
 
 
 def check_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Find employees whose department history is contradictory or has holes."""
-    return consistency.check_history_intervals(Tables.read(spark, folder))
+    return consistency.check_history_intervals(open_tables(spark, folder))
+
+
+def department_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the department history into one department per employee and day."""
+    return consistency.department_timeline(open_tables(spark, folder).department_history)
+
+
+def duplicate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Find attempts that were entered a second time under a new id."""
+    return consistency.duplicate_requests(open_tables(spark, folder).requests)
 
 
 def load_with_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

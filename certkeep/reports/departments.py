@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certkeep.access.scopes import ADMINISTRATOR, Principal, scope_rows
+from certkeep.access.scopes import Principal, scope_rows
 from certkeep.domain import EMPLOYEE_ID, EXPIRY, REQUEST_ID
 from certkeep.functions.labels import compliance_status
 from certkeep.operators import joins
@@ -21,9 +21,7 @@ def catalogued_training(t: Tables) -> DataFrame:
     return placed.join(courses, "course_code")
 
 
-def department_compliance(
-    t: Tables, today: date, principal: Principal = ADMINISTRATOR
-) -> DataFrame:
+def department_compliance(t: Tables, today: date, principal: Principal) -> DataFrame:
     """Each member's attempts at each course that their department requires, with a status.
 
     Every attempt has its own row, so one person can be both Failed and Compliant in a course. A

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from certkeep.access.scopes import ADMINISTRATOR
 from certkeep.domain import EMPLOYEE_ID, OPEN_QUEUE_STATUSES, REQUEST_ID
 from certkeep.operators import joins
 from certkeep.operators.selection import optional_filters, preview, recent_rows
 from certkeep.operators.skew import top_per_key
 from certkeep.reports import catalog, departments, requests
 from certkeep.run import DEFAULT_DAY, Run
-from certkeep.sources.store import Store
-from certkeep.sources.tables import Tables, scan_table
+from certkeep.sources.store import open_tables
 from certkeep.workflows.records import refusals_logged
 
 # The enrollment dates that the standard compliance report covers.
@@ -22,7 +22,7 @@ REPORT_TO = date(2024, 12, 31)
 
 def training_summary(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """List every request with its person, course, department, score class and health."""
-    return requests.training_summary(Tables.read(spark, folder), today)
+    return requests.training_summary(open_tables(spark, folder), today)
 
 
 def preview_training_summary(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
@@ -37,17 +37,17 @@ def pending_certifications(
     spark: SparkSession, folder: str, today: date = DEFAULT_DAY
 ) -> DataFrame:
     """List the requests that need an exam or a renewal, or soon will."""
-    return requests.pending_certifications(Tables.read(spark, folder), today)
+    return requests.pending_certifications(open_tables(spark, folder), today)
 
 
 def department_compliance(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """Show who complies with their department's required training, attempt by attempt."""
-    return departments.department_compliance(Tables.read(spark, folder), today)
+    return departments.department_compliance(open_tables(spark, folder), today, ADMINISTRATOR)
 
 
 def employee_self_service(spark: SparkSession, folder: str) -> DataFrame:
     """List, for every ordinary login, the training records that it may see."""
-    return requests.self_service_by_login(Tables.read(spark, folder))
+    return requests.self_service_by_login(open_tables(spark, folder))
 
 
 def search_requests(
@@ -61,7 +61,7 @@ def search_requests(
 ) -> DataFrame:
     """Search requests, newest first. An unknown status is refused and logged in ``output``."""
     with refusals_logged(spark, output, "search_requests", Run.on(today)):
-        t = Tables.read(spark, folder)
+        t = open_tables(spark, folder)
         return requests.search_requests(t, status, course_code, employee_id)
 
 
@@ -78,7 +78,7 @@ def compliance_report(
     """Flag requests for compliance. A reversed date range is refused and logged in ``output``."""
     with refusals_logged(spark, output, "compliance_report", Run.on(today)):
         return requests.compliance_report(
-            Tables.read(spark, folder), today, department_name, course_code, from_date, to_date
+            open_tables(spark, folder), today, department_name, course_code, from_date, to_date
         )
 
 
@@ -86,45 +86,45 @@ def department_stats(
     spark: SparkSession, folder: str, department_id: int | None = None, today: date = DEFAULT_DAY
 ) -> DataFrame:
     """Count each department's enrollments and valid certificates, with its mean score."""
-    return departments.department_stats(Tables.read(spark, folder), today, department_id)
+    return departments.department_stats(open_tables(spark, folder), today, department_id)
 
 
 def department_gaps(
     spark: SparkSession, folder: str, department_name: str | None = None
 ) -> DataFrame:
     """Count, per department, the required enrollments that its members lack."""
-    return departments.department_gaps(Tables.read(spark, folder), department_name)
+    return departments.department_gaps(open_tables(spark, folder), department_name)
 
 
 def eligible_employees(
     spark: SparkSession, folder: str, course_code: str | None = None
 ) -> DataFrame:
     """List who could be enrolled in one course, or by default in each mandatory course."""
-    return departments.eligible_employees(Tables.read(spark, folder), course_code)
+    return departments.eligible_employees(open_tables(spark, folder), course_code)
 
 
 def employee_training_data(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch the history of everyone in the enrollment feed, and offer the lookup to SQL users."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     catalog.register_training_data(spark, t)
     return requests.training_data_of(t, t.enrollment_commands)
 
 
 def required_training(spark: SparkSession, folder: str) -> DataFrame:
     """Expand the departments' requirements into who must take which course."""
-    required = joins.required_training(Tables.read(spark, folder))
+    required = joins.required_training(open_tables(spark, folder))
     return required.select("requirement_id", "department_id", "course_code", EMPLOYEE_ID)
 
 
 def current_department(spark: SparkSession, folder: str) -> DataFrame:
     """Find each employee's present department in the department history."""
-    present = joins.current_department(scan_table(spark, folder, "department_history"))
+    present = joins.current_department(open_tables(spark, folder).department_history)
     return present.withColumnRenamed(EMPLOYEE_ID, "business_entity_id")
 
 
 def recent_queue_items(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """Show the newest queue items that still wait for a decision."""
-    items = scan_table(spark, folder, "expiry_queue").select(
+    items = open_tables(spark, folder).expiry_queue.select(
         "queue_id", REQUEST_ID, "course_code", "queue_status", "days_overdue"
     )
     return recent_rows(items, "queue_id", count, F.col("queue_status").isin(*OPEN_QUEUE_STATUSES))
@@ -132,7 +132,7 @@ def recent_queue_items(spark: SparkSession, folder: str, count: int = 10) -> Dat
 
 def recent_items_per_employee(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
     """Show each employee's newest queue items, whatever their status."""
-    items = scan_table(spark, folder, "expiry_queue")
+    items = open_tables(spark, folder).expiry_queue
     newest = top_per_key(items, [EMPLOYEE_ID], [F.desc("queue_id")], count, rank="recency")
     return newest.select(
         EMPLOYEE_ID, "recency", "queue_id", "course_code", "expiry_date", "queue_status"
@@ -142,13 +142,12 @@ def recent_items_per_employee(spark: SparkSession, folder: str, count: int = 3)
 def recent_records(
     spark: SparkSession,
     folder: str,
-    output: str | None = None,
     table: str = "notifications",
     count: int = 10,
     employee_id: int | None = None,
     log_category: str | None = None,
 ) -> DataFrame:
-    """Show the newest notifications, reviews or log entries that jobs have left in ``output``."""
-    rows = Store(spark, output, folder).read(table)
+    """Show the newest notifications, reviews or log entries in an output folder."""
+    rows = open_tables(spark, folder)[table]
     wanted = optional_filters(rows, business_employee_id=employee_id, log_category=log_category)
     return recent_rows(wanted, rows.columns[0], count)

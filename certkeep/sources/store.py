@@ -102,14 +102,14 @@ class Store:
     """The tables under ``root``, laid over those of the input folder ``source``.
 
     A table that no commit has touched is read from ``source``, and an append to it keeps the
-    input files as its first part, so nothing is copied for nothing. Without ``root``, the store
-    is a new folder inside ``spark.checkpoint.dir``.
+    input files as its first part, so nothing is copied needlessly. The store remembers its last
+    ``source``. Without ``root``, it is a new folder inside ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, root or scratch_folder(spark))
-        self._source = source
+        self._source = source and Folder(spark, source).url
         names = (name for name in self._folder.names("commits") if name.endswith(".json"))
         self.version = max((int(name.removesuffix(".json")) for name in names), default=0)
         self._files: dict[str, TableFiles] = {}
@@ -118,6 +118,7 @@ class Store:
             manifest = json.loads(self._folder.read_text(_manifest_name(self.version)))
             self._files = {name: TableFiles(**entry) for name, entry in manifest["tables"].items()}
             self._stages = manifest["stages"]
+            self._source = self._source or manifest["source"]
 
     @property
     def root(self) -> str:
@@ -157,8 +158,8 @@ class Store:
         files = {**self._files, **self.write(changes)}
         stages = {**self._stages, stage: {"token": token, "counts": dict(changes.counts)}}
         tables = {name: asdict(entry) for name, entry in files.items()}
-        manifest = json.dumps({"stage": stage, "tables": tables, "stages": stages}, indent=1)
-        self._folder.create_text(_manifest_name(self.version + 1), manifest)
+        manifest = {"stage": stage, "source": self._source, "tables": tables, "stages": stages}
+        self._folder.create_text(_manifest_name(self.version + 1), json.dumps(manifest, indent=1))
         self._files, self._stages, self.version = files, stages, self.version + 1
         log.info("%s committed version %d of %s %s", stage, self.version, self.root, changes.counts)
         return self.affected_counts(stage)
@@ -212,8 +213,7 @@ class Store:
         if name in self._files:
             files = self._files[name]
         elif name in INPUT_SPECS and self._source is not None:
-            source = Folder(self.spark, self._source).url
-            files = TableFiles(dict(self.read(name).dtypes), [table_path(source, name)])
+            files = TableFiles(dict(self.read(name).dtypes), [table_path(self._source, name)])
         else:
             return self._replace(name, rows)
         _require_schema(name, files, rows)
@@ -229,6 +229,12 @@ class Store:
         return files if len(patches) < MAX_PATCHES else self._replace(name, self._assemble(files))
 
 
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables of an input folder or, given an output folder, as its last commit left them."""
+    store = Store(spark, folder)
+    return store.tables if store.version else Tables.read(spark, folder)
+
+
 def _manifest_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 

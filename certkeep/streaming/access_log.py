@@ -10,6 +10,7 @@ from certkeep.functions.dates import hour_start
 from certkeep.operators.skew import lookup, matching
 from certkeep.sources.scratch import materialize
 from certkeep.sources.store import Changes, Merge, StateTable, Store
+from certkeep.streaming.runner import within_reach
 
 ALERT_REFUSALS = 5
 SESSION_GAP = timedelta(minutes=30)
@@ -26,13 +27,10 @@ SESSIONS = StateTable(
 
 
 def _first_deliveries(store: Store, batch: DataFrame, ledger: str) -> tuple[DataFrame, Changes]:
-    """The timed attempts of known senders that were not counted before, and the note that they are.
-
-    Ids rise with time, so the lower bound lets the scan skip nearly all of the ledger's files.
-    """
+    """The attempts with a login and a time that were not counted before, and their ledger entry."""
     attempts = batch.dropna(subset=["login", "attempted_at"])
-    lowest_id = attempts.agg(F.min("attempt_id")).scalar()
-    counted = store.read(ledger, "attempt_id bigint").where(F.col("attempt_id") >= lowest_id)
+    counted = store.read(ledger, "attempt_id bigint")
+    counted = within_reach(counted, "attempt_id", attempts, "attempt_id")
     fresh = materialize(attempts.distinct().join(counted, "attempt_id", "left_anti"))
     return fresh, Changes(append={ledger: fresh.select("attempt_id")})
 
@@ -49,8 +47,9 @@ def absorb_denials(store: Store, batch: DataFrame) -> Changes:
             F.count_if(~F.col("allowed")).alias("refused_count"),
         )
     )
+    recent = within_reach(store.read(*HOURLY_ATTEMPTS), "hour_start", increments, "hour_start")
     totals = (
-        increments.unionByName(matching(store.read(*HOURLY_ATTEMPTS), increments, key))
+        increments.unionByName(matching(recent, increments, key))
         .groupBy(key)
         .agg(*(F.sum(name).alias(name) for name in ("attempt_count", "refused_count")))
     )
@@ -63,12 +62,11 @@ def absorb_denials(store: Store, batch: DataFrame) -> Changes:
 def absorb_sessions(store: Store, batch: DataFrame) -> Changes:
     """Extend, add or join up sessions. Those that a late attempt joins are retracted."""
     attempts, counted = _first_deliveries(store, batch, "attempts_in_sessions")
-    reach = attempts.groupBy("login").agg((F.min("attempted_at") - SESSION_GAP).alias("reach"))
-    reopened = (
-        lookup(store.read(*SESSIONS), reach, ["login"], "inner")
-        .where("session_end >= reach")
-        .drop("reach")
-    )
+    reach = F.col("attempted_at") - SESSION_GAP
+    recent = within_reach(store.read(*SESSIONS), "session_end", attempts, reach)
+    logins = attempts.groupBy("login").agg(F.min(reach).alias("reach"))
+    touched = lookup(recent, logins, ["login"], "inner").where("session_end >= reach")
+    reopened = touched.drop("reach")
     sessions = join_sessions(half_hour_sessions(attempts).unionByName(reopened))
     merge = Merge(sessions, ["login", "session_start"], retract=reopened)
     return counted | Changes(merge={SESSIONS.name: merge})

@@ -11,6 +11,7 @@ from certkeep.operators.selection import union_all
 from certkeep.operators.skew import carry, lookup, matching
 from certkeep.sources.scratch import materialize
 from certkeep.sources.store import Changes, Merge, StateTable, Store
+from certkeep.streaming.runner import within_reach
 
 FOLLOW_UP_WINDOW = timedelta(days=14)
 
@@ -61,13 +62,14 @@ def match_follow_ups(events: DataFrame) -> DataFrame:
 
 
 def absorb_follow_ups(store: Store, batch: DataFrame) -> Changes:
-    """Match anew the decisions of every employee and course that the batch touches."""
+    """Match anew the recent decisions of every employee and course that the batch touches."""
     known = store.read(*EVENTS)
     items = store.read("expiry_queue").select("queue_id", *EMPLOYEE_COURSE)
     decisions = batch.drop(*EMPLOYEE_COURSE).join(items, "queue_id")
     enrollments = batch.where("enrollment_cmd_id IS NOT NULL")
     arrived = materialize(union_all([decisions, enrollments]).select(known.columns))
-    events = arrived.unionByName(matching(known, arrived, EMPLOYEE_COURSE))
+    recent = within_reach(known, "submitted_at", arrived, F.col("submitted_at") - FOLLOW_UP_WINDOW)
+    events = arrived.unionByName(matching(recent, arrived, EMPLOYEE_COURSE))
     return Changes(
         append={EVENTS.name: arrived},
         merge={FOLLOW_UPS.name: Merge(match_follow_ups(events), ["review_cmd_id"])},

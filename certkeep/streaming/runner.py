@@ -3,7 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from certkeep.sources.store import Changes, Store
 
@@ -52,3 +53,11 @@ def run_stream(
         .start()
     )
     query.awaitTermination()
+
+
+def within_reach(state: DataFrame, column: str, batch: DataFrame, reach: Column | str) -> DataFrame:
+    """The stored rows whose ``column`` is not below the lowest ``reach`` of the batch's rows.
+
+    Ids and times rise as a stream goes on, so this bound lets the scan skip the older files.
+    """
+    return state.where(F.col(column) >= batch.agg(F.min(reach)).scalar())

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID
 from certkeep.run import DEFAULT_DAY, DEFAULT_LOGIN, Run, months_back
-from certkeep.sources.store import Store
-from certkeep.sources.tables import Tables
+from certkeep.sources.store import Store, open_tables
 from certkeep.workflows import enrollment, exams, expiry, gaps, queue, register, reviews, upkeep
 
 _NOTICE = (EMPLOYEE_ID, "notification_type", "message_text", "sent_date")
@@ -21,7 +20,7 @@ _NOTICE = (EMPLOYEE_ID, "notification_type", "message_text", "sent_date")
 
 def validate_enrollments(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """Tag each enrollment command with the first rule that it breaks, changing nothing."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     commands = t.enrollment_commands.drop("submitted_at", "submitted_by")
     judged = enrollment.validate_enrollments(t, commands, today)
     return judged.select("cmd_id", "rule", enrollment.DESK.rules.error_number())
@@ -82,7 +81,7 @@ def enroll_missing_required(
 
 def validate_exam_results(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """Tag each exam result with the first rule that it breaks, changing nothing."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     results = t.exam_results.drop("submitted_at", "submitted_by")
     judged = exams.validate_exam_results(t, results, today)
     return judged.select("cmd_id", "rule", exams.DESK.rules.error_number())
@@ -113,7 +112,7 @@ def record_exam_results(
 
 def derive_expiry(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each result's expiry with the one that follows from the course's validity."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     results = t.exam_results.select("cmd_id", REQUEST_ID, "exam_date", "score", EXPIRY).distinct()
     return exams.with_derived_expiry(t, results).selectExpr(
         "cmd_id",
@@ -204,7 +203,7 @@ def notify_expiry_queue(
 
 def validate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Tag each review command with the first rule that it breaks, changing nothing."""
-    t = Tables.read(spark, folder)
+    t = open_tables(spark, folder)
     judged = reviews.validate_reviews(t, t.review_commands)
     return judged.select("cmd_id", "rule", reviews.DESK.rules.error_number())
 
@@ -309,6 +308,6 @@ def upsert_training_register(
     store = Store(spark, output, folder)
     requests = store.read("requests")
     is_old = F.to_date("created_date") < months_back(today, recent_months)
-    register.load_increment(store, requests.where(is_old))
+    register.load_increment(store, requests.where(is_old), is_baseline=True)
     register.load_increment(store, requests)
     return store.read(*register.REGISTER)

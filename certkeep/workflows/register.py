@@ -43,10 +43,11 @@ def merge_into_register(register: DataFrame, increment: DataFrame) -> DataFrame:
     )
 
 
-def load_increment(store: Store, requests: DataFrame) -> None:
+def load_increment(store: Store, requests: DataFrame, is_baseline: bool = False) -> None:
     """Merge into the stored register the requests entered after the last one that it has seen.
 
     That mark is committed with the register, so merging the same requests again changes nothing.
+    A baseline is what later changes are measured against, so its rows count as unchanged.
     """
     mark = store.read(*LAST_MERGED).first()
     if mark is not None:
@@ -55,9 +56,12 @@ def load_increment(store: Store, requests: DataFrame) -> None:
         requests = requests.where((entered >= marked) & is_later)
     if requests.isEmpty():
         return
+    register = merge_into_register(store.read(*REGISTER), requests)
+    if is_baseline:
+        register = register.withColumn("change_type", F.lit("unchanged"))
     entries = requests.select("created_date", REQUEST_ID)
     tables = {
-        REGISTER.name: merge_into_register(store.read(*REGISTER), requests),
+        REGISTER.name: register,
         LAST_MERGED.name: entries.orderBy(entries.columns, ascending=False).limit(1),
     }
     store.commit("upsert_training_register", Changes(replace=tables))

@@ -7,6 +7,7 @@ import pytest
 from certkeep import RuleViolation, Store, Tables
 from certkeep.access.scopes import ADMINISTRATOR, Principal
 from certkeep.reports import catalog, departments, jobs, requests
+from certkeep.workflows.jobs import expire_certifications
 from tests.comparison import expected_rows
 from tests.samples import TODAY, day
 
@@ -63,7 +64,7 @@ def test_bad_arguments_are_refused_and_logged(spark, messy_folder, output):
         (1, 51101, "search_requests"),
         (2, 51301, "compliance_report"),
     ]
-    newest = jobs.recent_records(spark, messy_folder, output, "error_log", 1, log_category="Error")
+    newest = jobs.recent_records(spark, output, "error_log", 1, log_category="Error")
     assert [r.error_number for r in newest.collect()] == [51301]
 
 
@@ -114,3 +115,12 @@ def test_a_preview_is_ten_true_rows(spark, messy_folder):
     rows = set(preview.collect())
     assert len(rows) == 10
     assert rows <= set(expected_rows("training_summary", messy_folder, ", ".join(preview.columns)))
+
+
+def test_reports_on_an_output_folder_show_its_changes(spark, messy_folder, output):
+    before = jobs.department_stats(spark, messy_folder).groupBy().sum().first()
+    expire_certifications(spark, messy_folder, output)
+    after = jobs.department_stats(spark, output).groupBy().sum().first()
+
+    assert after["sum(total_enrollments)"] == before["sum(total_enrollments)"]
+    assert after["sum(expired_count)"] > before["sum(expired_count)"]

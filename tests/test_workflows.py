@@ -135,7 +135,7 @@ def test_purging_stores_the_survivors_and_lists_the_blocked(spark, messy_folder,
 
 def test_the_register_takes_in_only_requests_that_it_has_not_seen(spark, folder_with, output):
     folder = folder_with(requests=[request(1, 1, "A", "Pending", enrollment_date=day(-5))])
-    jobs.upsert_training_register(spark, folder, output)
+    assert jobs.upsert_training_register(spark, folder, output).first().change_type == "unchanged"
     entered_late = request(2, 1, "A", "Failed", enrollment_date=day(-50))
     write_file(Path(folder, "requests.parquet", "001.parquet"), "requests", [entered_late])
 
