@@ -1,7 +1,5 @@
 """Estimates from sketches: one pass, little memory, and no shuffle of the rows themselves."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +11,12 @@ from certkeep.operators.aggregates import grain
 SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of scores divided by this.
 QUANTILE_ACCURACY = 1000
-# With this many counters, a frequent-items sketch is off by under 0.04 percent of all rows.
-TRACKED_LOGINS = 10_000
-# The tasks' sketches are first merged into this many, so that no one task merges them all.
-MERGE_GROUPS = 256
+# With this many counters, a frequent-items sketch is off by under 0.01 percent of its rows.
+TRACKED_LOGINS = 40_000
+# The log is sketched in this many parts, so that no one task merges all the tasks' sketches.
+LOG_PARTS = 256
+# Each part names this many logins. One that it leaves out has at most 0.02 percent of its rows.
+LEADERS_PER_PART = 5000
 
 
 def enrollment_sketches(requests: DataFrame) -> DataFrame:
@@ -58,21 +58,14 @@ def busiest_logins(attempts: DataFrame, share: float) -> DataFrame:
     """
     if not 0.004 <= share <= 1:
         raise ValueError(f"the sketch can only tell shares from 0.004 to 1 apart, not {share}")
-    candidates = math.ceil(1 / (0.8 * share))
-    groups = attempts.where("login IS NOT NULL").withColumn(
-        "merge_group", F.spark_partition_id() % MERGE_GROUPS
-    )
-    partial = groups.groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(login, {TRACKED_LOGINS})").alias("sketch"),
-        F.count("*").alias("attempts"),
-    )
-    merged = f"approx_top_k_combine(sketch, {TRACKED_LOGINS})"
-    summary = partial.agg(
-        F.expr(f"approx_top_k_estimate({merged}, {candidates})").alias("top"),
-        F.sum("attempts").alias("total_attempts"),
-    )
+    logins = attempts.select("login").dropna()
+    parts = logins.withColumn("part", F.spark_partition_id() % LOG_PARTS).groupBy("part")
+    leaders = F.expr(f"approx_top_k(login, {LEADERS_PER_PART}, {TRACKED_LOGINS})")
     return (
-        summary.select(F.inline("top"), "total_attempts")
-        .toDF("login", "attempt_estimate", "total_attempts")
+        parts.agg(leaders.alias("leaders"))
+        .select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("login"))
+        .agg(F.sum("count").alias("attempt_estimate"))
+        .withColumn("total_attempts", logins.agg(F.count("*")).scalar())
         .where(F.col("attempt_estimate") >= 0.9 * share * F.col("total_attempts"))
     )

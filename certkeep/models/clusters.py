@@ -22,7 +22,10 @@ def cluster_training_profiles(t: Tables, cluster_count: int) -> DataFrame:
         return profiles.withColumn("cluster_id", F.lit(0))
     codes = sorted(code for (code,) in collect_courses(t.courses.select("course_code")))
     vectors = CountVectorizerModel.from_vocabulary(codes, "courses", "features").transform(profiles)
-    kmeans = KMeans(k=cluster_count, maxIter=ITERATIONS, seed=SEED, predictionCol="cluster_id")
+    # The row solver suits sparse vectors, and copes with fewer distinct profiles than clusters.
+    kmeans = KMeans(
+        k=cluster_count, maxIter=ITERATIONS, seed=SEED, solver="row", predictionCol="cluster_id"
+    )
     return kmeans.fit(vectors).transform(vectors).drop("features")
 
 

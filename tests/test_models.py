@@ -178,6 +178,15 @@ def test_clusters_are_tighter_than_the_whole(spark, sample_folder, sample, repor
     assert reported_ratios["cluster_training_profiles"] == pytest.approx(ratio)
 
 
+def test_equal_profiles_form_a_single_cluster(spark, folder_with):
+    folder = folder_with(
+        courses=[course("A")],
+        employees=[employee(1), employee(2)],
+        requests=[request(n, n, "A", "Pending") for n in (1, 2)],
+    )
+    assert sorted(jobs.cluster_training_profiles(spark, folder).collect()) == [(1, 1, 0), (2, 1, 0)]
+
+
 def test_night_time_probing_ranks_above_a_busy_service(spark, folder_with):
     # Made-up logins and attempts.
     def visit(login, start, count, name="requests", action="SELECT"):

@@ -73,3 +73,13 @@ def test_busy_logins_are_found_and_quiet_ones_are_not(spark, folder):
         assert counts[login] >= 0.004 * total
         assert abs(estimate - counts[login]) <= 0.001 * total
         assert total_attempts == total
+
+
+def test_the_threshold_holds_among_more_logins_than_the_sketch_tracks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    login = "CASE WHEN id % 200 = 0 THEN 'busy' WHEN id % 251 = 1 THEN 'quiet' ELSE string(id) END"
+    attempts = spark.range(0, 600_000, 1, 3).selectExpr(f"{login} AS login")
+
+    found = sketches.busiest_logins(attempts, 0.005).collect()
+
+    assert found == [("busy", pytest.approx(3000, abs=600), 600_000)]
