@@ -83,13 +83,14 @@ def _activity(t: Tables) -> DataFrame:
 
 
 def _rarities(activity: DataFrame, habit: str, signal: str) -> DataFrame:
-    """Per role and value of a habit, minus the log of its share of the role's activity.
+    """Per role and value of a habit, how surprising it is among the role's activity.
 
-    Repeats within a slot count once, so a burst of attempts cannot make itself look usual.
+    Repeats within a slot count once, so a burst of attempts cannot make itself look usual. The
+    surprise is damped, so that one odd hour alone does not outrank a run of refusals.
     """
     counts = activity.groupBy("role", habit).count()
     totals = counts.groupBy("role").agg(F.sum("count").alias("total"))
-    rarity = F.log(F.col("total") / F.col("count"))
+    rarity = F.log1p(F.log(F.col("total") / F.col("count")))
     return lookup(counts, totals, ["role"]).select("role", habit, rarity.alias(signal))
 
 

@@ -31,6 +31,14 @@ def date_range_filter(
     return rows
 
 
+def within_reach(past: DataFrame, column: str, batch: DataFrame, reach: Column | str) -> DataFrame:
+    """The past rows whose ``column`` is not below the lowest ``reach`` of the batch's rows.
+
+    Ids and times rise from batch to batch, so this bound lets the scan skip the older files.
+    """
+    return past.where(F.col(column) >= batch.agg(F.min(reach)).scalar())
+
+
 def sort_report(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort for reading; ``-name`` is descending. Nulls are lowest and text goes by code point."""
     return rows.orderBy(*(F.desc(key[1:]) if key[0] == "-" else F.asc(key) for key in keys))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from certkeep.access.permissions import audit_access
 from certkeep.functions.dates import hour_start
+from certkeep.operators.selection import within_reach
 from certkeep.operators.skew import lookup, matching
 from certkeep.sources.scratch import materialize
 from certkeep.sources.store import Changes, Merge, StateTable, Store
-from certkeep.streaming.runner import within_reach
 
 ALERT_REFUSALS = 5
 SESSION_GAP = timedelta(minutes=30)

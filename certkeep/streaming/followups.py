@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, RE_ENROLL
 from certkeep.functions.dates import hour_start, seconds_between
-from certkeep.operators.selection import union_all
+from certkeep.operators.selection import union_all, within_reach
 from certkeep.operators.skew import carry, lookup, matching
 from certkeep.sources.scratch import materialize
 from certkeep.sources.store import Changes, Merge, StateTable, Store
-from certkeep.streaming.runner import within_reach
 
 FOLLOW_UP_WINDOW = timedelta(days=14)
 

@@ -11,6 +11,7 @@ from certkeep.domain import AUDIT, ERROR
 from certkeep.functions.text import render_message
 from certkeep.operators.mutations import conform
 from certkeep.operators.numbering import Ordered, last_id
+from certkeep.operators.selection import within_reach
 from certkeep.rules import Rulebook, RuleViolation, is_accepted
 from certkeep.run import Run
 from certkeep.sources.schemas import ERROR_LOG, NOTIFICATIONS
@@ -107,6 +108,7 @@ class CommandDesk:
     def unhandled(self, t: Tables, commands: DataFrame) -> DataFrame:
         """The commands that no earlier run has answered, so a redelivery or rerun does nothing."""
         handled = t.handled_commands.where(F.col("job") == self.job)
+        handled = within_reach(handled, "cmd_id", commands, "cmd_id")
         return commands.join(handled, "cmd_id", "left_anti")
 
     def handled(self, judged: DataFrame) -> DataFrame:

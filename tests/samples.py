@@ -88,6 +88,9 @@ def messy_company(seed: int, people: int = 30, size: int = 300) -> dict[str, lis
     def person():
         return mostly(rng.randint(1, people), 1, 1, 999)
 
+    def queued_request():
+        return mostly(rng.randint(1, size // 2), 9999, size + rng.randint(1, 8))
+
     def code():
         return mostly(pick("A", "B", "C", "D"), "a", "A ", "", "Ünknown-code")
 
@@ -187,7 +190,7 @@ def messy_company(seed: int, people: int = 30, size: int = 300) -> dict[str, lis
             for n in range(1, size + 1)
         ],
         "expiry_queue": [
-            item(n, mostly(rng.randint(1, size // 2), 9999), queue_status(), person(), code())
+            item(n, queued_request(), queue_status(), person(), code())
             | {
                 "expiry_date": near(60),
                 "days_overdue": rng.randint(-1, 12),
