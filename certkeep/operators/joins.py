@@ -66,9 +66,17 @@ def department_on(days: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def join_request_details(t: Tables) -> DataFrame:
-    """Requests with their person and course; those with an unknown one are left out."""
-    people = by_employee(t.employees).select(EMPLOYEE_ID, "first_name", "last_name", "job_title")
+def named_people(t: Tables) -> DataFrame:
+    """Everyone who is or was employed, as reports show them."""
+    return by_employee(t.employees).select(EMPLOYEE_ID, "first_name", "last_name", "job_title")
+
+
+def join_request_details(t: Tables, people: DataFrame | None = None) -> DataFrame:
+    """Requests with their person and course; those with an unknown one are left out.
+
+    Narrowing ``people``, by default all ``named_people``, spares the requests a second join.
+    """
+    people = named_people(t) if people is None else people
     # People come first: that join may shuffle, and should not carry course names along.
     return t.requests.join(people, EMPLOYEE_ID).join(t.courses.drop("created_date"), "course_code")
 

@@ -53,7 +53,7 @@ def recent_rows(
 
 
 def preview(rows: DataFrame, count: int) -> DataFrame:
-    """Any ``count`` rows, reading no more than it takes to find them."""
+    """Any ``count`` rows; which ones may change from run to run."""
     return rows.limit(count)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from certkeep.access.scopes import ADMINISTRATOR
 from certkeep.domain import EMPLOYEE_ID, OPEN_QUEUE_STATUSES, REQUEST_ID
 from certkeep.operators import joins
-from certkeep.operators.selection import optional_filters, preview, recent_rows
+from certkeep.operators.selection import optional_filters, recent_rows
 from certkeep.operators.skew import top_per_key
 from certkeep.reports import catalog, departments, requests
 from certkeep.run import DEFAULT_DAY, Run
@@ -27,10 +27,10 @@ def training_summary(spark: SparkSession, folder: str, today: date = DEFAULT_DAY
 
 def preview_training_summary(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """Take a quick look at any few rows of the training summary."""
-    summary = training_summary(spark, folder).select(
+    rows = requests.preview_training_summary(open_tables(spark, folder), DEFAULT_DAY, count)
+    return rows.select(
         REQUEST_ID, EMPLOYEE_ID, "last_name", "course_code", "course_name", "request_status"
     )
-    return preview(summary, count)
 
 
 def pending_certifications(

@@ -106,13 +106,14 @@ def stream_department_stats(
 ) -> DataFrame:
     """Keep department statistics current as requests are entered.
 
-    The state is one row per department, so it stays in Spark's own streaming aggregation.
+    The state is one row per known department, so it stays in Spark's streaming aggregation.
     """
     store = Store(spark, output, folder)
     departments = named_departments(store.tables)
 
     def statistics(requests: DataFrame) -> DataFrame:
-        return requests.groupBy("department_id").agg(*request_statistics(today))
+        placed = requests.join(departments, "department_id", "left_semi")
+        return placed.groupBy("department_id").agg(*request_statistics(today))
 
     def publish(totals: DataFrame) -> Changes:
         # A join may skip reading its input, but every state partition has to be computed.

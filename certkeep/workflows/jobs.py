@@ -307,7 +307,8 @@ def upsert_training_register(
     """
     store = Store(spark, output, folder)
     requests = store.read("requests")
-    is_old = F.to_date("created_date") < months_back(today, recent_months)
-    register.load_increment(store, requests.where(is_old), is_baseline=True)
+    if register.REGISTER.name not in store:
+        is_old = F.to_date("created_date") < months_back(today, recent_months)
+        register.load_increment(store, requests.where(is_old), is_baseline=True)
     register.load_increment(store, requests)
     return store.read(*register.REGISTER)

@@ -43,4 +43,4 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
         difference = f"SELECT {values} FROM {{}} EXCEPT ALL SELECT {values} FROM {{}} LIMIT 3"
         surplus = database.sql(difference.format("actual", "expected")).fetchall()
         missing = database.sql(difference.format("expected", "actual")).fetchall()
-        assert (surplus, missing) == ([], []), f"surplus {surplus}, missing {missing}"
+        assert (surplus, missing) == ([], []), f"{folder}: surplus {surplus}, missing {missing}"

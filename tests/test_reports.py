@@ -9,7 +9,7 @@ from certkeep.access.scopes import ADMINISTRATOR, Principal
 from certkeep.reports import catalog, departments, jobs, requests
 from certkeep.workflows.jobs import expire_certifications
 from tests.comparison import expected_rows
-from tests.samples import TODAY, day
+from tests.samples import TODAY, course, day, employee, request
 
 
 @pytest.fixture
@@ -124,3 +124,13 @@ def test_reports_on_an_output_folder_show_its_changes(spark, messy_folder, outpu
 
     assert after["sum(total_enrollments)"] == before["sum(total_enrollments)"]
     assert after["sum(expired_count)"] > before["sum(expired_count)"]
+
+
+def test_a_preview_looks_past_any_number_of_unknown_people(spark, folder_with):
+    strangers = [request(n, 99, "A", "Pending") for n in range(2000)]
+    folder = folder_with(
+        courses=[course("A")],
+        employees=[employee(1)],
+        requests=[*strangers, request(2000, 1, "A", "Pending")],
+    )
+    assert [r[0] for r in jobs.preview_training_summary(spark, folder).collect()] == [2000]
