@@ -183,8 +183,10 @@ class Store:
     def _read(self, listed: Mapping[str, TableFiles], name: str) -> DataFrame:
         if name in listed:
             return self._assemble(listed[name])
-        if self._source is None:
+        if name not in INPUT_SPECS:
             return empty_table(self.spark, SPECS[name].ddl)
+        if self._source is None:
+            raise LookupError(f"{self.root} holds no {name} and names no input folder")
         return scan_table(self.spark, self._source, name)
 
     def _assemble(self, files: TableFiles) -> DataFrame:

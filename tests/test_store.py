@@ -83,6 +83,12 @@ def test_rows_of_another_shape_are_refused(spark, output):
         store.commit("load", Changes(append={"a": spark.range(1).toDF("other")}))
 
 
+def test_an_input_table_is_never_silently_empty(spark, output):
+    assert Store(spark, output).read("notifications").isEmpty()
+    with pytest.raises(LookupError, match="no input folder"):
+        Store(spark, output).read("requests")
+
+
 def test_two_changes_to_one_table_do_not_combine(spark):
     with pytest.raises(ValueError, match="both sides"):
         Changes(replace={"a": spark.range(1)}) | Changes(append={"a": spark.range(1)})
