@@ -150,19 +150,22 @@ def anti_join_active(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return lacking(rows, active_requests(requests), EMPLOYEE_COURSE)
 
 
-def conflicting_requests(changed: DataFrame, requests: DataFrame) -> DataFrame:
-    """The active rows of ``changed``, a part of ``requests``, that have an active rival there.
+def conflicted_pairs(requests: DataFrame) -> DataFrame:
+    """The employees and courses with several active requests, their number and the lowest id.
 
-    They gain ``active_count`` and ``first_request_id``. Counting per employee and course replaces
-    a self-join, whose size would be the square of the largest group.
+    Counting replaces a self-join, whose size would be the square of the largest group.
     """
-    crowded = (
+    return (
         active_requests(requests)
         .groupBy(*EMPLOYEE_COURSE)
         .agg(F.count("*").alias("active_count"), F.min(REQUEST_ID).alias("first_request_id"))
         .where("active_count > 1")
     )
-    return lookup(active_requests(changed), crowded, EMPLOYEE_COURSE, "inner")
+
+
+def conflicting_requests(changed: DataFrame, requests: DataFrame) -> DataFrame:
+    """The active rows of ``changed``, a part of ``requests``, that have an active rival there."""
+    return lookup(active_requests(changed), conflicted_pairs(requests), EMPLOYEE_COURSE, "inner")
 
 
 def join_before_after(before: DataFrame, after: DataFrame, key: str, column: str) -> DataFrame:

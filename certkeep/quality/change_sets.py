@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, REQUEST_ID
 from certkeep.functions.labels import is_active, is_valid_score
-from certkeep.operators.joins import active_requests, join_before_after
+from certkeep.operators.joins import conflicted_pairs, join_before_after
 from certkeep.operators.skew import flag_matches
 from certkeep.rules import BAD_TRANSITION, REQUEST_CHANGE_RULES, is_accepted
 from certkeep.workflows.queue import is_legal_transition
@@ -18,15 +18,14 @@ def validate_request_changes(changed: DataFrame, after: DataFrame, today: date)
 
     ``after`` is the whole table with the ``changed`` rows in it.
     """
-    crowded = active_requests(after).groupBy(*EMPLOYEE_COURSE).count().where("count > 1")
     rule = REQUEST_CHANGE_RULES.verdict(
         future_enrollment=F.col("enrollment_date") > today,
         exam_before_enrollment=F.col("exam_date") < F.col("enrollment_date"),
         score_range=~is_valid_score(F.col("score")),
-        duplicate_active=is_active(F.col("request_status")) & F.col("is_crowded"),
+        duplicate_active=is_active(F.col("request_status")) & F.col("is_conflicted"),
     )
     return (
-        flag_matches(changed, crowded, EMPLOYEE_COURSE, "is_crowded")
+        flag_matches(changed, conflicted_pairs(after), EMPLOYEE_COURSE, "is_conflicted")
         .withColumn("rule", rule)
         .where(~is_accepted())
         .select(REQUEST_ID, "rule", REQUEST_CHANGE_RULES.error_number())

@@ -22,7 +22,12 @@ from certkeep.sources.tables import Tables
 from certkeep.workflows import records
 from certkeep.workflows.statuses import refuse_blocked, unblocked, with_old_status
 
-DESK = records.CommandDesk("record_exam_results", EXAM_RESULT_RULES, "refused_exam_results")
+DESK = records.CommandDesk(
+    job="record_exam_results",
+    rules=EXAM_RESULT_RULES,
+    refused_table="refused_exam_results",
+    measures=("exams_recorded", "exams_refused"),
+)
 
 # The columns of a request that a result overwrites. The score never sets the status.
 RESULT_COLUMNS = ("exam_date", "score", EXPIRY, "request_status")
@@ -103,10 +108,8 @@ def record_exam_results(t: Tables, results: DataFrame, run: Run) -> Changes:
         lambda: materialize(per_request),
     )
     final_values = outcomes.select(REQUEST_ID, "last.*")
-    accepted_count = judged.where(is_accepted()).count()
     recorded = Changes(
         replace={"requests": update_by_key(t.requests, final_values, REQUEST_ID)},
-        counts={"exams_recorded": accepted_count, "exams_refused": judged.count() - accepted_count},
         details=outcomes.drop("last"),
     )
     audit = records.status_audit_entry(records.sender(run))

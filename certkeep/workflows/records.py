@@ -14,6 +14,7 @@ from certkeep.operators.numbering import Ordered, last_id
 from certkeep.operators.selection import within_reach
 from certkeep.rules import Rulebook, RuleViolation, is_accepted
 from certkeep.run import Run
+from certkeep.session import in_parallel
 from certkeep.sources.schemas import ERROR_LOG, NOTIFICATIONS
 from certkeep.sources.store import Changes, Store
 from certkeep.sources.tables import Tables
@@ -99,11 +100,15 @@ def send(notices: DataFrame, run: Run) -> Changes:
 
 @dataclass(frozen=True)
 class CommandDesk:
-    """The bookkeeping of a job that takes commands from a feed."""
+    """The bookkeeping of a job that takes commands from a feed.
+
+    ``measures`` are the names under which it reports its accepted and its refused commands.
+    """
 
     job: str
     rules: Rulebook
     refused_table: str
+    measures: tuple[str, str]
 
     def unhandled(self, t: Tables, commands: DataFrame) -> DataFrame:
         """The commands that no earlier run has answered, so a redelivery or rerun does nothing."""
@@ -122,14 +127,20 @@ class CommandDesk:
     def answer(
         self, t: Tables, judged: Ordered, columns: list[str], run: Run, *audits: Column
     ) -> Changes:
-        """Log an error per refused command and ``audits`` per accepted one; mark all handled."""
+        """Log an error per refused command and ``audits`` per accepted one; count and mark all."""
         entries = [error_entry(self.rules), *(F.when(is_accepted(), audit) for audit in audits)]
+        log, totals = in_parallel(
+            judged.rows.sparkSession,
+            lambda: log_rows(t, judged, self.job, run, *entries),
+            judged.rows.agg(F.count_if(is_accepted()), F.count_if(~is_accepted())).first,
+        )
         return Changes(
             append={
-                "error_log": log_rows(t, judged, self.job, run, *entries),
+                "error_log": log,
                 self.refused_table: self.refused(judged.rows, columns),
                 "handled_commands": self.handled(judged.rows),
-            }
+            },
+            counts=dict(zip(self.measures, totals)),
         )
 
 
