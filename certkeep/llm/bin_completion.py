@@ -113,7 +113,7 @@ class _Search:
             yield from (each for each in subsets if total < room or len(each) > 2)
 
     def _subset_sums(self, room: int) -> tuple[list[int], list[int]]:
-        """The sizes that fit, ascending, and the sums that the first 0, 1, 2... of them can make."""
+        """The sizes that fit, ascending, and the sums that the first 0, 1, 2... can make."""
         sizes, sums, fits = [], [1], (2 << room) - 1
         fitting = self.present & fits
         while fitting:

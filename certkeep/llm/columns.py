@@ -12,7 +12,7 @@ def is_held_out(folds: int) -> Column:
 
 
 def uniform(*seeds: Column | str) -> Column:
-    """A number in [0, 1) that depends on the values alone, so that a retried task draws the same."""
+    """A number in [0, 1) that depends on the values alone, so a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)
 
 
@@ -21,6 +21,16 @@ def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFr
     return rows.withColumns({name: record[name] for name in names})
 
 
-def unpacked(record: str, like: DataFrame, without: Iterable[str]) -> list[Column]:
-    """The columns of ``like``, taken out of the struct that kept them clear of working columns."""
-    return [F.col(record)[name].alias(name) for name in like.columns if name.lower() not in without]
+def _named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def set_aside(rows: DataFrame) -> list[Column]:
+    """All columns as ``own_<name>``, where they cannot clash with an operator's working columns."""
+    return [_named(name).alias(f"own_{name}") for name in rows.columns]
+
+
+def restored(rows: DataFrame, without: Iterable[str] = ()) -> list[Column]:
+    """The columns that were set aside, under their first names."""
+    names = (name for name in rows.columns if name.lower() not in without)
+    return [_named(f"own_{name}").alias(name) for name in names]

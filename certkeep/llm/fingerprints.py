@@ -113,9 +113,7 @@ def _likeness(left: PrefixHashes, right: PrefixHashes) -> np.ndarray:
     return np.where(longer > 0, (head + tail) / np.maximum(longer, 1), 1.0)
 
 
-def _hashed(
-    columns: list[pa.Array], hasher: Hasher
-) -> Iterator[tuple[slice, list[PrefixHashes]]]:
+def _hashed(columns: list[pa.Array], hasher: Hasher) -> Iterator[tuple[slice, list[PrefixHashes]]]:
     bounds = sum(flat_bytes(column)[1] for column in columns)
     for part in portions(bounds, _PORTION_BYTES):
         yield part, [PrefixHashes(column[part], hasher) for column in columns]
@@ -170,7 +168,8 @@ def common_extension(
             for part, (one, other) in _hashed(texts.flatten(), hasher):
                 lengths = np.array([one.lengths, other.lengths])
                 starts = np.where(at[:, part] < 0, lengths, np.minimum(at[:, part], lengths))
-                found[part] = _extension(one, starts[0], other, starts[1], (lengths - starts).min(0))
+                most = (lengths - starts).min(axis=0)
+                found[part] = _extension(one, starts[0], other, starts[1], most)
             yield pa.array(found)
 
     return extend(_texts(left, right), left_at.cast("long"), right_at.cast("long"))
@@ -203,7 +202,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
         values, named = ids.fill_null(0).to_numpy(), np.asarray(ids.is_valid())
         own = np.searchsorted(firsts, values, "right") - 1
         previous = pa.array((own - 1) % len(firsts), mask=~named | (firsts[own] != values))
-        return pa.StructArray.from_arrays([pa.array(own, mask=~named), previous], ["own", "previous"])
+        fields = [pa.array(own, mask=~named), previous]
+        return pa.StructArray.from_arrays(fields, ["own", "previous"])
 
     own_range = F.coalesce("at.own", -1 - F.pmod(F.xxhash64("text"), F.lit(count)))
     visits = F.posexplode(F.array_compact(F.array(own_range, "at.previous")))

@@ -88,7 +88,7 @@ class MultiIndex:
         ]
 
     def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distances and row numbers of each query's ``k`` nearest rows; earlier rows win ties."""
+        """The distances and numbers of each query's ``k`` nearest rows; earlier rows win ties."""
         words = _as_words(queries)
         # An entry is distance * row count + row, so that one number orders by both.
         best = np.full((len(queries), k), (self._bit_count + 1) * self._row_count) + np.arange(k)

@@ -23,6 +23,9 @@ ADDED_COUNT = 0.1
 _LEVELS = 64
 _BUCKET_RATIO = 3.0
 _EM_STEPS = 300
+_SCORES = (
+    "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
+)
 
 
 class _Estimates:
@@ -165,8 +168,5 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3) -> DataFr
         ", ".join(["cell long", "tokens long", *(f"sum{n} double" for n in range(order))]),
     )
     mixture = _learn_mixture(stage(held_out), order, 1 / (totals.vocabulary + 1))
-    scores = counted.applyInArrow(
-        lambda row, counts: _scores(row, counts, totals, mixture),
-        "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double",
-    )
+    scores = counted.applyInArrow(lambda row, found: _scores(row, found, totals, mixture), _SCORES)
     return scores.withColumn("train_tokens", F.lit(totals.tokens).cast("long"))

@@ -98,7 +98,7 @@ def language_model_scores(spark: SparkSession, folder: str, folds: int = 10) ->
 def nearest_embeddings(
     spark: SparkSession, folder: str, k: int = 10, query_every: int = 20
 ) -> DataFrame:
-    """Find the nearest sign codes among all embeddings, for each id divisible by ``query_every``."""
+    """Search the sign codes of all embeddings, for each id divisible by ``query_every``."""
     code = hamming.sign_code("embedding").alias("code")
     rows = _table(spark, folder, "embeddings").select("vec_id", code)
     queries = rows.filter(F.col("vec_id") % query_every == 0)

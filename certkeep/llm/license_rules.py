@@ -28,11 +28,12 @@ class Rule(NamedTuple):
     sentences: str
 
 
-# A sentence without any of these is ordinary prose.
+# A sentence in which no word begins like one of these is ordinary prose.
 LEGAL_WORDS = (
-    "licen[cs]|copyright|©|rights reserved|permission|redistribut|warrant|public.domain|liable"
-    "|creative.commons|endorse|misrepresent|advertising|gpl|cc.by|cc0|as.is\\W"
-)
+    "licen[cs] copyright © rights permission redistribut warrant public.domain liable endorse"
+    " advertising as.is[^a-z\\s] creative.commons cc.by cc0 gpl agpl lgpl apache bsd mpl epl"
+    " mit(?<=under.mit) mit(?<=under.the.mit) isc\\b"
+).split()
 
 # A sentence that denies a licence is given this name and no other.
 DENIAL = r" (?:not|never|no longer) (?:\w+ ){0,2}(?:licensed|released|distributed|available) under "
@@ -51,7 +52,7 @@ SENTENCES = {
     "BSD_GRANT": " redistribution and use in source and binary forms ",
     "BSD_SOURCE": " redistributions of source code must retain ",
     "BSD_BINARY": " redistributions in binary form must reproduce ",
-    "BSD_ADVERTISING": " all advertising materials mentioning features ",
+    "BSD_ADVERT": " all advertising materials mentioning features ",
     "BSD_ENDORSE": " be used to endorse or promote products ",
     "UNENCUMBERED": " free and unencumbered software released into the public domain ",
     "APACHE_2": r" apache (?:software )?(?:license )?(?:version |v ?)?2 ",
@@ -92,7 +93,7 @@ _CREATIVE_COMMONS = {
 
 # Earlier rules use up their sentences, so a longer licence comes before one that it contains.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSE"),
+    Rule("BSD-4-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ADVERT BSD_ENDORSE"),
     Rule("BSD-3-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSE"),
     Rule("BSD-2-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY NO_WARRANTY"),
     Rule("MIT", "permissive", "MIT? COPYRIGHT? MIT_GRANT COPYRIGHT? KEEP_NOTICE NO_WARRANTY"),

@@ -5,6 +5,7 @@ the known sentences that they contain. The sequence of names is then matched aga
 """
 
 from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,16 @@ from certkeep.llm.license_rules import (
 )
 
 # Closing punctuation, except in "v. 2.0", or a line that is empty apart from comment marks.
-_SENTENCE_END = r"[.!?](?<![ ,][vV]\.)\s|:[ \t\r]*+\n|\n[ \t\r#*/;-]*+\n"
+_SENTENCE_END = r"(?=[.!?:\n])(?:[.!?](?<![ ,][vV]\.)\s|:[ \t\r]*+\n|\n[ \t\r#*/;-]*+\n)"
+# Looking ahead for a first letter spares most positions the trial of every word.
+_FIRST_LETTERS = "".join(sorted({word[0] for word in LEGAL_WORDS}))
+_LEGAL = f"(?i)(?=[{_FIRST_LETTERS}])(?<![a-z])(?:{'|'.join(LEGAL_WORDS)})"
 
 
 def _normalized(sentence: Column) -> Column:
     words = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), r"[^\p{L}\p{N}©]+", " ")
-    return F.replace(words, F.lit("licenc"), F.lit("licens"))
+    lowered = F.translate(words, ascii_uppercase, ascii_lowercase)
+    return F.replace(lowered, F.lit("licenc"), F.lit("licens"))
 
 
 def sentence_ids(text: Column | str, sentences: Mapping[str, str] = SENTENCES) -> Column:
@@ -42,7 +47,7 @@ def sentence_ids(text: Column | str, sentences: Mapping[str, str] = SENTENCES) -
         )
         return F.when(sentence.rlike(DENIAL), F.array(F.lit("DENIAL"))).otherwise(known)
 
-    legal = F.filter(F.split(F.lower(text), _SENTENCE_END), lambda each: each.rlike(LEGAL_WORDS))
+    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(_LEGAL))
     named = F.transform(F.transform(legal, _normalized), names)
     filled = F.transform(
         named, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.array(F.lit("UNKNOWN")))

@@ -10,8 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from certkeep.llm.columns import uniform, unpacked
-from certkeep.llm.staging import stage
+from certkeep.llm.columns import restored, set_aside, uniform
+from certkeep.llm.staging import shuffle_partitions, stage
 
 _COPIES_PER_ROW = 64
 
@@ -36,9 +36,8 @@ def repetition_rates(
     if weights is None:
         sources = sources.withColumn("weight", F.pow("size", exponent))
     else:
-        given = docs.sparkSession.createDataFrame(
-            [(name, float(weight)) for name, weight in weights.items()], "name string, weight double"
-        )
+        pairs = [(name, float(weight)) for name, weight in weights.items()]
+        given = docs.sparkSession.createDataFrame(pairs, "name string, weight double")
         sources = sources.join(given, F.col("source").eqNullSafe(given.name), "left")
     sources = stage(sources.fillna({"weight": 0.0}))
     total_size, total_weight = sources.agg(F.sum("size"), F.sum("weight")).first()
@@ -82,21 +81,20 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     id and text, so repeated rows get equal counts and no result depends on the partitioning.
     """
     tables = stage(_with_poisson_table(rates.select("source", "rate")))
-    rows = docs.select(
-        F.struct("*").alias("doc"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity")
-    )
+    identity = F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity")
     drawn = (
-        rows.join(tables, F.col("doc.source").eqNullSafe(tables.source))
-        .select("doc", "identity", _poisson_quantile(uniform("identity")).alias("copies"))
+        docs.select(*set_aside(docs), identity)
+        .join(tables, F.col("own_source").eqNullSafe(tables.source))
+        .withColumn("copies", _poisson_quantile(uniform("identity")))
         .filter("copies > 0")
     )
     last = F.col("copies") - 1
     runs = drawn.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ROW))))
     if not tables.filter(F.col("rate") > _COPIES_PER_ROW).isEmpty():
         # A tiny source with a large share would otherwise be multiplied in a single task.
-        runs = runs.repartition(docs.sparkSession.sparkContext.defaultParallelism, "identity", "first")
+        runs = runs.repartition(shuffle_partitions(docs.sparkSession), "identity", "first")
     copies = F.sequence("first", F.least(F.col("first") + (_COPIES_PER_ROW - 1), last))
-    own = unpacked("doc", docs, without=("copy", "shuffle_key"))
+    own = restored(docs, without=("copy", "shuffle_key"))
     return (
         runs.withColumn("copy", F.explode(copies))
         .select(*own, "copy", F.xxhash64("identity", "copy").alias("shuffle_key"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from certkeep.llm.arrays import bounds_of, list_column, text_batches
+from certkeep.llm.columns import restored, set_aside
 from certkeep.llm.components import connected_components
 from certkeep.llm.minhash import CirculantMinHash, shingle_sets
 from certkeep.llm.staging import self_cleaning, stage
@@ -85,8 +86,8 @@ def _first_per_id(rows: DataFrame, *order: Column | str) -> DataFrame:
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The documents in each bucket that has more than one, with its ``population``."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("population")).filter("population > 1")
-    return entries.join(stage(shared), "bucket")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("population"))
+    return entries.join(stage(buckets.filter("population > 1")), "bucket")
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
@@ -113,12 +114,15 @@ def _labelled(rows: DataFrame, components: DataFrame, node: str = "doc_id") -> D
     return labelled.withColumn("component_id", F.coalesce("component_id", node))
 
 
+def _spans_components() -> Column:
+    return (F.min("component_id") < F.max("component_id")).alias("mixed")
+
+
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The documents of buckets with unverified pairs between different components."""
     labelled = stage(_labelled(members.filter("population > 2"), components))
-    mixed = labelled.groupBy("bucket").agg((F.min("component_id") < F.max("component_id")).alias("x"))
-    unsettled = labelled.join(stage(mixed.filter("x")), "bucket", "semi")
-    return unsettled.select("doc_id", "component_id").distinct()
+    mixed = stage(labelled.groupBy("bucket").agg(_spans_components()).filter("mixed"))
+    return labelled.join(mixed, "bucket", "semi").select("doc_id", "component_id").distinct()
 
 
 def _rarest_shingles(texts: DataFrame, likeness: _Likeness) -> DataFrame:
@@ -131,7 +135,8 @@ def _rarest_shingles(texts: DataFrame, likeness: _Likeness) -> DataFrame:
     def shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in text_batches(batches, 1 << 22):
             sets = list(shingle_sets(docs["text"], likeness.words))
-            lists = list_column(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
+            bounds = bounds_of([len(each) for each in sets])
+            lists = list_column(np.concatenate(sets).view(np.int64), bounds)
             yield docs.select(["doc_id", "component_id"]).append_column("shingles", lists)
 
     lists = texts.mapInArrow(shingle_lists, "doc_id long, component_id long, shingles array<long>")
@@ -139,8 +144,8 @@ def _rarest_shingles(texts: DataFrame, likeness: _Likeness) -> DataFrame:
     rows = lists.withColumn("size", size).select("doc_id", "component_id", "size", shingle)
     shared = stage(
         rows.groupBy("shingle")
-        .agg(F.count("*").alias("frequency"), F.min("component_id"), F.max("component_id"))
-        .filter(F.col("min(component_id)") < F.col("max(component_id)"))
+        .agg(F.count("*").alias("frequency"), _spans_components())
+        .filter("mixed")
         .select("shingle", "frequency")
     )
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
@@ -228,5 +233,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of ``group_near_duplicates``, with its columns unchanged."""
     kept = group_near_duplicates(docs, shingle_words, percent, seed).filter("kept")
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    return _first_per_id(rows.join(kept, "doc_id", "semi"), F.xxhash64("row.text")).select("row.*")
+    rows = docs.select(F.col("doc_id").cast("long"), *set_aside(docs)).join(kept, "doc_id", "semi")
+    return _first_per_id(rows, F.xxhash64("own_text")).select(restored(docs))

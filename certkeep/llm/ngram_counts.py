@@ -128,13 +128,15 @@ def token_counts(block: Block, answers: pa.Table, n: int) -> tuple[np.ndarray, n
     return which, unpack(in_order["counts"], np.int64)[0][which]
 
 
-def count_ngrams(docs: DataFrame, training: Column, order: int) -> tuple[DataFrame, DataFrame, Totals]:
+def count_ngrams(
+    docs: DataFrame, training: Column, order: int
+) -> tuple[DataFrame, DataFrame, Totals]:
     """The blocks of all documents, the answers for each ``block``, and the training totals."""
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)).alias("training"), "text"
     )
-    blocks = rows.mapInArrow(_tokenize, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    blocks = stage(blocks)
+    blocks = rows.mapInArrow(_tokenize, _BLOCKS)
+    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
     sums = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens"), F.sum("train_docs"))
     all_tokens, train_tokens, train_docs = sums.fillna(0).first()
     cores = docs.sparkSession.sparkContext.defaultParallelism

@@ -39,7 +39,8 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int)
     stop = lengths[owner] - (counts[owner] - 1 - piece) * capacity
     start = np.maximum(stop - capacity, 0)
     pieces = list_column(ids, bounds_of(stop - start))
-    return pa.table([doc_ids.take(owner), piece.astype(np.int32), start, stop - start, pieces], _PIECE)
+    columns = [doc_ids.take(owner), piece.astype(np.int32), start, stop - start, pieces]
+    return pa.table(columns, _PIECE)
 
 
 def _place(pieces: pa.Table, capacity: int, first_sequence: int) -> pa.Table:

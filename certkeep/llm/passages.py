@@ -30,15 +30,18 @@ from certkeep.llm.arrays import (
     run_starts,
     scramble,
     text_batches,
+    unpack,
 )
-from certkeep.llm.columns import unpacked
+from certkeep.llm.columns import restored, set_aside
 from certkeep.llm.staging import self_cleaning, shuffle_partitions, stage
 from certkeep.llm.suffix_index import SuffixIndex, sample_suffixes
 
 _KEY = ["doc", "version"]
 _SPAN = [*_KEY, "start", "stop"]
 _SPANS = "doc long, version long, start int, stop int"
-_WINDOW = np.dtype([("hash", "u8"), ("seed", "i8"), ("doc", "i8"), ("version", "i8"), ("start", "i4")])
+_WINDOW = np.dtype(
+    [("hash", "u8"), ("seed", "i8"), ("doc", "i8"), ("version", "i8"), ("start", "i4")]
+)
 _CONTEXTS_PER_PART = 1000
 
 
@@ -122,7 +125,8 @@ def _distinct_by_shard(windows: np.ndarray, shards: int) -> pa.Table:
     distinct = windows[order[first]]
     shard = (distinct["hash"] % np.uint64(shards)).astype(np.int64)
     names, sizes = np.unique(shard, return_counts=True)
-    return pa.table({"shard": names, "windows": pack(distinct[np.argsort(shard)], bounds_of(sizes))})
+    parcels = pack(distinct[np.argsort(shard)], bounds_of(sizes))
+    return pa.table({"shard": names, "windows": parcels})
 
 
 def _partly_repeated(contexts: DataFrame, texts: DataFrame, size: int, part_size: int) -> DataFrame:
@@ -181,12 +185,12 @@ def _repeats(texts: DataFrame, min_bytes: int, batches: int, part_size: int) ->
 
 
 def _with_repeats(docs: DataFrame, min_bytes: int, batches: int, part_size: int) -> DataFrame:
-    """Each input row as the struct ``row``, next to its ``repeats``."""
+    """Each input row, set aside, next to its ``repeats``."""
     if min(min_bytes, batches, part_size) < 1:
         raise ValueError("min_bytes, batches and part_size must be at least 1")
     found = _repeats(docs.select(*_keys(), "text"), min_bytes, batches, part_size)
-    rows = docs.select(F.struct("*").alias("row"), *_keys()).join(found, _KEY, "left")
-    return rows.select("row", F.coalesce("repeats", F.array()).alias("repeats"))
+    rows = docs.select(*set_aside(docs), *_keys()).join(found, _KEY, "left")
+    return rows.withColumn("repeats", F.coalesce("repeats", F.array()))
 
 
 def _remainder(whole_characters: bool) -> Column:
@@ -203,13 +207,13 @@ def _remainder(whole_characters: bool) -> Column:
         return pa.array([between(text, spans) for text, spans in rows], pa.binary())
 
     # Marked so that the optimizer does not run it a second time for a filter on its result.
-    return remainder.asNondeterministic()(F.col("row.text").cast("binary"), "repeats")
+    return remainder.asNondeterministic()(F.col("own_text").cast("binary"), "repeats")
 
 
 def split_repeats(
     docs: DataFrame, min_bytes: int = 400, batches: int = 4, part_size: int = _CONTEXTS_PER_PART
 ) -> DataFrame:
-    """Add ``repeats``, the maximal repeated byte spans of the text, and the other bytes as ``kept``.
+    """Add ``repeats``, the text's maximal repeated byte spans, and its other bytes as ``kept``.
 
     A byte is repeated if a string of ``min_bytes`` bytes covers it that also starts anywhere else,
     in any document. No occurrence is spared, so there are no ties, and repeated rows are repeats of
@@ -218,7 +222,7 @@ def split_repeats(
     after another, nor on ``part_size``, the contexts of one prefix that a task compares at once.
     """
     rows = _with_repeats(docs, min_bytes, batches, part_size)
-    own = unpacked("row", docs, without=("repeats", "kept"))
+    own = restored(docs, without=("repeats", "kept"))
     return rows.select(*own, "repeats", _remainder(whole_characters=False).alias("kept"))
 
 
@@ -229,10 +233,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 4) -> D
     """
     rows = _with_repeats(docs, min_bytes, batches, _CONTEXTS_PER_PART)
     untouched = F.size("repeats") == 0
-    text = F.when(untouched, F.col("row.text")).otherwise(F.col("kept").cast("string"))
+    text = F.when(untouched, F.col("own_text")).otherwise(F.col("kept").cast("string"))
     return (
         rows.withColumn("kept", _remainder(whole_characters=True))
         .filter(untouched | (F.octet_length("kept") > 0))
-        .select(F.col("row").withField("text", text).alias("row"))
-        .select("row.*")
+        .withColumn("own_text", text)
+        .select(restored(docs))
     )

@@ -153,6 +153,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that ``score_quality`` accepts, with their columns unchanged."""
     return docs.filter(_score(model) >= threshold)

@@ -43,7 +43,7 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def stage_sorted(rows: DataFrame, key: str, shards: int) -> DataFrame:
-    """Stage rows in shards sorted by ``key``. Such tables are joined and merged without a shuffle."""
+    """Stage rows in shards sorted by ``key``. Such tables join and merge without a shuffle."""
     spark, name = rows.sparkSession, f"certkeep_{uuid4().hex}"
     writer = rows.write.format("parquet").options(path=scratch_folder(spark), **_PARQUET_OPTIONS)
     with _releasing_shuffles(spark):

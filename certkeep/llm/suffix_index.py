@@ -110,7 +110,7 @@ class SuffixIndex:
         self._levels: list[Level] = []
 
     def levels(self) -> list[Level]:
-        """The levels, largest first. Equal ones merge only now, as the last batch needs no merge."""
+        """The levels, largest first. Equal ones merge only now, as the last batch needs none."""
         levels = self._levels
         while len(levels) > 1 and levels[-2].batches == levels[-1].batches:
             merged = self._sorted(_runs(levels[-2].array, levels[-1].array))
@@ -118,7 +118,7 @@ class SuffixIndex:
         return list(levels)
 
     def add(self, suffixes: DataFrame) -> DataFrame:
-        """Index a batch; return the suffixes, new or old, that now have a match for the first time."""
+        """Index a batch; return the suffixes, new or old, that now have their first match."""
         array = self._sorted(_runs(suffixes))
         scans = [level.array.join(array.hint("merge"), "prefix", "semi") for level in self.levels()]
         self._levels.append(Level(1, array))
