@@ -7,7 +7,7 @@ them on a folder of Parquet tables.
 
 from certkeep.rules import RuleViolation
 from certkeep.run import Run
-from certkeep.sources.store import Changes, Store
+from certkeep.sources.store import Changes, StateConflict, Store
 from certkeep.sources.tables import Tables
 
-__all__ = ["Changes", "RuleViolation", "Run", "Store", "Tables"]
+__all__ = ["Changes", "RuleViolation", "Run", "StateConflict", "Store", "Tables"]

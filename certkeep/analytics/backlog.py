@@ -21,7 +21,7 @@ from certkeep.domain import (
 from certkeep.functions.dates import days_overdue
 from certkeep.functions.labels import is_active, is_compliant
 from certkeep.functions.text import first_match, is_blank
-from certkeep.operators.joins import current_members, semi_join_active
+from certkeep.operators.joins import active_requests, current_members
 from certkeep.operators.skew import lacking, lookup, top_per_key
 from certkeep.sources.tables import Tables
 
@@ -72,12 +72,16 @@ def most_overdue_per_department(t: Tables, today: date, count: int) -> DataFrame
 def superseded_queue_items(t: Tables) -> DataFrame:
     """The open items whose employee has enrolled again since, so that a waiver would be refused.
 
-    Items whose own request is still active are left out; the next sweep deals with those first.
+    The active request must be the newer one, by enrollment date and then id. Items whose own
+    request is still active are left out; the next sweep deals with those first.
     """
     closed = t.requests.where(~is_active(F.col("request_status")))
     items = _open_items(t).select("queue_id", REQUEST_ID, "expiry_date", "queue_status")
-    lapsed = items.join(closed.select(REQUEST_ID, *EMPLOYEE_COURSE), REQUEST_ID)
-    return semi_join_active(lapsed, t.requests).select(
+    lapsed = items.join(closed.select(REQUEST_ID, *EMPLOYEE_COURSE, "enrollment_date"), REQUEST_ID)
+    age = F.struct("enrollment_date", REQUEST_ID)
+    newest = active_requests(t.requests).groupBy(*EMPLOYEE_COURSE).agg(F.max(age).alias("newest"))
+    superseded = lookup(lapsed, newest, EMPLOYEE_COURSE, "inner").where(F.col("newest") > age)
+    return superseded.select(
         "queue_id", REQUEST_ID, *EMPLOYEE_COURSE, "expiry_date", "queue_status"
     )
 

@@ -90,3 +90,37 @@ def renewal_projection(t: Tables, today: date, months: int) -> DataFrame:
             F.expr("sum(if(month = first_month, count, 0))").alias("first_renewal_count"),
         )
     )
+
+
+def renewal_timeliness(t: Tables, today: date, horizons: Sequence[int]) -> DataFrame:
+    """Per course, the share of the staff's lapsed certificates renewed within so many days.
+
+    This is the Kaplan-Meier estimate: a certificate that is not renewed yet counts for as long as
+    it has been lapsed, so recent lapses do not drag down the longer horizons. Both windows run over
+    one row per day, so the calendar bounds them.
+    """
+    staff = active_employees(t).select(EMPLOYEE_ID)
+    is_certificate = F.col("request_status").isin(*CERTIFIED_STATUSES)
+    latest_first = Window.partitionBy(*EMPLOYEE_COURSE).orderBy(F.desc(EXPIRY))
+    renewal = F.min("exam_date").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    duration = F.greatest(F.datediff(F.coalesce("renewal", F.lit(today)), EXPIRY), F.lit(0))
+    waiting = F.sum("ended").over(Window.partitionBy("course_code").orderBy(F.desc("duration")))
+    in_time = F.expr("if(duration <= horizon_days, renewed, 0)")
+    is_earned = (F.col("exam_date") <= today) & (F.col("exam_date") <= F.col(EXPIRY))
+    return (
+        lookup(t.requests.where(is_certificate & is_earned), staff, [EMPLOYEE_ID], "left_semi")
+        .groupBy(*EMPLOYEE_COURSE, EXPIRY)
+        .agg(F.min("exam_date").alias("exam_date"))
+        .withColumn("renewal", renewal)
+        .where(F.col(EXPIRY) < today)
+        .groupBy("course_code", duration.alias("duration"))
+        .agg(F.count("*").alias("ended"), F.count("renewal").alias("renewed"))
+        .withColumn("waiting", waiting)
+        .withColumn("horizon_days", F.explode(F.lit(list(horizons))))
+        .groupBy("course_code", "horizon_days")
+        .agg(
+            F.sum("ended").alias("case_count"),
+            F.sum(in_time).alias("renewed_count"),
+            (1 - F.product(1 - in_time / F.col("waiting"))).alias("renewal_rate"),
+        )
+    )

@@ -24,8 +24,8 @@ from certkeep.operators.skew import carry, flag_matches
 from certkeep.sources.scratch import materialize
 from certkeep.sources.tables import Tables
 
-# A trend keeps its months as the bits of one number.
-MAX_TREND_MONTHS = 62
+# A trend keeps this many months as the bits of one number, and a longer one takes several.
+_MONTHS_PER_MASK = 62
 
 
 def employee_scorecard(t: Tables, today: date) -> DataFrame:
@@ -101,12 +101,15 @@ def compliance_trend(t: Tables, today: date, months: int) -> DataFrame:
     Memberships and certificates become bit masks of the month ends that they cover. So they are
     merged and joined once, not once per month, and months are unpacked only in the last count.
     """
-    if not 1 <= months <= MAX_TREND_MONTHS:
-        raise ValueError(f"a trend covers 1 to {MAX_TREND_MONTHS} months, not {months}")
+    if months < 1:
+        raise ValueError(f"a trend covers at least one month, not {months}")
     first_month = month_number(F.lit(today)) - months
+    offsets = F.explode(F.lit(list(range(0, months, _MONTHS_PER_MASK))))
+    mask_start = first_month + F.col("offset")
+    mask_months = F.least(months - F.col("offset"), F.lit(_MONTHS_PER_MASK))
 
     def months_before(day: Column) -> Column:
-        count = F.greatest(F.least(month_number(day) - first_month, F.lit(months)), F.lit(0))
+        count = F.greatest(F.least(month_number(day) - mask_start, mask_months), F.lit(0))
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), count.cast("int")) - 1
 
     def covered(first_day: str, last_day: Column) -> Column:
@@ -115,28 +118,30 @@ def compliance_trend(t: Tables, today: date, months: int) -> DataFrame:
 
     members = (
         joins.by_employee(t.department_history)
-        .groupBy(EMPLOYEE_ID, "department_id")
+        .withColumn("offset", offsets)
+        .groupBy(EMPLOYEE_ID, "department_id", "offset")
         .agg(covered("start_date", F.coalesce("end_date", F.lit(today))).alias("owed"))
         .where("owed != 0")
     )
     certified = (
         t.requests.where(F.col("request_status").isin(*CERTIFIED_STATUSES))
         .where((F.col("exam_date") < today) & (F.col(EXPIRY) >= month_start(first_month)))
-        .groupBy(*EMPLOYEE_COURSE)
+        .withColumn("offset", offsets)
+        .groupBy(*EMPLOYEE_COURSE, "offset")
         .agg(covered("exam_date", F.col(EXPIRY)).alias("held"))
     )
     return (
         members.join(joins.required_courses(t), "department_id")
-        .join(certified, list(EMPLOYEE_COURSE), "left")
-        .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+        .join(certified, [*EMPLOYEE_COURSE, "offset"], "left")
+        .withColumn("month", F.explode(F.sequence(F.lit(0), mask_months - 1)))
         .where("bit_get(owed, month) = 1")
-        .groupBy("month", "department_id")
+        .groupBy("offset", "month", "department_id")
         .agg(
             F.count("*").alias("obligation_count"),
             F.expr("count_if(bit_get(held, month) = 1)").alias("met_count"),
         )
         .select(
-            F.last_day(month_start(first_month + F.col("month"))).alias("month_end"),
+            F.last_day(month_start(mask_start + F.col("month"))).alias("month_end"),
             "department_id",
             "obligation_count",
             "met_count",

@@ -49,6 +49,12 @@ def renewal_projection(
     return certificates.renewal_projection(open_tables(spark, folder), today, months)
 
 
+def renewal_timeliness(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
+    """Measure per course how many certificates are renewed in time, and how late the rest are."""
+    horizons = (0, 30, 90, 180, 365)
+    return certificates.renewal_timeliness(open_tables(spark, folder), today, horizons)
+
+
 def score_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Show each course's spread of score classes, and offer the classification to SQL users."""
     register_score_class(spark)

@@ -7,4 +7,6 @@ WHERE queue_status IN ('Pending Review', 'Notified')
         FROM requests newer
         WHERE newer.business_employee_id = r.business_employee_id
             AND newer.course_code = r.course_code
+            AND (newer.enrollment_date, newer.training_request_id)
+                > (r.enrollment_date, r.training_request_id)
             AND newer.request_status IN ('Pending', 'Completed'))

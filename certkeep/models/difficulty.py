@@ -1,133 +1,98 @@
 """How hard each exam is, apart from how able the people who sat it are.
 
 The model is ``score = mean + employee effect + course effect``, fitted by ridge regression. Given
-the course effects, each employee's best effect has a closed form. Substituting it leaves a linear
-system with one unknown per course, so nothing the size of the staff ever leaves the executors.
+the course effects, each employee's best effect has a closed form. Substituting it leaves a sparse
+linear system with one unknown per course, which is solved by conjugate gradients. Its vectors are
+tables with a row per course, and only sums ever leave the executors.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from certkeep.domain import EMPLOYEE_ID
+from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID
 from certkeep.functions.labels import is_valid_score
-from certkeep.models.limits import collect_courses
-from certkeep.operators.numbering import Ordered, literal_array
 from certkeep.sources.scratch import materialize
 
 # The weight of the squared effects, in exams: someone with this many keeps half their deviation.
 PENALTY = 5.0
-# Up to this many courses, the system's matrix (8 MB) is summed up in a single pass.
-DENSE_COURSES = 1024
-_TOLERANCE = 1e-13
+_TOLERANCE = 1e-11
 
-LinearMap = Callable[[np.ndarray], np.ndarray]
 
-
-def course_difficulty(requests: DataFrame, dense_courses: int = DENSE_COURSES) -> DataFrame:
+def course_difficulty(requests: DataFrame, max_iterations: int = 500) -> DataFrame:
     """Per course, its exams' count and mean, and the score expected of an average employee.
 
-    The number of courses is checked on the way, so the result is safe to broadcast.
+    Raises ``ArithmeticError`` rather than return a fit that has not converged.
     """
-    exams = requests.where(is_valid_score(F.col("score")))
-    totals = [F.count("*").alias("exam_count"), F.sum(F.col("score").cast("double")).alias("total")]
-    per_course = exams.groupBy("course_code").agg(*totals)
-    courses = Ordered.by(per_course, "course_code").numbered(course=-1)
-    course_rows = sorted(collect_courses(courses.select("course", "exam_count", "total")))
-    _, counts, sums = np.array(course_rows, dtype=float).reshape(-1, 3).T
-    mean = sums.sum() / max(counts.sum(), 1)
-
-    # One row per employee, with one entry per course, however many exams they sat.
-    learners = (
-        exams.join(F.broadcast(courses.select("course_code", "course")), "course_code")
-        .groupBy(EMPLOYEE_ID, "course")
-        .agg(*totals)
-        .groupBy(EMPLOYEE_ID)
+    # One row per employee and course, however many exams they sat.
+    cells = materialize(
+        requests.where(is_valid_score(F.col("score")))
+        .groupBy(*EMPLOYEE_COURSE)
+        .agg(F.count("*").alias("exams"), F.sum("score").cast("double").alias("total"))
+    )
+    mean = cells.agg(F.sum("total") / F.sum("exams")).first()[0] or 0.0
+    own = Window.partitionBy(EMPLOYEE_ID)
+    share = F.col("exams") / (F.sum("exams").over(own) + PENALTY)
+
+    surplus = F.col("total") - F.col("exams") * mean
+    courses = (
+        cells.withColumns({"rest": surplus - share * F.sum(surplus).over(own), "share": share})
+        .groupBy("course_code")
         .agg(
-            F.collect_list(F.struct("course", "exam_count")).alias("taken"),
-            (F.sum("exam_count") + PENALTY).alias("weight"),
-            (F.sum("total") - F.sum("exam_count") * float(mean)).alias("surplus"),
+            F.sum("exams").alias("exam_count"),
+            (F.sum("total") / F.sum("exams")).alias("mean_score"),
+            F.sum("rest").alias("residual"),
+            (F.sum(F.expr("exams * (1 - share)")) + PENALTY).alias("diagonal"),
         )
     )
-    eliminate = _in_one_pass if len(counts) <= dense_courses else _pass_by_pass
-    shared, explained = eliminate(learners, len(counts))
-    effects = _conjugate_gradient(
-        lambda vector: (counts + PENALTY) * vector - shared(vector),
-        target=sums - counts * mean - explained,
-        diagonal=counts + PENALTY,
-    )
-    adjusted = literal_array((mean + effects).tolist(), "double")
-    return courses.select(
-        "course_code",
-        "exam_count",
-        (F.col("total") / F.col("exam_count")).alias("mean_score"),
-        F.get(adjusted, F.col("course").cast("int")).alias("adjusted_score"),
-    )
-
-
-def _in_one_pass(learners: DataFrame, size: int) -> tuple[LinearMap, np.ndarray]:
-    """How employees tie the courses together, and how much of each course's surplus they explain.
-
-    Each task sums its employees into one matrix, with the surplus as an extra row.
-    """
-
-    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size + 1, size))
-        for batch in batches:
-            taken = batch["taken"]
-            course, exam_count = (field.to_numpy() for field in taken.flatten().flatten())
-            design = np.zeros((batch.num_rows, size + 1))
-            design[taken.value_parent_indices().to_numpy(), course] = exam_count
-            design[:, size] = batch["surplus"].to_numpy()
-            total += (design.T / batch["weight"].to_numpy()) @ design[:, :size]
-        cells = np.flatnonzero(total)
-        yield pa.record_batch([cells, total.flat[cells]], names=["cell", "value"])
-
-    partial_sums = learners.mapInArrow(cross_products, "cell bigint, value double")
-    matrix = _summed(partial_sums, (size + 1) * size).reshape(size + 1, size)
-    return matrix[:size].dot, matrix[size]
-
-
-def _pass_by_pass(learners: DataFrame, size: int) -> tuple[LinearMap, np.ndarray]:
-    """The same without the matrix: each product with it is one aggregation over the employees."""
-    learners = materialize(learners)
-
-    def spread(amount: Column) -> np.ndarray:
-        cells = learners.select((amount / F.col("weight")).alias("share"), "taken")
-        cells = cells.select("share", F.inline("taken"))
-        return _summed(cells.selectExpr("course AS cell", "exam_count * share AS value"), size)
-
-    def shared(vector: np.ndarray) -> np.ndarray:
-        values = literal_array(vector.tolist(), "double")
-        terms = F.transform("taken", lambda c: c.exam_count * F.get(values, c.course.cast("int")))
-        return spread(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
-
-    return shared, spread(F.col("surplus"))
 
+    def multiply(vector: DataFrame) -> DataFrame:
+        pull = F.col("exams") * F.col("direction")
+        return (
+            cells.join(vector.select("course_code", "direction"), "course_code")
+            .withColumn("rest", pull - share * F.sum(pull).over(own))
+            .groupBy("course_code")
+            .agg((F.sum("rest") + PENALTY * F.first("direction")).alias("image"))
+        )
 
-def _summed(cells: DataFrame, size: int) -> np.ndarray:
-    """The sums of ``value`` by ``cell``, which is below ``size``, as a vector."""
-    sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    vector = np.zeros(size)
-    vector[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return vector
+    solved = _conjugate_gradient(courses, multiply, max_iterations)
+    adjusted = (F.col("solution") + mean).alias("adjusted_score")
+    return solved.select("course_code", "exam_count", "mean_score", adjusted)
 
 
 def _conjugate_gradient(
-    multiply: LinearMap, target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve a symmetric positive definite system, preconditioned by an estimate of its diagonal."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    energy = residual @ direction
-    good_enough = energy * _TOLERANCE**2
-    while energy > good_enough:
-        image = multiply(direction)
-        step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        previous_energy, energy = energy, residual @ (residual / diagonal)
-        direction = residual / diagonal + direction * (energy / previous_energy)
-    return solution
+    system: DataFrame, multiply: Callable[[DataFrame], DataFrame], max_iterations: int
+) -> DataFrame:
+    """Add the ``solution`` for the right side ``residual``, preconditioned by the ``diagonal``.
+
+    ``multiply`` gives the ``image`` of a ``direction``. Each iteration writes one table, and takes
+    all its sums while doing so.
+    """
+    state = system.selectExpr("*", "0D AS solution", "residual / diagonal AS direction")
+    terms = (
+        "residual * residual / diagonal",
+        "residual * image / diagonal",
+        "image * image / diagonal",
+        "direction * image",
+    )
+    good_enough = None
+    for _ in range(max_iterations):
+        sums = Observation()
+        totals = (F.expr(f"coalesce(sum({term}), 0D)").alias(term) for term in terms)
+        state = materialize(state.join(multiply(state), "course_code").observe(sums, *totals))
+        energy, overlap, image_energy, curvature = (sums.get[term] for term in terms)
+        good_enough = energy * _TOLERANCE**2 if good_enough is None else good_enough
+        if energy <= good_enough:
+            return state
+        step = energy / curvature
+        carried_over = (energy - 2 * step * overlap + step**2 * image_energy) / energy
+        residual = F.col("residual") - step * F.col("image")
+        state = state.withColumns(
+            {
+                "solution": F.col("solution") + step * F.col("direction"),
+                "residual": residual,
+                "direction": residual / F.col("diagonal") + carried_over * F.col("direction"),
+            }
+        ).drop("image")
+    raise ArithmeticError(f"the course effects did not converge in {max_iterations} iterations")

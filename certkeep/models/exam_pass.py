@@ -28,7 +28,7 @@ def predict_exam_pass(requests: DataFrame, cutoff: date) -> DataFrame:
     exams = graded_exams(requests)
     is_past = F.col("exam_date") < cutoff
     levels = course_difficulty(exams.where(is_past)).select("course_code", "adjusted_score")
-    exams = exams.join(F.broadcast(levels), "course_code", "left").withColumn(
+    exams = exams.join(levels, "course_code", "left").withColumn(
         "edge", F.col("score") - F.col("adjusted_score")
     )
     records = materialize(

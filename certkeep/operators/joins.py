@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID, REQUEST_STATUSES
 from certkeep.functions.labels import is_active
-from certkeep.operators.numbering import Ordered
-from certkeep.operators.selection import union_all
 from certkeep.operators.skew import lacking, lookup, matching, top_per_key
 from certkeep.sources.tables import Tables
 
+# The most bytes of course codes that are sent to every executor.
+_BROADCAST_BYTES = 8 << 20
+
 
 def by_employee(staff_table: DataFrame) -> DataFrame:
     """Employees or their history, keyed by the name that the training tables use."""
@@ -118,17 +119,29 @@ def obligations(t: Tables) -> DataFrame:
     return current_members(t).join(required_courses(t), "department_id")
 
 
-def join_attempts(required: DataFrame, requests: DataFrame) -> DataFrame:
+def join_attempts(required: DataFrame, requests: DataFrame, part_size: int = 1 << 20) -> DataFrame:
     """Each row once per attempt at its employee and course, or once with nulls without any.
 
-    This is a left join, spelled as matches plus misses because Spark can split a hot key on the
-    right side of an inner join only.
+    Spark cannot split a hot key on the right of a left join. So a pair with very many attempts has
+    them dealt into parts, and its rows go once to each part. Finding such pairs reads three
+    columns of the requests again; everything else is scanned and shuffled once.
     """
+    pair = list(EMPLOYEE_COURSE)
     attempts = requests.where(F.col("request_status").isin(*REQUEST_STATUSES)).select(
-        *EMPLOYEE_COURSE, REQUEST_ID, "request_status", "exam_date", "score", EXPIRY
+        *pair, REQUEST_ID, "request_status", "exam_date", "score", EXPIRY
+    )
+    part_count = F.ceil(F.count("*") / part_size).alias("parts")
+    busy = attempts.groupBy(pair).agg(part_count).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = attempts.join(busy, pair, "left").withColumn("part", F.pmod(F.hash(REQUEST_ID), parts))
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    return (
+        required.join(busy, pair, "left")
+        .withColumn("part", every_part)
+        .join(dealt.drop("parts"), [*pair, "part"], "left")
+        .where(F.isnull("parts") | F.isnotnull(REQUEST_ID))
+        .drop("part", "parts")
     )
-    matches = required.join(attempts, list(EMPLOYEE_COURSE))
-    return union_all([matches, lacking(required, attempts, EMPLOYEE_COURSE)])
 
 
 def active_requests(requests: DataFrame) -> DataFrame:
@@ -177,9 +190,9 @@ def join_before_after(before: DataFrame, after: DataFrame, key: str, column: str
 def for_each_course(rows: DataFrame, courses: DataFrame) -> DataFrame:
     """Repeat each row once per course, with its ``course_code``.
 
-    Rows are expanded by course number and joined on it, so no task has to hold the catalog.
+    The product is the result asked for. The codes are broadcast if they are measured to be small;
+    otherwise Spark pairs the partitions of both sides.
     """
-    catalog = Ordered.by(courses.select("course_code"), "course_code")
-    numbers = F.sequence(F.lit(1).cast("bigint"), F.lit(max(catalog.count(), 1)))
-    expanded = rows.withColumn("course_number", F.explode(numbers))
-    return expanded.join(catalog.numbered(course_number=0), "course_number").drop("course_number")
+    codes = courses.select("course_code")
+    (size,) = codes.agg(F.sum(F.octet_length("course_code") + 24)).first()
+    return rows.crossJoin(F.broadcast(codes) if (size or 0) <= _BROADCAST_BYTES else codes)

@@ -69,23 +69,23 @@ def update_by_key(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return update_where(joined, F.isnotnull("_new"), values).selectExpr(*table.columns)
 
 
-def delete_where(t: Tables, name: str, condition: Column) -> DataFrame:
+def delete_where(t: Tables, name: str, condition: Column, counted: str | None = None) -> DataFrame:
     """Every row of a table with its ``child_count`` and the ``outcome`` of deleting by condition.
 
     No foreign key cascades, so a matching row that other rows refer to is ``blocked``. The other
-    matches are ``deleted`` and the rest ``kept``.
+    matches are ``deleted`` and the rest ``kept``. If a table is ``counted``, only its rows add to
+    ``child_count``, though all children block.
     """
     key = SPECS[name].id_column
     children = [
-        t[child.name].select(F.col(column).alias(key))
+        t[child.name].selectExpr(f"{column} AS {key}", f"{counted in (None, child.name)} AS counts")
         for child in SPECS.values()
         for column, parent in child.foreign_keys.items()
         if parent == name
     ]
-    counts = union_all([t[name].select(key).limit(0), *children]).groupBy(key).count()
-    outcome = first_match({BLOCKED: condition & F.isnotnull("count"), DELETED: condition}, KEPT)
+    no_children = t[name].selectExpr(key, "true AS counts").limit(0)
+    counts = union_all([no_children, *children]).groupBy(key).agg(F.count_if("counts").alias("n"))
+    outcome = first_match({BLOCKED: condition & F.isnotnull("n"), DELETED: condition}, KEPT)
     return t[name].join(counts, key, "left").select(
-        *t[name].columns,
-        outcome.alias("outcome"),
-        F.coalesce("count", F.lit(0)).alias("child_count"),
+        *t[name].columns, outcome.alias("outcome"), F.coalesce("n", F.lit(0)).alias("child_count")
     )

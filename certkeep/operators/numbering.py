@@ -25,8 +25,9 @@ class Ordered:
     numberings.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, partition_sizes: list[int] | None = None):
         self.rows = rows
+        self._known_sizes = partition_sizes
 
     @classmethod
     def by(cls, rows: DataFrame, *order_by: Column | str) -> Ordered:
@@ -40,6 +41,21 @@ class Ordered:
         """Project row by row. Generators such as ``explode`` are fine; windows are not."""
         return Ordered(self.rows.select(*columns))
 
+    def tally(self, *weights: Column) -> list[list[int]]:
+        """Each weight's or condition's sums per partition, all from one pass."""
+        totals = (F.coalesce(F.sum(weight.cast("bigint")), F.lit(0)) for weight in weights)
+        rows = self.rows.groupBy(F.spark_partition_id()).agg(*totals).collect()
+        sums = [[0] * (1 + max((row[0] for row in rows), default=-1)) for _ in weights]
+        for partition, *values in rows:
+            for of_weight, value in zip(sums, values):
+                of_weight[partition] = value
+        return sums
+
+    def split(self, *conditions: Column) -> list[Ordered]:
+        """The rows that meet each condition, counted together."""
+        sizes = self.tally(*conditions)
+        return [Ordered(self.rows.where(test), each) for test, each in zip(conditions, sizes)]
+
     def count(self) -> int:
         return sum(self._partition_sizes)
 
@@ -53,8 +69,7 @@ class Ordered:
 
     @cached_property
     def _partition_sizes(self) -> list[int]:
-        sizes = dict(self.rows.groupBy(F.spark_partition_id()).count().collect())
-        return [sizes.get(partition, 0) for partition in range(max(sizes, default=-1) + 1)]
+        return self.tally(F.lit(1))[0] if self._known_sizes is None else self._known_sizes
 
 
 def literal_array(values: Sequence[float | str], element_type: str) -> Column:

@@ -62,9 +62,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def same_rows(first: DataFrame, second: DataFrame, *columns: str) -> bool:
-    """Whether two frames, in each of which the columns are unique, hold the same values there."""
-    return union_all([first, second]).groupBy(*columns).count().where("count = 1").isEmpty()
+def differing_rows(first: DataFrame, second: DataFrame, *columns: str) -> DataFrame:
+    """The values of the columns that only one of two frames holds; in each they must be unique."""
+    return union_all([first, second]).groupBy(*columns).count().where("count = 1").drop("count")
 
 
 def one_row_per_finding(rows: DataFrame, column: str, findings: Mapping[str, Column]) -> DataFrame:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A block of unique ids holds at most 2 ** BLOCK_BITS rows.
-BLOCK_BITS = 14
+from certkeep.sources.scratch import checkpoint
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -59,6 +58,14 @@ def top_per_key(
     return top if rank else top.drop("_place")
 
 
+def in_blocks(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``_block``, which cuts the sorted rows into ranges of about equal size.
+
+    The cuts come from a sample, so a result that is read twice must be stored first.
+    """
+    return rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
+
+
 def carry(
     rows: DataFrame,
     keys: Sequence[str],
@@ -73,7 +80,8 @@ def carry(
 
     A plain window would sort a whole key in one task. This one works inside blocks of positions,
     and a second window over one row per block hands values from block to block. Positions are
-    unique within a key. ``block`` must not fall as they rise; the default suits counted ids.
+    unique within a key. Blocks are ranges of equal size, however dense the positions are. A given
+    ``block``, which must not fall as they rise, saves the pass that finds those.
     """
     direction, edge_value = (F.desc_nulls_first, F.min_by) if ahead else (F.asc, F.max_by)
 
@@ -83,8 +91,11 @@ def carry(
         return F.last("_value", ignorenulls=True).over(earlier)
 
     block_keys = [*keys, "_block"]
-    block = F.shiftright(position, BLOCK_BITS) if block is None else block
-    blocks = rows.withColumns({"_block": block, "_value": value})
+    valued = rows.withColumn("_value", value)
+    if block is None:
+        blocks = checkpoint(in_blocks(valued, *keys, position))
+    else:
+        blocks = valued.withColumn("_block", block)
     # What is handed to a block enters it as an extra first row, the only one without a position.
     handed_in = (
         blocks.groupBy(block_keys)

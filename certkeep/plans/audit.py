@@ -1,4 +1,4 @@
-"""The compliance audit: its stored reports, its notices and its summary."""
+"""The compliance audit: its stored reports and its summary."""
 
 from datetime import date
 
@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from certkeep.access.scopes import ADMINISTRATOR, Principal, scope_rows
 from certkeep.operators.joins import named_departments
 from certkeep.operators.selection import optional_filters, union_all
-from certkeep.reports.departments import department_compliance, department_stats
+from certkeep.reports.departments import department_compliance, department_gaps, department_stats
 from certkeep.reports.requests import compliance_report
 from certkeep.run import Run
 from certkeep.sources.store import Changes, Store
 from certkeep.sources.tables import Tables
-from certkeep.workflows.gaps import notify_department_gaps
 
 _FLAG_COUNTS = {
     "Compliant": "compliant_count",
@@ -31,7 +30,7 @@ def compliance_audit(
     from_date: date | None = None,
     to_date: date | None = None,
 ) -> Changes:
-    """Store the flagged report, the statistics and the managers' view, and send the gap notices.
+    """Store the flagged report, the statistics, the managers' view and the gaps.
 
     The department narrows all four, the course the report and the view, and the dates the report.
     """
@@ -42,14 +41,13 @@ def compliance_audit(
         department_name=department_name,
         course_code=course_code,
     )
-    notices = notify_department_gaps(t, run, department_name)
-    return notices | Changes(
+    return Changes(
         replace={
             "compliance_report": report,
             "department_stats": stats,
             # Rebalancing gives a small department one file and spreads a large one over many.
             "manager_view": view.hint("rebalance", "department_id"),
-            "department_gaps": notices.details.select("department_id", "missing_count"),
+            "department_gaps": department_gaps(t, department_name),
         },
         partition_by={"manager_view": "department_id"},
     )

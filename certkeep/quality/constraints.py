@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, REQUEST_ID
+from certkeep.functions.text import translate
 from certkeep.operators.joins import conflicting_requests
 from certkeep.operators.selection import one_row_per_finding, union_all
+from certkeep.operators.skew import flag_matches
 from certkeep.rules import Rule, RuleViolation
 from certkeep.sources.schemas import SPECS, Field, TableSpec
 from certkeep.sources.tables import Tables
@@ -39,14 +41,17 @@ def _column_faults(field: Field) -> dict[str, Column]:
     return faults
 
 
-def check_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The values that their column would refuse: missing, too long or out of range."""
-    faults = {
+def _table_faults(spec: TableSpec) -> dict[str, Column]:
+    return {
         f"{field.name} {rule}": condition
         for field in spec.fields
         for rule, condition in _column_faults(field).items()
     }
-    return one_row_per_finding(rows, "fault", faults).select(
+
+
+def check_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The values that their column would refuse: missing, too long or out of range."""
+    return one_row_per_finding(rows, "fault", _table_faults(spec)).select(
         *_row_name(spec),
         F.substring_index("fault", " ", 1).alias("column_name"),
         F.substring_index("fault", " ", -1).alias("rule"),
@@ -66,18 +71,24 @@ def check_row_rules(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def check_unique_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The key values that more than one row holds. A key with a null in it is skipped."""
     primary = {"primary": (spec.id_column,)} if spec.keyed else {}
-    return union_all(
-        rows.dropna(subset=columns)
-        .groupBy(*columns)
+    keys = [
+        F.struct(
+            F.lit(key_name).alias("key_name"),
+            F.array(*(F.col(name).cast("string") for name in columns)).alias("parts"),
+        )
+        for key_name, columns in {**primary, **spec.unique_keys}.items()
+    ]
+    return (
+        rows.select(F.inline(F.array(*keys)))
+        .groupBy("key_name", "parts")
         .count()
-        .where("count > 1")
+        .where("count > 1 AND parts = array_compact(parts)")
         .select(
             F.lit(spec.name).alias("table_name"),
-            F.lit(key_name).alias("key_name"),
-            F.concat_ws("|", *columns).alias("key_value"),
+            "key_name",
+            F.concat_ws("|", "parts").alias("key_value"),
             F.col("count").alias("row_count"),
         )
-        for key_name, columns in {**primary, **spec.unique_keys}.items()
     )
 
 
@@ -88,41 +99,46 @@ def check_active_unique(requests: DataFrame) -> DataFrame:
     )
 
 
-def parent_keys(t: Tables, parent: str, column: str) -> DataFrame:
-    """A parent table's keys, named as the child column that refers to them."""
-    return t[parent].select(F.col(SPECS[parent].id_column).alias(column))
+def with_parents(t: Tables, spec: TableSpec) -> tuple[DataFrame, dict[str, Column]]:
+    """A table looked up in all its parents, and per foreign key whether a row's leads nowhere."""
+    rows, orphans = t[spec.name], {}
+    for column, parent in spec.foreign_keys.items():
+        keys = t[parent].select(F.col(SPECS[parent].id_column).alias(column))
+        rows = flag_matches(rows, keys, [column], f"in_{parent}")
+        orphans[column] = F.isnotnull(column) & ~F.col(f"in_{parent}")
+    return rows, orphans
 
 
 def check_foreign_keys(t: Tables, spec: TableSpec) -> DataFrame:
     """One row per row of a table and foreign key that leads nowhere. A null key passes."""
-    return union_all(
-        t[spec.name]
-        .where(F.isnotnull(column))
-        .join(parent_keys(t, parent, column), column, "left_anti")
-        .select(
-            *_row_name(spec),
-            F.lit(column).alias("column_name"),
-            F.lit(parent).alias("parent_table"),
-            F.col(column).cast("string").alias("missing_value"),
-        )
-        for column, parent in spec.foreign_keys.items()
+    rows, orphans = with_parents(t, spec)
+    column = F.col("column_name")
+    values = {name: F.col(name).cast("string") for name in orphans}
+    return one_row_per_finding(rows, "column_name", orphans).select(
+        *_row_name(spec),
+        column,
+        translate(column, spec.foreign_keys).alias("parent_table"),
+        translate(column, values).alias("missing_value"),
     )
 
 
 def summarize_constraints(t: Tables, specs: Iterable[TableSpec]) -> DataFrame:
-    """The number of findings per table and broken constraint; a sound table has no rows."""
+    """The number of findings per table and broken constraint; a sound table has no rows.
+
+    One scan of a table serves its columns, value rules and foreign keys, and one its unique keys.
+    """
 
     def findings(spec: TableSpec) -> Iterator[DataFrame]:
-        rows = t[spec.name]
-        yield check_columns(rows, spec).withColumnRenamed("column_name", "subject")
-        if spec.row_rules:
-            yield check_row_rules(rows, spec)
+        rows, orphans = with_parents(t, spec)
+        faults = _table_faults(spec) | {f"{name} orphan": test for name, test in orphans.items()}
+        yield one_row_per_finding(rows, "fault", faults | row_faults(spec)).selectExpr(
+            f"'{spec.name}' AS table_name",
+            "split_part(fault, ' ', -1) AS rule",
+            "nullif(split_part(fault, ' ', -2), '') AS subject",
+        )
         if spec.keyed or spec.unique_keys:
-            repeats = check_unique_keys(rows, spec)
+            repeats = check_unique_keys(t[spec.name], spec)
             yield repeats.selectExpr("table_name", "'repeated_key' AS rule", "key_name AS subject")
-        if spec.foreign_keys:
-            orphans = check_foreign_keys(t, spec)
-            yield orphans.selectExpr("table_name", "'orphan' AS rule", "column_name AS subject")
 
     everything = union_all(chain.from_iterable(map(findings, specs)))
     return everything.groupBy("table_name", "rule", "subject").agg(

@@ -13,7 +13,7 @@ from certkeep.quality import change_sets, consistency, constraints, quarantine
 from certkeep.quality.constraints import enforce
 from certkeep.run import DEFAULT_DAY
 from certkeep.sources import schemas
-from certkeep.sources.store import Store, open_tables
+from certkeep.sources.store import StateConflict, Store, open_tables
 from certkeep.sources.tables import Tables, fingerprint
 from certkeep.workflows.exams import RESULT_COLUMNS, latest_results
 
@@ -113,8 +113,14 @@ def duplicate_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_with_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load requests and queue into ``output``, setting faulty rows aside; say where each went."""
+    """Load requests and queue into ``output``, setting faulty rows aside; say where each went.
+
+    This is refused once a workflow has changed either table there, since it would undo that work.
+    """
     store = Store(spark, output, folder)
+    for spec in quarantine.EXTRACTS:
+        if spec.name in store and store.loaded_by(spec.name) is None:
+            raise StateConflict(f"jobs have changed {spec.name} in {store.root}; use a new output")
     inputs = ("requests", "expiry_queue", "employees", "courses", "departments")
     store.commit_once(
         "load_with_quarantine",

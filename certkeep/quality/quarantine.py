@@ -9,8 +9,8 @@ from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, REQUEST_ID
 from certkeep.functions.labels import is_active
 from certkeep.functions.text import first_match
 from certkeep.operators.selection import union_all
-from certkeep.operators.skew import flag_matches, lookup
-from certkeep.quality.constraints import parent_keys, row_faults
+from certkeep.operators.skew import lookup
+from certkeep.quality.constraints import row_faults, with_parents
 from certkeep.sources.schemas import EXPIRY_QUEUE, REQUESTS, TableSpec
 from certkeep.sources.scratch import materialize
 from certkeep.sources.store import Changes, Store
@@ -41,7 +41,8 @@ def load_with_quarantine(t: Tables) -> Changes:
     requests = _split(t, REQUESTS, bad_requests)
     loaded = t.replacing(requests=requests["requests"])
     bad_items = _rejects(loaded, EXPIRY_QUEUE, "duplicate_request", [REQUEST_ID], among=F.lit(True))
-    return Changes(replace=requests | _split(t, EXPIRY_QUEUE, bad_items))
+    items = _split(t, EXPIRY_QUEUE, bad_items)
+    return Changes(replace=requests | items, loaded_by="load_with_quarantine")
 
 
 def _split(t: Tables, spec: TableSpec, rejects: DataFrame) -> dict[str, DataFrame]:
@@ -59,10 +60,8 @@ def _rejects(
     Value rules come first, then foreign keys. Of the sound rows ``among`` which ``keys`` must be
     unique, all but the one with the lowest id break ``repeat_rule``.
     """
-    rows, faults = t[spec.name], row_faults(spec)
-    for column, parent in spec.foreign_keys.items():
-        rows = flag_matches(rows, parent_keys(t, parent, column), [column], f"in_{parent}")
-        faults[_ORPHAN_RULES[column]] = F.isnotnull(column) & ~F.col(f"in_{parent}")
+    rows, orphans = with_parents(t, spec)
+    faults = row_faults(spec) | {_ORPHAN_RULES[column]: test for column, test in orphans.items()}
     marked = materialize(
         rows.select(spec.id_column, *keys, first_match(faults).alias("rule"), among.alias("among"))
     )

@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certkeep.access.scopes import ADMINISTRATOR
+from certkeep.access.scopes import ADMINISTRATOR, Principal, principal_of, sample_principals
 from certkeep.domain import EMPLOYEE_ID, OPEN_QUEUE_STATUSES, REQUEST_ID
 from certkeep.operators import joins
-from certkeep.operators.selection import optional_filters, recent_rows
+from certkeep.operators.selection import optional_filters, recent_rows, union_all
 from certkeep.operators.skew import top_per_key
-from certkeep.reports import catalog, departments, requests
+from certkeep.reports import callers, catalog, departments, requests
 from certkeep.run import DEFAULT_DAY, Run
 from certkeep.sources.store import open_tables
-from certkeep.workflows.records import refusals_logged
+from certkeep.workflows.records import failures_logged
 
 # The enrollment dates that the standard compliance report covers.
 REPORT_FROM = date(2020, 1, 1)
@@ -40,14 +40,35 @@ def pending_certifications(
     return requests.pending_certifications(open_tables(spark, folder), today)
 
 
-def department_compliance(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
-    """Show who complies with their department's required training, attempt by attempt."""
-    return departments.department_compliance(open_tables(spark, folder), today, ADMINISTRATOR)
+def department_compliance(
+    spark: SparkSession, folder: str, today: date = DEFAULT_DAY, login: str | None = None
+) -> DataFrame:
+    """Show who complies with their department's required training, attempt by attempt.
+
+    With a ``login``, only the department that it may see; without one, all of them.
+    """
+    t = open_tables(spark, folder)
+    caller = ADMINISTRATOR if login is None else principal_of(t, login)
+    return departments.department_compliance(t, today, caller)
+
+
+def employee_self_service(spark: SparkSession, folder: str, login: str | None = None) -> DataFrame:
+    """List the training records that a ``login`` may see, or those of every ordinary login."""
+    t = open_tables(spark, folder)
+    if login is None:
+        return requests.self_service_by_login(t)
+    records = requests.employee_self_service(t, principal_of(t, login))
+    return records.select(F.lit(login).alias("login"), "*")
 
 
-def employee_self_service(spark: SparkSession, folder: str) -> DataFrame:
-    """List, for every ordinary login, the training records that it may see."""
-    return requests.self_service_by_login(open_tables(spark, folder))
+def caller_reports(
+    spark: SparkSession, folder: str, login: str | None = None, today: date = DEFAULT_DAY
+) -> DataFrame:
+    """List what a ``login`` sees of both scoped reports, or else one sample login of each kind."""
+    t = open_tables(spark, folder)
+    asking = sample_principals(t) if login is None else [principal_of(t, login)]
+    nobody = [Principal("")]
+    return union_all(callers.caller_reports(t, today, caller) for caller in asking or nobody)
 
 
 def search_requests(
@@ -60,7 +81,7 @@ def search_requests(
     today: date = DEFAULT_DAY,
 ) -> DataFrame:
     """Search requests, newest first. An unknown status is refused and logged in ``output``."""
-    with refusals_logged(spark, output, "search_requests", Run.on(today)):
+    with failures_logged(spark, output, "search_requests", Run.on(today)):
         t = open_tables(spark, folder)
         return requests.search_requests(t, status, course_code, employee_id)
 
@@ -76,7 +97,7 @@ def compliance_report(
     today: date = DEFAULT_DAY,
 ) -> DataFrame:
     """Flag requests for compliance. A reversed date range is refused and logged in ``output``."""
-    with refusals_logged(spark, output, "compliance_report", Run.on(today)):
+    with failures_logged(spark, output, "compliance_report", Run.on(today)):
         return requests.compliance_report(
             open_tables(spark, folder), today, department_name, course_code, from_date, to_date
         )
@@ -139,7 +160,7 @@ def recent_items_per_employee(spark: SparkSession, folder: str, count: int = 3)
     )
 
 
-def recent_records(
+def newest_rows(
     spark: SparkSession,
     folder: str,
     table: str = "notifications",

@@ -54,9 +54,16 @@ class Folder:
         finally:
             self._fs.delete(path, True)
 
-    def fingerprint(self, name: str) -> str:
-        """A text that changes when the file or directory is rewritten or gains files."""
+    def extent(self, name: str) -> str | None:
+        """A text that changes when a file or directory gains or loses data; None without one."""
         path = self._child(name)
+        if not self._fs.exists(path):
+            return None
         content = self._fs.getContentSummary(path)
-        changed_at = self._fs.getFileStatus(path).getModificationTime()
-        return f"{self.url}/{name}:{content.getFileCount()}:{content.getLength()}:{changed_at}"
+        return f"{content.getFileCount()} files of {content.getLength()} bytes"
+
+    def fingerprint(self, name: str) -> str:
+        """A text that also changes when the file or directory is rewritten or lies elsewhere."""
+        extent = self.extent(name)
+        changed_at = extent and self._fs.getFileStatus(self._child(name)).getModificationTime()
+        return f"{self.url}/{name}:{extent}:{changed_at}"

@@ -69,6 +69,7 @@ STATUS_LENGTH = 20
 DECISION_LENGTH = 30
 REVIEWED_BY_LENGTH = 100
 NOTES_LENGTH = 500
+LOG_MESSAGE_LENGTH = 4000
 
 _COURSE_CODE = Field("course_code", "string", max_length=CODE_LENGTH)
 _CREATED_DATE = Field("created_date", "timestamp_ntz", default=NOW)
@@ -276,7 +277,7 @@ ERROR_LOG = TableSpec(
     (
         Field("error_log_id", "bigint"),
         Field("error_number", "int", nullable=True),
-        Field("error_message", "string", nullable=True, max_length=4000),
+        Field("error_message", "string", nullable=True, max_length=LOG_MESSAGE_LENGTH),
         Field("error_procedure", "string", nullable=True, max_length=200),
         Field("error_line", "int", nullable=True),
         Field("log_category", "string", max_length=30, default=domain.ERROR),

@@ -7,24 +7,26 @@ nothing is ever overwritten or deleted. A store has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from certkeep.operators.selection import union_all
 from certkeep.operators.skew import top_per_key
 from certkeep.session import in_parallel
 from certkeep.sources.files import Folder
-from certkeep.sources.schemas import INPUT_SPECS, SPECS
+from certkeep.sources.schemas import INPUT_SPECS, JOB_TABLES, SPECS
 from certkeep.sources.scratch import scratch_folder, workspace
-from certkeep.sources.tables import Tables, empty_table, scan_table, table_path
+from certkeep.sources.tables import Tables, empty_table, scan_table
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,10 @@ log = logging.getLogger(__name__)
 MAX_PATCHES = 16
 
 
+class StateConflict(ValueError):
+    """The input and the committed tables have both changed, so going on would lose one of them."""
+
+
 class StateTable(NamedTuple):
     """A table that one job builds up over many commits; ``store.read(*table)`` reads it."""
 
@@ -61,6 +67,7 @@ class Changes:
 
     ``counts`` are its headline numbers; ``details`` has a row for each thing that it did.
     ``partition_by`` names the column by which a replaced table is split into directories.
+    ``loaded_by`` names the job if the replaced tables are made from the input alone.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -69,6 +76,7 @@ class Changes:
     counts: Mapping[str, int] = field(default_factory=dict)
     details: DataFrame | None = None
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    loaded_by: str | None = None
 
     def __or__(self, other: Changes) -> Changes:
         """Both sets of changes as one; they must concern different tables."""
@@ -90,26 +98,37 @@ class Changes:
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A table's entry in the manifest: its rows, and the keyed patches on top, oldest first."""
+    """A table's entry in the manifest: its rows, and the keyed patches on top, oldest first.
+
+    ``origin`` describes the input files that it started from. ``loaded_by`` is kept only as long as
+    it holds nothing that loading them again would lose.
+    """
 
     columns: Mapping[str, str]
     parts: Sequence[str]
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    origin: str | None = None
+    loaded_by: str | None = None
+    last_id: int | None = None
 
 
 class Store:
     """The tables under ``root``, laid over those of the input folder ``source``.
 
-    A table that no commit has touched is read from ``source``, and an append to it keeps the
-    input files as its first part, so nothing is copied needlessly. The store remembers its last
-    ``source``. Without ``root``, it is a new folder inside ``spark.checkpoint.dir``.
+    A table that no commit has touched is read from ``source``, and an append or a patch keeps the
+    input files of that moment as its first parts, so nothing is copied needlessly. From then on the
+    store owns the table: a job that names a ``source`` in which it has changed is refused. The
+    store remembers its last ``source``. Without ``root``, it is a new folder inside
+    ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, root or scratch_folder(spark))
         self._source = source and Folder(spark, source).url
+        self._checks_source = source is not None
+        self._inputs_read: dict[str, str | None] = {}
         names = (name for name in self._folder.names("commits") if name.endswith(".json"))
         self.version = max((int(name.removesuffix(".json")) for name in names), default=0)
         self._files: dict[str, TableFiles] = {}
@@ -127,7 +146,9 @@ class Store:
     @property
     def tables(self) -> Tables:
         """A snapshot of all tables, which later commits leave as it is."""
-        return Tables(partial(self._read, self._files))
+        last_ids = {spec.name: 0 for spec in JOB_TABLES if spec.name not in self}
+        last_ids |= {name: f.last_id for name, f in self._files.items() if f.last_id is not None}
+        return Tables(partial(self._read, self._files), last_ids)
 
     def __contains__(self, name: str) -> bool:
         return name in self._files
@@ -142,6 +163,21 @@ class Store:
         """The directories that the tables now consist of; a retention job must keep these."""
         return {path for files in self._files.values() for path in (*files.parts, *files.patches)}
 
+    def loaded_by(self, name: str) -> str | None:
+        """The job that loaded a stored table from the input, unless it has been changed since."""
+        return self._files[name].loaded_by
+
+    def state_of(self, names: Iterable[str]) -> str:
+        """A token that changes whenever one of these tables does, here or in the input."""
+        source = Folder(self.spark, self._source)
+        states = [
+            (list(self._files[name].parts), list(self._files[name].patches))
+            if name in self
+            else source.fingerprint(f"{name}.parquet")
+            for name in names
+        ]
+        return hashlib.sha256(repr(states).encode()).hexdigest()
+
     def write(self, changes: Changes) -> dict[str, TableFiles]:
         """Write the data of ``changes``. Nobody sees it unless a commit lists it."""
         writers = {}
@@ -151,7 +187,11 @@ class Store:
             writers[name] = partial(self._append, name, rows)
         for name, merge in changes.merge.items():
             writers[name] = partial(self._merge, name, merge)
-        return dict(zip(writers, in_parallel(self.spark, *writers.values())))
+        origins = {name: self._origin(name, changes) for name in writers}
+        return {
+            name: replace(files, origin=origins[name], loaded_by=changes.loaded_by)
+            for name, files in zip(writers, in_parallel(self.spark, *writers.values()))
+        }
 
     def commit(self, stage: str, changes: Changes, token: str | None = None) -> dict[str, int]:
         """Write ``changes``, make all of them visible at once and return their counts."""
@@ -170,25 +210,53 @@ class Store:
         The token names the unit of work, such as a date or a micro-batch. This is what lets a
         restarted job continue after its last finished stage.
         """
-        if stage in self._stages and self._stages[stage]["token"] == token:
+        if self.last_token(stage) == token:
             log.info("%s is already committed for %s", stage, token)
             return self.affected_counts(stage)
         with workspace(self.spark):
             return self.commit(stage, plan(), token)
 
+    def last_token(self, stage: str) -> str | None:
+        """The token of a stage's last commit, if there is one."""
+        return self._stages.get(stage, {}).get("token")
+
     def affected_counts(self, stage: str) -> dict[str, int]:
         """The counts of a stage's last commit, such as rows queued or notices sent."""
         return dict(self._stages[stage]["counts"])
 
     def _read(self, listed: Mapping[str, TableFiles], name: str) -> DataFrame:
         if name in listed:
+            if self._checks_source:
+                self._require_input(name, listed[name].origin)
             return self._assemble(listed[name])
         if name not in INPUT_SPECS:
             return empty_table(self.spark, SPECS[name].ddl)
         if self._source is None:
             raise LookupError(f"{self.root} holds no {name} and names no input folder")
+        if name not in self._inputs_read:
+            self._inputs_read[name] = self._input_extent(name)
         return scan_table(self.spark, self._source, name)
 
+    def _input_extent(self, name: str) -> str | None:
+        if name not in INPUT_SPECS or self._source is None:
+            return None
+        return Folder(self.spark, self._source).extent(f"{name}.parquet")
+
+    def _require_input(self, name: str, origin: str | None) -> None:
+        if origin is not None and (now := self._input_extent(name)) not in (None, origin):
+            raise StateConflict(
+                f"{name} in {self.root} started from {origin}, but {self._source} now holds {now}."
+                " Publish it again if no job has changed it; otherwise restore the input, or use"
+                " a new output folder."
+            )
+
+    def _origin(self, name: str, changes: Changes) -> str | None:
+        if changes.loaded_by is None:
+            if name in self:
+                return self._files[name].origin
+            self._require_input(name, self._inputs_read.get(name))
+        return self._input_extent(name)
+
     def _assemble(self, files: TableFiles) -> DataFrame:
         ddl = ", ".join(f"{column} {kind}" for column, kind in files.columns.items())
         rows = self.spark.read.schema(ddl).parquet(*files.parts).selectExpr(*files.columns)
@@ -199,7 +267,8 @@ class Store:
             reader.parquet(path).withColumn("patch_number", F.lit(number))
             for number, path in enumerate(files.patches)
         )
-        latest = top_per_key(patches, files.key, [F.desc("patch_number"), F.asc("is_retracted")])
+        newest_first = [F.desc("patch_number"), F.asc("is_retracted")]
+        latest = top_per_key(patches, files.key, newest_first) if files.patches[1:] else patches
         untouched = rows.join(patches, list(files.key), "left_anti").select(rows.columns)
         return untouched.unionByName(latest.where("NOT is_retracted").select(rows.columns))
 
@@ -209,25 +278,35 @@ class Store:
         return path
 
     def _replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
-        return TableFiles(dict(rows.dtypes), [self._write_part(name, rows, partition_by)])
+        """Write rows as a whole table, noting on the way the largest id of one that has ids."""
+        if name not in SPECS or SPECS[name].fields[0].type != "bigint":
+            return TableFiles(dict(rows.dtypes), [self._write_part(name, rows, partition_by)])
+        ids, largest = Observation(), F.max(SPECS[name].id_column).alias("largest")
+        part = self._write_part(name, rows.observe(ids, largest), partition_by)
+        return TableFiles(dict(rows.dtypes), [part], last_id=ids.get["largest"] or 0)
+
+    def _present_files(self, name: str) -> TableFiles | None:
+        if name in self._files or name not in INPUT_SPECS or self._source is None:
+            return self._files.get(name)
+        rows = self.read(name)
+        return TableFiles(dict(rows.dtypes), sorted(map(unquote, rows.inputFiles())))
 
     def _append(self, name: str, rows: DataFrame) -> TableFiles:
-        if name in self._files:
-            files = self._files[name]
-        elif name in INPUT_SPECS and self._source is not None:
-            files = TableFiles(dict(self.read(name).dtypes), [table_path(self._source, name)])
-        else:
+        if (files := self._present_files(name)) is None:
             return self._replace(name, rows)
         _require_schema(name, files, rows)
-        return replace(files, parts=[*files.parts, self._write_part(name, rows)])
+        added = self._replace(name, rows)
+        # Rows without ids note 0, which would hide a table's ids that are all negative.
+        is_known = files.last_id is not None and min(files.last_id, added.last_id) >= 0
+        last_id = max(files.last_id, added.last_id) if is_known else None
+        return replace(files, parts=[*files.parts, *added.parts], last_id=last_id)
 
     def _merge(self, name: str, merge: Merge) -> TableFiles:
-        if name not in self._files:
+        if (files := self._present_files(name)) is None:
             return self._replace(name, merge.rows)
-        files = self._files[name]
         _require_schema(name, files, merge.rows)
         patches = [*files.patches, self._write_part(name, merge.as_patch())]
-        files = replace(files, patches=patches, key=list(merge.key))
+        files = replace(files, patches=patches, key=list(merge.key), last_id=None)
         return files if len(patches) < MAX_PATCHES else self._replace(name, self._assemble(files))
 
 

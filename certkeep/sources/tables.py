@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from certkeep.operators.numbering import last_id
 from certkeep.session import in_parallel
 from certkeep.sources.files import Folder
 from certkeep.sources.schemas import INPUT_SPECS, SPECS
@@ -76,8 +77,9 @@ class Tables:
     A table is opened on first use, so a job needs only the files that it reads.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame]):
+    def __init__(self, load: Callable[[str], DataFrame], last_ids: Mapping[str, int] | None = None):
         self._load = cache(load)
+        self._last_ids = last_ids or {}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Tables:
@@ -86,7 +88,12 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables, with some of them swapped for the given frames."""
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+        last_ids = {name: last for name, last in self._last_ids.items() if name not in frames}
+        return Tables(lambda name: frames[name] if name in frames else self[name], last_ids)
+
+    def last_id(self, name: str) -> int:
+        """A table's largest id, or 0. The table is scanned only if no commit has noted it."""
+        return self._last_ids[name] if name in self._last_ids else last_id(self[name])
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._load(name)

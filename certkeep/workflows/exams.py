@@ -10,14 +10,13 @@ from certkeep.functions.dates import derive_expiry
 from certkeep.functions.labels import is_active, is_valid_score
 from certkeep.operators.exclusivity import as_steps, blocked_steps
 from certkeep.operators.joins import join_before_after
-from certkeep.operators.mutations import update_by_key
 from certkeep.operators.numbering import Ordered
 from certkeep.operators.skew import lookup, top_per_key
 from certkeep.rules import EXAM_RESULT_RULES, is_accepted
 from certkeep.run import Run
 from certkeep.session import in_parallel
 from certkeep.sources.scratch import materialize
-from certkeep.sources.store import Changes
+from certkeep.sources.store import Changes, Merge
 from certkeep.sources.tables import Tables
 from certkeep.workflows import records
 from certkeep.workflows.statuses import refuse_blocked, unblocked, with_old_status
@@ -107,13 +106,14 @@ def record_exam_results(t: Tables, results: DataFrame, run: Run) -> Changes:
         lambda: Ordered.by(with_old_status(refuse_blocked(screened, blocked), applied), "cmd_id"),
         lambda: materialize(per_request),
     )
-    final_values = outcomes.select(REQUEST_ID, "last.*")
+    updated = t.requests.drop(*RESULT_COLUMNS).join(outcomes, REQUEST_ID).select("*", "last.*")
     recorded = Changes(
-        replace={"requests": update_by_key(t.requests, final_values, REQUEST_ID)},
+        merge={"requests": Merge(updated.select(t.requests.columns), [REQUEST_ID])},
         details=outcomes.drop("last"),
     )
     audit = records.status_audit_entry(records.sender(run))
-    return recorded | DESK.answer(t, judged, results.columns, run, audit)
+    _, answers = DESK.answer(t, judged, results.columns, run, audit)
+    return recorded | answers
 
 
 def audit_status_changes(
@@ -121,12 +121,17 @@ def audit_status_changes(
 ) -> Changes:
     """Append an audit entry for each request whose status in ``after`` is not the stored one.
 
-    ``after`` may hold just the updated rows. ``changed_by`` defaults to the run's login.
+    ``after`` may hold just the updated rows. ``changed_by`` defaults to the run's login. If the
+    rows name the ``cmd_id`` that set their status, no command is audited twice.
     """
+    command = ["cmd_id"] if "cmd_id" in after.columns else []
+    if command:
+        audited = t.error_log.where("error_procedure = 'audit_status_changes'")
+        after = after.join(audited, command, "left_anti")
     login = F.lit(run.login) if changed_by is None else changed_by
     pairs = join_before_after(t.requests, after, REQUEST_ID, "request_status")
     changes = pairs.where(records.status_changed()).select(
-        REQUEST_ID, "old_status", "new_status", login.alias("changed_by")
+        REQUEST_ID, *command, "old_status", "new_status", login.alias("changed_by")
     )
     changed = Ordered.by(changes, REQUEST_ID)
     audit = records.status_audit_entry(F.col("changed_by"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from certkeep.domain import (
     COMPLETED,
-    EMPLOYEE_COURSE,
     EXPIRED,
     EXPIRY,
     EXPIRY_WARNING,
@@ -19,12 +18,11 @@ from certkeep.domain import (
 )
 from certkeep.functions.dates import days_overdue, iso_date
 from certkeep.functions.text import render_message
-from certkeep.operators.mutations import conform, update_where, with_defaults
-from certkeep.operators.numbering import Ordered, last_id
+from certkeep.operators.mutations import conform, with_defaults
+from certkeep.operators.numbering import Ordered
 from certkeep.run import Run
-from certkeep.session import in_parallel
 from certkeep.sources.schemas import ERROR_LOG, EXPIRY_QUEUE, NOTIFICATIONS
-from certkeep.sources.store import Changes
+from certkeep.sources.store import Changes, Merge
 from certkeep.sources.tables import Tables
 from certkeep.workflows import records
 
@@ -37,22 +35,29 @@ def expire_certifications(t: Tables, run: Run, cutoff: date | None = None) -> Ch
 
     The details are the changed requests with their audit entries.
     """
-    return _expire(t, run, _swept_on(cutoff or run.today))
+    expiring = _lapsed(t, cutoff or run.today).where(_is_completed())
+    return _expire(t, run, Ordered.by(expiring, REQUEST_ID))
 
 
 def enqueue_expired(t: Tables, run: Run, cutoff: date | None = None) -> Changes:
     """Queue for review each request that expired before the cutoff and was never queued."""
-    return _enqueue(t, run, _unqueued(t, _swept_on(cutoff or run.today)))
+    entering = _lapsed(t, cutoff or run.today).join(_queued(t), REQUEST_ID, "left_anti")
+    return _enqueue(t, run, Ordered.by(entering, REQUEST_ID))
 
 
 def sweep(t: Tables, run: Run, cutoff: date | None = None) -> Changes:
-    """Expire and queue together. Neither half depends on the other, so they run side by side."""
-    expired, queued = in_parallel(
-        t.requests.sparkSession,
-        lambda: expire_certifications(t, run, cutoff),
-        lambda: enqueue_expired(t, run, cutoff),
+    """Expire and queue together, from one scan and one sort.
+
+    The details are the requests that either half touched, with their audit entry and new item.
+    """
+    expired, queued = _both_halves(t, run, _lapsed(t, cutoff or run.today))
+    audited = expired.details.select(REQUEST_ID, "error_log_id")
+    details = audited.join(queued.details, REQUEST_ID, "full").selectExpr(
+        "*",
+        f"nvl2(error_log_id, '{COMPLETED}', request_status) AS old_status",
+        f"nvl2(error_log_id, '{EXPIRED}', request_status) AS new_status",
     )
-    return expired | queued
+    return expired | queued | Changes(details=details)
 
 
 def catch_up_sweeps(t: Tables, run: Run, cutoffs: Sequence[date]) -> Changes:
@@ -62,58 +67,61 @@ def catch_up_sweeps(t: Tables, run: Run, cutoffs: Sequence[date]) -> Changes:
     """
     if not cutoffs:
         raise ValueError("name at least one missed sweep")
-    due_after = F.when(F.isnotnull(EXPIRY), F.greatest(EXPIRY, F.to_date("created_date")))
+    entered_on = F.to_date("created_date")
+    due_after = F.greatest(EXPIRY, entered_on)
     swept_on = F.coalesce(*(F.when(due_after < day, F.lit(day)) for day in sorted(cutoffs)))
-    items = _unqueued(t, swept_on).withColumn("queued_date", F.col("swept_on"))
-    expired, queued = in_parallel(
-        t.requests.sparkSession, lambda: _expire(t, run, swept_on), lambda: _enqueue(t, run, items)
-    )
+    lapsed = _lapsed(t, max(cutoffs)).where(entered_on < max(cutoffs))
+    dated = lapsed.withColumns({"swept_on": swept_on, "queued_date": swept_on})
+    expired, queued = _both_halves(t, run, dated)
     return expired | queued
 
 
-def _swept_on(cutoff: date) -> Column:
-    return F.when(F.col(EXPIRY) < cutoff, F.lit(cutoff))
+def _lapsed(t: Tables, cutoff: date) -> DataFrame:
+    """The requests that a sweep has to look at, by plain comparisons that reach the scan."""
+    is_due = (F.col(EXPIRY) < cutoff) & F.col("request_status").isin(*QUEUEABLE_STATUSES)
+    return t.requests.where(is_due).withColumn("swept_on", F.lit(cutoff))
 
 
-def _expire(t: Tables, run: Run, swept_on: Column) -> Changes:
-    """``swept_on`` is the cutoff of the sweep that catches a request, or null if none does."""
-    lapses = (F.col("request_status") == COMPLETED) & swept_on.isNotNull()
-    lapsed = t.requests.where(lapses).select(
-        REQUEST_ID, *EMPLOYEE_COURSE, EXPIRY, swept_on.alias("swept_on")
-    )
-    in_order = Ordered.by(lapsed, "swept_on", REQUEST_ID)
+def _is_completed() -> Column:
+    return F.col("request_status") == COMPLETED
+
+
+def _queued(t: Tables) -> DataFrame:
+    return t.expiry_queue.selectExpr(REQUEST_ID, "true AS is_queued").distinct()
+
+
+def _both_halves(t: Tables, run: Run, lapsed: DataFrame) -> tuple[Changes, Changes]:
+    is_new = F.isnull("is_queued")
+    touched = lapsed.join(_queued(t), REQUEST_ID, "left").where(_is_completed() | is_new)
+    expiring, entering = Ordered.by(touched, "swept_on", REQUEST_ID).split(_is_completed(), is_new)
+    return _expire(t, run, expiring), _enqueue(t, run, entering)
+
+
+def _expire(t: Tables, run: Run, expiring: Ordered) -> Changes:
     audited = (
-        in_order.numbered(error_log_id=last_id(t.error_log))
+        expiring.numbered(error_log_id=t.last_id("error_log"))
         .withColumns({"old_status": F.lit(COMPLETED), "new_status": F.lit(EXPIRED)})
         .withColumn("entry", records.status_audit_entry(F.lit(run.login)))
         .select("*", "entry.*", F.lit("expire_certifications").alias("error_procedure"))
+        .withColumn("request_status", F.lit(EXPIRED))
     )
     return Changes(
-        replace={"requests": update_where(t.requests, lapses, {"request_status": EXPIRED})},
+        merge={"requests": Merge(audited.select(t.requests.columns), [REQUEST_ID])},
         append={"error_log": conform(audited, ERROR_LOG, run.now)},
-        counts={"expired": in_order.count()},
-        details=audited.withColumnRenamed("new_status", "request_status"),
+        counts={"expired": expiring.count()},
+        details=audited,
     )
 
 
-def _unqueued(t: Tables, swept_on: Column) -> DataFrame:
-    lapsed = t.requests.where(
-        F.col("request_status").isin(*QUEUEABLE_STATUSES) & swept_on.isNotNull()
-    ).select(
-        REQUEST_ID,
-        *EMPLOYEE_COURSE,
-        F.col(EXPIRY).alias("expiry_date"),
-        days_overdue(F.col(EXPIRY), swept_on).alias("days_overdue"),
-        swept_on.alias("swept_on"),
+def _enqueue(t: Tables, run: Run, entering: Ordered) -> Changes:
+    overdue = days_overdue(F.col(EXPIRY), F.col("swept_on"))
+    items = entering.numbered(queue_id=t.last_id("expiry_queue")).withColumns(
+        {"expiry_date": F.col(EXPIRY), "days_overdue": overdue}
     )
-    return lapsed.join(t.expiry_queue.select(REQUEST_ID).distinct(), REQUEST_ID, "left_anti")
-
-
-def _enqueue(t: Tables, run: Run, items: DataFrame) -> Changes:
-    in_order = Ordered.by(items, "swept_on", REQUEST_ID)
-    added = conform(in_order.numbered(queue_id=last_id(t.expiry_queue)), EXPIRY_QUEUE, run.now)
     return Changes(
-        append={"expiry_queue": added}, counts={"queued": in_order.count()}, details=added
+        append={"expiry_queue": conform(items, EXPIRY_QUEUE, run.now)},
+        counts={"queued": entering.count()},
+        details=with_defaults(items, EXPIRY_QUEUE, run.now),
     )
 
 
@@ -133,10 +141,10 @@ def notify_expiry_queue(t: Tables, run: Run) -> Changes:
     The details are the warnings with their items.
     """
     waiting = Ordered.by(t.expiry_queue.where(awaits_warning()), F.desc("days_overdue"), "queue_id")
-    warnings = expiry_warnings(waiting.numbered(notification_id=last_id(t.notifications)))
+    warnings = expiry_warnings(waiting.numbered(notification_id=t.last_id("notifications")))
     notified = {"queue_status": F.lit(NOTIFIED)}
     advanced = Changes(
-        replace={"expiry_queue": update_where(t.expiry_queue, awaits_warning(), notified)},
+        merge={"expiry_queue": Merge(waiting.rows.withColumns(notified), ["queue_id"])},
         counts={"warned": waiting.count()},
         details=with_defaults(warnings, NOTIFICATIONS, run.now).withColumns(notified),
     )

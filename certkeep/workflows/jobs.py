@@ -11,9 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID
+from certkeep.operators.mutations import with_defaults
 from certkeep.run import DEFAULT_DAY, DEFAULT_LOGIN, Run, months_back
-from certkeep.sources.store import Store, open_tables
-from certkeep.workflows import enrollment, exams, expiry, gaps, queue, register, reviews, upkeep
+from certkeep.sources.schemas import COURSES
+from certkeep.sources.store import Changes, Store, open_tables
+from certkeep.sources.tables import Tables, table_path
+from certkeep.workflows import (
+    catalog,
+    enrollment,
+    exams,
+    expiry,
+    gaps,
+    queue,
+    register,
+    reviews,
+    upkeep,
+)
+from certkeep.workflows.records import failures_logged
 
 _NOTICE = (EMPLOYEE_ID, "notification_type", "message_text", "sent_date")
 
@@ -173,6 +187,38 @@ def enqueue_expired(
     return store.read("expiry_queue")
 
 
+def sweep(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    today: date = DEFAULT_DAY,
+    login: str = DEFAULT_LOGIN,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Expire, audit and queue in one commit what lapsed before ``as_of``, by default today.
+
+    Returns the requests that were changed or queued. A failure leaves only an Error row in the log.
+    """
+    store, run = Store(spark, output, folder), Run.on(today, login)
+    with failures_logged(spark, store.root, "expiry_sweep", run):
+        changes = expiry.sweep(store.tables, run, as_of)
+        store.commit("expiry_sweep", changes)
+    item = ("queue_id", "days_overdue", "queue_status", "queued_date")
+    return changes.details.select(REQUEST_ID, "old_status", "new_status", "error_log_id", *item)
+
+
+def expiry_sweep(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    today: date = DEFAULT_DAY,
+    login: str = DEFAULT_LOGIN,
+    grace_months: int = 1,
+) -> DataFrame:
+    """Run the ``sweep`` as of the first day of an earlier month, which spares recent lapses."""
+    return sweep(spark, folder, output, today, login, months_back(today, grace_months))
+
+
 def catch_up_sweeps(
     spark: SparkSession,
     folder: str,
@@ -270,6 +316,28 @@ def insert_missing_requirements(
     return store.read("requirements")
 
 
+def load_catalog(
+    spark: SparkSession, folder: str, output: str | None = None, today: date = DEFAULT_DAY
+) -> DataFrame:
+    """Load the folder's courses and requirements into the catalog in ``output``.
+
+    A new output starts with an empty catalog and the folder's departments. The mandatory courses
+    are delivered first, then everything; returns the outcome of each row of that second delivery.
+    """
+    store, run, given = Store(spark, output), Run.on(today), Tables.read(spark, folder)
+    names = ("courses", "requirements")
+    if not store.version:
+        empty = {name: given[name].limit(0) for name in names}
+        store.commit("start_catalog", Changes(replace=empty | {"departments": given.departments}))
+    # Read without the declared schemas, which would turn omitted columns into nulls.
+    courses, requirements = (spark.read.parquet(table_path(folder, name)) for name in names)
+    mandatory = with_defaults(courses, COURSES, run.now).where("is_mandatory")
+    for delivery in ((mandatory, requirements.limit(0)), (courses, requirements)):
+        changes = catalog.load_catalog(store.tables, *delivery, run)
+        store.commit("load_catalog", changes)
+    return changes.details
+
+
 def backfill_request_departments(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
@@ -303,12 +371,12 @@ def upsert_training_register(
 ) -> DataFrame:
     """Load the register from older requests, merge in the recently entered ones, and return it.
 
-    Later calls with the same ``output`` merge only what has been entered since.
+    Later calls with the same ``output`` merge only the entries that have changed since.
     """
     store = Store(spark, output, folder)
     requests = store.read("requests")
     if register.REGISTER.name not in store:
         is_old = F.to_date("created_date") < months_back(today, recent_months)
-        register.load_increment(store, requests.where(is_old), is_baseline=True)
-    register.load_increment(store, requests)
-    return store.read(*register.REGISTER)
+        register.upsert_register(store, requests.where(is_old), is_baseline=True)
+    register.upsert_register(store, requests)
+    return register.read_register(store)

@@ -1,5 +1,6 @@
 """The paper trail that workflows leave: notifications, audit rows, errors and refused commands."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,15 +11,16 @@ from pyspark.sql import functions as F
 from certkeep.domain import AUDIT, ERROR
 from certkeep.functions.text import render_message
 from certkeep.operators.mutations import conform
-from certkeep.operators.numbering import Ordered, last_id
+from certkeep.operators.numbering import Ordered
 from certkeep.operators.selection import within_reach
 from certkeep.rules import Rulebook, RuleViolation, is_accepted
 from certkeep.run import Run
-from certkeep.session import in_parallel
-from certkeep.sources.schemas import ERROR_LOG, NOTIFICATIONS
+from certkeep.sources.schemas import ERROR_LOG, LOG_MESSAGE_LENGTH, NOTIFICATIONS
 from certkeep.sources.store import Changes, Store
 from certkeep.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # Texts of notifications and audit rows.
 ENROLLED_TEXT = (
     "Enrolled in course {course_code} on {enrollment_date}. RequestID={training_request_id}"
@@ -76,16 +78,22 @@ def sender(run: Run) -> Column:
 
 
 def log_rows(
-    t: Tables, events: Ordered, job: Column | str, run: Run, *entries: Column
+    t: Tables,
+    events: Ordered,
+    job: Column | str,
+    run: Run,
+    *entries: Column,
+    tally: list[int] | None = None,
 ) -> DataFrame:
     """New log rows for the non-null ``entries`` of each event, with ids that run on in order.
 
-    Log columns that the events already have, such as ``cmd_id``, are kept.
+    Log columns that the events already have, such as ``cmd_id``, are kept. A ``tally`` of the
+    entries per partition saves counting them.
     """
     known = [name for name in ERROR_LOG.columns if name in events.rows.columns]
     lines = events.select(*known, F.lit(job).alias("error_procedure"), F.inline(F.array(*entries)))
-    numbered = lines.where("log_category IS NOT NULL").numbered(error_log_id=last_id(t.error_log))
-    return conform(numbered, ERROR_LOG, run.now)
+    logged = Ordered(lines.rows.where("log_category IS NOT NULL"), tally)
+    return conform(logged.numbered(error_log_id=t.last_id("error_log")), ERROR_LOG, run.now)
 
 
 def with_message(rows: DataFrame, kind: Column | str, text: Column) -> DataFrame:
@@ -126,37 +134,46 @@ class CommandDesk:
 
     def answer(
         self, t: Tables, judged: Ordered, columns: list[str], run: Run, *audits: Column
-    ) -> Changes:
-        """Log an error per refused command and ``audits`` per accepted one; count and mark all."""
+    ) -> tuple[Ordered, Changes]:
+        """Log an error per refused command and ``audits`` per accepted one; count and mark all.
+
+        Also gives the accepted commands, which are counted in the same pass.
+        """
         entries = [error_entry(self.rules), *(F.when(is_accepted(), audit) for audit in audits)]
-        log, totals = in_parallel(
-            judged.rows.sparkSession,
-            lambda: log_rows(t, judged, self.job, run, *entries),
-            judged.rows.agg(F.count_if(is_accepted()), F.count_if(~is_accepted())).first,
-        )
-        return Changes(
+        entry_count = sum(entry.isNotNull().cast("int") for entry in entries)
+        accepted, refused, logged = judged.tally(is_accepted(), ~is_accepted(), entry_count)
+        return Ordered(judged.rows.where(is_accepted()), accepted), Changes(
             append={
-                "error_log": log,
+                "error_log": log_rows(t, judged, self.job, run, *entries, tally=logged),
                 self.refused_table: self.refused(judged.rows, columns),
                 "handled_commands": self.handled(judged.rows),
             },
-            counts=dict(zip(self.measures, totals)),
+            counts=dict(zip(self.measures, (sum(accepted), sum(refused)))),
         )
 
 
 @contextmanager
-def refusals_logged(spark: SparkSession, output: str | None, job: str, run: Run) -> Iterator[None]:
-    """Write a ``RuleViolation`` raised inside to the error log in ``output``, then pass it on."""
+def failures_logged(spark: SparkSession, output: str | None, job: str, run: Run) -> Iterator[None]:
+    """Write an exception raised inside as one Error row to the log in ``output``; pass it on."""
     try:
         yield
-    except RuleViolation as violation:
-        store = Store(spark, output)
-        entry = spark.range(1).select(
-            F.lit(last_id(store.read("error_log")) + 1).alias("error_log_id"),
-            F.lit(violation.rule.number).alias("error_number"),
-            F.lit(violation.rule.message).alias("error_message"),
-            F.lit(job).alias("error_procedure"),
-        )
-        changes = Changes(append={"error_log": conform(entry, ERROR_LOG, run.now)})
-        store.commit("log_refusal", changes)
+    except Exception as failure:
+        try:
+            _log_failure(Store(spark, output), job, run, failure)
+        except Exception:
+            log.exception("the failure of %s could not be written to the error log", job)
         raise
+
+
+def _log_failure(store: Store, job: str, run: Run, failure: Exception) -> None:
+    if isinstance(failure, RuleViolation):
+        number, message = failure.rule.number, failure.rule.message
+    else:
+        number, message = None, f"{type(failure).__name__}: {failure}"
+    entry = store.spark.range(1).select(
+        F.lit(store.tables.last_id("error_log") + 1).alias("error_log_id"),
+        F.lit(number).alias("error_number"),
+        F.lit(message[:LOG_MESSAGE_LENGTH]).alias("error_message"),
+        F.lit(job).alias("error_procedure"),
+    )
+    store.commit("log_failure", Changes(append={"error_log": conform(entry, ERROR_LOG, run.now)}))

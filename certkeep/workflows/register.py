@@ -1,67 +1,68 @@
-"""The training register: each employee's latest attempt per course, kept up incrementally."""
+"""The training register: each employee's latest attempt per course, kept up by upserts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID
-from certkeep.functions.dates import local_time
-from certkeep.functions.text import first_match
-from certkeep.sources.store import Changes, StateTable, Store
+from certkeep.sources.scratch import materialize, workspace
+from certkeep.sources.store import Changes, Merge, StateTable, Store
 
+STAGE = "upsert_training_register"
 REGISTER = StateTable(
     "training_register",
     f"{EMPLOYEE_ID} bigint, course_code string, {REQUEST_ID} bigint, enrollment_date date, "
-    f"request_status string, {EXPIRY} date, attempt_count bigint, change_type string",
+    f"request_status string, {EXPIRY} date, attempt_count bigint, change_type string, "
+    "increment bigint",
 )
-LAST_MERGED = StateTable("register_mark", f"created_date timestamp_ntz, {REQUEST_ID} bigint")
+_ENTRY = (REQUEST_ID, "enrollment_date", "request_status", EXPIRY, "attempt_count")
 
 
-def merge_into_register(register: DataFrame, increment: DataFrame) -> DataFrame:
-    """The register after newly entered requests, with what that did to each row.
-
-    A request that was entered late is counted, but never displaces a newer enrollment.
-    """
+def register_entries(requests: DataFrame) -> DataFrame:
+    """Each pair's latest attempt. One entered late is counted, but displaces no newer one."""
     # The first two fields decide which attempt is the latest.
-    attempt = f"struct(enrollment_date, {REQUEST_ID}, request_status, {EXPIRY}) AS attempt"
-    old = register.selectExpr(*EMPLOYEE_COURSE, attempt, "attempt_count", "false AS is_new")
-    new = increment.selectExpr(*EMPLOYEE_COURSE, attempt, "1 AS attempt_count", "true AS is_new")
-    rows = old.unionByName(new)
-    change = first_match({"inserted": F.every("is_new"), "updated": F.some("is_new")}, "unchanged")
-    merged = rows.groupBy(*EMPLOYEE_COURSE).agg(
-        F.max("attempt").alias("attempt"),
-        F.sum("attempt_count").alias("attempt_count"),
-        change.alias("change_type"),
+    latest = F.max(F.struct("enrollment_date", REQUEST_ID, "request_status", EXPIRY))
+    return (
+        requests.groupBy(*EMPLOYEE_COURSE)
+        .agg(latest.alias("latest"), F.count("*").alias("attempt_count"))
+        .select(*EMPLOYEE_COURSE, "latest.*", "attempt_count")
     )
-    return merged.select(
-        *EMPLOYEE_COURSE,
-        f"attempt.{REQUEST_ID}",
-        "attempt.enrollment_date",
-        "attempt.request_status",
-        f"attempt.{EXPIRY}",
-        "attempt_count",
-        "change_type",
+
+
+def register_increment(register: DataFrame, requests: DataFrame) -> DataFrame:
+    """The pairs whose entry is to be ``inserted``, ``updated`` or ``deleted``.
+
+    Entries are compared, not times of entry, so no late, misdated or changed request is missed.
+    """
+    old = register.select(*EMPLOYEE_COURSE, F.struct(*_ENTRY).alias("old"))
+    new = register_entries(requests).select(*EMPLOYEE_COURSE, F.struct(*_ENTRY).alias("new"))
+    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
+    return (
+        new.join(old, list(EMPLOYEE_COURSE), "full")
+        .where("NOT old <=> new")
+        .select(*EMPLOYEE_COURSE, "new.*", change.otherwise("updated").alias("change_type"))
     )
 
 
-def load_increment(store: Store, requests: DataFrame, is_baseline: bool = False) -> None:
-    """Merge into the stored register the requests entered after the last one that it has seen.
+def upsert_register(store: Store, requests: DataFrame, is_baseline: bool = False) -> None:
+    """Write just the entries that the requests change; without any, nothing is committed.
 
-    That mark is committed with the register, so merging the same requests again changes nothing.
     A baseline is what later changes are measured against, so its rows count as unchanged.
     """
-    mark = store.read(*LAST_MERGED).first()
-    if mark is not None:
-        entered, marked = F.col("created_date"), local_time(mark.created_date)
-        is_later = (entered > marked) | (F.col(REQUEST_ID) > mark[REQUEST_ID])
-        requests = requests.where((entered >= marked) & is_later)
-    if requests.isEmpty():
-        return
-    register = merge_into_register(store.read(*REGISTER), requests)
-    if is_baseline:
-        register = register.withColumn("change_type", F.lit("unchanged"))
-    entries = requests.select("created_date", REQUEST_ID)
-    tables = {
-        REGISTER.name: register,
-        LAST_MERGED.name: entries.orderBy(entries.columns, ascending=False).limit(1),
-    }
-    store.commit("upsert_training_register", Changes(replace=tables))
+    with workspace(store.spark):
+        changed = materialize(register_increment(store.read(*REGISTER), requests))
+        if REGISTER.name in store and changed.isEmpty():
+            return
+        number = store.version + 1
+        is_deleted = F.col("change_type") == "deleted"
+        rows = changed.where(~is_deleted).withColumn("increment", F.lit(number).cast("bigint"))
+        if is_baseline:
+            rows = rows.withColumn("change_type", F.lit("unchanged"))
+        merge = Merge(rows, EMPLOYEE_COURSE, retract=changed.where(is_deleted))
+        store.commit(STAGE, Changes(merge={REGISTER.name: merge}, counts={"increment": number}))
+
+
+def read_register(store: Store) -> DataFrame:
+    """The stored register, with what the last increment did to each row."""
+    is_recent = F.col("increment") == store.affected_counts(STAGE)["increment"]
+    change = F.when(is_recent, F.col("change_type")).otherwise("unchanged")
+    return store.read(*REGISTER).withColumn("change_type", change).drop("increment")

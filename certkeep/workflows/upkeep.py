@@ -51,10 +51,10 @@ def backfill_request_departments(t: Tables) -> Changes:
 def purge_requests(t: Tables, before: date) -> Changes:
     """Delete Failed and Expired requests examined before a day, unless something refers to them.
 
-    The details are all requests with their ``outcome`` and ``child_count``.
+    The details are all requests with their ``outcome``, and their queue items in ``child_count``.
     """
     is_old = F.col("request_status").isin(FAILED, EXPIRED) & (F.col("exam_date") < before)
-    judged = mutations.delete_where(t, "requests", is_old)
+    judged = mutations.delete_where(t, "requests", is_old, counted="expiry_queue")
     outcome = F.col("outcome")
     return Changes(
         replace={

@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -24,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at their three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -74,3 +77,19 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def spark_jobs_of(spark):
+    """Counts the Spark jobs that a call starts."""
+
+    def count(call) -> int:
+        context, group = spark.sparkContext, uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            call()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    return count

@@ -38,8 +38,12 @@ def courses_taken(tables: dict, keep=lambda request: True) -> dict[int, set[str]
     return taken
 
 
-@pytest.mark.parametrize("dense_courses", [difficulty.DENSE_COURSES, 0])
-def test_course_difficulty_is_the_exact_ridge_solution(spark, messy_folder, dense_courses):
+def test_a_fit_that_does_not_converge_is_refused(spark, messy_folder):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        difficulty.course_difficulty(Tables.read(spark, messy_folder).requests, max_iterations=1)
+
+
+def test_course_difficulty_is_the_exact_ridge_solution(spark, messy_folder):
     exams = scored(read_tables(messy_folder)["requests"])
     levels = list({r[key] for r in exams for key in ("business_employee_id", "course_code")})
     design = np.array(
@@ -51,7 +55,7 @@ def test_course_difficulty_is_the_exact_ridge_solution(spark, messy_folder, dens
     )
 
     requests = Tables.read(spark, messy_folder).requests
-    fitted = difficulty.course_difficulty(requests, dense_courses).collect()
+    fitted = difficulty.course_difficulty(requests).collect()
 
     assert {r.course_code: r.exam_count for r in fitted} == Counter(r["course_code"] for r in exams)
     for code, _, mean_score, adjusted_score in fitted:

@@ -1,16 +1,18 @@
 """The shared building blocks."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from certkeep.operators import mutations
+from certkeep.operators import joins, mutations
 from certkeep.operators.aggregates import average_score
 from certkeep.operators.numbering import Ordered, assign_ids
 from certkeep.operators.skew import carry
 from certkeep.sources.schemas import COURSES, REQUIREMENTS
+from certkeep.sources.tables import Tables
 from tests.samples import LONG_AGO, RUN, course, request, row
 
 
@@ -108,3 +110,10 @@ def test_deleting_is_blocked_by_children_in_any_table(tables_with):
     ]
     childless = mutations.delete_where(t, "requirements", F.lit(True))
     assert {r.outcome for r in childless.collect()} == {"deleted"}
+
+
+def test_attempts_dealt_into_parts_join_like_a_left_join(spark, messy_folder):
+    t = Tables.read(spark, messy_folder)
+    required = joins.required_training(t)
+    whole, dealt = (joins.join_attempts(required, t.requests, size) for size in (10_000, 2))
+    assert Counter(dealt.collect()) == Counter(whole.collect())

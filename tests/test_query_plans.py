@@ -1,21 +1,25 @@
 """Properties of the physical plans that only matter on large inputs."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from certkeep import Tables
 from certkeep.cli import all_jobs
-from certkeep.operators.skew import lookup, top_per_key
+from certkeep.operators.skew import in_blocks, lookup, top_per_key
 from certkeep.reports import departments, requests
 from tests.samples import TODAY, day
 
-READING_JOBS = {
-    name: job
+# Streams and models are left to their own tests, as are runs that only chain other jobs.
+PLANNED = [
+    name
     for name, job in all_jobs().items()
-    if job.__module__.split(".")[1] in ("reports", "quality", "access", "analytics")
-}
+    if job.__module__.split(".")[1] not in ("streaming", "models", "plans")
+] + ["daily_run", "compliance_audit", "course_difficulty"]
+# Their result is a product with the catalog.
+PRODUCTS = ("eligible_employees", "insert_missing_requirements")
 
 
 @pytest.fixture
@@ -27,11 +31,61 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", READING_JOBS)
-def test_no_products_no_python_and_no_windows_over_everything(spark, empty_folder, plan_of, name):
-    plan = plan_of(READING_JOBS[name](spark, empty_folder))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    assert not re.search(r"Window \[.*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+@pytest.fixture
+def plans_of(spark, messy_folder, plan_of, configure, monkeypatch):
+    """The plans of a job's result and of everything that it writes or checkpoints on the way."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    frames, kind = [], type(spark.range(0))
+    write, checkpoint = kind.write.fget, kind.checkpoint
+    monkeypatch.setattr(kind, "write", property(lambda rows: frames.append(rows) or write(rows)))
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+
+    def explain(name: str) -> str:
+        result = all_jobs()[name](spark, messy_folder)
+        return "".join(map(plan_of, [*frames, result]))
+
+    return explain
+
+
+def scans(plans: str) -> Counter:
+    return Counter(re.findall(r"FileScan .*/(\w+)\.parquet\]", plans))
+
+
+@pytest.mark.parametrize("name", PLANNED)
+def test_no_products_no_row_functions_and_no_windows_over_everything(plans_of, name):
+    plans = plans_of(name)
+    assert bool(re.search("CartesianProduct|NestedLoopJoin", plans)) == (name in PRODUCTS)
+    assert "EvalPython" not in plans
+    assert not re.search(r"Window \[.*\n.*Sort .*\n.*Exchange SinglePartition", plans)
+
+
+@pytest.mark.parametrize(
+    "name", ["expire_certifications", "enqueue_expired", "catch_up_sweeps", "expiry_sweep"]
+)
+def test_the_cutoff_of_a_sweep_reaches_its_only_scan_of_the_requests(plans_of, name):
+    plans = plans_of(name)
+    assert re.search(r"PushedFilters: .*LessThan\(certification_expiry_date,", plans)
+    assert scans(plans)["requests"] == 1
+
+
+def test_tables_are_not_scanned_again_and_again(plans_of):
+    compliance = scans(plans_of("department_compliance"))
+    assert len(compliance) == 6
+    assert {count for table, count in compliance.items() if table != "requests"} == {1}
+
+
+@pytest.mark.parametrize(("name", "most"), [("check_foreign_keys", 1), ("data_quality_summary", 2)])
+def test_all_foreign_keys_of_a_table_share_a_scan(plans_of, name, most):
+    counts = scans(plans_of(name))
+    # The requests are also read for their ids, as the parent of the queue.
+    assert (counts["expiry_queue"], counts["requests"]) == (most, most + 1)
+
+
+def test_sparse_ids_do_not_crowd_into_one_task(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(0, 8000 << 40, 1 << 40, 4)
+    sizes = [size for _, size in in_blocks(rows, "id").groupBy("_block").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1500
 
 
 def test_report_filters_reach_the_scan(spark, messy_folder, plan_of):

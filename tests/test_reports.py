@@ -64,7 +64,7 @@ def test_bad_arguments_are_refused_and_logged(spark, messy_folder, output):
         (1, 51101, "search_requests"),
         (2, 51301, "compliance_report"),
     ]
-    newest = jobs.recent_records(spark, output, "error_log", 1, log_category="Error")
+    newest = jobs.newest_rows(spark, output, "error_log", 1, log_category="Error")
     assert [r.error_number for r in newest.collect()] == [51301]
 
 

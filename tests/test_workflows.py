@@ -24,6 +24,7 @@ def stored(spark, output: str, table: str) -> list[dict]:
         (jobs.log_errors, ["error_log"]),
         (jobs.enroll_missing_required, ["requests"]),
         (jobs.record_exam_results, ["requests", "error_log", "refused_exam_results"]),
+        (jobs.audit_status_changes, ["error_log"]),
         (jobs.expire_certifications, ["requests", "error_log"]),
         (jobs.enqueue_expired, ["expiry_queue"]),
         (jobs.catch_up_sweeps, ["requests", "expiry_queue", "error_log"]),
