@@ -9,11 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from certkeep.llm.arrays import bounds_of, flat_bytes, list_column, portions
 from certkeep.llm.staging import shuffle_partitions
+from certkeep.llm.workers import prepare_workers
 
 # The three largest primes below 2**32, each with an arbitrary base.
 PRIMES = (4_294_967_291, 4_294_967_279, 4_294_967_231)
@@ -130,6 +131,7 @@ def compare(text: Column | str, *others: Column | str) -> Column:
     equal texts, and ``likeness``, the share of the longer text that the common beginning and the
     common ending cover. A null counts as the empty text, and two empty texts have likeness 1.
     """
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("fingerprints array<string>, likeness array<double>")
     def compare_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -189,6 +191,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     and a row without an id has an empty ``next_text``. Ids are cut into ranges at their quantiles,
     and each range borrows the first document of the following one, so one shuffle suffices.
     """
+    prepare_workers(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     count = _RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     shares = F.expr(f"array({', '.join(f'{i / count}D' for i in range(count))})")

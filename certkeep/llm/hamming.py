@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from certkeep.llm.arrays import bounds_of, flat_bytes, portions, ranges, run_starts
+from certkeep.llm.workers import prepare_workers
 
 _PROBES_AT_ONCE = 1 << 18
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.int32()})
@@ -156,6 +157,7 @@ def nearest_codes(
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
+    prepare_workers(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     blocks = max(1, -(-queries.count() // block_queries))
     shards = max(-(-cores // blocks), -(-rows.count() // shard_rows))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from certkeep.llm.arrays import bounds_of, flat_bytes, item_sums, owners, ranges, text_portions
 from certkeep.llm.columns import uniform, with_fields
 from certkeep.llm.gru import ByteGru
+from certkeep.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 WINDOW = 64
@@ -103,6 +104,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` and 0. Ties go to the first language by name.
     Every row is judged on its text alone and stays, repeated or not.
     """
+    prepare_workers(docs.sparkSession)
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     @F.arrow_udf("lang_pred string, score double")

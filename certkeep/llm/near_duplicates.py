@@ -23,6 +23,7 @@ from certkeep.llm.columns import restored, set_aside
 from certkeep.llm.components import connected_components
 from certkeep.llm.minhash import CirculantMinHash, shingle_sets
 from certkeep.llm.staging import self_cleaning, stage
+from certkeep.llm.workers import prepare_workers
 
 ROWS_PER_BAND = 5
 # The chance that a pair exactly at the threshold shares no bucket; it sets the number of bands.
@@ -211,6 +212,7 @@ def group_near_duplicates(
     """
     if shingle_words < 1 or not 50 <= percent <= 100:
         raise ValueError("shingles need a word at least, and percent must be from 50 to 100")
+    prepare_workers(docs.sparkSession)
     likeness = _Likeness(shingle_words, percent)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     texts = texts.filter("doc_id IS NOT NULL")

@@ -28,6 +28,7 @@ from certkeep.llm.arrays import (
 )
 from certkeep.llm.staging import stage
 from certkeep.llm.words import lowercase_word_hashes
+from certkeep.llm.workers import prepare_workers
 
 _END, _START = 0, 1
 _BLOCK_BYTES = 8 << 20
@@ -132,6 +133,7 @@ def count_ngrams(
     docs: DataFrame, training: Column, order: int
 ) -> tuple[DataFrame, DataFrame, Totals]:
     """The blocks of all documents, the answers for each ``block``, and the training totals."""
+    prepare_workers(docs.sparkSession)
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)).alias("training"), "text"
     )

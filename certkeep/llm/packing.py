@@ -18,6 +18,7 @@ from certkeep.llm.arrays import bounds_of, list_column, owners, ranges, text_bat
 from certkeep.llm.bin_completion import complete_bins
 from certkeep.llm.staging import stage
 from certkeep.llm.tokens import ColumnTokenizer
+from certkeep.llm.workers import prepare_workers
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -126,6 +127,7 @@ def pack_documents(
         raise ValueError("capacity must be at least 1")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_text("utf-8")
+    prepare_workers(docs.sparkSession)
     placed = stage(_pack_within_tasks(docs, definition, capacity, end_id, pool_tokens))
     loose_tokens, last_sequence = placed.agg(
         F.sum(F.when(~F.col("full"), F.col("length"))), F.max("sequence_id")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from certkeep.llm.arrays import item_sums, owners, pack, text_portions, unpack
 from certkeep.llm.words import Words, hash_words, split_words
+from certkeep.llm.workers import prepare_workers
 
 SPELLINGS = 1 << 15
 DIMENSIONS = 32
@@ -111,6 +112,7 @@ class WordVectors:
 
 def learn_word_vectors(docs: DataFrame, seed: int = 0) -> WordVectors:
     """Sum, over all texts, the index vectors of the words directly before and after each word."""
+    prepare_workers(docs.sparkSession)
     schema = "slice long, sums binary"
     slices = (
         docs.select("text")
