@@ -6,15 +6,15 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from certkeep.llm.arrays import bounds_of, flat_bytes, pack, portions, ranges
+from certkeep.llm.arrays import bounds_of, flat_bytes, pack, ranges
 
-_BYTES_PER_CALL = 1 << 14
+_WORDS_PER_PHRASE = 48
 
 
 class ColumnTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for many texts.
 
-    A plain byte-level vocabulary never joins a word with the white space after it. With such a
+    A plain byte-level vocabulary never joins a word with the space or stop after it. With such a
     vocabulary, each distinct word of a column is tokenized only once.
     """
 
@@ -30,7 +30,9 @@ class ColumnTokenizer:
             each = [self._ids(text or "") for text in texts.to_pylist()]
             return np.concatenate([self._ids(""), *each]), bounds_of([len(ids) for ids in each])
         data, text_bounds = flat_bytes(texts)
-        cuts = _word_ends(data, text_bounds)
+        marks = _safe_cuts(data)
+        marks[text_bounds] = True
+        cuts = np.flatnonzero(marks)
         words = pack(data, cuts).dictionary_encode()
         ids, bounds = self._encode_words(words.dictionary)
         which = words.indices.to_numpy()
@@ -38,16 +40,17 @@ class ColumnTokenizer:
         all_ids = ids[ranges(bounds[which], counts)]
         return all_ids, bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
-    def _ids(self, text: str | list[str]) -> np.ndarray:
-        (encoded,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
+    def _ids(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded.ids, np.int32)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        byte_bounds, strings = flat_bytes(words)[1], words.cast(pa.string())
-        parts = portions(byte_bounds, _BYTES_PER_CALL)
-        each = (self._ids(strings[part].to_numpy(False).tolist()) for part in parts)
+        """Words go in as short phrases, joined only where the tokenizer will part them again."""
+        data, byte_bounds = flat_bytes(words)
+        apart = ~_safe_cuts(data)[byte_bounds]
+        apart[::_WORDS_PER_PHRASE] = True
+        phrases = pack(data, byte_bounds[apart]).cast(pa.string()).to_pylist()
+        each = (self._ids(phrase) for phrase in phrases)
         ids = np.concatenate([self._ids(""), *each])
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds)
 
@@ -64,8 +67,8 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and "merges" in model
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(token["lstrip"] or token["rstrip"] for token in added)
-        and all(token["content"].split() == [token["content"]] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(set(token["content"]) & set(" \n.,") for token in added)
     )
     if not plain:
         return None
@@ -76,12 +79,13 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     return table
 
 
-def _word_ends(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The text bounds, and each space or line feed after a character that is surely no space."""
-    solid = (data > 0x20) & (data < 0x7F)
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Marks places between bytes that no token spans, whatever the text around them."""
     # No two-byte character from U+00C0 on is white space.
+    solid = (data > 0x20) & (data < 0x7F)
     solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    letter = (data >= ord("a")) & (data <= ord("z"))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
+    cuts[1:-1] = solid[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    cuts[1:-1] |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return cuts

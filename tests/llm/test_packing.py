@@ -54,7 +54,7 @@ def test_without_effort_the_incumbent_stands():
 @pytest.mark.parametrize("name", [packing.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_columns_are_tokenized_like_single_texts(name):
     chance = random.Random(0)
-    parts = [*"ab1.é😀' \n\t  \x85\x1c\x00", "  ", "'s", " the", "<|endoftext|>"]
+    parts = [*"ab1.,é😀' \n\t  \x85\x1c\x00", "  ", "'s", " the", "<|endoftext|>"]
     texts = [*ODD_TEXTS, prose(0, 9000)]
     texts += ["".join(chance.choices(parts, k=30)) for _ in range(500)]
     tokenizer, plain = ColumnTokenizer(definition(name)), Tokenizer.from_str(definition(name))
