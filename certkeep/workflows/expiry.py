@@ -71,8 +71,8 @@ def catch_up_sweeps(t: Tables, run: Run, cutoffs: Sequence[date]) -> Changes:
     due_after = F.greatest(EXPIRY, entered_on)
     swept_on = F.coalesce(*(F.when(due_after < day, F.lit(day)) for day in sorted(cutoffs)))
     lapsed = _lapsed(t, max(cutoffs)).where(entered_on < max(cutoffs))
-    dated = lapsed.withColumns({"swept_on": swept_on, "queued_date": swept_on})
-    expired, queued = _both_halves(t, run, dated)
+    dates = {"swept_on": swept_on, "queued_date": swept_on.cast("timestamp_ntz")}
+    expired, queued = _both_halves(t, run, lapsed.withColumns(dates))
     return expired | queued
 
 

@@ -42,7 +42,7 @@ def plans_of(spark, messy_folder, plan_of, configure, monkeypatch):
 
     def explain(name: str) -> str:
         result = all_jobs()[name](spark, messy_folder)
-        return "".join(map(plan_of, [*frames, result]))
+        return "".join(plan_of(rows.select("*")) for rows in [*frames, result])
 
     return explain
 
