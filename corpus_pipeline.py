@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, what the stage before it kept, and the folder of input tables. All but
-the last return the columns of the documents.
+the last return the columns of the documents, further ones included, and an empty table stays empty.
+
+Odd rows fare as the operators describe. Null and empty texts are scored alike, never count as
+copies, and become a lone end token. A null source is a source of its own. Of rows that share an id,
+the second stage keeps one. Long texts are always taken whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +31,18 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long passages that occur more than once, and drop documents with nothing left."""
-    return passages.remove_repeats(docs, MIN_PASSAGE_BYTES).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    """Cut out long repeated passages, recount ``n_chars`` and drop documents with nothing left."""
+    trimmed = passages.remove_repeats(docs, MIN_PASSAGE_BYTES)
+    return trimmed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample and shuffle, so that each source weighs the square root of its size."""
-    return mixing.mix_sources(docs, exponent=0.5).select(docs.columns)
+    """Resample and shuffle, so that each source weighs the square root of its size.
+
+    Copies keep their document's id. Columns named ``copy`` or ``shuffle_key`` get the mix's values.
+    """
+    mixed = mixing.mix_sources(docs, exponent=0.5)
+    return mixed.drop(*(set(mixed.columns) - set(docs.columns)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
