@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from certkeep.analytics import backlog, certificates, compliance, exams, sketches
 from certkeep.reports.catalog import register_score_class
 from certkeep.run import DEFAULT_DAY
+from certkeep.sources.scratch import tidy
 from certkeep.sources.store import Changes, Store, open_tables
 
 
@@ -27,6 +28,7 @@ def compliance_trend(
     return compliance.compliance_trend(open_tables(spark, folder), today, months)
 
 
+@tidy
 def transfer_training_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Find required courses that people lacked when they changed department."""
     return compliance.transfer_training_gaps(open_tables(spark, folder))

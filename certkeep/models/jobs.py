@@ -19,6 +19,7 @@ from certkeep.models import (
 )
 from certkeep.operators.selection import union_all
 from certkeep.session import in_parallel
+from certkeep.sources.scratch import tidy
 from certkeep.sources.store import open_tables
 
 REQUEST_CUTOFF = date(2024, 7, 1)
@@ -27,16 +28,19 @@ SUGGESTIONS = 5
 CLUSTERS = 12
 
 
+@tidy
 def course_difficulty(spark: SparkSession, folder: str) -> DataFrame:
     """Compare courses by the score that an average employee would get in each."""
     return difficulty.course_difficulty(open_tables(spark, folder).requests)
 
 
+@tidy
 def predict_exam_pass(spark: SparkSession, folder: str, cutoff: date = REQUEST_CUTOFF) -> DataFrame:
     """Give each later exam a chance of passing, next to its true outcome."""
     return exam_pass.predict_exam_pass(open_tables(spark, folder).requests, cutoff)
 
 
+@tidy
 def predict_review_decision(
     spark: SparkSession, folder: str, cutoff: date = REVIEW_CUTOFF
 ) -> DataFrame:
@@ -45,6 +49,7 @@ def predict_review_decision(
     return review_decision.predict_review_decision(t, cutoff).drop("usual_chance")
 
 
+@tidy
 def recommend_courses(
     spark: SparkSession, folder: str, cutoff: date = REQUEST_CUTOFF, count: int = SUGGESTIONS
 ) -> DataFrame:
@@ -52,17 +57,20 @@ def recommend_courses(
     return recommendations.recommend_courses(open_tables(spark, folder), cutoff, count)
 
 
+@tidy
 def cluster_training_profiles(spark: SparkSession, folder: str, count: int = CLUSTERS) -> DataFrame:
     """Group employees by the courses that they take."""
     clustered = clusters.cluster_training_profiles(open_tables(spark, folder), count)
     return clustered.selectExpr(EMPLOYEE_ID, "bigint(size(courses)) AS course_count", "cluster_id")
 
 
+@tidy
 def access_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Rank logins and days by how far they depart from their role's usual access pattern."""
     return access_anomalies.access_anomaly_scores(open_tables(spark, folder))
 
 
+@tidy
 def model_quality(
     spark: SparkSession,
     folder: str,

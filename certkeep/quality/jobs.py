@@ -13,6 +13,7 @@ from certkeep.quality import change_sets, consistency, constraints, quarantine
 from certkeep.quality.constraints import enforce
 from certkeep.run import DEFAULT_DAY
 from certkeep.sources import schemas
+from certkeep.sources.scratch import tidy
 from certkeep.sources.store import StateConflict, Store, open_tables
 from certkeep.sources.tables import Tables, fingerprint
 from certkeep.workflows.exams import RESULT_COLUMNS, latest_results
@@ -107,6 +108,7 @@ def department_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return consistency.department_timeline(open_tables(spark, folder).department_history)
 
 
+@tidy
 def duplicate_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Find attempts that were entered a second time under a new id."""
     return consistency.duplicate_requests(open_tables(spark, folder).requests)

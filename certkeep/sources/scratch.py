@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,3 +63,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, keeping their partitions and the order within each."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a workspace, and keep only its result: a checkpoint, which Spark cleans up."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with workspace(spark):
+            return checkpoint(job(spark, *args, **kwargs))
+
+    return run

@@ -15,7 +15,7 @@ from certkeep.operators.skew import lookup, top_per_key
 from certkeep.rules import EXAM_RESULT_RULES, is_accepted
 from certkeep.run import Run
 from certkeep.session import in_parallel
-from certkeep.sources.scratch import materialize
+from certkeep.sources.scratch import checkpoint, materialize
 from certkeep.sources.store import Changes, Merge
 from certkeep.sources.tables import Tables
 from certkeep.workflows import records
@@ -104,7 +104,7 @@ def record_exam_results(t: Tables, results: DataFrame, run: Run) -> Changes:
     judged, outcomes = in_parallel(
         results.sparkSession,
         lambda: Ordered.by(with_old_status(refuse_blocked(screened, blocked), applied), "cmd_id"),
-        lambda: materialize(per_request),
+        lambda: checkpoint(per_request),
     )
     updated = t.requests.drop(*RESULT_COLUMNS).join(outcomes, REQUEST_ID).select("*", "last.*")
     recorded = Changes(

@@ -14,6 +14,7 @@ from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID
 from certkeep.operators.mutations import with_defaults
 from certkeep.run import DEFAULT_DAY, DEFAULT_LOGIN, Run, months_back
 from certkeep.sources.schemas import COURSES
+from certkeep.sources.scratch import tidy, workspace
 from certkeep.sources.store import Changes, Store, open_tables
 from certkeep.sources.tables import Tables, table_path
 from certkeep.workflows import (
@@ -32,6 +33,7 @@ from certkeep.workflows.records import failures_logged
 _NOTICE = (EMPLOYEE_ID, "notification_type", "message_text", "sent_date")
 
 
+@tidy
 def validate_enrollments(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """Tag each enrollment command with the first rule that it breaks, changing nothing."""
     t = open_tables(spark, folder)
@@ -46,8 +48,9 @@ def enroll_employees(
     """Enroll employees from the command feed; return the new requests and their confirmations."""
     store = Store(spark, output, folder)
     t = store.tables
-    changes = enrollment.enroll_employees(t, t.enrollment_commands, Run.on(today))
-    store.commit("enroll_employees", changes)
+    with workspace(spark):
+        changes = enrollment.enroll_employees(t, t.enrollment_commands, Run.on(today))
+        store.commit("enroll_employees", changes)
     return changes.details.select(
         REQUEST_ID,
         "cmd_id",
@@ -61,6 +64,7 @@ def enroll_employees(
     )
 
 
+@tidy
 def log_errors(
     spark: SparkSession, folder: str, output: str | None = None, today: date = DEFAULT_DAY
 ) -> DataFrame:
@@ -93,6 +97,7 @@ def enroll_missing_required(
     return changes.details
 
 
+@tidy
 def validate_exam_results(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """Tag each exam result with the first rule that it breaks, changing nothing."""
     t = open_tables(spark, folder)
@@ -116,8 +121,9 @@ def record_exam_results(
     store = Store(spark, output, folder)
     t = store.tables
     results = exams.fill_missing_expiry(t, t.exam_results) if fill_expiry else t.exam_results
-    changes = exams.record_exam_results(t, results, Run.on(today, login))
-    store.commit("record_exam_results", changes)
+    with workspace(spark):
+        changes = exams.record_exam_results(t, results, Run.on(today, login))
+        store.commit("record_exam_results", changes)
     merged = store.read("requests").join(changes.details, REQUEST_ID, "left")
     return merged.fillna(0, "results_applied").select(
         REQUEST_ID, *EMPLOYEE_COURSE, "enrollment_date", *exams.RESULT_COLUMNS, "results_applied"
@@ -247,6 +253,7 @@ def notify_expiry_queue(
     return changes.details.select("notification_id", "queue_id", *_NOTICE, "queue_status")
 
 
+@tidy
 def validate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Tag each review command with the first rule that it breaks, changing nothing."""
     t = open_tables(spark, folder)
@@ -254,6 +261,7 @@ def validate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("cmd_id", "rule", reviews.DESK.rules.error_number())
 
 
+@tidy
 def apply_reviews(
     spark: SparkSession,
     folder: str,
@@ -316,6 +324,7 @@ def insert_missing_requirements(
     return store.read("requirements")
 
 
+@tidy
 def load_catalog(
     spark: SparkSession, folder: str, output: str | None = None, today: date = DEFAULT_DAY
 ) -> DataFrame:
@@ -338,6 +347,7 @@ def load_catalog(
     return changes.details
 
 
+@tidy
 def backfill_request_departments(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
