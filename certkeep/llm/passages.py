@@ -189,7 +189,8 @@ def _with_repeats(docs: DataFrame, min_bytes: int, batches: int, part_size: int)
     if min(min_bytes, batches, part_size) < 1:
         raise ValueError("min_bytes, batches and part_size must be at least 1")
     found = _repeats(docs.select(*_keys(), "text"), min_bytes, batches, part_size)
-    rows = docs.select(*set_aside(docs), *_keys()).join(found, _KEY, "left")
+    # Spans compress too well to be broadcast by their file size, and texts need no sorting.
+    rows = docs.select(*set_aside(docs), *_keys()).join(found.hint("shuffle_hash"), _KEY, "left")
     return rows.withColumn("repeats", F.coalesce("repeats", F.array()))
 
 
