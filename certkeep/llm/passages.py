@@ -24,8 +24,8 @@ from certkeep.llm.arrays import (
     eight_bytes,
     extend_hash,
     flat_bytes,
-    owners,
     pack,
+    portions,
     ranges,
     run_starts,
     scramble,
@@ -35,6 +35,7 @@ from certkeep.llm.arrays import (
 from certkeep.llm.columns import restored, set_aside
 from certkeep.llm.staging import self_cleaning, shuffle_partitions, stage
 from certkeep.llm.suffix_index import SuffixIndex, sample_suffixes
+from certkeep.llm.workers import prepare_workers
 
 _KEY = ["doc", "version"]
 _SPAN = [*_KEY, "start", "stop"]
@@ -43,6 +44,7 @@ _WINDOW = np.dtype(
     [("hash", "u8"), ("seed", "i8"), ("doc", "i8"), ("version", "i8"), ("start", "i4")]
 )
 _CONTEXTS_PER_PART = 1000
+_BYTES_HASHED_AT_ONCE = 1 << 15
 
 
 def _keys() -> list[Column]:
@@ -94,12 +96,16 @@ def _window_hashes(data: np.ndarray, size: int) -> np.ndarray:
 def _windows(contexts: pa.Table, size: int) -> np.ndarray:
     data, bounds = flat_bytes(contexts["content"])
     counts = np.diff(bounds) - size + 1
-    context, offset = owners(bounds_of(counts)), ranges(0, counts)
-    windows = np.empty(len(context), _WINDOW)
-    windows["hash"] = _window_hashes(data, size)[bounds[context] + offset]
+    hashes = []
+    for some in portions(bounds, _BYTES_HASHED_AT_ONCE):
+        first, last = bounds[some.start], bounds[some.stop]
+        starts = ranges(bounds[some] - first, counts[some])
+        hashes.append(_window_hashes(data[first:last], size)[starts])
+    windows = np.empty(counts.sum(), _WINDOW)
+    windows["hash"] = np.concatenate(hashes)
     for name in _WINDOW.names[1:]:
         windows[name] = np.repeat(contexts[name].to_numpy(), counts)
-    windows["start"] += offset
+    windows["start"] += ranges(0, counts)
     return windows
 
 
@@ -156,7 +162,7 @@ def _partly_repeated(contexts: DataFrame, texts: DataFrame, size: int, part_size
         .groupBy("shard")
         .applyInArrow(lambda sent: _repeated(unpack(sent["windows"], _WINDOW)[0], size), _SPANS)
     )
-    return within_parts.unionByName(across_parts)
+    return stage(within_parts).unionByName(stage(across_parts))
 
 
 def _joined_spans(spans: DataFrame) -> DataFrame:
@@ -188,6 +194,7 @@ def _with_repeats(docs: DataFrame, min_bytes: int, batches: int, part_size: int)
     """Each input row, set aside, next to its ``repeats``."""
     if min(min_bytes, batches, part_size) < 1:
         raise ValueError("min_bytes, batches and part_size must be at least 1")
+    prepare_workers(docs.sparkSession)
     found = _repeats(docs.select(*_keys(), "text"), min_bytes, batches, part_size)
     # Spans compress too well to be broadcast by their file size, and texts need no sorting.
     rows = docs.select(*set_aside(docs), *_keys()).join(found.hint("shuffle_hash"), _KEY, "left")
@@ -198,7 +205,7 @@ def _remainder(whole_characters: bool) -> Column:
     def between(text: bytes, spans: list[dict]) -> bytes:
         edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
         pieces = [text[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
-        if whole_characters and spans:
+        if whole_characters:
             pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
         return b"".join(pieces)
 
@@ -208,7 +215,10 @@ def _remainder(whole_characters: bool) -> Column:
         return pa.array([between(text, spans) for text, spans in rows], pa.binary())
 
     # Marked so that the optimizer does not run it a second time for a filter on its result.
-    return remainder.asNondeterministic()(F.col("own_text").cast("binary"), "repeats")
+    cut = remainder.asNondeterministic()
+    text, has_repeats = F.col("own_text").cast("binary"), F.size("repeats") > 0
+    untouched = F.coalesce(text, F.lit(b""))
+    return F.when(has_repeats, cut(F.when(has_repeats, text), "repeats")).otherwise(untouched)
 
 
 def split_repeats(
