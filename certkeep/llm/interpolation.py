@@ -90,7 +90,7 @@ def _held_out_counts(row: pa.Table, answers: pa.Table, totals: Totals, order: in
         keys = keys * _LEVELS + (2 - np.frexp(estimate)[1]) * (estimate > 0)
     cells = pa.array(keys).dictionary_encode()
     cell = cells.indices.to_numpy()
-    sums = {f"sum{n}": np.bincount(cell, p) * 1.0 for n, p in enumerate(estimates.by_order)}
+    sums = {f"sum{n}": np.float32(np.bincount(cell, p)) for n, p in enumerate(estimates.by_order)}
     return pa.table({"cell": cells.dictionary, "tokens": np.bincount(cell)} | sums)
 
 
@@ -165,7 +165,7 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3) -> DataFr
     counted = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     held_out = counted.applyInArrow(
         lambda row, counts: _held_out_counts(row, counts, totals, order),
-        ", ".join(["cell long", "tokens long", *(f"sum{n} double" for n in range(order))]),
+        ", ".join(["cell long", "tokens long", *(f"sum{n} float" for n in range(order))]),
     )
     mixture = _learn_mixture(stage(held_out), order, 1 / (totals.vocabulary + 1))
     scores = counted.applyInArrow(lambda row, found: _scores(row, found, totals, mixture), _SCORES)

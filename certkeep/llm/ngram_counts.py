@@ -31,8 +31,9 @@ from certkeep.llm.words import lowercase_word_hashes
 from certkeep.llm.workers import prepare_workers
 
 _END, _START = 0, 1
-_BLOCK_BYTES = 8 << 20
-_TOKENS_PER_SHARD = 1 << 21
+_BLOCK_BYTES = 6 << 20
+_TOKENS_PER_SHARD = 3 << 19
+_COUNTS = "small binary, large binary"
 _BLOCKS = (
     "doc_ids array<long>, training binary, bounds binary, vocabulary binary, tokens binary,"
     " n_tokens long, train_tokens long, train_docs long"
@@ -56,7 +57,8 @@ class Block:
         self.bounds = unpack(row["bounds"], np.int64)[0]
         self.owner = owners(self.bounds)
         self._vocabulary = unpack(row["vocabulary"], np.uint64)[0]
-        self._tokens = unpack(row["tokens"], np.int32)[0]
+        planes = unpack(row["tokens"], np.uint8)[0].reshape(4, -1)
+        self._tokens = np.stack(planes, axis=1).view("<i4").ravel()
 
     def before(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For each token the value of the one before, or ``at_start`` where a document begins."""
@@ -87,7 +89,8 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "training": pack(training),
                 "bounds": pack(bounds_of(lengths)),
                 "vocabulary": pack(vocabulary),
-                "tokens": pack(tokens.astype(np.int32)),
+                # All low bytes first and all high bytes last, where they compress to nothing.
+                "tokens": pack(tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.ravel()),
                 "n_tokens": [lengths.sum()],
                 "train_tokens": [lengths[training].sum()],
                 "train_docs": [training.sum()],
@@ -95,6 +98,21 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _count_columns(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Most counts are tiny, so each takes a byte; 255 refers to the next of the large ones."""
+    large = np.flatnonzero(counts >= 255)
+    return {
+        "small": pack(np.minimum(counts, 255).astype(np.uint8), bounds),
+        "large": pack(counts[large], np.searchsorted(large, bounds)),
+    }
+
+
+def _read_counts(rows: pa.Table) -> np.ndarray:
+    counts = unpack(rows["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == 255] = unpack(rows["large"], np.int64)[0]
+    return counts
+
+
 def _ask(batches: Iterator[pa.RecordBatch], n: int, shards: int) -> Iterator[pa.RecordBatch]:
     for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
         block = Block(row)
@@ -107,7 +125,7 @@ def _ask(batches: Iterator[pa.RecordBatch], n: int, shards: int) -> Iterator[pa.
                 "shard": shard[bounds[:-1]],
                 "block": pa.repeat(row["block"][0], len(bounds) - 1),
                 "hashes": pack(hashes, bounds),
-                "counts": pack(counts.astype(np.int32), bounds),
+                **_count_columns(counts, bounds),
             }
         )
 
@@ -115,18 +133,18 @@ def _ask(batches: Iterator[pa.RecordBatch], n: int, shards: int) -> Iterator[pa.
 def _answer(questions: pa.Table) -> pa.Table:
     hashes, bounds = unpack(questions["hashes"], np.uint64)
     which = np.unique(hashes, return_inverse=True)[1]
-    totals = np.bincount(which, unpack(questions["counts"], np.int32)[0]).astype(np.int64)
+    totals = np.bincount(which, _read_counts(questions)).astype(np.int64)
     distinct = np.zeros(len(questions), np.int64)
     distinct[0] = np.count_nonzero(totals)
-    answers = questions.select(["shard", "block"]).append_column("distinct", pa.array(distinct))
-    return answers.append_column("counts", pack(totals[which], bounds))
+    address = {"shard": questions["shard"], "block": questions["block"], "distinct": distinct}
+    return pa.table(address | _count_columns(totals[which], bounds))
 
 
 def token_counts(block: Block, answers: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
     """For each token: which n-gram of the block ends there, and its count in all training text."""
     in_order = answers.filter(answers["n"].to_numpy() == n).sort_by("shard")
     which = block.ngrams(n)[1]
-    return which, unpack(in_order["counts"], np.int64)[0][which]
+    return which, _read_counts(in_order)[which]
 
 
 def count_ngrams(
@@ -148,11 +166,11 @@ def count_ngrams(
         return stage(
             blocks.mapInArrow(
                 lambda batches: _ask(batches, n, shards),
-                "shard int, block long, hashes binary, counts binary",
+                f"shard int, block long, hashes binary, {_COUNTS}",
             )
             .repartitionById(shards, "shard")
             .groupBy("shard")
-            .applyInArrow(_answer, "shard int, block long, distinct long, counts binary")
+            .applyInArrow(_answer, f"shard int, block long, distinct long, {_COUNTS}")
             .withColumn("n", F.lit(n))
         )
 
