@@ -3,8 +3,12 @@
 from pyspark.sql import SparkSession
 
 _ENVIRONMENT = {
-    # Working arrays live for milliseconds, and fresh huge pages for each cost more than they save.
+    # Working arrays live for milliseconds. Mapping fresh pages for each costs more than the work on
+    # them, above all in virtual machines, so numpy and Arrow reuse one heap of ordinary pages.
     "NUMPY_MADVISE_HUGEPAGE": "0",
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(256 << 20),
     # Spark already runs one task per core.
     "TOKENIZERS_PARALLELISM": "false",
 }
