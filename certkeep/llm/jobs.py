@@ -1,9 +1,6 @@
 """The corpus operators with their production settings, each run on a folder of Parquet tables."""
 
-import zlib
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certkeep.llm import (
@@ -26,17 +23,6 @@ def _table(spark: SparkSession, folder: str, name: str = "documents") -> DataFra
     return spark.read.parquet(table_path(folder, name))
 
 
-def _ids_checksum(ids: str) -> Column:
-    """The CRC-32 of an array of ids, as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        values, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
-
-    return checksum(ids)
-
-
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document the polynomial fingerprint of its text."""
     digest = fingerprints.fingerprint("text")
@@ -76,7 +62,7 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack the documents into training sequences; list each piece with a checksum of its ids."""
     pieces = packing.pack_documents(_table(spark, folder), tokenizer_file, capacity)
-    checksum = _ids_checksum("ids").alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 

@@ -11,10 +11,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from certkeep.llm.arrays import bounds_of, list_column, owners, ranges, text_batches
+from certkeep.llm.arrays import bounds_of, list_column, owners, pack, ranges, text_batches, unpack
 from certkeep.llm.bin_completion import complete_bins
 from certkeep.llm.staging import stage
 from certkeep.llm.tokens import ColumnTokenizer
@@ -24,10 +24,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PIECE = ("doc_id", "piece", "start", "length", "ids")
 _PLACED = (
-    "doc_id long, piece int, start long, length long, ids array<int>,"
+    "doc_id long, piece int, start long, length long, ids binary,"
     " sequence_id long, offset long, full boolean"
 )
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 48 << 20
 _EFFORT_PER_PIECE = 20
 _SEQUENCE_BITS = 32
 
@@ -39,7 +39,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int)
     owner, piece = owners(bounds_of(counts)), ranges(0, counts)
     stop = lengths[owner] - (counts[owner] - 1 - piece) * capacity
     start = np.maximum(stop - capacity, 0)
-    pieces = list_column(ids, bounds_of(stop - start))
+    pieces = pack(ids.astype("<u4"), bounds_of(stop - start))
     columns = [doc_ids.take(owner), piece.astype(np.int32), start, stop - start, pieces]
     return pa.table(columns, _PIECE)
 
@@ -80,10 +80,12 @@ def _pack_within_tasks(
         tokenizer = None
         for batch in text_batches(batches, _TEXT_BYTES_AT_ONCE):
             tokenizer = tokenizer or ColumnTokenizer(definition)
-            ids, bounds = tokenizer.encode(batch["text"])
-            ended = np.insert(ids, bounds[1:], end_id)
-            pieces = _cut(batch["doc_id"], ended, bounds + np.arange(len(bounds)), capacity)
-            yield pieces.append_column("task", pa.repeat(batch["task"][0], len(pieces)))
+            doc_ids = batch["doc_id"]
+            for ids, bounds in tokenizer.encode(batch["text"]):
+                ended = np.insert(ids, bounds[1:], end_id)
+                pieces = _cut(doc_ids, ended, bounds + np.arange(len(bounds)), capacity)
+                yield pieces.append_column("task", pa.repeat(batch["task"][0], len(pieces)))
+                doc_ids = doc_ids[len(bounds) - 1 :]
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
@@ -120,6 +122,9 @@ def pack_documents(
     end token alone. Every row is packed, also with a repeated or null id; pieces of equal length
     are interchangeable. Other columns are ignored, and an empty table gives no pieces.
 
+    ``ids`` holds little-endian unsigned 32-bit integers, as training code maps them into memory;
+    ``token_ids`` turns them into an array.
+
     ``tokenizer_file`` is read where this is called, and defaults to ``DEFAULT_TOKENIZER`` in the
     folder ``$TOKENIZER_DIR``. ``pool_tokens`` bounds a task's memory.
     """
@@ -141,13 +146,24 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per ``sequence_id``, with its ``ids``, and the ``doc_ids`` and ``offsets`` inside."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.flatten("parts.ids").alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
     )
+
+
+def token_ids(ids: Column | str) -> Column:
+    """The binary ``ids`` of a piece or a sequence as an array of integers."""
+
+    @F.arrow_udf("array<int>")
+    def as_array(values: pa.Array) -> pa.Array:
+        return list_column(*unpack(values, "<i4"))
+
+    return as_array(ids)

@@ -1,12 +1,13 @@
 """Tokenizing columns of texts with a ``tokenizers`` vocabulary file."""
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from certkeep.llm.arrays import bounds_of, flat_bytes, pack, ranges
+from certkeep.llm.arrays import bounds_of, flat_bytes, pack, ranges, text_portions
 
 _WORDS_PER_PHRASE = 48
 
@@ -24,21 +25,20 @@ class ColumnTokenizer:
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and each text's bounds among them; a null has none."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few texts at a time, their ids and their bounds among them; a null has none."""
         if self._token_bytes is None:
-            each = [self._ids(text or "") for text in texts.to_pylist()]
-            return np.concatenate([self._ids(""), *each]), bounds_of([len(ids) for ids in each])
-        data, text_bounds = flat_bytes(texts)
-        marks = _safe_cuts(data)
-        marks[text_bounds] = True
-        cuts = np.flatnonzero(marks)
-        words = pack(data, cuts).dictionary_encode()
+            for part in text_portions(texts):
+                each = [self._ids(text or "") for text in part.to_pylist()]
+                yield np.concatenate(each), bounds_of([len(ids) for ids in each])
+            return
+        parts = [_split(part) for part in text_portions(texts)]
+        words = pa.concat_arrays([words for words, _ in parts]).dictionary_encode()
         ids, bounds = self._encode_words(words.dictionary)
-        which = words.indices.to_numpy()
-        counts = np.diff(bounds)[which]
-        all_ids = ids[ranges(bounds[which], counts)]
-        return all_ids, bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
+        sizes, part_ends = np.diff(bounds), np.cumsum([len(words) for words, _ in parts])
+        for which, (_, text_bounds) in zip(np.split(words.indices.to_numpy(), part_ends), parts):
+            counts = sizes[which]
+            yield ids[ranges(bounds[which], counts)], bounds_of(counts)[text_bounds]
 
     def _ids(self, text: str) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -79,6 +79,15 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     return table
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts as words that can be tokenized one by one, and each text's bounds among them."""
+    data, text_bounds = flat_bytes(texts)
+    marks = _safe_cuts(data)
+    marks[text_bounds] = True
+    cuts = np.flatnonzero(marks)
+    return pack(data, cuts), np.searchsorted(cuts, text_bounds)
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Marks places between bytes that no token spans, whatever the text around them."""
     # No two-byte character from U+00C0 on is white space.

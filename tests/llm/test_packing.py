@@ -59,19 +59,20 @@ def test_columns_are_tokenized_like_single_texts(name):
     texts += ["".join(chance.choices(parts, k=30)) for _ in range(500)]
     tokenizer, plain = ColumnTokenizer(definition(name)), Tokenizer.from_str(definition(name))
     for some in (texts, [None, ""]):
-        ids, bounds = tokenizer.encode(pa.array(some))
+        ((ids, bounds),) = tokenizer.encode(pa.array(some))
         for text, start, stop in zip(some, bounds[:-1], bounds[1:], strict=True):
             expected = plain.encode(text or "", add_special_tokens=False)
             assert ids[start:stop].tolist() == expected.ids
 
 
 def test_every_token_is_placed_once_without_gaps(documents):
-    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(0, 5000)]
+    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(0, 90_000)]
     texts += [prose(i, i % 30) for i in range(200)]
     rows = [*enumerate(texts), (8, texts[8]), (None, "nameless")]
     docs = documents(rows).withColumns({"task": F.lit("clash"), "ids": F.lit(1)})
     packed = packing.pack_documents(docs, capacity=64, pool_tokens=4000)
-    pieces, plain = packed.orderBy("offset").collect(), Tokenizer.from_str(definition())
+    pieces = packed.withColumn("ids", packing.token_ids("ids")).orderBy("offset").collect()
+    plain = Tokenizer.from_str(definition())
 
     expected = []
     for doc_id, text in rows:
@@ -85,7 +86,7 @@ def test_every_token_is_placed_once_without_gaps(documents):
         assert row.offset == len(sequences[row.sequence_id]) <= 64 - row.length
         sequences[row.sequence_id] += row.ids
     assert len(sequences) <= len(best_fit_decreasing([row.length for row in pieces], 64)) + 2
-    assembled = packing.assemble_sequences(packed).select("sequence_id", "ids")
+    assembled = packing.assemble_sequences(packed).select("sequence_id", packing.token_ids("ids"))
     assert dict(assembled.collect()) == sequences
 
 
