@@ -60,9 +60,9 @@ def _matched_suffixes(texts: DataFrame, min_bytes: int, batches: int) -> DataFra
     suffixes = stage(sample_suffixes(texts, min_bytes))
     index = SuffixIndex(shuffle_partitions(texts.sparkSession))
     batch = F.pmod(F.hash(*_KEY), F.lit(batches))
-    matched = reduce(
-        DataFrame.unionByName, [index.add(suffixes.filter(batch == i)) for i in range(batches)]
-    )
+    matches = [index.add(suffixes.filter(batch == i)) for i in range(batches)]
+    prefixes = reduce(DataFrame.unionByName, matches).select("prefix")
+    matched = suffixes.join(stage(prefixes).hint("shuffle_hash"), "prefix", "semi")
     return matched.withColumn("seed", F.xxhash64("prefix")).drop("prefix")
 
 
@@ -80,7 +80,8 @@ def _with_content(contexts: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each context's bytes, sending a text to its contexts only once."""
     wanted = contexts.groupBy(_KEY).agg(F.collect_list(F.struct(*contexts.columns)).alias("wanted"))
     schema = contexts.withColumn("content", F.lit(None).cast("binary")).schema.toNullable()
-    return texts.join(wanted, _KEY).select("text", "wanted").mapInArrow(_cut_contexts, schema)
+    paired = texts.join(wanted.hint("shuffle_hash"), _KEY)
+    return paired.select("text", "wanted").mapInArrow(_cut_contexts, schema)
 
 
 def _window_hashes(data: np.ndarray, size: int) -> np.ndarray:

@@ -15,7 +15,12 @@ _PARQUET_OPTIONS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # The written table replaces the shuffle files, so they can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Shards that were written in order are merged without sorting them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -23,21 +28,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files at once; the written table replaces them."""
-    previous = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _writing(spark: SparkSession) -> Iterator[None]:
+    previous = {name: spark.conf.get(name) for name in _WHILE_WRITING}
+    for name, value in _WHILE_WRITING.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
 
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once, as a table that survives the loss of any executor."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark)
-    with _releasing_shuffles(spark):
+    with _writing(spark):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -46,7 +52,7 @@ def stage_sorted(rows: DataFrame, key: str, shards: int) -> DataFrame:
     """Stage rows in shards sorted by ``key``. Such tables join and merge without a shuffle."""
     spark, name = rows.sparkSession, f"certkeep_{uuid4().hex}"
     writer = rows.write.format("parquet").options(path=scratch_folder(spark), **_PARQUET_OPTIONS)
-    with _releasing_shuffles(spark):
+    with _writing(spark):
         writer.bucketBy(shards, key).sortBy(key).saveAsTable(name)
     try:
         return spark.table(name)

@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.llm.arrays import eight_bytes, flat_bytes, pack, run_starts, text_batches
-from certkeep.llm.staging import stage, stage_sorted
+from certkeep.llm.staging import stage_sorted
 
 DEPTH = 32
 
-_PLACE = ("context", "doc", "version", "start", "size", "stop")
 _SUFFIXES = (
     "prefix binary, count long, context long, doc long, version long, start int, size int, stop int"
 )
@@ -89,8 +88,8 @@ def sample_suffixes(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _runs(*tables: DataFrame) -> DataFrame:
-    """One row per prefix. Its place matters only where the count is 1, and is then certain."""
-    place = (F.first(name).alias(name) for name in _PLACE)
+    """One row per prefix, with its count and the place of one of its contexts."""
+    place = (F.first(name).alias(name) for name in ("doc", "start"))
     rows = reduce(DataFrame.unionByName, tables)
     return rows.groupBy("prefix").agg(F.sum("count").alias("count"), *place)
 
@@ -118,13 +117,15 @@ class SuffixIndex:
         return list(levels)
 
     def add(self, suffixes: DataFrame) -> DataFrame:
-        """Index a batch; return the suffixes, new or old, that now have their first match."""
+        """Index a batch, and return its matches.
+
+        These are the runs of older levels whose prefix the batch has too, and the batch's own runs
+        of several suffixes.
+        """
         array = self._sorted(_runs(suffixes))
         scans = [level.array.join(array.hint("merge"), "prefix", "semi") for level in self.levels()]
         self._levels.append(Level(1, array))
-        known = stage(_runs(*scans)) if scans else array.limit(0)
-        repeated = array.filter("count > 1").unionByName(known)
-        return suffixes.join(repeated, "prefix", "semi").unionByName(known.filter("count = 1"))
+        return reduce(DataFrame.unionByName, scans, array.filter("count > 1"))
 
     def _sorted(self, runs: DataFrame) -> DataFrame:
         return stage_sorted(runs, "prefix", self._shards)

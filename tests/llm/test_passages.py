@@ -78,8 +78,8 @@ def test_empty_table(documents):
     assert split_repeats(documents([]), batches=2).collect() == []
 
 
-def test_levels_merge_like_a_binary_counter_and_report_each_match_once(documents):
-    texts = ["the same", "one only", "the same", "and this", "the same", "one more"]
+def test_levels_merge_like_a_binary_counter_and_show_earlier_places(documents):
+    texts = ["the same", "one only", "the same", "and this", "and this", "one only"]
     docs = documents(enumerate(texts)).selectExpr("doc_id AS doc", "0L AS version", "text")
     suffixes, index = stage(sample_suffixes(docs, 8)), SuffixIndex(shards=2)
     matches, shapes = [], []
@@ -87,5 +87,5 @@ def test_levels_merge_like_a_binary_counter_and_report_each_match_once(documents
         matched = index.add(suffixes.filter(f"doc = {batch}"))
         matches.append(sorted(row.doc for row in matched.collect()))
         shapes.append([level.batches for level in index.levels()])
-    assert matches == [[], [], [0, 2], [], [4], []]
+    assert matches == [[], [], [0], [], [3], [1]]
     assert shapes == [[1], [2], [2, 1], [4], [4, 1], [4, 2]]
