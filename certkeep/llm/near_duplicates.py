@@ -233,7 +233,11 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, seed: int = 0
 ) -> DataFrame:
-    """One row of each group of ``group_near_duplicates``, with its columns unchanged."""
+    """One row of each group of ``group_near_duplicates``, with its columns unchanged.
+
+    Rows without an id are compared with nothing, so they all stay.
+    """
     kept = group_near_duplicates(docs, shingle_words, percent, seed).filter("kept")
     rows = docs.select(F.col("doc_id").cast("long"), *set_aside(docs)).join(kept, "doc_id", "semi")
-    return _first_per_id(rows, F.xxhash64("own_text")).select(restored(docs))
+    chosen = _first_per_id(rows, F.xxhash64("own_text")).select(restored(docs))
+    return chosen.union(docs.filter("doc_id IS NULL"))

@@ -78,7 +78,8 @@ def test_one_row_of_each_group_stays(documents):
     docs = documents(rows).withColumns({"kept": F.lit(False), "rank": F.lit(9), "row": F.lit(1)})
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row[:2] for row in kept.collect()) == [(2, "Same text"), (4, None), (5, None)]
+    expected = [(None, "x"), (2, "Same text"), (4, None), (5, None)]
+    assert [row[:2] for row in kept.orderBy("doc_id").collect()] == expected
 
 
 def test_empty_table(documents):
