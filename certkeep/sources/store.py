@@ -26,7 +26,7 @@ from certkeep.session import in_parallel
 from certkeep.sources.files import Folder
 from certkeep.sources.schemas import INPUT_SPECS, JOB_TABLES, SPECS
 from certkeep.sources.scratch import scratch_folder, workspace
-from certkeep.sources.tables import Tables, empty_table, scan_table
+from certkeep.sources.tables import Tables, empty_table, fingerprint, scan_table
 
 log = logging.getLogger(__name__)
 
@@ -167,16 +167,14 @@ class Store:
         """The job that loaded a stored table from the input, unless it has been changed since."""
         return self._files[name].loaded_by
 
-    def state_of(self, names: Iterable[str]) -> str:
+    def input_state(self, names: Iterable[str]) -> str | None:
+        """A token that changes whenever the input files of one of these tables do."""
+        return self._source and fingerprint(self.spark, self._source, names)
+
+    def state_of(self, names: Sequence[str]) -> str:
         """A token that changes whenever one of these tables does, here or in the input."""
-        source = Folder(self.spark, self._source)
-        states = [
-            (list(self._files[name].parts), list(self._files[name].patches))
-            if name in self
-            else source.fingerprint(f"{name}.parquet")
-            for name in names
-        ]
-        return hashlib.sha256(repr(states).encode()).hexdigest()
+        stored = [asdict(self._files[name]) for name in names if name in self]
+        return hashlib.sha256(json.dumps([stored, self.input_state(names)]).encode()).hexdigest()
 
     def write(self, changes: Changes) -> dict[str, TableFiles]:
         """Write the data of ``changes``. Nobody sees it unless a commit lists it."""
