@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.llm.staging import stage
+from certkeep.operators.skew import lookup
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    # Staged, so that both sides of the join are shuffled and Spark may split a hot node.
-    return stage(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
+def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return lookup(edges, lowest, [end])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end down to that node's lowest neighbour."""
-    moved = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
+    moved = _with_lowest_neighbour(edges, "low")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    moved = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
+    moved = _with_lowest_neighbour(edges, "high")
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
@@ -43,5 +44,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = stage(ordered.filter("high > low").distinct())
     while not _are_stars(edges):
-        edges = stage(_large_star(stage(_small_star(edges))))
+        edges = stage(_large_star(_small_star(edges)))
     return edges.toDF("doc_id", "component_id")

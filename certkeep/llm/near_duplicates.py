@@ -24,6 +24,7 @@ from certkeep.llm.components import connected_components
 from certkeep.llm.minhash import CirculantMinHash, shingle_sets
 from certkeep.llm.staging import self_cleaning, stage
 from certkeep.llm.workers import prepare_workers
+from certkeep.operators.skew import lookup
 
 ROWS_PER_BAND = 5
 # The chance that a pair exactly at the threshold shares no bucket; it sets the number of bands.
@@ -88,18 +89,18 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The documents in each bucket that has more than one, with its ``population``."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("population"))
-    return entries.join(stage(buckets.filter("population > 1")), "bucket")
+    return lookup(entries, buckets.filter("population > 1"), ["bucket"], "inner")
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
     """Each member with its bucket's pivot: the one that collides most, so likely the original."""
-    collisions = stage(members.groupBy("doc_id").agg(F.sum("population").alias("collisions")))
-    pivots = stage(
+    collisions = members.groupBy("doc_id").agg(F.sum("population").alias("collisions"))
+    pivots = (
         members.join(collisions, "doc_id")
         .groupBy("bucket")
         .agg(F.min(F.struct(-F.col("collisions"), "doc_id")).doc_id.alias("b"))
     )
-    return members.join(pivots, "bucket").select(F.col("doc_id").alias("a"), "b").filter("a != b")
+    return lookup(members, pivots, ["bucket"]).selectExpr("doc_id AS a", "b").filter("a != b")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: _Likeness) -> DataFrame:
@@ -121,9 +122,9 @@ def _spans_components() -> Column:
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The documents of buckets with unverified pairs between different components."""
-    labelled = stage(_labelled(members.filter("population > 2"), components))
-    mixed = stage(labelled.groupBy("bucket").agg(_spans_components()).filter("mixed"))
-    return labelled.join(mixed, "bucket", "semi").select("doc_id", "component_id").distinct()
+    labelled = _labelled(members.filter("population > 2"), components)
+    mixed = labelled.groupBy("bucket").agg(_spans_components()).filter("mixed")
+    return lookup(labelled, mixed, ["bucket"], "semi").select("doc_id", "component_id").distinct()
 
 
 def _rarest_shingles(texts: DataFrame, likeness: _Likeness) -> DataFrame:
@@ -167,15 +168,16 @@ def _cross_component_pairs(texts: DataFrame, likeness: _Likeness) -> DataFrame:
     rest, size = F.col("rest"), F.col("size")
     rows = stage(_rarest_shingles(texts, likeness))
     as_smaller = likeness.allows(rest, size, size)
-    shingles = stage(
+    shingles = (
         rows.filter(as_smaller)
         .groupBy("shingle", "component_id")
         .agg(F.count("*").alias("holders"), F.min("size").alias("size"))
         .groupBy("shingle")
         .agg(F.max_by("component_id", "holders").alias("main"), F.min("size").alias("smallest"))
     )
-    viable = rows.join(shingles, "shingle").filter(likeness.allows(rest, size, F.col("smallest")))
-    rows, outside = stage(viable), F.col("component_id") != F.col("main")
+    is_viable = likeness.allows(rest, size, F.col("smallest"))
+    rows = stage(lookup(rows, shingles, ["shingle"], "inner").filter(is_viable))
+    outside = F.col("component_id") != F.col("main")
 
     def pairs(smaller: Column, larger: Column) -> DataFrame:
         a, b = rows.filter(as_smaller & smaller).alias("a"), rows.filter(larger).alias("b")
