@@ -40,6 +40,24 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return marks
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct 64-bit hashes, and which of them stands at each position.
+
+    Sorting numbers is much faster than sorting positions by them, so each position rides in the low
+    bits of its hash. A merge sort, which is linear on so nearly sorted input, then orders the few
+    hashes that differ only there.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    in_order = hashes[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        mended = np.argsort(in_order, kind="stable")
+        order, in_order = order[mended], in_order[mended]
+    first, which = run_starts(in_order), np.empty(len(hashes), np.int64)
+    which[order] = np.cumsum(first) - 1
+    return in_order[first], which
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a bijection on 64-bit integers that mixes all bits."""
     mixed = values.astype(np.uint64)

@@ -80,8 +80,7 @@ def _held_out_counts(row: pa.Table, answers: pa.Table, totals: Totals, order: in
     contexts = totals.tokens - np.diff(block.bounds)[block.owner]
     for n in range(1, order + 1):
         which, counts = token_counts(block, answers, n)
-        _, same, own = np.unique(block.owner << 32 | which, return_inverse=True, return_counts=True)
-        counts -= own[same]
+        counts -= block.own_counts(which)
         estimates.add_order(counts[training], contexts[training])
         contexts = block.before(counts, totals.docs - 1)
 

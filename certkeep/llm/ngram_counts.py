@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from certkeep.llm.arrays import (
     bounds_of,
+    distinct_hashes,
     extend_hash,
     owners,
     pack,
@@ -73,7 +74,16 @@ class Block:
         hashes = words = self._vocabulary[self._tokens]
         for _ in range(n - 1):
             hashes = extend_hash(self.before(hashes, _START), words)
-        return np.unique(hashes, return_inverse=True)
+        return distinct_hashes(hashes)
+
+    def own_counts(self, which: np.ndarray) -> np.ndarray:
+        """For each token, how often the n-gram that ends there occurs in the same document."""
+        entries = np.sort(which.astype(np.int64) << 32 | np.arange(len(which)))
+        positions = entries & 0xFFFFFFFF
+        first = run_starts(entries >> 32, self.owner[positions])
+        sizes, counts = np.diff(np.flatnonzero(first), append=len(which)), np.empty_like(entries)
+        counts[positions] = np.repeat(sizes, sizes)
+        return counts
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +92,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.concatenate([np.insert(words, bounds[1:], _END) for words, bounds in parts])
         lengths = np.concatenate([np.diff(bounds) + 1 for _, bounds in parts])
         training = docs["training"].to_numpy(zero_copy_only=False)
-        vocabulary, tokens = np.unique(hashes, return_inverse=True)
+        vocabulary, tokens = distinct_hashes(hashes)
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
@@ -132,7 +142,7 @@ def _ask(batches: Iterator[pa.RecordBatch], n: int, shards: int) -> Iterator[pa.
 
 def _answer(questions: pa.Table) -> pa.Table:
     hashes, bounds = unpack(questions["hashes"], np.uint64)
-    which = np.unique(hashes, return_inverse=True)[1]
+    which = distinct_hashes(hashes)[1]
     totals = np.bincount(which, _read_counts(questions)).astype(np.int64)
     distinct = np.zeros(len(questions), np.int64)
     distinct[0] = np.count_nonzero(totals)
