@@ -45,32 +45,26 @@ def status_label_matrix(requests: DataFrame, today: date) -> DataFrame:
 def attempts_to_pass(requests: DataFrame) -> DataFrame:
     """Per course, how many exams and days it takes employees to pass for the first time.
 
-    A first pass's position is one more than the failures before it, so nothing needs ranking.
+    A first pass's position is the number of exams up to it, so nothing needs ranking.
     """
     exams = graded_exams(requests).withColumn("sitting", F.struct("exam_date", REQUEST_ID))
     learners = exams.groupBy(*EMPLOYEE_COURSE).agg(
         F.min("sitting").alias("first_sitting"),
         F.expr("min(if(passed, sitting, NULL))").alias("first_pass"),
     )
-    setbacks = (
-        lookup(exams.where("NOT passed"), learners, EMPLOYEE_COURSE, "inner")
-        .where("sitting < first_pass")
+    is_first, is_first_pass = F.expr("sitting = first_sitting"), F.expr("sitting = first_pass")
+    attempts, passes = F.count_if(F.expr("sitting <= first_pass")), F.count_if(is_first_pass)
+    days = F.when(is_first_pass, F.datediff("exam_date", "first_sitting.exam_date"))
+    return (
+        lookup(exams, learners, EMPLOYEE_COURSE, "inner")
         .groupBy("course_code")
-        .agg(F.count("*").alias("setbacks"))
-    )
-    courses = learners.groupBy("course_code").agg(
-        F.count("*").alias("learner_count"),
-        F.count("first_pass").alias("passed_count"),
-        F.expr("count_if(first_pass = first_sitting)").alias("first_try_count"),
-        F.avg(F.datediff("first_pass.exam_date", "first_sitting.exam_date")).alias("mean_days"),
-    )
-    return courses.join(setbacks, "course_code", "left").selectExpr(
-        "course_code",
-        "learner_count",
-        "passed_count",
-        "first_try_count",
-        "try_divide(passed_count + coalesce(setbacks, 0), passed_count) AS mean_attempts",
-        "mean_days",
+        .agg(
+            F.count_if(is_first).alias("learner_count"),
+            passes.alias("passed_count"),
+            F.count_if(is_first & is_first_pass).alias("first_try_count"),
+            F.try_divide(attempts, passes).alias("mean_attempts"),
+            F.avg(days).alias("mean_days"),
+        )
     )
 
 
