@@ -94,10 +94,10 @@ def absorb_reviews(store: Store, batch: DataFrame) -> Changes:
     known = store.read(*SOUND_REVIEWS)
     sound = reviews.screen_reviews(named, batch).where(is_accepted())
     arrived = materialize(sound.select(known.columns))
-    earlier, rivals = (matching(rows, arrived, EMPLOYEE_COURSE) for rows in (known, t.requests))
+    earlier = matching(known, arrived, EMPLOYEE_COURSE)
 
     commands = materialize(arrived.unionByName(earlier).distinct())
-    blocked = blocked_steps(reviews.review_steps(commands), rivals)
+    blocked = blocked_steps(reviews.review_steps(commands), t.requests)
     resolved = reviews.resolutions(commands, blocked).select(store.read(*RESOLVED_ITEMS).columns)
     return Changes(
         append={SOUND_REVIEWS.name: arrived},

@@ -81,6 +81,15 @@ def test_all_foreign_keys_of_a_table_share_a_scan(plans_of, name, most):
     assert (counts["expiry_queue"], counts["requests"]) == (most, most + 1)
 
 
+@pytest.mark.parametrize("name", ["validate_exam_results", "validate_reviews"])
+def test_commands_scan_the_requests_once_for_targets_and_once_for_rivals(plans_of, name):
+    assert scans(plans_of(name))["requests"] == 2
+
+
+def test_first_passes_are_found_in_one_scan_and_counted_in_another(plans_of):
+    assert scans(plans_of("attempts_to_pass")) == {"requests": 2}
+
+
 def test_sparse_ids_do_not_crowd_into_one_task(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(0, 8000 << 40, 1 << 40, 4)
