@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network over bytes, with backpropagation through time.
 
 Arrays are laid out as (time, direction, feature, window). Both directions advance in one matrix
-product, the second on the reversed bytes, and every slice of features is contiguous.
+product, the second on the reversed bytes, and every slice of features is contiguous. Gates and
+states are squashed by the softsign (Glorot and Bengio, 2010), which costs a fraction of a ``tanh``.
 """
 
 from typing import NamedTuple
@@ -19,6 +20,18 @@ class _Step(NamedTuple):
     candidate: np.ndarray
 
 
+def _softsign(values: np.ndarray) -> None:
+    """Squash values into (-1, 1), in place."""
+    scale = np.abs(values)
+    scale += 1
+    values /= scale
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of the softsign where it has these values."""
+    return np.square(1 - np.abs(squashed))
+
+
 class ByteGru:
     """Gives every position of a window of bytes a probability for each class."""
 
@@ -53,11 +66,11 @@ class ByteGru:
         for t in range(length):
             sums = self.recurrent @ inputs[t]
             gates, recalled, candidate = sums[:, : 2 * h], sums[:, 2 * h : 3 * h], sums[:, 3 * h :]
-            np.tanh(gates, out=gates)
+            _softsign(gates)
             gates += 1
             gates *= 0.5
             candidate += gates[:, h:] * recalled
-            np.tanh(candidate, out=candidate)
+            _softsign(candidate)
             state = np.subtract(inputs[t, :, :h], candidate, out=inputs[t + 1, :, :h])
             state *= gates[:, :h]
             state += candidate
@@ -92,10 +105,10 @@ class ByteGru:
             gates, recalled, candidate = trace[t]
             d_state = d_state + from_output[t]
             kept = d_state * gates[:, :h]
-            d_candidate = (d_state - kept) * (1 - candidate * candidate)
+            d_candidate = (d_state - kept) * _slope(candidate)
             d_sums[t, :, :h] = d_state * (inputs[t, :, :h] - candidate)
             d_sums[t, :, h : 2 * h] = d_candidate * recalled
-            d_sums[t, :, : 2 * h] *= 2 * gates * (1 - gates)
+            d_sums[t, :, : 2 * h] *= 0.5 * _slope(2 * gates - 1)
             d_sums[t, :, 2 * h : 3 * h] = d_candidate * gates[:, h:]
             d_sums[t, :, 3 * h :] = d_candidate
             d_inputs[t] = self.recurrent.swapaxes(1, 2) @ d_sums[t]
