@@ -1,7 +1,7 @@
 """What the small numpy networks share: a bounded training sample, softmax and an optimizer."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.llm.columns import uniform
@@ -17,6 +17,23 @@ def bounded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     return rows.filter(draw < 2 * size / max(rows.count(), 1)).orderBy(draw).limit(size)
 
 
+def drawn_windows(sample: DataFrame, draws: int, chars: int, seed: int) -> DataFrame:
+    """Repeat each row ``draws`` times, with a window of its ``text`` from a new place each time.
+
+    Every place of the whole text is equally likely. Drawing in the tasks means that only what the
+    training steps consume is collected, however long the sampled texts are.
+    """
+    places = F.greatest(F.length("text") - chars, F.lit(0)) + 1
+
+    def window(draw: Column) -> Column:
+        start = F.pmod(F.xxhash64(F.lit(seed), "doc_id", draw), F.col("_places"))
+        return F.substring("text", start.cast("int") + 1, chars)
+
+    windows = F.transform(F.sequence(F.lit(1), F.lit(draws)), window)
+    measured = sample.withColumn("_places", places)
+    return measured.withColumn("text", F.explode(windows)).drop("_places")
+
+
 def softmax(logits: np.ndarray, axis: int) -> np.ndarray:
     shares = np.exp(logits - logits.max(axis=axis, keepdims=True))
     shares /= shares.sum(axis=axis, keepdims=True)

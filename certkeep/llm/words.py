@@ -21,7 +21,17 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array) -> Words:
     """A word is a longest run without space, tab, line feed, vertical tab, form feed or return."""
     data, text_bounds = flat_bytes(texts)
-    inside = (data != 0x20) & (data - np.uint8(0x09) > 0x04)
+    return _longest_runs(data, text_bounds, (data != 0x20) & (data - np.uint8(0x09) > 0x04))
+
+
+def split_terms(texts: pa.Array) -> Words:
+    """A term is a longest run of digits, letters and non-ASCII characters, with A to Z lowered."""
+    data, text_bounds = flat_bytes(pc.ascii_lower(texts))
+    is_digit, is_letter = data - np.uint8(ord("0")) < 10, data - np.uint8(ord("a")) < 26
+    return _longest_runs(data, text_bounds, is_digit | is_letter | (data > 0x7F))
+
+
+def _longest_runs(data: np.ndarray, text_bounds: np.ndarray, inside: np.ndarray) -> Words:
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[text_bounds] = False
@@ -30,6 +40,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, starts, stops - starts, np.searchsorted(starts, text_bounds))
 
 
+def spellings(words: Words) -> pa.Array:
+    """The words themselves, as one binary column."""
+    edges = np.full(2 * len(words.starts) + 1, len(words.data), np.int64)
+    edges[:-1:2], edges[1::2] = words.starts, words.starts + words.sizes
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(words.data)]
+    with_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
+
 def hash_words(words: Words) -> np.ndarray:
     """A 64-bit hash of all bytes of each word."""
     chunks = eight_bytes(words.data)
