@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, each run on a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certkeep.llm import (
@@ -8,14 +8,18 @@ from certkeep.llm import (
     hamming,
     interpolation,
     language,
+    lexical_search,
     licenses,
     mixing,
     near_duplicates,
     packing,
     passages,
+    periodic_runs,
+    pii,
     quality,
 )
 from certkeep.llm.columns import is_held_out
+from certkeep.llm.pii_patterns import PATTERN_KINDS
 from certkeep.sources.tables import table_path
 
 
@@ -102,3 +106,43 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Name the licences that each document declares, with the sentences that show it."""
     scanned = licenses.scan_licenses(_table(spark, folder))
     return scanned.select("doc_id", "license", "category", "licenses", "sentence_ids")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """List the spans of personal data in each document, and count those in a fixed written form."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop))
+        return F.array_join(parts, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
+
+    docs, matched = _table(spark, folder), F.filter("pii", lambda span: span.by_pattern)
+    return pii.find_pii(docs, pii.train_pii_model(docs)).select(
+        "doc_id",
+        *(counted(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+        F.size("pii").cast("long").alias("n_spans"),
+    )
+
+
+def masked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the documents with each piece of personal data replaced by the name of its kind."""
+    docs = _table(spark, folder)
+    return pii.mask_pii(docs, pii.train_pii_model(docs))
+
+
+def repeating_stretches(
+    spark: SparkSession, folder: str, min_words: int = 24, min_repeats: int = 3
+) -> DataFrame:
+    """List where each document repeats itself word for word, and give it with that collapsed."""
+    found = periodic_runs.find_runs(_table(spark, folder), min_words, min_repeats)
+    return found.select("doc_id", "runs", "collapsed")
+
+
+def benchmark_matches(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    """Rank the documents for each benchmark item by its terms, to see where it may have leaked."""
+    items = _table(spark, folder, "benchmark")
+    return lexical_search.search_documents(_table(spark, folder), items, k)
