@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from certkeep.analytics import backlog, certificates, compliance, exams, sketches
 from certkeep.reports.catalog import register_score_class
 from certkeep.run import DEFAULT_DAY
+from certkeep.sources.changes import Changes
 from certkeep.sources.scratch import tidy
-from certkeep.sources.store import Changes, Store, open_tables
+from certkeep.sources.store import Store, open_tables
 
 
 def employee_scorecard(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:

@@ -1,5 +1,6 @@
 """The vocabulary of training records: statuses, decisions, thresholds and shared column names."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 EMPLOYEE_ID = "business_employee_id"
@@ -22,6 +23,7 @@ NOTIFIED = "Notified"
 RESOLVED = "Resolved"
 QUEUE_STATUSES = (PENDING_REVIEW, NOTIFIED, RESOLVED)
 OPEN_QUEUE_STATUSES = (PENDING_REVIEW, NOTIFIED)
+NEXT_QUEUE_STATUS = dict(pairwise(QUEUE_STATUSES))
 
 # Notification types.
 EXPIRY_WARNING = "Expiry Warning"

@@ -16,11 +16,12 @@ from certkeep.domain import (
     FAILED,
     MAX_SCORE,
     MIN_SCORE,
+    NEXT_QUEUE_STATUS,
     PASS_SCORE,
     PENDING,
 )
 from certkeep.functions.dates import warning_horizon
-from certkeep.functions.text import first_match
+from certkeep.functions.text import first_match, translate
 
 # Score classes with the lowest score of each, best first.
 SCORE_CLASSES = {"Pass": PASS_SCORE, "Conditional": CONDITIONAL_SCORE}
@@ -35,6 +36,12 @@ def score_class(score: Column) -> Column:
     return first_match({NOT_GRADED: score.isNull(), **classes}, otherwise=LOWEST_CLASS)
 
 
+def is_legal_transition(old: Column, new: Column) -> Column:
+    """Whether a queue item may go from one status to the other: by staying, or by one step on."""
+    steps_on = new.isNotNull() & translate(old, NEXT_QUEUE_STATUS).eqNullSafe(new)
+    return old.eqNullSafe(new) | steps_on
+
+
 def is_valid_score(score: Column) -> Column:
     return score.between(MIN_SCORE, MAX_SCORE)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID
 from certkeep.functions.labels import is_valid_score
+from certkeep.sources.buckets import materialize_by
 from certkeep.sources.scratch import materialize
 
 # The weight of the squared effects, in exams: someone with this many keeps half their deviation.
@@ -25,18 +26,19 @@ def course_difficulty(requests: DataFrame, max_iterations: int = 500) -> DataFra
 
     Raises ``ArithmeticError`` rather than return a fit that has not converged.
     """
-    # One row per employee and course, however many exams they sat.
-    cells = materialize(
+    # One row per employee and course, however many exams they sat, dealt out once for all passes.
+    cells = materialize_by(
         requests.where(is_valid_score(F.col("score")))
         .groupBy(*EMPLOYEE_COURSE)
-        .agg(F.count("*").alias("exams"), F.sum("score").cast("double").alias("total"))
+        .agg(F.count("*").alias("exams"), F.sum("score").cast("double").alias("total")),
+        EMPLOYEE_ID,
     )
     mean = cells.agg(F.sum("total") / F.sum("exams")).first()[0] or 0.0
     own = Window.partitionBy(EMPLOYEE_ID)
     share = F.col("exams") / (F.sum("exams").over(own) + PENALTY)
 
     surplus = F.col("total") - F.col("exams") * mean
-    courses = (
+    courses = materialize(
         cells.withColumns({"rest": surplus - share * F.sum(surplus).over(own), "share": share})
         .groupBy("course_code")
         .agg(

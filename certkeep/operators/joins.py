@@ -1,5 +1,6 @@
 """How the tables relate: requests to people, members to requirements, old rows to new ones."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,12 +8,15 @@ from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID, REQUEST_STATUSES
 from certkeep.functions.labels import is_active
+from certkeep.operators.pruning import few_keys, is_among, narrowed
 from certkeep.operators.skew import lacking, lookup, matching, top_per_key
 from certkeep.sources.tables import Tables
 
 # The most bytes of course codes that are sent to every executor.
 _BROADCAST_BYTES = 8 << 20
 
+RequestJoin = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def by_employee(staff_table: DataFrame) -> DataFrame:
     """Employees or their history, keyed by the name that the training tables use."""
@@ -72,6 +76,47 @@ def named_people(t: Tables) -> DataFrame:
     return by_employee(t.employees).select(EMPLOYEE_ID, "first_name", "last_name", "job_title")
 
 
+def requests_of(t: Tables, batch: DataFrame) -> DataFrame:
+    """The requests, narrowed to the employees of a small batch if they are stored by key."""
+    return t.requests if t.keyed_requests is None else narrowed(t.requests, batch, EMPLOYEE_ID)
+
+
+def requests_around(t: Tables, batch: DataFrame) -> DataFrame:
+    """Likewise for a batch that names requests by id: those, and all others of their employees."""
+    ids = t.keyed_requests and few_keys(batch, REQUEST_ID)
+    if ids is None:
+        return t.requests
+    owners = t.keyed_requests.owners.where(is_among(REQUEST_ID, ids))
+    return requests_of(t, owners.select(EMPLOYEE_ID).distinct())
+
+
+def join_by_employee(
+    t: Tables, rows: DataFrame, join: RequestJoin, in_place: RequestJoin | None = None
+) -> DataFrame:
+    """``join(rows, requests)``, where only rows of one known employee ever meet.
+
+    Requests that are stored by key stay where they are, and ``in_place`` stands in for a ``join``
+    that would shuffle them. Only the crowded employees, if any, go the general way.
+    """
+    if (keyed := t.keyed_requests) is None:
+        return join(rows, t.requests)
+    is_crowded = is_among(EMPLOYEE_ID, keyed.crowded)
+    joined = (in_place or join)(rows.where(~is_crowded), keyed.clustered)
+    if not keyed.crowded:
+        return joined
+    return joined.unionByName(join(rows.where(is_crowded), t.requests.where(is_crowded)))
+
+
+def _join_pairs_in_place(rows: DataFrame, clustered: DataFrame, how: str) -> DataFrame:
+    """Join on employee and course, with only the employee as the key.
+
+    Spark would shuffle both sides for a second key, so the courses are compared by their order.
+    """
+    theirs = clustered.withColumnsRenamed({EMPLOYEE_ID: "holder", "course_code": "held"})
+    same_pair = F.expr(f"{EMPLOYEE_ID} = holder AND course_code <= held AND course_code >= held")
+    return rows.join(theirs, same_pair, how).drop("holder", "held")
+
+
 def join_request_details(t: Tables, people: DataFrame | None = None) -> DataFrame:
     """Requests with their person and course; those with an unknown one are left out.
 
@@ -79,7 +124,8 @@ def join_request_details(t: Tables, people: DataFrame | None = None) -> DataFram
     """
     people = named_people(t) if people is None else people
     # People come first: that join may shuffle, and should not carry course names along.
-    return t.requests.join(people, EMPLOYEE_ID).join(t.courses.drop("created_date"), "course_code")
+    personal = join_by_employee(t, people, lambda some, requests: requests.join(some, EMPLOYEE_ID))
+    return personal.join(t.courses.drop("created_date"), "course_code")
 
 
 def join_department(rows: DataFrame, t: Tables) -> DataFrame:
@@ -119,6 +165,21 @@ def obligations(t: Tables) -> DataFrame:
     return current_members(t).join(required_courses(t), "department_id")
 
 
+def _attempts(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("request_status").isin(*REQUEST_STATUSES)).select(
+        *EMPLOYEE_COURSE, REQUEST_ID, "request_status", "exam_date", "score", EXPIRY
+    )
+
+
+def with_attempts(required: DataFrame, t: Tables) -> DataFrame:
+    """``join_attempts`` with the stored requests, in whichever way their layout allows."""
+
+    def in_place(rows: DataFrame, clustered: DataFrame) -> DataFrame:
+        return _join_pairs_in_place(rows, _attempts(clustered), "left")
+
+    return join_by_employee(t, required, join_attempts, in_place)
+
+
 def join_attempts(required: DataFrame, requests: DataFrame, part_size: int = 1 << 20) -> DataFrame:
     """Each row once per attempt at its employee and course, or once with nulls without any.
 
@@ -127,9 +188,7 @@ def join_attempts(required: DataFrame, requests: DataFrame, part_size: int = 1 <
     columns of the requests again; everything else is scanned and shuffled once.
     """
     pair = list(EMPLOYEE_COURSE)
-    attempts = requests.where(F.col("request_status").isin(*REQUEST_STATUSES)).select(
-        *pair, REQUEST_ID, "request_status", "exam_date", "score", EXPIRY
-    )
+    attempts = _attempts(requests)
     part_count = F.ceil(F.count("*") / part_size).alias("parts")
     busy = attempts.groupBy(pair).agg(part_count).where("parts > 1")
     parts = F.coalesce("parts", F.lit(1))
@@ -148,14 +207,12 @@ def active_requests(requests: DataFrame) -> DataFrame:
     return requests.where(is_active(F.col("request_status")))
 
 
-def active_pairs(requests: DataFrame) -> DataFrame:
-    """The distinct pairs of an employee and a course with an active request."""
-    return active_requests(requests).select(*EMPLOYEE_COURSE).distinct()
-
-
 def semi_join_active(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows whose employee has an active request for their course."""
-    return matching(rows, active_requests(requests), EMPLOYEE_COURSE)
+    """The rows whose employee has an active request for their course.
+
+    The employees of a small batch become a filter on the scan, which prunes buckets and row groups.
+    """
+    return matching(rows, active_requests(narrowed(requests, rows, EMPLOYEE_ID)), EMPLOYEE_COURSE)
 
 
 def anti_join_active(rows: DataFrame, requests: DataFrame) -> DataFrame:
@@ -163,6 +220,15 @@ def anti_join_active(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return lacking(rows, active_requests(requests), EMPLOYEE_COURSE)
 
 
+def without_active(rows: DataFrame, t: Tables) -> DataFrame:
+    """``anti_join_active`` with the stored requests, in whichever way their layout allows."""
+
+    def in_place(some: DataFrame, clustered: DataFrame) -> DataFrame:
+        return _join_pairs_in_place(some, active_requests(clustered), "left_anti")
+
+    return join_by_employee(t, rows, anti_join_active, in_place)
+
+
 def conflicted_pairs(requests: DataFrame) -> DataFrame:
     """The employees and courses with several active requests, their number and the lowest id.
 

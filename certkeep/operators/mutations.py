@@ -48,10 +48,13 @@ def insert_if_absent(
 
     Rows that bring no id get the next ones, in key order.
     """
+    return append_rows(table, absent_rows(table, rows, keys), spec, now)
+
+
+def absent_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``insert_if_absent`` adds, with their ids."""
     absent = top_per_key(lacking(rows, table, keys), keys, rows.columns)
-    if spec.id_column not in absent.columns:
-        absent = assign_ids(absent, table, *keys)
-    return append_rows(table, absent, spec, now)
+    return absent if table.columns[0] in absent.columns else assign_ids(absent, table, *keys)
 
 
 def update_where(table: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:

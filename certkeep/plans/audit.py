@@ -11,7 +11,8 @@ from certkeep.operators.selection import optional_filters, union_all
 from certkeep.reports.departments import department_compliance, department_gaps, department_stats
 from certkeep.reports.requests import compliance_report
 from certkeep.run import Run
-from certkeep.sources.store import Changes, Store
+from certkeep.sources.changes import Changes
+from certkeep.sources.store import Store
 from certkeep.sources.tables import Tables
 
 _FLAG_COUNTS = {

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, REQUEST_ID
-from certkeep.functions.labels import is_active, is_valid_score
+from certkeep.functions.labels import is_active, is_legal_transition, is_valid_score
 from certkeep.operators.joins import conflicted_pairs, join_before_after
 from certkeep.operators.skew import flag_matches
 from certkeep.rules import BAD_TRANSITION, REQUEST_CHANGE_RULES, is_accepted
-from certkeep.workflows.queue import is_legal_transition
 
 
 def validate_request_changes(changed: DataFrame, after: DataFrame, today: date) -> DataFrame:

@@ -13,8 +13,9 @@ from certkeep.quality import change_sets, consistency, constraints, quarantine
 from certkeep.quality.constraints import enforce
 from certkeep.run import DEFAULT_DAY
 from certkeep.sources import schemas
+from certkeep.sources.pins import StateConflict
 from certkeep.sources.scratch import tidy
-from certkeep.sources.store import StateConflict, Store, open_tables
+from certkeep.sources.store import Store, open_tables
 from certkeep.sources.tables import Tables, fingerprint
 from certkeep.workflows.exams import RESULT_COLUMNS, latest_results
 

@@ -11,9 +11,10 @@ from certkeep.functions.text import first_match
 from certkeep.operators.selection import union_all
 from certkeep.operators.skew import lookup
 from certkeep.quality.constraints import row_faults, with_parents
+from certkeep.sources.changes import Changes
 from certkeep.sources.schemas import EXPIRY_QUEUE, REQUESTS, TableSpec
 from certkeep.sources.scratch import materialize
-from certkeep.sources.store import Changes, Store
+from certkeep.sources.store import Store
 from certkeep.sources.tables import Tables
 
 EXTRACTS = (REQUESTS, EXPIRY_QUEUE)

@@ -29,7 +29,7 @@ def department_compliance(t: Tables, today: date, principal: Principal) -> DataF
     """
     required = scope_rows(catalogued_training(t), principal, "department_id")
     status = compliance_status(F.col(REQUEST_ID), F.col("request_status"), F.col(EXPIRY), today)
-    return joins.join_attempts(required, t.requests).select(
+    return joins.with_attempts(required, t).select(
         "department_id",
         "department_name",
         "course_code",
@@ -60,7 +60,7 @@ def department_gaps(t: Tables, department_name: str | None = None) -> DataFrame:
     departments = optional_filters(joins.named_departments(t), department_name=department_name)
     wanted = t.requirements.join(departments, "department_id", "left_semi")
     required = joins.required_training(t.replacing(requirements=wanted))
-    gaps = joins.anti_join_active(required, t.requests).groupBy("department_id").agg(*gap_counts())
+    gaps = joins.without_active(required, t).groupBy("department_id").agg(*gap_counts())
     return departments.join(gaps, "department_id")
 
 

@@ -1,6 +1,8 @@
 """The reports, run on a folder of Parquet tables."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +12,28 @@ from certkeep.domain import EMPLOYEE_ID, OPEN_QUEUE_STATUSES, REQUEST_ID
 from certkeep.operators import joins
 from certkeep.operators.selection import optional_filters, recent_rows, union_all
 from certkeep.operators.skew import top_per_key
-from certkeep.reports import callers, catalog, departments, requests
-from certkeep.run import DEFAULT_DAY, Run
-from certkeep.sources.store import open_tables
-from certkeep.workflows.records import failures_logged
+from certkeep.reports import callers, catalog, departments, lookups, requests
+from certkeep.run import DEFAULT_DAY
+from certkeep.sources.scratch import checkpoint
+from certkeep.sources.store import Store, open_tables
+from certkeep.sources.tables import Tables
+from certkeep.workflows.failures import logs_failures
 
 # The enrollment dates that the standard compliance report covers.
 REPORT_FROM = date(2020, 1, 1)
 REPORT_TO = date(2024, 12, 31)
 
 
+def _report(
+    spark: SparkSession, folder: str, output: str | None, plan: Callable[[Tables], DataFrame]
+) -> DataFrame:
+    """Plan a report. With an ``output``, show its changes too, and meet any failure right here."""
+    if output is None:
+        return plan(open_tables(spark, folder))
+    store = Store(spark, folder)
+    return checkpoint(plan((store if store.version else Store(spark, output, folder)).tables))
+
+
 def training_summary(spark: SparkSession, folder: str, today: date = DEFAULT_DAY) -> DataFrame:
     """List every request with its person, course, department, score class and health."""
     return requests.training_summary(open_tables(spark, folder), today)
@@ -71,6 +85,7 @@ def caller_reports(
     return union_all(callers.caller_reports(t, today, caller) for caller in asking or nobody)
 
 
+@logs_failures
 def search_requests(
     spark: SparkSession,
     folder: str,
@@ -80,12 +95,27 @@ def search_requests(
     output: str | None = None,
     today: date = DEFAULT_DAY,
 ) -> DataFrame:
-    """Search requests, newest first. An unknown status is refused and logged in ``output``."""
-    with failures_logged(spark, output, "search_requests", Run.on(today)):
-        t = open_tables(spark, folder)
-        return requests.search_requests(t, status, course_code, employee_id)
+    """Search requests, newest first. An unknown status or a failure is logged in ``output``."""
+    filters = (status, course_code, employee_id)
+    return _report(spark, folder, output, lambda t: requests.search_requests(t, *filters))
+
 
+def find_request(spark: SparkSession, folder: str, request_id: int) -> DataFrame:
+    """Fetch one stored request by its id."""
+    return lookups.requests_by_id(open_tables(spark, folder), request_id)
+
+
+def find_requests_of(
+    spark: SparkSession, folder: str, employee_id: int, active_in: str | None = None
+) -> DataFrame:
+    """Fetch an employee's stored requests, or only those that are ``active_in`` one course."""
+    t = open_tables(spark, folder)
+    if active_in is None:
+        return lookups.requests_by_employee(t, employee_id)
+    return lookups.active_requests_by_pair(t, (employee_id, active_in))
 
+
+@logs_failures
 def compliance_report(
     spark: SparkSession,
     folder: str,
@@ -96,18 +126,25 @@ def compliance_report(
     output: str | None = None,
     today: date = DEFAULT_DAY,
 ) -> DataFrame:
-    """Flag requests for compliance. A reversed date range is refused and logged in ``output``."""
-    with failures_logged(spark, output, "compliance_report", Run.on(today)):
-        return requests.compliance_report(
-            open_tables(spark, folder), today, department_name, course_code, from_date, to_date
-        )
+    """Flag requests for compliance. A reversed date range or a failure is logged in ``output``."""
+    filters = (department_name, course_code, from_date, to_date)
+    return _report(spark, folder, output, lambda t: requests.compliance_report(t, today, *filters))
 
 
+@logs_failures
 def department_stats(
-    spark: SparkSession, folder: str, department_id: int | None = None, today: date = DEFAULT_DAY
+    spark: SparkSession,
+    folder: str,
+    department_id: int | None = None,
+    today: date = DEFAULT_DAY,
+    output: str | None = None,
 ) -> DataFrame:
-    """Count each department's enrollments and valid certificates, with its mean score."""
-    return departments.department_stats(open_tables(spark, folder), today, department_id)
+    """Count each department's enrollments and valid certificates, with its mean score.
+
+    A failure is logged in ``output``.
+    """
+    plan = partial(departments.department_stats, today=today, department_id=department_id)
+    return _report(spark, folder, output, plan)
 
 
 def department_gaps(

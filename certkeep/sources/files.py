@@ -2,11 +2,20 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class FileIdentity(NamedTuple):
+    """A file as it was listed. Rewriting it changes ``modified``, a time in milliseconds."""
+
+    path: str
+    length: int
+    modified: int
+
+
 class Folder:
     """Small text files and listings below one path."""
 
@@ -54,16 +63,23 @@ class Folder:
         finally:
             self._fs.delete(path, True)
 
-    def extent(self, name: str) -> str | None:
-        """A text that changes when a file or directory gains or loses data; None without one."""
-        path = self._child(name)
-        if not self._fs.exists(path):
-            return None
-        content = self._fs.getContentSummary(path)
-        return f"{content.getFileCount()} files of {content.getLength()} bytes"
-
-    def fingerprint(self, name: str) -> str:
-        """A text that also changes when the file or directory is rewritten or lies elsewhere."""
-        extent = self.extent(name)
-        changed_at = extent and self._fs.getFileStatus(self._child(name)).getModificationTime()
-        return f"{self.url}/{name}:{extent}:{changed_at}"
+    def data_files(self) -> list[FileIdentity]:
+        """The files that Spark would read at or below this path, in order; none if it is absent."""
+
+        def below(path) -> Iterator[FileIdentity]:
+            for status in self._fs.listStatus(path):
+                child = status.getPath()
+                if child.getName().startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    yield from below(child)
+                else:
+                    modified = status.getModificationTime()
+                    yield FileIdentity(child.toString(), status.getLen(), modified)
+
+        root = self._path_class(self.url)
+        return sorted(below(root)) if self._fs.exists(root) else []
+
+    def size(self) -> int:
+        """The bytes at or below this path."""
+        return self._fs.getContentSummary(self._path_class(self.url)).getLength()

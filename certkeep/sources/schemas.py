@@ -1,7 +1,7 @@
 """Every table's columns, defaults, keys and value rules, declared once.
 
 Parquet enforces none of this. Readers take the types from here, writers the defaults, and the
-``quality`` package turns the rest into checks.
+``quality`` package turns the rest into checks of stored tables and of every write.
 """
 
 from collections.abc import Iterable, Mapping
@@ -306,6 +306,11 @@ STORED_TABLES = (
 FEEDS = (ENROLLMENT_COMMANDS, EXAM_RESULTS, REVIEW_COMMANDS, ACCESS_ATTEMPTS)
 # No input folder holds these; they are empty until a job writes them.
 JOB_TABLES = (REVIEWS, NOTIFICATIONS, ERROR_LOG, HANDLED_COMMANDS)
+# The tables whose rules hold at every write. Staff and departments are kept by other systems.
+CONSTRAINED = tuple(
+    spec.name
+    for spec in (COURSES, REQUIREMENTS, REQUESTS, EXPIRY_QUEUE, REVIEWS, NOTIFICATIONS, ERROR_LOG)
+)
 
 INPUT_SPECS = {spec.name: spec for spec in (*STORED_TABLES, ROLE_GRANTS, *FEEDS)}
 SPECS = INPUT_SPECS | {spec.name: spec for spec in JOB_TABLES}

@@ -1,8 +1,9 @@
 """An output folder in which several Parquet tables change together or not at all.
 
 Data goes to new directories that nobody reads yet. One small manifest, created last, then names
-the directories that make up each table. A run that stops early leaves only unlisted files, and
-nothing is ever overwritten or deleted. A store has one writer at a time.
+the directories that make up each table. A run that stops early, or a write that breaks a rule,
+leaves only unlisted files, and nothing is ever overwritten or deleted. A store has one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -10,32 +11,33 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, replace
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from certkeep.operators.selection import union_all
-from certkeep.operators.skew import top_per_key
+from certkeep.domain import EMPLOYEE_ID
+from certkeep.quality.write_rules import Judged, judge_write
 from certkeep.session import in_parallel
-from certkeep.sources.files import Folder
-from certkeep.sources.schemas import INPUT_SPECS, JOB_TABLES, SPECS
+from certkeep.sources.changes import Changes, Merge
+from certkeep.sources.files import FileIdentity, Folder
+from certkeep.sources.keyed import KeyedFiles, skipping_options
+from certkeep.sources.pins import StateConflict, require_unchanged
+from certkeep.sources.schemas import INPUT_SPECS, JOB_TABLES, REQUESTS, SPECS
 from certkeep.sources.scratch import scratch_folder, workspace
-from certkeep.sources.tables import Tables, empty_table, fingerprint, scan_table
+from certkeep.sources.table_files import TableFiles
+from certkeep.sources.tables import Tables, empty_table, fingerprint, scan_table, table_path
 
 log = logging.getLogger(__name__)
 
-# Readers apply a table's patches on the fly; after this many, the table is written out anew.
+# Readers apply a table's patches on the fly. This many are folded into one or, once they make up
+# that share of its bytes, into the table itself.
 MAX_PATCHES = 16
-
-
-class StateConflict(ValueError):
-    """The input and the committed tables have both changed, so going on would lose one of them."""
+MAX_PATCHED_SHARE = 0.2
 
 
 class StateTable(NamedTuple):
@@ -45,82 +47,20 @@ class StateTable(NamedTuple):
     ddl: str
 
 
-@dataclass(frozen=True)
-class Merge:
-    """Rows to insert or overwrite by ``key``. Rows in ``retract`` go, unless ``rows`` has them."""
-
-    rows: DataFrame
-    key: Sequence[str]
-    retract: DataFrame | None = None
-
-    def as_patch(self) -> DataFrame:
-        patch = self.rows.withColumn("is_retracted", F.lit(False))
-        if self.retract is None:
-            return patch
-        retracted = self.retract.select(*self.key, F.lit(True).alias("is_retracted")).distinct()
-        return patch.unionByName(retracted, allowMissingColumns=True)
-
-
-@dataclass(frozen=True)
-class Changes:
-    """What one stage does to the tables, by table name, and what it has to say about it.
-
-    ``counts`` are its headline numbers; ``details`` has a row for each thing that it did.
-    ``partition_by`` names the column by which a replaced table is split into directories.
-    ``loaded_by`` names the job if the replaced tables are made from the input alone.
-    """
-
-    replace: Mapping[str, DataFrame] = field(default_factory=dict)
-    append: Mapping[str, DataFrame] = field(default_factory=dict)
-    merge: Mapping[str, Merge] = field(default_factory=dict)
-    counts: Mapping[str, int] = field(default_factory=dict)
-    details: DataFrame | None = None
-    partition_by: Mapping[str, str] = field(default_factory=dict)
-    loaded_by: str | None = None
-
-    def __or__(self, other: Changes) -> Changes:
-        """Both sets of changes as one; they must concern different tables."""
-        if shared := self.table_names & other.table_names:
-            raise ValueError(f"both sides change {sorted(shared)}")
-        return Changes(
-            {**self.replace, **other.replace},
-            {**self.append, **other.append},
-            {**self.merge, **other.merge},
-            {**self.counts, **other.counts},
-            self.details if other.details is None else other.details,
-            {**self.partition_by, **other.partition_by},
-        )
-
-    @property
-    def table_names(self) -> set[str]:
-        return {*self.replace, *self.append, *self.merge}
-
-
-@dataclass(frozen=True)
-class TableFiles:
-    """A table's entry in the manifest: its rows, and the keyed patches on top, oldest first.
-
-    ``origin`` describes the input files that it started from. ``loaded_by`` is kept only as long as
-    it holds nothing that loading them again would lose.
-    """
-
-    columns: Mapping[str, str]
-    parts: Sequence[str]
-    patches: Sequence[str] = ()
-    key: Sequence[str] = ()
-    origin: str | None = None
-    loaded_by: str | None = None
-    last_id: int | None = None
+class _Part(NamedTuple):
+    path: str
+    rows: int
+    last_id: int | None
 
 
 class Store:
     """The tables under ``root``, laid over those of the input folder ``source``.
 
-    A table that no commit has touched is read from ``source``, and an append or a patch keeps the
-    input files of that moment as its first parts, so nothing is copied needlessly. From then on the
-    store owns the table: a job that names a ``source`` in which it has changed is refused. The
-    store remembers its last ``source``. Without ``root``, it is a new folder inside
-    ``spark.checkpoint.dir``.
+    A table that no commit has changed is read from ``source``. An append or a patch pins the input
+    files of that moment, so nothing is copied needlessly, and every reader refuses the table if one
+    of them changes. From then on the store owns the table: a job that names a ``source`` in which
+    it has gained or lost data is refused. The store remembers its last ``source``. Without
+    ``root``, it is a new folder inside ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
@@ -128,16 +68,18 @@ class Store:
         self._folder = Folder(spark, root or scratch_folder(spark))
         self._source = source and Folder(spark, source).url
         self._checks_source = source is not None
-        self._inputs_read: dict[str, str | None] = {}
+        self._inputs_read: dict[str, Sequence[FileIdentity]] = {}
+        self._opened: set[str] = set()
         names = (name for name in self._folder.names("commits") if name.endswith(".json"))
         self.version = max((int(name.removesuffix(".json")) for name in names), default=0)
         self._files: dict[str, TableFiles] = {}
         self._stages: dict[str, dict] = {}
         if self.version:
             manifest = json.loads(self._folder.read_text(_manifest_name(self.version)))
-            self._files = {name: TableFiles(**entry) for name, entry in manifest["tables"].items()}
+            self._files = {n: TableFiles.parse(entry) for n, entry in manifest["tables"].items()}
             self._stages = manifest["stages"]
-            self._source = self._source or manifest["source"]
+            if self._source in (None, self.root):
+                self._source, self._checks_source = manifest["source"], False
 
     @property
     def root(self) -> str:
@@ -145,23 +87,46 @@ class Store:
 
     @property
     def tables(self) -> Tables:
-        """A snapshot of all tables, which later commits leave as it is."""
+        """A snapshot of all tables for a job to work on, which later commits leave as it is."""
+        return self.snapshot(watch=False)
+
+    def snapshot(self, watch: bool = True) -> Tables:
+        """All tables as of the last commit.
+
+        Pinned files are checked when a table is opened and before a commit. With ``watch``, which
+        suits views that stay open for long, every query checks them as well.
+        """
         last_ids = {spec.name: 0 for spec in JOB_TABLES if spec.name not in self}
         last_ids |= {name: f.last_id for name, f in self._files.items() if f.last_id is not None}
-        return Tables(partial(self._read, self._files), last_ids)
+        requests = self._files.get(REQUESTS.name)
+        keyed = requests and partial(requests.read_keyed, self.spark)
+        return Tables(partial(self._read, self._files, watch=watch), last_ids, keyed)
 
     def __contains__(self, name: str) -> bool:
         return name in self._files
 
+    def can_read(self, name: str) -> bool:
+        """Whether the store holds an input table, or knows a folder to read it from."""
+        return name in self or self._source is not None
+
     def read(self, name: str, ddl: str | None = None) -> DataFrame:
         """A table as of the last commit. Given its ``ddl``, one that was never written is empty."""
         if ddl is not None and name not in self:
             return empty_table(self.spark, ddl)
-        return self._read(self._files, name)
+        return self._read(self._files, name, watch=True)
+
+    def read_original(self, name: str) -> DataFrame:
+        """An input table as it was before any commit, provided that the input still holds it."""
+        if name in self:
+            require_unchanged(self.spark, self._files[name].pinned)
+            self._require_origin(name, self._files[name].origin)
+        return self._read({}, name)
 
     def live_paths(self) -> set[str]:
-        """The directories that the tables now consist of; a retention job must keep these."""
-        return {path for files in self._files.values() for path in (*files.parts, *files.patches)}
+        """The files and directories that the tables now consist of; retention must keep these."""
+        tables = self._files.values()
+        pinned = {file.path for files in tables for file in files.pinned}
+        return pinned.union(*(files.directories for files in tables))
 
     def loaded_by(self, name: str) -> str | None:
         """The job that loaded a stored table from the input, unless it has been changed since."""
@@ -173,75 +138,115 @@ class Store:
 
     def state_of(self, names: Sequence[str]) -> str:
         """A token that changes whenever one of these tables does, here or in the input."""
-        stored = [asdict(self._files[name]) for name in names if name in self]
-        return hashlib.sha256(json.dumps([stored, self.input_state(names)]).encode()).hexdigest()
+        state = [self._versions(names), self.input_state(names)]
+        return hashlib.sha256(json.dumps(state).encode()).hexdigest()
 
     def write(self, changes: Changes) -> dict[str, TableFiles]:
-        """Write the data of ``changes``. Nobody sees it unless a commit lists it."""
-        writers = {}
-        for name, rows in changes.replace.items():
-            writers[name] = partial(self._replace, name, rows, changes.partition_by.get(name))
-        for name, rows in changes.append.items():
-            writers[name] = partial(self._append, name, rows)
-        for name, merge in changes.merge.items():
-            writers[name] = partial(self._merge, name, merge)
-        origins = {name: self._origin(name, changes) for name in writers}
+        """Write the data of ``changes``, or raise ``WriteRefused``. Only a commit makes it visible.
+
+        A table to which no row is appended or merged after all is left out of the result.
+        """
+        t, names = self.tables, sorted(changes.table_names)
+        written = in_parallel(self.spark, *(partial(self._change, t, n, changes) for n in names))
         return {
-            name: replace(files, origin=origins[name], loaded_by=changes.loaded_by)
-            for name, files in zip(writers, in_parallel(self.spark, *writers.values()))
+            name: replace(files, origin=self._origin(name, changes), loaded_by=changes.loaded_by)
+            for name, files in zip(names, written)
+            if files is not None
         }
 
     def commit(self, stage: str, changes: Changes, token: str | None = None) -> dict[str, int]:
         """Write ``changes``, make all of them visible at once and return their counts."""
-        files = {**self._files, **self.write(changes)}
-        stages = {**self._stages, stage: {"token": token, "counts": dict(changes.counts)}}
-        tables = {name: asdict(entry) for name, entry in files.items()}
-        manifest = {"stage": stage, "source": self._source, "tables": tables, "stages": stages}
-        self._folder.create_text(_manifest_name(self.version + 1), json.dumps(manifest, indent=1))
-        self._files, self._stages, self.version = files, stages, self.version + 1
-        log.info("%s committed version %d of %s %s", stage, self.version, self.root, changes.counts)
+        changed = {
+            name: replace(files, changed_by={**self._changers(name), stage: self.version + 1})
+            for name, files in self.write(changes).items()
+        }
+        read = self._versions(changes.read)
+        self._list(stage, changed, {"token": token, "counts": dict(changes.counts), "read": read})
         return self.affected_counts(stage)
 
-    def commit_once(self, stage: str, token: str, plan: Callable[[], Changes]) -> dict[str, int]:
+    def commit_once(
+        self, stage: str, token: str, plan: Callable[[], Changes], again: bool = False
+    ) -> dict[str, int]:
         """Plan and commit a stage, unless its last commit was for the same ``token``.
 
         The token names the unit of work, such as a date or a micro-batch. This is what lets a
-        restarted job continue after its last finished stage.
+        restarted job continue after its last finished stage. ``again`` overrules it.
         """
-        if self.last_token(stage) == token:
+        if self.last_token(stage) == token and not again:
             log.info("%s is already committed for %s", stage, token)
             return self.affected_counts(stage)
         with workspace(self.spark):
             return self.commit(stage, plan(), token)
 
+    def compact(self, stage: str, names: Sequence[str], keyed: bool = False) -> None:
+        """Write tables anew, each in one piece and free of input files, without changing a row.
+
+        With ``keyed``, the requests are stored for access by key from now on.
+        """
+
+        def rewritten(name: str) -> TableFiles:
+            files = self._replace(name, Judged(self.tables[name]), keyed=keyed)
+            loaded_by = self.loaded_by(name) if name in self else stage
+            origin, changed_by = self._origin(name, Changes()), self._changers(name)
+            return replace(files, origin=origin, loaded_by=loaded_by, changed_by=changed_by)
+
+        written = in_parallel(self.spark, *(partial(rewritten, name) for name in names))
+        self._list(stage, dict(zip(names, written)), {"counts": {}})
+
     def last_token(self, stage: str) -> str | None:
         """The token of a stage's last commit, if there is one."""
         return self._stages.get(stage, {}).get("token")
 
+    def is_outdated(self, stage: str, ignoring: Collection[str]) -> bool:
+        """Whether a table that a stage read has since been changed by a stage not to be ignored."""
+        return any(
+            version > seen and changer not in ignoring
+            for name, seen in self._stages.get(stage, {}).get("read", {}).items()
+            for changer, version in self._changers(name).items()
+        )
+
     def affected_counts(self, stage: str) -> dict[str, int]:
         """The counts of a stage's last commit, such as rows queued or notices sent."""
         return dict(self._stages[stage]["counts"])
 
-    def _read(self, listed: Mapping[str, TableFiles], name: str) -> DataFrame:
+    def _changers(self, name: str) -> Mapping[str, int]:
+        return self._files[name].changed_by if name in self else {}
+
+    def _versions(self, names: Iterable[str]) -> dict[str, int]:
+        return {name: self._files[name].version if name in self else 0 for name in sorted(names)}
+
+    def _list(self, stage: str, changed: Mapping[str, TableFiles], note: dict) -> None:
+        relied_on = [self._files[name] for name in self._opened & self._files.keys()]
+        for pinned in {tuple(files.pinned) for files in (*relied_on, *changed.values())}:
+            require_unchanged(self.spark, pinned)
+        files, stages = {**self._files, **changed}, {**self._stages, stage: note}
+        tables = {name: asdict(entry) for name, entry in files.items()}
+        manifest = {"stage": stage, "source": self._source, "tables": tables, "stages": stages}
+        self._folder.create_text(_manifest_name(self.version + 1), json.dumps(manifest, indent=1))
+        self._files, self._stages, self.version = files, stages, self.version + 1
+        log.info("%s committed version %d of %s %s", stage, self.version, self.root, note["counts"])
+
+    def _read(self, listed: Mapping[str, TableFiles], name: str, watch: bool = False) -> DataFrame:
+        self._opened.add(name)
         if name in listed:
             if self._checks_source:
-                self._require_input(name, listed[name].origin)
-            return self._assemble(listed[name])
+                self._require_origin(name, listed[name].origin)
+            return listed[name].read(self.spark, watch)
         if name not in INPUT_SPECS:
             return empty_table(self.spark, SPECS[name].ddl)
         if self._source is None:
             raise LookupError(f"{self.root} holds no {name} and names no input folder")
         if name not in self._inputs_read:
-            self._inputs_read[name] = self._input_extent(name)
+            self._inputs_read[name] = self._input_files(name)
         return scan_table(self.spark, self._source, name)
 
-    def _input_extent(self, name: str) -> str | None:
+    def _input_files(self, name: str) -> list[FileIdentity]:
         if name not in INPUT_SPECS or self._source is None:
-            return None
-        return Folder(self.spark, self._source).extent(f"{name}.parquet")
+            return []
+        return Folder(self.spark, table_path(self._source, name)).data_files()
 
-    def _require_input(self, name: str, origin: str | None) -> None:
-        if origin is not None and (now := self._input_extent(name)) not in (None, origin):
+    def _require_origin(self, name: str, origin: str | None) -> None:
+        if origin is not None and (now := _extent(self._input_files(name))) not in (None, origin):
             raise StateConflict(
                 f"{name} in {self.root} started from {origin}, but {self._source} now holds {now}."
                 " Publish it again if no job has changed it; otherwise restore the input, or use"
@@ -252,72 +257,104 @@ class Store:
         if changes.loaded_by is None:
             if name in self:
                 return self._files[name].origin
-            self._require_input(name, self._inputs_read.get(name))
-        return self._input_extent(name)
-
-    def _assemble(self, files: TableFiles) -> DataFrame:
-        ddl = ", ".join(f"{column} {kind}" for column, kind in files.columns.items())
-        rows = self.spark.read.schema(ddl).parquet(*files.parts).selectExpr(*files.columns)
-        if not files.patches:
-            return rows
-        reader = self.spark.read.schema(f"{ddl}, is_retracted boolean")
-        patches = union_all(
-            reader.parquet(path).withColumn("patch_number", F.lit(number))
-            for number, path in enumerate(files.patches)
-        )
-        newest_first = [F.desc("patch_number"), F.asc("is_retracted")]
-        latest = top_per_key(patches, files.key, newest_first) if files.patches[1:] else patches
-        untouched = rows.join(patches, list(files.key), "left_anti").select(rows.columns)
-        return untouched.unionByName(latest.where("NOT is_retracted").select(rows.columns))
-
-    def _write_part(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        path = f"{self.root}/{name}/{self.version + 1:06d}-{uuid4().hex[:12]}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        return path
-
-    def _replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
-        """Write rows as a whole table, noting on the way the largest id of one that has ids."""
-        if name not in SPECS or SPECS[name].fields[0].type != "bigint":
-            return TableFiles(dict(rows.dtypes), [self._write_part(name, rows, partition_by)])
-        ids, largest = Observation(), F.max(SPECS[name].id_column).alias("largest")
-        part = self._write_part(name, rows.observe(ids, largest), partition_by)
-        return TableFiles(dict(rows.dtypes), [part], last_id=ids.get["largest"] or 0)
-
-    def _present_files(self, name: str) -> TableFiles | None:
+            self._require_origin(name, _extent(self._inputs_read.get(name, ())))
+        return _extent(self._input_files(name))
+
+    def _present_files(self, t: Tables, name: str) -> TableFiles | None:
         if name in self._files or name not in INPUT_SPECS or self._source is None:
             return self._files.get(name)
-        rows = self.read(name)
-        return TableFiles(dict(rows.dtypes), sorted(map(unquote, rows.inputFiles())))
-
-    def _append(self, name: str, rows: DataFrame) -> TableFiles:
-        if (files := self._present_files(name)) is None:
-            return self._replace(name, rows)
-        _require_schema(name, files, rows)
-        added = self._replace(name, rows)
-        # Rows without ids note 0, which would hide a table's ids that are all negative.
-        is_known = files.last_id is not None and min(files.last_id, added.last_id) >= 0
-        last_id = max(files.last_id, added.last_id) if is_known else None
-        return replace(files, parts=[*files.parts, *added.parts], last_id=last_id)
-
-    def _merge(self, name: str, merge: Merge) -> TableFiles:
-        if (files := self._present_files(name)) is None:
-            return self._replace(name, merge.rows)
-        _require_schema(name, files, merge.rows)
-        patches = [*files.patches, self._write_part(name, merge.as_patch())]
-        files = replace(files, patches=patches, key=list(merge.key), last_id=None)
-        return files if len(patches) < MAX_PATCHES else self._replace(name, self._assemble(files))
+        columns, pinned = dict(t[name].dtypes), self._inputs_read[name]
+        return TableFiles(columns, pinned=pinned) if pinned else None
+
+    def _change(self, t: Tables, name: str, changes: Changes) -> TableFiles | None:
+        files = None if name in changes.replace else self._present_files(t, name)
+        _require_schema(name, files, changes.rows(name))
+        judged = judge_write(t, name, changes)
+        if files is None:
+            return self._replace(name, judged, changes.partition_by.get(name), changes.keyed)
+        if name in changes.append:
+            return self._append(name, files, judged)
+        return self._merge(name, files, judged, changes.merge[name])
+
+    def _replace(
+        self, name: str, judged: Judged, partition_by: str | None = None, keyed: bool = False
+    ) -> TableFiles:
+        rows = judged.rows.drop("broken_rules") if judged.rules else judged.rows
+        if name != REQUESTS.name or not (keyed or self._is_keyed(name)):
+            part = self._write_part(name, judged, partition_by)
+            return TableFiles(dict(rows.dtypes), [part.path], last_id=part.last_id)
+        if judged.rules:
+            rows = self.spark.read.schema(rows.schema).parquet(self._write_part(name, judged).path)
+        layout, last_id = KeyedFiles.write(rows, self._new_path(name))
+        return TableFiles(dict(rows.dtypes), keyed=layout, last_id=last_id)
+
+    def _append(self, name: str, files: TableFiles, judged: Judged) -> TableFiles | None:
+        part = self._write_part(name, judged)
+        grown = replace(files, parts=[*files.parts, part.path], last_id=_last_id(files, part))
+        return grown if part.rows else None
+
+    def _merge(
+        self, name: str, files: TableFiles, judged: Judged, merge: Merge
+    ) -> TableFiles | None:
+        rows = replace(merge, rows=judged.rows).as_patch()
+        patch = self._write_part(name, Judged(rows, judged.rules))
+        if not patch.rows:
+            return None
+        key, last_id = list(merge.key), _last_id(files, patch) if merge.retract is None else None
+        # While no patch moves a request to another employee, a filter on that reaches them all.
+        if files.keyed and merge.leaves_alone(EMPLOYEE_ID) and list(files.key) != key:
+            key.append(EMPLOYEE_ID)
+        files = replace(files, patches=[*files.patches, patch.path], key=key, last_id=last_id)
+        if len(files.patches) < MAX_PATCHES:
+            return files
+        if files.patched_share(self.spark) > MAX_PATCHED_SHARE:
+            return self._replace(name, Judged(files.read(self.spark)))
+        folded = self._write_part(name, Judged(files.read_latest_patches(self.spark)))
+        return replace(files, patches=[folded.path])
+
+    def _is_keyed(self, name: str) -> bool:
+        return name in self and self._files[name].keyed is not None
+
+    def _new_path(self, name: str) -> str:
+        return f"{self.root}/{name}/{self.version + 1:06d}-{uuid4().hex[:12]}"
+
+    def _write_part(self, name: str, judged: Judged, partition_by: str | None = None) -> _Part:
+        """Write rows, noting on the way their number, their largest id and the rules they break."""
+        rows, path, options = judged.rows, self._new_path(name), {}
+        if self._is_keyed(name):
+            rows, options = rows.sortWithinPartitions(EMPLOYEE_ID), skipping_options(EMPLOYEE_ID)
+        figures = [F.expr("count(*) AS rows"), *judged.tallies()]
+        if name in SPECS and SPECS[name].fields[0].type == "bigint":
+            figures.append(F.expr(f"coalesce(max({SPECS[name].id_column}), 0) AS last_id"))
+        observation = Observation()
+        writer = rows.observe(observation, *figures).write.options(**options)
+        writer.parquet(path, partitionBy=partition_by)
+        observed = observation.get
+        judged.require_sound(name, observed, path)
+        return _Part(path, observed["rows"], observed.get("last_id"))
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables of an input folder or, given an output folder, as its last commit left them."""
     store = Store(spark, folder)
-    return store.tables if store.version else Tables.read(spark, folder)
+    return store.snapshot() if store.version else Tables.read(spark, folder)
 
 
 def _manifest_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
-def _require_schema(name: str, files: TableFiles, rows: DataFrame) -> None:
-    if dict(rows.dtypes) != files.columns:
-        raise ValueError(f"{name} holds {files.columns}, but the new rows hold {dict(rows.dtypes)}")
+def _extent(files: Sequence[FileIdentity]) -> str | None:
+    return f"{len(files)} files of {sum(file.length for file in files)} bytes" if files else None
+
+
+def _last_id(files: TableFiles, part: _Part) -> int | None:
+    # An empty table notes 0, which would hide ids that are all negative.
+    is_known = files.last_id is not None and min(files.last_id, part.last_id) >= 0
+    return max(files.last_id, part.last_id) if is_known else None
+
+
+def _require_schema(name: str, files: TableFiles | None, rows: DataFrame) -> None:
+    declared = {field.name: field.type for field in SPECS[name].fields} if name in SPECS else None
+    if (columns := files.columns if files else declared) not in (None, dict(rows.dtypes)):
+        raise ValueError(f"{name} holds {columns}, but the new rows hold {dict(rows.dtypes)}")

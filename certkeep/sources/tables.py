@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-from collections.abc import Callable, Iterable, Mapping
-from functools import cache, partial
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from certkeep.operators.numbering import last_id
 from certkeep.session import in_parallel
 from certkeep.sources.files import Folder
+from certkeep.sources.keyed import KeyedRequests
 from certkeep.sources.schemas import INPUT_SPECS, SPECS
 
 
@@ -29,6 +32,14 @@ def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.sql(f"SELECT r.* FROM (SELECT CAST(NULL AS struct<{ddl}>) AS r) WHERE false")
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A few rows of numbers and texts as a constant of the plan, which needs no Python worker."""
+    names = [column.split()[0] for column in ddl.split(", ")]
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(text), f"array<struct<{ddl}>>", {"mode": "FAILFAST"})
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+
+
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Tables that only jobs write start empty."""
     if name not in INPUT_SPECS:
@@ -66,9 +77,8 @@ def verify_schemas(spark: SparkSession, folder: str, names: Iterable[str]) -> No
 
 def fingerprint(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
     """A token for the present state of some tables' files, to tell a rerun from a new delivery."""
-    files = Folder(spark, folder)
-    states = "\n".join(files.fingerprint(f"{name}.parquet") for name in names)
-    return hashlib.sha256(states.encode()).hexdigest()
+    files = [Folder(spark, table_path(folder, name)).data_files() for name in names]
+    return hashlib.sha256(json.dumps(files).encode()).hexdigest()
 
 
 class Tables:
@@ -77,9 +87,15 @@ class Tables:
     A table is opened on first use, so a job needs only the files that it reads.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], last_ids: Mapping[str, int] | None = None):
-        self._load = cache(load)
+    def __init__(
+        self,
+        load: Callable[[str], DataFrame],
+        last_ids: Mapping[str, int] | None = None,
+        load_keyed: Callable[[], KeyedRequests | None] | None = None,
+    ):
+        self._load, self._load_keyed = load, load_keyed
         self._last_ids = last_ids or {}
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Tables:
@@ -89,16 +105,29 @@ class Tables:
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables, with some of them swapped for the given frames."""
         last_ids = {name: last for name, last in self._last_ids.items() if name not in frames}
-        return Tables(lambda name: frames[name] if name in frames else self[name], last_ids)
+        keyed = None if "requests" in frames else lambda: self.keyed_requests
+        return Tables(lambda name: frames[name] if name in frames else self[name], last_ids, keyed)
+
+    @cached_property
+    def keyed_requests(self) -> KeyedRequests | None:
+        """Further ways to reach the requests, if they are stored for access by key."""
+        return self._load_keyed and self._load_keyed()
+
+    @property
+    def opened(self) -> set[str]:
+        """The names of the tables that have been used so far."""
+        return set(self._opened)
 
     def last_id(self, name: str) -> int:
         """A table's largest id, or 0. The table is scanned only if no commit has noted it."""
         return self._last_ids[name] if name in self._last_ids else last_id(self[name])
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._load(name)
+        if name not in self._opened:
+            self._opened[name] = self._load(name)
+        return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SPECS:
             raise AttributeError(name)
-        return self._load(name)
+        return self[name]

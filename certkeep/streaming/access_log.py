@@ -9,8 +9,9 @@ from certkeep.access.permissions import audit_access
 from certkeep.functions.dates import hour_start
 from certkeep.operators.selection import within_reach
 from certkeep.operators.skew import lookup, matching
+from certkeep.sources.changes import Changes, Merge
 from certkeep.sources.scratch import materialize
-from certkeep.sources.store import Changes, Merge, StateTable, Store
+from certkeep.sources.store import StateTable, Store
 
 ALERT_REFUSALS = 5
 SESSION_GAP = timedelta(minutes=30)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID
 from certkeep.operators.exclusivity import blocked_steps
+from certkeep.operators.joins import requests_of
 from certkeep.operators.skew import matching, top_per_key
 from certkeep.rules import is_accepted
+from certkeep.sources.changes import Changes, Merge
 from certkeep.sources.scratch import materialize
-from certkeep.sources.store import Changes, Merge, StateTable, Store
+from certkeep.sources.store import StateTable, Store
 from certkeep.workflows import enrollment, exams, reviews
 
 ACCEPTED_ENROLLMENTS = StateTable(
@@ -38,7 +40,7 @@ RESOLVED_ITEMS = StateTable(
 def absorb_enrollments(store: Store, batch: DataFrame, today: date) -> Changes:
     """Keep the valid command with the lowest id for each employee and course."""
     t = store.tables
-    t = t.replacing(requests=matching(t.requests, batch, EMPLOYEE_COURSE))
+    t = t.replacing(requests=matching(requests_of(t, batch), batch, EMPLOYEE_COURSE))
     screened = materialize(enrollment.screen_enrollments(t, batch, today))
     valid = screened.where(is_accepted()).selectExpr(*enrollment.ENROLLMENT_COLUMNS)
     firsts = top_per_key(valid, EMPLOYEE_COURSE, ["cmd_id"])
@@ -54,7 +56,7 @@ def absorb_enrollments(store: Store, batch: DataFrame, today: date) -> Changes:
 
 def absorb_exam_results(store: Store, batch: DataFrame, today: date) -> Changes:
     """Keep the valid result with the highest id for each request."""
-    t = store.tables
+    t = exams.within_reach_of(store.tables, batch)
     t = t.replacing(requests=matching(t.requests, batch, [REQUEST_ID]))
     screened = materialize(exams.screen_exam_results(t, batch, today))
     latest = exams.latest_results(screened.where(is_accepted())).selectExpr(
@@ -88,7 +90,7 @@ def absorb_reviews(store: Store, batch: DataFrame) -> Changes:
     A late command can change which command resolved an item, or block a waiver that had resolved
     another, so earlier outcomes of those pairs are retracted unless they still hold.
     """
-    t = store.tables
+    t = reviews.within_reach_of(store.tables, batch)
     items = matching(t.expiry_queue, batch, ["queue_id"])
     named = t.replacing(expiry_queue=items, requests=matching(t.requests, items, [REQUEST_ID]))
     known = store.read(*SOUND_REVIEWS)

@@ -9,8 +9,9 @@ from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, RE_ENROLL
 from certkeep.functions.dates import hour_start, seconds_between
 from certkeep.operators.selection import union_all, within_reach
 from certkeep.operators.skew import carry, lookup, matching
+from certkeep.sources.changes import Changes, Merge
 from certkeep.sources.scratch import materialize
-from certkeep.sources.store import Changes, Merge, StateTable, Store
+from certkeep.sources.store import StateTable, Store
 
 FOLLOW_UP_WINDOW = timedelta(days=14)
 

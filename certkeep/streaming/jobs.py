@@ -14,15 +14,18 @@ from certkeep.operators.aggregates import request_statistics
 from certkeep.operators.joins import named_departments
 from certkeep.operators.numbering import assign_ids
 from certkeep.run import DEFAULT_DAY, Run
+from certkeep.sources.changes import Changes
 from certkeep.sources.scratch import materialize
-from certkeep.sources.store import Changes, Store
+from certkeep.sources.store import Store
 from certkeep.sources.tables import stream_table
 from certkeep.streaming import access_log, commands, followups
 from certkeep.streaming.runner import CATCH_UP, Pace, run_stream
 from certkeep.workflows.expiry import awaits_warning, expiry_warnings
+from certkeep.workflows.failures import logs_failures
 from certkeep.workflows.records import send
 
 
+@logs_failures
 def stream_enrollments(
     spark: SparkSession,
     folder: str,
@@ -38,6 +41,7 @@ def stream_enrollments(
     return store.read(*commands.ACCEPTED_ENROLLMENTS)
 
 
+@logs_failures
 def stream_exam_results(
     spark: SparkSession,
     folder: str,
@@ -53,6 +57,7 @@ def stream_exam_results(
     return store.read(*commands.LATEST_EXAM_RESULTS)
 
 
+@logs_failures
 def stream_reviews(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -63,6 +68,7 @@ def stream_reviews(
     return store.read(*commands.RESOLVED_ITEMS)
 
 
+@logs_failures
 def stream_reenrollment_followup(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -76,6 +82,7 @@ def stream_reenrollment_followup(
     return store.read(*followups.FOLLOW_UPS)
 
 
+@logs_failures
 def stream_expiry_warnings(
     spark: SparkSession,
     folder: str,
@@ -97,6 +104,7 @@ def stream_expiry_warnings(
     )
 
 
+@logs_failures
 def stream_department_stats(
     spark: SparkSession,
     folder: str,
@@ -127,6 +135,7 @@ def stream_department_stats(
     return store.read("live_department_stats")
 
 
+@logs_failures
 def stream_access_denials(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -137,6 +146,7 @@ def stream_access_denials(
     return store.read(*access_log.DENIAL_ALERTS)
 
 
+@logs_failures
 def stream_login_sessions(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

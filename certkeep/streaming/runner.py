@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from certkeep.sources.store import Changes, Store
+from certkeep.sources.changes import Changes
+from certkeep.sources.store import Store
 
 
 @dataclass(frozen=True)

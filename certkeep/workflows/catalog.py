@@ -11,10 +11,11 @@ from certkeep.operators.numbering import Ordered
 from certkeep.operators.selection import union_all
 from certkeep.operators.skew import flag_matches, lookup
 from certkeep.quality.constraints import row_faults
+from certkeep.quality.write_rules import DERIVED, RELATIONAL
 from certkeep.run import Run
+from certkeep.sources.changes import Changes, Merge
 from certkeep.sources.schemas import COURSES, REQUIREMENTS, TableSpec
 from certkeep.sources.scratch import materialize
-from certkeep.sources.store import Changes, Merge
 from certkeep.sources.tables import Tables
 
 INSERTED = "inserted"
@@ -53,6 +54,7 @@ def load_catalog(t: Tables, courses: DataFrame, requirements: DataFrame, run: Ru
         merge={f"refused_{spec.name}": _refused(rows, spec) for spec, rows in judged},
         counts={"courses": new_courses.count(), "requirements": in_order.count()},
         details=details.select("table_name", "row_key", "outcome", "stored_id"),
+        waived={"courses": RELATIONAL, "requirements": DERIVED},
     )
 
 

@@ -9,14 +9,15 @@ from certkeep.domain import EMPLOYEE_COURSE, EXPIRY, REQUEST_ID, REQUEST_STATUSE
 from certkeep.functions.dates import derive_expiry
 from certkeep.functions.labels import is_active, is_valid_score
 from certkeep.operators.exclusivity import as_steps, blocked_steps
-from certkeep.operators.joins import join_before_after
+from certkeep.operators.joins import join_before_after, requests_around
 from certkeep.operators.numbering import Ordered
 from certkeep.operators.skew import lookup, top_per_key
+from certkeep.quality.write_rules import RELATIONAL
 from certkeep.rules import EXAM_RESULT_RULES, is_accepted
 from certkeep.run import Run
 from certkeep.session import in_parallel
+from certkeep.sources.changes import Changes, Merge
 from certkeep.sources.scratch import checkpoint, materialize
-from certkeep.sources.store import Changes, Merge
 from certkeep.sources.tables import Tables
 from certkeep.workflows import records
 from certkeep.workflows.statuses import refuse_blocked, unblocked, with_old_status
@@ -51,6 +52,11 @@ def fill_missing_expiry(t: Tables, results: DataFrame) -> DataFrame:
     return with_derived_expiry(t, results).withColumn(EXPIRY, filled).drop("derived_expiry")
 
 
+def within_reach_of(t: Tables, results: DataFrame) -> Tables:
+    """The tables, with as few requests as still hold the results' own and all their rivals."""
+    return t.replacing(requests=requests_around(t, results))
+
+
 def screen_exam_results(t: Tables, results: DataFrame, today: date | Column) -> DataFrame:
     """Judge each distinct result against its own request alone.
 
@@ -85,8 +91,9 @@ def _blocked_results(screened: DataFrame, requests: DataFrame) -> DataFrame:
 
 def validate_exam_results(t: Tables, results: DataFrame, today: date) -> DataFrame:
     """Each distinct result with the first ``rule`` that it breaks, in the light of earlier ones."""
-    screened = materialize(screen_exam_results(t, results, today))
-    return refuse_blocked(screened, _blocked_results(screened, t.requests))
+    near = within_reach_of(t, results)
+    screened = materialize(screen_exam_results(near, results, today))
+    return refuse_blocked(screened, _blocked_results(screened, near.requests))
 
 
 def record_exam_results(t: Tables, results: DataFrame, run: Run) -> Changes:
@@ -94,8 +101,10 @@ def record_exam_results(t: Tables, results: DataFrame, run: Run) -> Changes:
 
     The details are the ids of the changed requests, each with its ``results_applied``.
     """
-    screened = materialize(screen_exam_results(t, DESK.unhandled(t, results), run.today))
-    blocked = _blocked_results(screened, t.requests)
+    unhandled = DESK.unhandled(t, results)
+    near = within_reach_of(t, unhandled)
+    screened = materialize(screen_exam_results(near, unhandled, run.today))
+    blocked = _blocked_results(screened, near.requests)
     applied = unblocked(screened, blocked)
     per_request = applied.groupBy(REQUEST_ID).agg(
         F.max_by(F.struct(*RESULT_COLUMNS), "cmd_id").alias("last"),
@@ -106,12 +115,15 @@ def record_exam_results(t: Tables, results: DataFrame, run: Run) -> Changes:
         lambda: Ordered.by(with_old_status(refuse_blocked(screened, blocked), applied), "cmd_id"),
         lambda: checkpoint(per_request),
     )
-    updated = t.requests.drop(*RESULT_COLUMNS).join(outcomes, REQUEST_ID).select("*", "last.*")
+    updated = near.requests.drop(*RESULT_COLUMNS).join(outcomes, REQUEST_ID).select("*", "last.*")
+    merge = Merge(updated.select(t.requests.columns), [REQUEST_ID], columns=RESULT_COLUMNS)
     recorded = Changes(
-        merge={"requests": Merge(updated.select(t.requests.columns), [REQUEST_ID])},
+        merge={"requests": merge},
         details=outcomes.drop("last"),
+        waived={"requests": RELATIONAL},
+        today=run.today,
     )
-    audit = records.status_audit_entry(records.sender(run))
+    audit = records.status_audit_entry(F.col("submitted_by"))
     _, answers = DESK.answer(t, judged, results.columns, run, audit)
     return recorded | answers
 
@@ -129,13 +141,12 @@ def audit_status_changes(
         audited = t.error_log.where("error_procedure = 'audit_status_changes'")
         after = after.join(audited, command, "left_anti")
     login = F.lit(run.login) if changed_by is None else changed_by
-    pairs = join_before_after(t.requests, after, REQUEST_ID, "request_status")
+    pairs = join_before_after(requests_around(t, after), after, REQUEST_ID, "request_status")
     changes = pairs.where(records.status_changed()).select(
         REQUEST_ID, *command, "old_status", "new_status", login.alias("changed_by")
     )
     changed = Ordered.by(changes, REQUEST_ID)
     audit = records.status_audit_entry(F.col("changed_by"))
     entries = records.log_rows(t, changed, "audit_status_changes", run, audit)
-    return Changes(
-        append={"error_log": entries}, counts={"audited": changed.count()}, details=entries
-    )
+    audited = Changes(counts={"audited": changed.count()}, details=entries)
+    return records.write_log(entries) | audited

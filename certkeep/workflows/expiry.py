@@ -20,11 +20,14 @@ from certkeep.functions.dates import days_overdue, iso_date
 from certkeep.functions.text import render_message
 from certkeep.operators.mutations import conform, with_defaults
 from certkeep.operators.numbering import Ordered
+from certkeep.quality.write_rules import DERIVED
 from certkeep.run import Run
+from certkeep.sources.changes import Changes
 from certkeep.sources.schemas import ERROR_LOG, EXPIRY_QUEUE, NOTIFICATIONS
-from certkeep.sources.store import Changes, Merge
 from certkeep.sources.tables import Tables
 from certkeep.workflows import records
+from certkeep.workflows.queue import store_items
+from certkeep.workflows.statuses import store_statuses
 
 # A Failed request with a past expiry is queued too, though the sweep leaves it Failed.
 QUEUEABLE_STATUSES = (EXPIRED, COMPLETED, FAILED)
@@ -105,12 +108,8 @@ def _expire(t: Tables, run: Run, expiring: Ordered) -> Changes:
         .select("*", "entry.*", F.lit("expire_certifications").alias("error_procedure"))
         .withColumn("request_status", F.lit(EXPIRED))
     )
-    return Changes(
-        merge={"requests": Merge(audited.select(t.requests.columns), [REQUEST_ID])},
-        append={"error_log": conform(audited, ERROR_LOG, run.now)},
-        counts={"expired": expiring.count()},
-        details=audited,
-    )
+    written = store_statuses(audited) | records.write_log(conform(audited, ERROR_LOG, run.now))
+    return written | Changes(counts={"expired": expiring.count()}, details=audited)
 
 
 def _enqueue(t: Tables, run: Run, entering: Ordered) -> Changes:
@@ -122,6 +121,7 @@ def _enqueue(t: Tables, run: Run, entering: Ordered) -> Changes:
         append={"expiry_queue": conform(items, EXPIRY_QUEUE, run.now)},
         counts={"queued": entering.count()},
         details=with_defaults(items, EXPIRY_QUEUE, run.now),
+        waived={"expiry_queue": DERIVED},
     )
 
 
@@ -143,8 +143,7 @@ def notify_expiry_queue(t: Tables, run: Run) -> Changes:
     waiting = Ordered.by(t.expiry_queue.where(awaits_warning()), F.desc("days_overdue"), "queue_id")
     warnings = expiry_warnings(waiting.numbered(notification_id=t.last_id("notifications")))
     notified = {"queue_status": F.lit(NOTIFIED)}
-    advanced = Changes(
-        merge={"expiry_queue": Merge(waiting.rows.withColumns(notified), ["queue_id"])},
+    advanced = store_items(waiting.rows.withColumns(notified)) | Changes(
         counts={"warned": waiting.count()},
         details=with_defaults(warnings, NOTIFICATIONS, run.now).withColumns(notified),
     )

@@ -2,21 +2,28 @@
 
 Each job reads ``folder`` as changed by what ``output`` already holds, commits its own changes to
 ``output`` and returns what it did. The input folder is never written to. Without ``output``, the
-changes go to a new folder inside ``spark.checkpoint.dir``, which makes the job a dry run.
+changes go to a new folder inside ``spark.checkpoint.dir``, which makes the job a dry run. A job
+that fails leaves one Error row in the log of its ``output``, and nothing else.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID
+from certkeep.functions.dates import effective_date
 from certkeep.operators.mutations import with_defaults
+from certkeep.operators.skew import lookup
+from certkeep.quality.write_rules import ALL_RULES, WriteRefused
 from certkeep.run import DEFAULT_DAY, DEFAULT_LOGIN, Run, months_back
+from certkeep.sources.changes import Changes
 from certkeep.sources.schemas import COURSES
 from certkeep.sources.scratch import tidy, workspace
-from certkeep.sources.store import Changes, Store, open_tables
-from certkeep.sources.tables import Tables, table_path
+from certkeep.sources.store import Store, open_tables
+from certkeep.sources.tables import Tables, literal_table, table_path
 from certkeep.workflows import (
     catalog,
     enrollment,
@@ -27,8 +34,9 @@ from certkeep.workflows import (
     register,
     reviews,
     upkeep,
+    writes,
 )
-from certkeep.workflows.records import failures_logged
+from certkeep.workflows.failures import failures_logged, logs_failures
 
 _NOTICE = (EMPLOYEE_ID, "notification_type", "message_text", "sent_date")
 
@@ -42,6 +50,7 @@ def validate_enrollments(spark: SparkSession, folder: str, today: date = DEFAULT
     return judged.select("cmd_id", "rule", enrollment.DESK.rules.error_number())
 
 
+@logs_failures
 def enroll_employees(
     spark: SparkSession, folder: str, output: str | None = None, today: date = DEFAULT_DAY
 ) -> DataFrame:
@@ -64,6 +73,7 @@ def enroll_employees(
     )
 
 
+@logs_failures
 @tidy
 def log_errors(
     spark: SparkSession, folder: str, output: str | None = None, today: date = DEFAULT_DAY
@@ -87,6 +97,7 @@ def log_errors(
     )
 
 
+@logs_failures
 def enroll_missing_required(
     spark: SparkSession, folder: str, output: str | None = None, today: date = DEFAULT_DAY
 ) -> DataFrame:
@@ -106,6 +117,7 @@ def validate_exam_results(spark: SparkSession, folder: str, today: date = DEFAUL
     return judged.select("cmd_id", "rule", exams.DESK.rules.error_number())
 
 
+@logs_failures
 def record_exam_results(
     spark: SparkSession,
     folder: str,
@@ -143,6 +155,7 @@ def derive_expiry(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@logs_failures
 def audit_status_changes(
     spark: SparkSession, folder: str, output: str | None = None, today: date = DEFAULT_DAY
 ) -> DataFrame:
@@ -157,6 +170,7 @@ def audit_status_changes(
     )
 
 
+@logs_failures
 def expire_certifications(
     spark: SparkSession,
     folder: str,
@@ -180,6 +194,7 @@ def expire_certifications(
     )
 
 
+@logs_failures
 def enqueue_expired(
     spark: SparkSession,
     folder: str,
@@ -205,14 +220,16 @@ def sweep(
 
     Returns the requests that were changed or queued. A failure leaves only an Error row in the log.
     """
-    store, run = Store(spark, output, folder), Run.on(today, login)
-    with failures_logged(spark, store.root, "expiry_sweep", run):
+    run = Run.on(today, login)
+    with failures_logged(spark, output, "expiry_sweep", run):
+        store = Store(spark, output, folder)
         changes = expiry.sweep(store.tables, run, as_of)
         store.commit("expiry_sweep", changes)
     item = ("queue_id", "days_overdue", "queue_status", "queued_date")
     return changes.details.select(REQUEST_ID, "old_status", "new_status", "error_log_id", *item)
 
 
+@logs_failures
 def expiry_sweep(
     spark: SparkSession,
     folder: str,
@@ -225,6 +242,7 @@ def expiry_sweep(
     return sweep(spark, folder, output, today, login, months_back(today, grace_months))
 
 
+@logs_failures
 def catch_up_sweeps(
     spark: SparkSession,
     folder: str,
@@ -243,6 +261,7 @@ def catch_up_sweeps(
     )
 
 
+@logs_failures
 def notify_expiry_queue(
     spark: SparkSession, folder: str, output: str | None = None, today: date = DEFAULT_DAY
 ) -> DataFrame:
@@ -261,7 +280,7 @@ def validate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("cmd_id", "rule", reviews.DESK.rules.error_number())
 
 
-@tidy
+@logs_failures
 def apply_reviews(
     spark: SparkSession,
     folder: str,
@@ -272,8 +291,9 @@ def apply_reviews(
     """Carry out the review decisions in the feed; return the successful ones."""
     store = Store(spark, output, folder)
     t = store.tables
-    changes = reviews.apply_reviews(t, t.review_commands, Run.on(today, login))
-    store.commit("apply_reviews", changes)
+    with workspace(spark):
+        changes = reviews.apply_reviews(t, t.review_commands, Run.on(today, login))
+        store.commit("apply_reviews", changes)
     return changes.details.select(
         "review_id",
         "cmd_id",
@@ -289,6 +309,7 @@ def apply_reviews(
     )
 
 
+@logs_failures
 def update_queue_statuses(
     spark: SparkSession, folder: str, output: str | None = None, today: date = DEFAULT_DAY
 ) -> DataFrame:
@@ -300,6 +321,7 @@ def update_queue_statuses(
     return changes.details
 
 
+@logs_failures
 def notify_department_gaps(
     spark: SparkSession,
     folder: str,
@@ -314,6 +336,7 @@ def notify_department_gaps(
     return changes.details.select("notification_id", "department_id", *_NOTICE)
 
 
+@logs_failures
 def insert_missing_requirements(
     spark: SparkSession, folder: str, output: str | None = None, today: date = DEFAULT_DAY
 ) -> DataFrame:
@@ -324,6 +347,7 @@ def insert_missing_requirements(
     return store.read("requirements")
 
 
+@logs_failures
 @tidy
 def load_catalog(
     spark: SparkSession, folder: str, output: str | None = None, today: date = DEFAULT_DAY
@@ -335,9 +359,9 @@ def load_catalog(
     """
     store, run, given = Store(spark, output), Run.on(today), Tables.read(spark, folder)
     names = ("courses", "requirements")
-    if not store.version:
-        empty = {name: given[name].limit(0) for name in names}
-        store.commit("start_catalog", Changes(replace=empty | {"departments": given.departments}))
+    if not store.can_read("courses"):
+        tables = {name: given[name].limit(0) for name in names} | {"departments": given.departments}
+        store.commit("start_catalog", Changes(tables, waived=dict.fromkeys(names, ALL_RULES)))
     # Read without the declared schemas, which would turn omitted columns into nulls.
     courses, requirements = (spark.read.parquet(table_path(folder, name)) for name in names)
     mandatory = with_defaults(courses, COURSES, run.now).where("is_mandatory")
@@ -347,6 +371,7 @@ def load_catalog(
     return changes.details
 
 
+@logs_failures
 @tidy
 def backfill_request_departments(
     spark: SparkSession, folder: str, output: str | None = None
@@ -358,6 +383,7 @@ def backfill_request_departments(
     return changes.details
 
 
+@logs_failures
 def purge_requests(
     spark: SparkSession,
     folder: str,
@@ -372,6 +398,7 @@ def purge_requests(
     return changes.details.select(REQUEST_ID, "outcome", "child_count")
 
 
+@logs_failures
 def upsert_training_register(
     spark: SparkSession,
     folder: str,
@@ -390,3 +417,79 @@ def upsert_training_register(
         register.upsert_register(store, requests.where(is_old), is_baseline=True)
     register.upsert_register(store, requests)
     return register.read_register(store)
+
+
+def _write_directly(
+    write: Callable[..., Changes], store: Store, table: str, rows: str, run: Run
+) -> DataFrame:
+    with failures_logged(store.spark, store.root, write.__name__, run, unless=(WriteRefused,)):
+        changes = write(store.tables, table, store.spark.read.parquet(rows), run)
+        store.commit(write.__name__, changes)
+    return changes.rows(table)
+
+
+@tidy
+def insert_rows(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    rows: str,
+    output: str | None = None,
+    today: date = DEFAULT_DAY,
+) -> DataFrame:
+    """Add the ``rows`` at a Parquet path to a table, all or none; return them as stored."""
+    store = Store(spark, output, folder)
+    return _write_directly(writes.insert_rows, store, table, rows, Run.on(today))
+
+
+@tidy
+def update_rows(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    rows: str,
+    output: str | None = None,
+    today: date = DEFAULT_DAY,
+    login: str = DEFAULT_LOGIN,
+) -> DataFrame:
+    """Write the ``rows`` at a Parquet path over those with their keys, all or none; return them."""
+    store = Store(spark, output, folder)
+    return _write_directly(writes.update_rows, store, table, rows, Run.on(today, login))
+
+
+@logs_failures
+def constrained_writes(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    today: date = DEFAULT_DAY,
+    login: str = DEFAULT_LOGIN,
+) -> DataFrame:
+    """Write the three feeds straight into the tables, leaving it to the constraints to refuse rows.
+
+    The latest results update their requests; then reviews and enrollments are inserted. A refused
+    write is tried again without its faulty rows. Returns the counts of every attempt.
+    """
+    store, run = Store(spark, output, folder), Run.on(today, login)
+    t = store.tables
+    update = partial(writes.update_rows, run=run)
+    insert = partial(writes.insert_rows, run=run, order_by=["cmd_id"])
+    results = exams.latest_results(t.exam_results).select(REQUEST_ID, *exams.RESULT_COLUMNS)
+    sent = t.review_commands.drop("queue_status", "submitted_at", "submitted_by").distinct()
+    decisions = lookup(sent, t.expiry_queue.select("queue_id", REQUEST_ID), ["queue_id"])
+    enrollments = t.enrollment_commands.drop("submitted_at", "submitted_by").distinct()
+    dated = {"enrollment_date": effective_date(F.col("enrollment_date"), today)}
+    planned = {
+        "update_requests": ("requests", results, update),
+        "insert_reviews": ("reviews", decisions, insert),
+        "insert_requests": ("requests", enrollments.withColumns(dated), insert),
+    }
+    with workspace(spark):
+        counts = [
+            (name, number, *measure)
+            for name, write in planned.items()
+            for number, attempt in enumerate(writes.write_what_is_sound(store, name, *write), 1)
+            for measure in attempt.measures().items()
+        ]
+    ddl = "write_name string, attempt int, measure string, row_count bigint"
+    return literal_table(spark, counts, ddl)

@@ -1,11 +1,8 @@
 """The paper trail that workflows leave: notifications, audit rows, errors and refused commands."""
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.domain import AUDIT, ERROR
@@ -13,14 +10,13 @@ from certkeep.functions.text import render_message
 from certkeep.operators.mutations import conform
 from certkeep.operators.numbering import Ordered
 from certkeep.operators.selection import within_reach
-from certkeep.rules import Rulebook, RuleViolation, is_accepted
+from certkeep.quality.write_rules import DERIVED
+from certkeep.rules import Rulebook, is_accepted
 from certkeep.run import Run
-from certkeep.sources.schemas import ERROR_LOG, LOG_MESSAGE_LENGTH, NOTIFICATIONS
-from certkeep.sources.store import Changes, Store
+from certkeep.sources.changes import Changes
+from certkeep.sources.schemas import ERROR_LOG, NOTIFICATIONS
 from certkeep.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 # Texts of notifications and audit rows.
 ENROLLED_TEXT = (
     "Enrolled in course {course_code} on {enrollment_date}. RequestID={training_request_id}"
@@ -66,17 +62,15 @@ def status_changed() -> Column:
 
 
 def status_audit_entry(login: Column) -> Column:
-    """A log entry for each row whose request really went from ``old_status`` to ``new_status``."""
+    """A log entry for each row whose request really went from ``old_status`` to ``new_status``.
+
+    A change that nobody answers for is logged with its request and command, but without a text.
+    """
     old, new = (F.coalesce(name, F.lit("NULL")) for name in ("old_status", "new_status"))
     message = render_message(STATUS_AUDIT_TEXT, old=old, new=new, login=login)
     return audit_entry(status_changed(), message)
 
 
-def sender(run: Run) -> Column:
-    """Who answers for a command: its sender, or else the login that runs the job."""
-    return F.coalesce("submitted_by", F.lit(run.login))
-
-
 def log_rows(
     t: Tables,
     events: Ordered,
@@ -103,7 +97,13 @@ def with_message(rows: DataFrame, kind: Column | str, text: Column) -> DataFrame
 
 def send(notices: DataFrame, run: Run) -> Changes:
     """Append numbered notices to the notification log."""
-    return Changes(append={"notifications": conform(notices, NOTIFICATIONS, run.now)})
+    rows = conform(notices, NOTIFICATIONS, run.now)
+    return Changes(append={"notifications": rows}, waived={"notifications": DERIVED})
+
+
+def write_log(entries: DataFrame) -> Changes:
+    """Append numbered rows to the error log."""
+    return Changes(append={"error_log": entries}, waived={"error_log": DERIVED})
 
 
 @dataclass(frozen=True)
@@ -142,38 +142,11 @@ class CommandDesk:
         entries = [error_entry(self.rules), *(F.when(is_accepted(), audit) for audit in audits)]
         entry_count = sum(entry.isNotNull().cast("int") for entry in entries)
         accepted, refused, logged = judged.tally(is_accepted(), ~is_accepted(), entry_count)
-        return Ordered(judged.rows.where(is_accepted()), accepted), Changes(
+        log = write_log(log_rows(t, judged, self.job, run, *entries, tally=logged))
+        return Ordered(judged.rows.where(is_accepted()), accepted), log | Changes(
             append={
-                "error_log": log_rows(t, judged, self.job, run, *entries, tally=logged),
                 self.refused_table: self.refused(judged.rows, columns),
                 "handled_commands": self.handled(judged.rows),
             },
             counts=dict(zip(self.measures, (sum(accepted), sum(refused)))),
         )
-
-
-@contextmanager
-def failures_logged(spark: SparkSession, output: str | None, job: str, run: Run) -> Iterator[None]:
-    """Write an exception raised inside as one Error row to the log in ``output``; pass it on."""
-    try:
-        yield
-    except Exception as failure:
-        try:
-            _log_failure(Store(spark, output), job, run, failure)
-        except Exception:
-            log.exception("the failure of %s could not be written to the error log", job)
-        raise
-
-
-def _log_failure(store: Store, job: str, run: Run, failure: Exception) -> None:
-    if isinstance(failure, RuleViolation):
-        number, message = failure.rule.number, failure.rule.message
-    else:
-        number, message = None, f"{type(failure).__name__}: {failure}"
-    entry = store.spark.range(1).select(
-        F.lit(store.tables.last_id("error_log") + 1).alias("error_log_id"),
-        F.lit(number).alias("error_number"),
-        F.lit(message[:LOG_MESSAGE_LENGTH]).alias("error_message"),
-        F.lit(job).alias("error_procedure"),
-    )
-    store.commit("log_failure", Changes(append={"error_log": conform(entry, ERROR_LOG, run.now)}))

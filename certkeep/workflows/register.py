@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID
+from certkeep.sources.changes import Changes, Merge
 from certkeep.sources.scratch import materialize, workspace
-from certkeep.sources.store import Changes, Merge, StateTable, Store
+from certkeep.sources.store import StateTable, Store
 
 STAGE = "upsert_training_register"
 REGISTER = StateTable(

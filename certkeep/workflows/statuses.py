@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from certkeep.domain import REQUEST_ID
 from certkeep.operators.mutations import update_by_key
 from certkeep.operators.skew import carry
+from certkeep.quality.write_rules import STATUS_ONLY
 from certkeep.rules import DUPLICATE_ACTIVE, is_accepted
+from certkeep.sources.changes import Changes, Merge
+from certkeep.sources.schemas import REQUESTS
+
+
+def store_statuses(requests: DataFrame) -> Changes:
+    """Write just these requests, which differ from the stored ones in their status at most."""
+    merge = Merge(requests.select(REQUESTS.columns), [REQUEST_ID], columns=["request_status"])
+    return Changes(merge={"requests": merge}, waived={"requests": STATUS_ONLY})
 
 
 def unblocked(screened: DataFrame, blocked: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from certkeep.domain import EMPLOYEE_ID, EXPIRED, FAILED, REQUEST_ID
 from certkeep.operators import mutations
 from certkeep.operators.joins import department_on, for_each_course
 from certkeep.operators.skew import lookup
+from certkeep.quality.write_rules import ALL_RULES, DERIVED, STATUS_ONLY
 from certkeep.run import Run
+from certkeep.sources.changes import Changes, Merge
 from certkeep.sources.schemas import REQUIREMENTS
 from certkeep.sources.scratch import materialize
-from certkeep.sources.store import Changes
 from certkeep.sources.tables import Tables
 
 
@@ -19,8 +20,9 @@ def insert_missing_requirements(t: Tables, run: Run) -> Changes:
     """Make each mandatory course a requirement of each department that does not list it yet."""
     wanted = for_each_course(t.departments.select("department_id"), t.courses.where("is_mandatory"))
     keys = REQUIREMENTS.unique_keys["department_course"]
-    loaded = mutations.insert_if_absent(t.requirements, wanted, keys, REQUIREMENTS, run.now)
-    return Changes(replace={"requirements": loaded})
+    absent = mutations.absent_rows(t.requirements, wanted, keys)
+    added = mutations.conform(absent, REQUIREMENTS, run.now)
+    return Changes(append={"requirements": added}, waived={"requirements": DERIVED})
 
 
 def backfill_request_departments(t: Tables) -> Changes:
@@ -41,10 +43,12 @@ def backfill_request_departments(t: Tables) -> Changes:
         )
     )
     updates = details.where("is_updated").select(REQUEST_ID, "department_id")
+    updated = t.requests.drop("department_id").join(updates, REQUEST_ID).select(t.requests.columns)
     return Changes(
-        replace={"requests": mutations.update_by_key(t.requests, updates, REQUEST_ID)},
+        merge={"requests": Merge(updated, [REQUEST_ID], columns=["department_id"])},
         counts={"updated": updates.count()},
         details=details,
+        waived={"requests": STATUS_ONLY | {"bad_status"}},
     )
 
 
@@ -64,4 +68,5 @@ def purge_requests(t: Tables, before: date) -> Changes:
             ),
         },
         details=judged,
+        waived={"requests": ALL_RULES},
     )

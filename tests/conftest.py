@@ -79,6 +79,15 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame, mode: str = "simple") -> str:
+        frame.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def spark_jobs_of(spark):
     """Counts the Spark jobs that a call starts."""

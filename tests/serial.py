@@ -56,11 +56,11 @@ class Office:
 
     def set_status(self, request, status, login):
         if status != request["request_status"]:
-            self.write_log(
-                "Audit",
-                text=f"TrainingRequestID={request['training_request_id']} status changed from "
-                f"[{request['request_status']}] to [{status}] by {login or self.login}",
+            text = (
+                f"TrainingRequestID={request['training_request_id']} status changed from "
+                f"[{request['request_status']}] to [{status}] by {login}"
             )
+            self.write_log("Audit", text=None if login is None else text)
         request["request_status"] = status
 
     def handle(self, feed: str, command: dict):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from certkeep import Tables
-from certkeep.cli import all_jobs
+from certkeep.cli import all_jobs, needs_only_a_folder
 from certkeep.operators.skew import in_blocks, lookup, top_per_key
 from certkeep.reports import departments, requests
 from tests.samples import TODAY, day
@@ -17,20 +17,12 @@ PLANNED = [
     name
     for name, job in all_jobs().items()
     if job.__module__.split(".")[1] not in ("streaming", "models", "plans")
+    and needs_only_a_folder(job)
 ] + ["daily_run", "compliance_audit", "course_difficulty"]
 # Their result is a product with the catalog.
 PRODUCTS = ("eligible_employees", "insert_missing_requirements")
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame, mode: str = "simple") -> str:
-        frame.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def plans_of(spark, messy_folder, plan_of, configure, monkeypatch):
     """The plans of a job's result and of everything that it writes or checkpoints on the way."""
@@ -90,6 +82,11 @@ def test_first_passes_are_found_in_one_scan_and_counted_in_another(plans_of):
     assert scans(plans_of("attempts_to_pass")) == {"requests": 2}
 
 
+def test_the_difficulty_model_shuffles_its_cells_once(plans_of):
+    by_employee = r"Exchange hashpartitioning\(business_employee_id#\d+L, \d+\)"
+    assert len(re.findall(by_employee, plans_of("course_difficulty"))) == 1
+
+
 def test_sparse_ids_do_not_crowd_into_one_task(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(0, 8000 << 40, 1 << 40, 4)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from certkeep.session import in_parallel
 from certkeep.sources import store as store_module
+from certkeep.sources.changes import Changes, Merge
 from certkeep.sources.scratch import materialize, shared_folder, workspace
-from certkeep.sources.store import Changes, Merge, Store
+from certkeep.sources.store import Store
 from tests.samples import course, read_tables
 
 
@@ -76,6 +77,19 @@ def test_merges_overwrite_retract_and_get_compacted(spark, output, monkeypatch):
         assert len(store.live_paths()) == 1 + step % 3
 
 
+def test_small_patches_of_a_large_table_are_folded_into_one(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+    store, rows = Store(spark, output), spark.range(100_000).withColumn("step", F.hash("id"))
+    store.commit("load", Changes(replace={"a": rows}))
+    (base,) = store.live_paths()
+    for step in range(3):
+        merge = Merge(spark.range(1).withColumn("step", F.lit(step)), ["id"], spark.range(step + 1))
+        store.commit("merge", Changes(merge={"a": merge}))
+
+    assert len(store.live_paths() - {base}) == 1 and base in store.live_paths()
+    assert store.read("a").where("id < 3").collect() == [(0, 2)]
+
+
 def test_rows_of_another_shape_are_refused(spark, output):
     store = Store(spark, output)
     store.commit("load", Changes(append={"a": spark.range(1)}))

@@ -1,6 +1,7 @@
 """Several jobs on one output folder: no work is lost, skipped or done twice."""
 
 from datetime import datetime
+from itertools import chain
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from certkeep import StateConflict, Store
 from certkeep.plans import jobs as plans
 from certkeep.plans import stages
 from certkeep.quality.jobs import load_with_quarantine
-from certkeep.workflows import catalog, jobs, records
+from certkeep.workflows import catalog, jobs, records, reviews
 from tests.samples import RUN, course, day, employee, item, request, review, row, write_file
 
 # The folder name checks that the input files are pinned by their real paths.
@@ -48,7 +49,7 @@ def test_committed_work_survives_loads_and_new_deliveries(spark, office, output)
     for table in ("requests", "expiry_queue"):
         written = (spark.read.parquet(str(part)) for part in Path(output, table).iterdir())
         not_patches = sum("is_retracted" not in part.columns for part in written)
-        assert not_patches == 2, "one append and one whole table"
+        assert not_patches == 1, "one append, and never the whole table"
 
     plans.publish_tables(spark, office, output)
     assert spark.table("requests").count() == 2
@@ -78,6 +79,46 @@ def test_a_new_input_file_never_joins_a_table_that_was_appended_to(spark, office
         jobs.enroll_employees(spark, office, output)
 
 
+def test_another_jobs_commit_makes_the_stages_due_again(spark, folder_with, output):
+    passed = {"request_status": "Completed", "certification_expiry_date": day(-30)}
+    folder = folder_with(
+        requests=[request(1, 1, "A", "Pending")],
+        exam_results=[row("exam_results", 1, 1, **passed)],
+    )
+    assert plans.expiry_lifecycle(spark, folder, output).isEmpty()
+    jobs.record_exam_results(spark, folder, output)
+
+    items = plans.expiry_lifecycle(spark, folder, output)
+
+    assert items.collect() == [(1, 1, "Notified", "Expired", None)]
+
+
+def test_a_restart_repeats_nothing_unless_a_table_that_was_read_changes(spark, office, output):
+    deliver(office, "review_commands", review(1, 1, "Waived"))
+    plans.expiry_lifecycle(spark, office, output)
+    jobs.notify_department_gaps(spark, office, output)
+    jobs.enqueue_expired(spark, office, output)
+    plans.compact_tables(spark, office, output)
+    version = Store(spark, output).version
+
+    items = plans.expiry_lifecycle(spark, office, output)
+
+    assert items.collect() == [(1, 1, "Resolved", "Completed", 1)]
+    assert Store(spark, output).version == version
+
+
+def test_the_bytes_that_reviews_write_follow_their_batch(spark, data_dir, output):
+    store, written = Store(spark, output, str(data_dir / "sf0.1")), []
+    for size in (20, 2000):
+        batch = store.tables.review_commands.orderBy("cmd_id").limit(size)
+        store.commit("review", reviews.apply_reviews(store.tables, batch, RUN))
+        files = (Path(output, table).rglob("*.parquet") for table in ("requests", "expiry_queue"))
+        written.append(sum(file.stat().st_size for file in chain(*files)))
+
+    whole = (data_dir / "sf0.1" / "requests.parquet").stat().st_size
+    assert 0 < written[0] < whole / 200 < written[1] < whole / 20
+
+
 def test_the_audit_follows_the_tables_but_notifies_once(spark, office, output):
     def in_progress() -> int:
         summary = plans.compliance_audit(spark, office, output)
