@@ -56,27 +56,58 @@ class ByteGru:
     def weights(self) -> list[np.ndarray]:
         return [self.embeddings, self.recurrent, self.output, self.output_bias]
 
-    def _run(self, windows: np.ndarray, trace: list[_Step] | None = None) -> np.ndarray:
+    def _advance(self, inputs: np.ndarray, state: np.ndarray) -> _Step:
+        """One time step: from inputs that begin with the old state, write the new ``state``."""
+        h, sums = self.hidden, self.recurrent @ inputs
+        gates, recalled, candidate = sums[:, : 2 * h], sums[:, 2 * h : 3 * h], sums[:, 3 * h :]
+        _softsign(gates)
+        gates += 1
+        gates *= 0.5
+        candidate += gates[:, h:] * recalled
+        _softsign(candidate)
+        np.subtract(inputs[:, :h], candidate, out=state)
+        state *= gates[:, :h]
+        state += candidate
+        return _Step(gates, recalled, candidate)
+
+    def _run(self, windows: np.ndarray) -> tuple[np.ndarray, list[_Step]]:
         """The input of each step, which begins with the state that the step before left."""
         h, (count, length) = self.hidden, windows.shape
         inputs = np.empty((length + 1, 2, self.recurrent.shape[2], count), self.recurrent.dtype)
         inputs[0, :, :h], inputs[:, :, -1] = 0, 1
         for t, symbols in enumerate(windows.T):
             inputs[t, 0, h:-1] = inputs[length - 1 - t, 1, h:-1] = self.embeddings.take(symbols, 1)
+        return inputs, [self._advance(inputs[t], inputs[t + 1, :, :h]) for t in range(length)]
+
+    def read(
+        self, windows: np.ndarray, sizes: np.ndarray, entering: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's probabilities summed over its ``sizes`` bytes, and its two last states.
+
+        Sizes must rise. The states, as (direction, feature, window), start from ``entering``: the
+        forward one before the first byte, the backward one after the last.
+        """
+        h, (count, length) = self.hidden, windows.shape
+        symbols, leaving = np.ascontiguousarray(windows.T), np.empty_like(entering)
+        inputs = np.ones((2, self.recurrent.shape[2], count), self.recurrent.dtype)
+        votes = np.empty((length, *self.output.shape[:2], count), inputs.dtype)
+        state = inputs[:, :h]
+        state[:] = entering
+        edges = np.searchsorted(sizes, np.arange(length + 2)).tolist()
+        of_size = {size: slice(*edges[size : size + 2]) for size in np.unique(sizes).tolist()}
         for t in range(length):
-            sums = self.recurrent @ inputs[t]
-            gates, recalled, candidate = sums[:, : 2 * h], sums[:, 2 * h : 3 * h], sums[:, 3 * h :]
-            _softsign(gates)
-            gates += 1
-            gates *= 0.5
-            candidate += gates[:, h:] * recalled
-            _softsign(candidate)
-            state = np.subtract(inputs[t, :, :h], candidate, out=inputs[t + 1, :, :h])
-            state *= gates[:, :h]
-            state += candidate
-            if trace is not None:
-                trace.append(_Step(gates, recalled, candidate))
-        return inputs
+            if beginning := of_size.get(length - t):
+                state[1, :, beginning] = entering[1, :, beginning]
+            self.embeddings.take(symbols[t], 1, inputs[0, h:-1], "clip")
+            self.embeddings.take(symbols[-1 - t], 1, inputs[1, h:-1], "clip")
+            self._advance(inputs, state)
+            np.matmul(self.output, state, out=votes[t])
+            if ending := of_size.get(t + 1):
+                leaving[0, :, ending] = state[0, :, ending]
+        leaving[1] = state[1]
+        shares = softmax(votes[:, 0] + votes[::-1, 1] + self.output_bias, axis=1)
+        shares *= np.arange(length)[:, None, None] < sizes
+        return shares.sum(axis=0).T, leaving
 
     def _label(self, inputs: np.ndarray) -> np.ndarray:
         votes = self.output @ inputs[1:, :, : self.hidden]
@@ -84,14 +115,13 @@ class ByteGru:
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """From bytes as (window, position) to probabilities as (position, class, window)."""
-        return self._label(self._run(windows))
+        return self._label(self._run(windows)[0])
 
     def gradients(
         self, windows: np.ndarray, labels: np.ndarray, emphasis: np.ndarray
     ) -> list[np.ndarray]:
         """The gradient of the cross entropy, weighted by ``emphasis`` as (position, window)."""
-        h, trace = self.hidden, []
-        inputs = self._run(windows, trace)
+        h, (inputs, trace) = self.hidden, self._run(windows)
         errors = self._label(inputs)
         errors[:, labels, np.arange(len(labels))] -= 1
         errors *= emphasis[:, None]

@@ -1,39 +1,46 @@
 """Language identification with a bidirectional gated recurrent network over bytes.
 
-The network is trained on a bounded sample. It then labels every byte of every text, in consecutive
-windows that run side by side, and a document gets the mean of its bytes' probabilities.
+The network is trained on windows drawn from the whole texts of a bounded sample. It then reads each
+text from end to end in both directions, and a document gets the mean of its bytes' probabilities.
+
+Numpy needs many sequences side by side, so the stretches of a text are all read at once, each from
+a guess at the states that its neighbours will hand it. Any stretch whose guess proves wrong is read
+again with the states really handed over, until all agree. The result is that of one long reading.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.llm.arrays import bounds_of, flat_bytes, item_sums, owners, ranges, text_portions
 from certkeep.llm.columns import uniform, with_fields
 from certkeep.llm.gru import ByteGru
+from certkeep.llm.learning import drawn_windows
 from certkeep.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 WINDOW = 64
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARS = 4 * WINDOW
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_PER_STEP = 64
+_STRETCH = 2048
+_STRETCHES_AT_ONCE = 512
+_VOTES_AT_ONCE = 1 << 22
+# A state is guessed from this many bytes before it, and counts as right within rounding errors.
+_RUN_UP = 96
+_TOLERANCE = 1e-4
+_TEXT_BYTES_AT_ONCE = 32 << 20
 
 
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased texts in windows padded with spaces, their sizes, and each text's bounds."""
-    data, text_bounds = flat_bytes(pc.utf8_lower(texts))
-    lengths = np.diff(text_bounds)
-    counts = -(-lengths // WINDOW)
-    sizes = np.minimum(np.repeat(lengths, counts) - WINDOW * ranges(0, counts), WINDOW)
-    windows = np.full((len(sizes), WINDOW), ord(" "), np.uint8)
-    windows[np.arange(WINDOW) < sizes[:, None]] = data
-    return windows, sizes, bounds_of(counts)
+def _windows(data: np.ndarray, width: int) -> np.ndarray:
+    """A view of the ``width`` bytes from each position on; spaces follow the last."""
+    return sliding_window_view(np.append(data, np.full(width, ord(" "), np.uint8)), width)
 
 
 @dataclass(frozen=True)
@@ -45,32 +52,70 @@ class LanguageModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the mean probability over all of the text's bytes."""
-        windows, sizes, bounds = _windows(texts)
-        totals = np.zeros((len(windows), len(self.languages)))
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            some = slice(first, first + _WINDOWS_AT_ONCE)
-            by_position = self.network.probabilities(windows[some])
-            by_position *= (np.arange(WINDOW)[:, None, None] < sizes[some]).astype(np.float32)
-            totals[some] = by_position.sum(axis=0).T
-        return item_sums(totals, bounds) / np.maximum(item_sums(sizes, bounds), 1)[:, None]
-
-
-def _training_excerpts(docs: DataFrame, size: int, max_languages: int, seed: int) -> pa.Table:
-    """At most ``size`` short excerpts from anywhere in their texts, as many for each language."""
-    labelled = docs.filter(F.col("lang").isNotNull())
+        data, text_bounds = flat_bytes(pc.utf8_lower(texts))
+        windows, lengths = _windows(data, _STRETCH), np.diff(text_bounds)
+        bounds = bounds_of(-(-lengths // _STRETCH))
+        text = owners(bounds)
+        starts = text_bounds[text] + _STRETCH * ranges(0, np.diff(bounds))
+        sizes = np.minimum(text_bounds[text + 1] - starts, _STRETCH)
+        left = np.flatnonzero(text[1:] == text[:-1])
+        right = left + 1
+
+        entering, leaving = self._blank_states(len(starts)), self._blank_states(len(starts))
+        run_ups = (
+            (right, starts[right] - _RUN_UP, np.full(len(left), _RUN_UP)),
+            (left, starts[right], np.minimum(sizes[right], _RUN_UP)),
+        )
+        for direction, (receivers, *span) in enumerate(run_ups):
+            _, guesses = self._read(windows, *span, self._blank_states(len(left)))
+            entering[receivers, direction] = guesses[:, direction]
+
+        totals, stale = np.zeros((len(starts), len(self.languages))), np.arange(len(starts))
+        while len(stale):
+            stretches = (starts[stale], sizes[stale], entering[stale])
+            totals[stale], leaving[stale] = self._read(windows, *stretches)
+            handed = self._blank_states(len(starts))
+            handed[right, 0], handed[left, 1] = leaving[left, 0], leaving[right, 1]
+            stale = np.flatnonzero((np.abs(handed - entering) > _TOLERANCE).any(axis=(1, 2)))
+            entering[stale] = handed[stale]
+        return item_sums(totals, bounds) / np.maximum(lengths, 1)[:, None]
+
+    def _blank_states(self, count: int) -> np.ndarray:
+        return np.zeros((count, 2, self.network.hidden), np.float32)
+
+    def _read(
+        self, windows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, entering: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The summed probabilities and last states of stretches, read with others of their size."""
+        totals, leaving = np.zeros((len(starts), len(self.languages))), np.empty_like(entering)
+        order = np.argsort(sizes, kind="stable")
+        at_once = min(_STRETCHES_AT_ONCE, 1 + _VOTES_AT_ONCE // (_STRETCH * len(self.languages)))
+        for first in range(0, len(order), at_once):
+            some = order[first : first + at_once]
+            symbols, states = windows[starts[some], : sizes[some[-1]]], entering[some]
+            totals[some], last = self.network.read(symbols, sizes[some], np.moveaxis(states, 0, 2))
+            leaving[some] = np.moveaxis(last, 2, 0)
+        return totals, leaving
+
+
+def _training_windows(
+    docs: DataFrame, size: int, windows: int, max_languages: int, seed: int
+) -> pa.Table:
+    """About that many ``windows`` from at most ``size`` documents, as many for each language."""
+    labelled = docs.select("doc_id", "lang", "text").filter(F.col("lang").isNotNull())
     counts = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
     if len(counts) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
     shares = [F.lit(value) for name, n in counts for value in (name, size / len(counts) / n)]
     share = F.create_map(*shares)[F.col("lang")] if counts else F.lit(0)
     draw = uniform(F.lit(seed), "doc_id")
-    room = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1
-    excerpt = F.substring("text", F.pmod(F.hash("doc_id"), room) + 1, _EXCERPT_CHARS)
+    each = math.ceil(windows / max(sum(min(n, size / len(counts)) for _, n in counts), 1))
+    sample = labelled.filter((draw < share) & F.col("text").rlike(_LETTER))
     return (
-        labelled.filter((draw < share) & F.col("text").rlike(_LETTER))
-        .select(draw.alias("draw"), "lang", excerpt.alias("text"))
+        drawn_windows(sample, each, WINDOW, seed)
+        .select(draw.alias("draw"), "lang", "text")
         .orderBy("draw", "lang", "text")
-        .limit(size)
+        .limit(min(size, sum(n for _, n in counts)) * each)
         .toArrow()
     )
 
@@ -83,18 +128,20 @@ def train_language_model(
     max_languages: int = 500,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text``, using one excerpt each of at most ``sample_size`` documents.
+    """Learn ``lang`` from ``text``, using the whole texts of at most ``sample_size`` documents.
 
     Rows with a null language or without a letter are ignored; if none is left, the model answers
     ``und``. Many languages call for more ``hidden`` units per direction and more ``steps``.
     """
-    excerpts = _training_excerpts(docs, sample_size, max_languages, seed)
-    languages, labels = np.unique(excerpts["lang"].to_numpy(), return_inverse=True)
+    drawn = _training_windows(docs, sample_size, steps * _WINDOWS_PER_STEP, max_languages, seed)
+    languages, labels = np.unique(drawn["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     network = ByteGru(max(len(languages), 1), hidden, embedding=8, random=random)
     if len(languages) > 1:
-        windows, sizes, bounds = _windows(excerpts["text"])
-        network.fit(windows, sizes, labels[owners(bounds)], steps, random)
+        data, bounds = flat_bytes(pc.utf8_lower(drawn["text"]))
+        sizes = np.minimum(np.diff(bounds), WINDOW)
+        starts = bounds[:-1] + random.integers(np.diff(bounds) - sizes + 1)
+        network.fit(_windows(data, WINDOW)[starts], sizes, labels, steps, random, _WINDOWS_PER_STEP)
     return LanguageModel(tuple(languages), network)
 
 
@@ -102,14 +149,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its pooled probability ``score``, replacing columns of those names.
 
     A text that is null or has no letter gets ``und`` and 0. Ties go to the first language by name.
-    Every row is judged on its text alone and stays, repeated or not.
+    Every row is judged on its whole text alone, however long, and stays, repeated or not. An empty
+    table stays empty.
     """
     prepare_workers(docs.sparkSession)
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        shares = np.concatenate([model.probabilities(part) for part in text_portions(texts)])
+        parts = text_portions(texts, _TEXT_BYTES_AT_ONCE)
+        shares = np.concatenate([model.probabilities(part) for part in parts])
         names = pa.array(model.languages).take(shares.argmax(axis=1))
         scores = pa.array(shares.max(axis=1).clip(0, 1))
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])

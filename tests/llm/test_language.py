@@ -1,9 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from certkeep.llm import language
 from certkeep.llm.gru import ByteGru
-from certkeep.llm.language import identify_languages, train_language_model
+from certkeep.llm.language import LanguageModel, identify_languages, train_language_model
+from certkeep.llm.learning import drawn_windows
 from tests.llm.texts import prose
 
 # Made-up languages. The first two have the same letters, and differ only in their order.
@@ -41,6 +44,53 @@ def test_backpropagation_matches_finite_differences():
         assert loss() - before == pytest.approx((gradient * direction).sum(), rel=1e-3)
 
 
+def plain_probabilities(network: ByteGru, text: str) -> np.ndarray:
+    """One byte after the other, through the whole text and back."""
+
+    def squashed(values: np.ndarray) -> np.ndarray:
+        return values / (1 + np.abs(values))
+
+    def votes(direction: int, data: bytes) -> np.ndarray:
+        state, states = np.zeros(network.hidden), []
+        for byte in data:
+            sums = network.recurrent[direction] @ [*state, *network.embeddings[:, byte], 1]
+            update, reset, recalled, fresh = np.split(sums, 4)
+            update, reset = (1 + squashed(update)) / 2, (1 + squashed(reset)) / 2
+            state = update * state + (1 - update) * squashed(fresh + reset * recalled)
+            states.append(state)
+        return np.array(states) @ network.output[direction].T
+
+    data = text.lower().encode()
+    odds = np.exp(votes(0, data) + votes(1, data[::-1])[::-1] + network.output_bias.T)
+    return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("slow_to_forget", [False, True])
+def test_prediction_equals_one_long_reading(model, monkeypatch, slow_to_forget):
+    if slow_to_forget:
+        model = LanguageModel(tuple(NAMES), ByteGru(3, 5, 4, np.random.default_rng(0)))
+        model.network.recurrent[:, :5, -1] = 200
+        monkeypatch.setattr(language, "_STRETCH", 128)
+    mixed = " ".join(prose(n, 300, SYLLABLES[name]) for n, name in enumerate(NAMES))
+    texts = ["X", mixed, "ka" * 1024, "Ak" * 1024 + "ж", prose(1, 30)]
+
+    expected = [plain_probabilities(model.network, text) for text in texts]
+
+    assert np.allclose(model.probabilities(pa.array(texts)), expected, atol=5e-5)
+
+
+def test_training_windows_reach_every_part_of_a_text(documents):
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 700)))
+    drawn = drawn_windows(documents([(1, text)]), 8000, 64, seed=0).collect()
+    assert {row.text for row in drawn} == {text[at : at + 64] for at in range(700 - 63)}
+
+
+def test_a_tie_goes_to_the_first_language(documents):
+    undecided = LanguageModel(("aa", "bb"), ByteGru(2, 3, 2, np.random.default_rng(0)))
+    undecided.network.output[:] = 0
+    assert identify_languages(documents([(1, "word")]), undecided).first()[2:] == ("aa", 0.5)
+
+
 def test_held_out_documents_are_identified(documents, model):
     docs = documents(labelled(range(1000, 1090)), "score string")
     rows = identify_languages(docs.withColumn("truth", docs.score), model).collect()
