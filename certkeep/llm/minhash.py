@@ -52,6 +52,12 @@ class CirculantMinHash:
             np.minimum(lowest, some.min(axis=0), out=lowest)
         return lowest
 
+    def bits(self, shingles: np.ndarray) -> np.ndarray:
+        """One random bit of each coordinate (Li and König, 2010), packed into 64-bit words."""
+        signature = self.signature(shingles).astype(np.uint64)
+        mixed = extend_hash(np.arange(len(signature), dtype=np.uint64), signature)
+        return np.packbits(mixed & np.uint64(1)).view(np.int64)
+
     def band_keys(self, sets: list[np.ndarray]) -> np.ndarray:
         """One key per set and band, equal where two signatures agree in the whole band."""
         signatures = np.array([self.signature(each) for each in sets], np.uint64)

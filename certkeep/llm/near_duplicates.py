@@ -5,12 +5,18 @@ No bucket is expanded into all its pairs, and none is cut short:
 1. Documents with equal shingle sets are represented by one of them.
 2. In each band bucket, every member is verified against one pivot. This joins up most buckets.
 3. Buckets that still span several groups may hide further links. Their documents are matched by
-   their rarest shingles, which misses no link and pairs only documents of different groups.
+   their rarest shingles, which misses no link and pairs only documents of different groups. Where
+   no shingle is rare, as on templated pages, such meetings are dealt into tiles, and a pair leaves
+   its tile only if a longer signature agrees well enough. It must also share a band.
+
+Pairs are verified on their full shingle sets, in tiles of bounded size. A text goes to a tile once,
+however many of its pairs are there.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +30,19 @@ from certkeep.llm.components import connected_components
 from certkeep.llm.minhash import CirculantMinHash, shingle_sets
 from certkeep.llm.staging import self_cleaning, stage
 from certkeep.llm.workers import prepare_workers
-from certkeep.operators.skew import lookup
+from certkeep.operators.skew import lookup, matching
 
 ROWS_PER_BAND = 5
-# The chance that a pair exactly at the threshold shares no bucket; it sets the number of bands.
+# The chance that a pair exactly at the threshold shares no bucket, which sets the number of bands,
+# and likewise the chance that too many of its signature bits differ.
 MISS_CHANCE = 2e-7
 
+_SIGNATURE_WORDS = 16
+_TILE_HOLDERS = 2048
+_TILE_SHINGLES = 1 << 18
+# Verifying a document takes about as long as this many of its shingles do, however short it is.
+_DOCUMENT_COST = 1000
+
 
 @dataclass(frozen=True)
 class _Likeness:
@@ -47,16 +60,16 @@ class _Likeness:
         """Whether sets of these sizes are linked if they have that many shingles in common."""
         return 100 * common >= self.percent * (size + other_size - common)
 
-    def links(self, one: Column | str, other: Column | str) -> Column:
-        def linked(a: np.ndarray, b: np.ndarray) -> bool:
-            return self.allows(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
-
-        @F.arrow_udf("boolean")
-        def verify(ones: pa.Array, others: pa.Array) -> pa.Array:
-            sets = (shingle_sets(texts, self.words) for texts in (ones, others))
-            return pa.array(list(map(linked, *sets)), pa.bool_())
+    def links(self, a: np.ndarray, b: np.ndarray) -> bool:
+        return self.allows(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
 
-        return verify(one, other)
+    def bits_agree(self, one: str, other: str) -> Column:
+        """Whether two signatures differ in no more bits than those of a linked pair may."""
+        bits, differs = 64 * _SIGNATURE_WORDS, (1 - self.percent / 100) / 2
+        chances = (math.comb(bits, n) * differs**n * (1 - differs) ** (bits - n) for n in count())
+        most = next(n for n, total in enumerate(accumulate(chances)) if total >= 1 - MISS_CHANCE)
+        words = (f"bit_count({one}[{n}] ^ {other}[{n}])" for n in range(_SIGNATURE_WORDS))
+        return F.expr(" + ".join(words)) <= most
 
 
 def _sketches(texts: DataFrame, likeness: _Likeness, seed: int) -> DataFrame:
@@ -100,15 +113,49 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(F.min(F.struct(-F.col("collisions"), "doc_id")).doc_id.alias("b"))
     )
-    return lookup(members, pivots, ["bucket"]).selectExpr("doc_id AS a", "b").filter("a != b")
+    pairs = lookup(members, pivots, ["bucket"]).filter("doc_id != b")
+    return pairs.selectExpr("doc_id AS a", "b", "b AS family")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, likeness: _Likeness) -> DataFrame:
-    """The pairs whose full shingle sets overlap enough."""
-    rows = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    for end in "ab":
-        rows = rows.join(texts.select("doc_id", "text").toDF(end, f"text_{end}"), end)
-    return rows.filter(likeness.links("text_a", "text_b")).select("a", "b")
+def _verified(
+    pairs: DataFrame, sketches: DataFrame, texts: DataFrame, likeness: _Likeness
+) -> DataFrame:
+    """The pairs whose full shingle sets overlap enough.
+
+    The pairs of one ``family`` have many documents in common. Those are dealt into parts of bounded
+    size, and a tile holds the pairs between two parts.
+    """
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present, sets = None, {}
+        for docs in text_batches(batches, 1 << 22):
+            links, keys = [], docs.select(["tile", "doc_id", "partners"]).to_pydict().values()
+            for tile, doc, partners, own in zip(*keys, shingle_sets(docs["text"], likeness.words)):
+                if tile != present:
+                    present, sets = tile, {}
+                sets[doc] = own
+                links += [(doc, other) for other in partners if likeness.links(own, sets[other])]
+            yield pa.record_batch([*np.array(links, np.int64).reshape(-1, 2).T], ["a", "b"])
+
+    ends = (F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    pairs = stage(pairs.groupBy(*ends).agg(F.min("family").alias("family")))
+    families = (
+        pairs.select("family", F.explode(F.array("a", "b")).alias("doc_id"))
+        .distinct()
+        .join(sketches, "doc_id")
+        .groupBy("family")
+        .agg(F.ceil(F.sum(F.col("size") + _DOCUMENT_COST) / _TILE_SHINGLES).alias("parts"))
+    )
+    parts = [F.pmod(F.xxhash64(end), "parts") for end in "ab"]
+    tile = F.xxhash64("family", F.least(*parts), F.greatest(*parts)).alias("tile")
+    members = (
+        lookup(pairs, families, ["family"])
+        .select(tile, F.expr("stack(2, a, b, b, NULL) AS (doc_id, partner)"))
+        .groupBy("tile", "doc_id")
+        .agg(F.collect_list("partner").alias("partners"))
+    )
+    rows = members.join(texts.select("doc_id", "text"), "doc_id").repartition("tile")
+    return rows.sortWithinPartitions("tile", "doc_id").mapInArrow(verify, "a long, b long")
 
 
 def _labelled(rows: DataFrame, components: DataFrame, node: str = "doc_id") -> DataFrame:
@@ -159,7 +206,38 @@ def _rarest_shingles(texts: DataFrame, likeness: _Likeness) -> DataFrame:
     )
 
 
-def _cross_component_pairs(texts: DataFrame, likeness: _Likeness) -> DataFrame:
+def _signature_bits(texts: DataFrame, likeness: _Likeness, seed: int) -> DataFrame:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        minhash = None
+        for docs in text_batches(batches, 1 << 22):
+            minhash = minhash or CirculantMinHash(_SIGNATURE_WORDS, 64, seed)
+            bits = np.concatenate([*map(minhash.bits, shingle_sets(docs["text"], likeness.words))])
+            bounds = np.arange(len(docs) + 1) * _SIGNATURE_WORDS
+            yield pa.record_batch({"doc_id": docs["doc_id"], "bits": list_column(bits, bounds)})
+
+    return texts.select("doc_id", "text").mapInArrow(sign, "doc_id long, bits array<long>")
+
+
+def _meetings(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows ``a`` and ``b`` with equal shingles. A common shingle's holders meet in many tiles."""
+    holders = a.selectExpr("shingle", "true AS in_a").union(b.selectExpr("shingle", "false"))
+    parts = (F.ceil(F.count_if(F.expr(side)) / _TILE_HOLDERS) for side in ("in_a", "NOT in_a"))
+    grids = holders.groupBy("shingle").agg(*parts).toDF("shingle", "a_parts", "b_parts")
+    grids = grids.filter("a_parts > 0 AND b_parts > 0")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, grids, ["shingle"], "inner")
+            .withColumn(f"{own}_part", F.expr(f"pmod(xxhash64(doc_id), {own}_parts)"))
+            .withColumn(f"{other}_part", F.expr(f"explode(sequence(0L, {other}_parts - 1))"))
+            .alias(own)
+        )
+
+    tile = ["shingle", "a_part", "b_part"]
+    return dealt(a, "a", "b").join(dealt(b, "b", "a").hint("merge"), tile)
+
+
+def _cross_component_pairs(texts: DataFrame, likeness: _Likeness, seed: int) -> DataFrame:
     """Candidates by prefix and position filtering (Xiao and others, 2008); ``a`` is the smaller.
 
     The documents that hold a shingle are mostly of one component. They are set against the others
@@ -177,27 +255,40 @@ def _cross_component_pairs(texts: DataFrame, likeness: _Likeness) -> DataFrame:
     )
     is_viable = likeness.allows(rest, size, F.col("smallest"))
     rows = stage(lookup(rows, shingles, ["shingle"], "inner").filter(is_viable))
+    signatures = stage(_signature_bits(matching(texts, rows, ["doc_id"]), likeness, seed))
+    rows = rows.join(signatures, "doc_id")
     outside = F.col("component_id") != F.col("main")
 
     def pairs(smaller: Column, larger: Column) -> DataFrame:
-        a, b = rows.filter(as_smaller & smaller).alias("a"), rows.filter(larger).alias("b")
+        met = _meetings(rows.filter(as_smaller & smaller), rows.filter(larger))
         possible = likeness.allows(F.least("a.rest", "b.rest"), F.col("a.size"), F.col("b.size"))
         ordered = F.expr("a.component_id != b.component_id AND a.size <= b.size")
-        return a.join(b, "shingle").filter(ordered & possible).select("a.doc_id", "b.doc_id")
+        alike = likeness.bits_agree("a.bits", "b.bits")
+        return met.filter(ordered & possible & alike).select("a.doc_id", "b.doc_id")
+
+    return pairs(outside, F.lit(True)).union(pairs(~outside, outside)).toDF("a", "b").distinct()
 
-    return pairs(outside, F.lit(True)).union(pairs(~outside, outside)).toDF("a", "b")
+
+def _sharing_a_band(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs that have a bucket in common; the lowest such bucket is their ``family``."""
+    for end in "ab":
+        pairs = pairs.join(sketches.selectExpr(f"doc_id AS {end}", f"buckets AS of_{end}"), end)
+    return pairs.selectExpr("a", "b", "array_min(array_intersect(of_a, of_b)) AS family").dropna()
 
 
 @self_cleaning
-def _components(originals: DataFrame, texts: DataFrame, likeness: _Likeness) -> DataFrame:
+def _components(
+    originals: DataFrame, texts: DataFrame, likeness: _Likeness, seed: int
+) -> DataFrame:
     members = stage(_bucket_members(originals))
     needed = originals.join(members.select("doc_id").distinct(), "doc_id", "semi")
     texts = stage(_first_per_id(texts.join(needed, ["doc_id", "version"], "semi"), "version"))
-    components = connected_components(_verified(_pivot_pairs(members), texts, likeness))
+    components = connected_components(_verified(_pivot_pairs(members), originals, texts, likeness))
     unsettled = stage(texts.join(_unsettled(members, components), "doc_id"))
     if unsettled.isEmpty():
         return components
-    further = _verified(_cross_component_pairs(unsettled, likeness), unsettled, likeness)
+    candidates = stage(_cross_component_pairs(unsettled, likeness, seed))
+    further = _verified(_sharing_a_band(candidates, originals), originals, unsettled, likeness)
     return connected_components(further.union(components))
 
 
@@ -209,8 +300,9 @@ def group_near_duplicates(
 
     Documents are linked if the Jaccard similarity of their word shingles, with A to Z in lower
     case, is ``percent`` or more. A component is named after its lowest id, and that one is kept. A
-    text that is null or has no word is linked with nothing. Of rows that share an id, the text with
-    the lowest hash counts; rows without an id are left out. Other columns are ignored.
+    text that is null or has no word is linked with nothing, and a very long one is taken whole. Of
+    rows that share an id, the text with the lowest hash counts; rows without an id are left out.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 50 <= percent <= 100:
         raise ValueError("shingles need a word at least, and percent must be from 50 to 100")
@@ -221,7 +313,7 @@ def group_near_duplicates(
     sketches = stage(_first_per_id(_sketches(texts, likeness, seed), "version"))
     sets = stage(sketches.filter("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first")))
     originals = stage(sketches.join(sets, F.col("doc_id") == F.col("first"), "semi"))
-    components = _components(originals, texts, likeness)
+    components = _components(originals, texts, likeness, seed)
     groups = _labelled(sets, components, "first")
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(groups, "digest", "left").select(

@@ -73,6 +73,30 @@ def test_links_that_no_pivot_shows_are_still_found(documents, monkeypatch):
     assert sorted(groups.collect()) == brute_force(rows, 5)
 
 
+def test_templated_pages_are_not_all_verified_against_each_other(documents, monkeypatch):
+    """A template of 400 words has 40 slots of three values. Ten pages have a close relative."""
+    chance, template, verified = random.Random(0), prose(0, 400).split(), []
+    fillings = [chance.choices("abc", k=40) for _ in range(590)]
+    fillings += [chance.choices("abc", k=12) + slots[12:] for slots in fillings[:10]]
+    rows = [
+        (n, " ".join(slots[at // 10] if at % 10 == 5 else word for at, word in enumerate(template)))
+        for n, slots in enumerate(fillings)
+    ]
+    verify = near_duplicates._verified
+
+    def counted(pairs, *more):
+        verified.append(pairs.select("a", "b").distinct().count())
+        return verify(pairs, *more)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    monkeypatch.setattr(near_duplicates, "_TILE_HOLDERS", 64)
+    groups = near_duplicates.group_near_duplicates(documents(rows), 4).collect()
+
+    assert sorted(groups) == brute_force(rows, 4) and sum(row.kept for row in groups) <= 590
+    with_pivots, further = verified
+    assert with_pivots < 25 * len(rows) and further < 3 * len(rows)
+
+
 def test_one_row_of_each_group_stays(documents):
     rows = [(3, "same text"), (2, "Same text"), (2, "Same text"), (None, "x"), (4, None), (5, None)]
     docs = documents(rows).withColumns({"kept": F.lit(False), "rank": F.lit(9), "row": F.lit(1)})
