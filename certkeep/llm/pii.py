@@ -167,7 +167,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add ``pii``, the spans of personal data in each text, replacing a column of that name.
 
     A span has a ``kind``, a ``start`` and an exclusive ``stop`` in code points, and says whether it
-    was found ``by_pattern``. Spans come in the order of ``KINDS``, then by start. Those of different
+    was found ``by_pattern``. Spans come in the order of ``KINDS``, then by start. Those of two
     patterns may overlap; the model's overlap no others. Of equally good labellings, the one that
     ends first is taken. Texts of any length are searched whole, and a null or empty one has no
     spans. Every row is judged alone and stays, repeated or not, and an empty table stays empty.

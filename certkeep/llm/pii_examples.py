@@ -8,7 +8,7 @@ In a form, ``#`` is a digit, ``^`` a capital, ``*`` a hexadecimal digit and ``~`
 import re
 from collections.abc import Sequence
 from random import Random
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits, punctuation
 from typing import NamedTuple
 
 from certkeep.llm.pii_patterns import Span
@@ -99,7 +99,7 @@ HARMLESS = (
     Style((r"\w dot \w", r"@\w", r'\w = <#{1,5}|"\w#">', r"\W \W<|,> \W #.#", "^^ ^^-^^ #.#")),
 )
 
-_ALPHABETS = {"#": digits, "^": ascii_uppercase, "*": digits + "abcdef", "~": ascii_letters + digits}
+_ALPHABETS = {"#": digits, "^": ascii_uppercase, "*": hexdigits[:16], "~": ascii_letters + digits}
 _CHOICE = re.compile("<([^<>]*)>")
 _SIGN = re.compile(r"([#^*~])(?:\{(\d+),(\d+)\})?|\\([wW])")
 _CONTEXT_WORDS = 4
