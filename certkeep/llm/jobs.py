@@ -33,9 +33,20 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder).select("doc_id", digest.alias("fingerprint"))
 
 
-def repeated_passages(spark: SparkSession, folder: str, min_bytes: int = 400) -> DataFrame:
-    """Report how much of each document also occurs elsewhere, with a digest of what is left."""
-    docs = passages.split_repeats(_table(spark, folder).select("doc_id", "text"), min_bytes)
+def repeated_passages(
+    spark: SparkSession,
+    folder: str,
+    min_bytes: int = 400,
+    trim_from: int = passages.SHORT_PASSAGE_BYTES,
+) -> DataFrame:
+    """Report how much of each document also occurs elsewhere, with a digest of what is left.
+
+    Those figures count repeats of ``min_bytes`` or more. Fifty words are often shorter than that,
+    so the cleaned ``text`` that follows them has lost every repeat from ``trim_from`` bytes on,
+    ``n_removed_from_text`` bytes in all.
+    """
+    docs = _table(spark, folder).select("doc_id", "text")
+    docs = passages.split_repeats(docs, min_bytes, trim_from=min(trim_from, min_bytes))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select(
         "doc_id",
@@ -43,6 +54,8 @@ def repeated_passages(spark: SparkSession, folder: str, min_bytes: int = 400) ->
         (size - F.octet_length("kept")).alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("trimmed").alias("text"),
+        (size - F.octet_length("trimmed")).alias("n_removed_from_text"),
     )
 
 
@@ -62,10 +75,14 @@ def quality_scores(spark: SparkSession, folder: str, folds: int = 5) -> DataFram
 
 
 def packed_pieces(
-    spark: SparkSession, folder: str, tokenizer_file: str | None = None, capacity: int = 2048
+    spark: SparkSession,
+    folder: str,
+    tokenizer_file: str | None = None,
+    capacity: int = 2048,
+    effort: int | None = packing.DEFAULT_EFFORT,
 ) -> DataFrame:
     """Pack the documents into training sequences; list each piece with a checksum of its ids."""
-    pieces = packing.pack_documents(_table(spark, folder), tokenizer_file, capacity)
+    pieces = packing.pack_documents(_table(spark, folder), tokenizer_file, capacity, effort=effort)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 

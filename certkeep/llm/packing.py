@@ -6,12 +6,14 @@ dealt into new pools across tasks and packed once more.
 """
 
 import os
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from certkeep.llm.arrays import bounds_of, list_column, owners, pack, ranges, text_batches, unpack
@@ -21,6 +23,7 @@ from certkeep.llm.tokens import ColumnTokenizer
 from certkeep.llm.workers import prepare_workers
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_EFFORT = 20
 
 _PIECE = ("doc_id", "piece", "start", "length", "ids")
 _PLACED = (
@@ -28,9 +31,10 @@ _PLACED = (
     " sequence_id long, offset long, full boolean"
 )
 _TEXT_BYTES_AT_ONCE = 48 << 20
-_EFFORT_PER_PIECE = 20
 _SEQUENCE_BITS = 32
 
+_Placer = Callable[[pa.Table, int], pa.Table]
+
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.Table:
     """Documents as pieces of ``capacity`` tokens, after a first piece with the remainder."""
@@ -44,10 +48,11 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int)
     return pa.table(columns, _PIECE)
 
 
-def _place(pieces: pa.Table, capacity: int, first_sequence: int) -> pa.Table:
+def _place(pieces: pa.Table, first_sequence: int, capacity: int, effort: int | None) -> pa.Table:
     """Give each piece of a pool its sequence and its offset there."""
     lengths = pieces["length"].to_numpy()
-    bins = complete_bins(lengths.tolist(), capacity, 10_000 + _EFFORT_PER_PIECE * len(lengths))
+    steps = sys.maxsize if effort is None else effort * (500 + len(lengths))
+    bins = complete_bins(lengths.tolist(), capacity, steps)
     slots, bounds = np.concatenate(bins), bounds_of([len(each) for each in bins])
     sequence, filled = owners(bounds), bounds_of(slots)
     slot = np.empty(len(lengths), np.int64)
@@ -74,7 +79,7 @@ def _pools(parts: Iterator[pa.Table], tokens: int) -> Iterator[pa.Table]:
 
 
 def _pack_within_tasks(
-    docs: DataFrame, definition: str, capacity: int, end_id: int, pool_tokens: int
+    docs: DataFrame, definition: str, capacity: int, end_id: int, pool_tokens: int, place: _Placer
 ) -> DataFrame:
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         tokenizer = None
@@ -91,17 +96,17 @@ def _pack_within_tasks(
         used = 0
         for pool in _pools(tokenized(batches), pool_tokens):
             first = (pool["task"][0].as_py() << _SEQUENCE_BITS) + used
-            yield from _place(pool, capacity, first).to_batches(max_chunksize=1024)
+            yield from place(pool, first).to_batches(max_chunksize=1024)
             used += len(pool)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("task"))
     return rows.mapInArrow(pack_task, _PLACED)
 
 
-def _pack_across_tasks(pieces: DataFrame, pools: int, first_pool: int, capacity: int) -> DataFrame:
+def _pack_across_tasks(pieces: DataFrame, pools: int, first_pool: int, place: _Placer) -> DataFrame:
     def pack_pool(pool: pa.Table) -> pa.Table:
         in_order = pool.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
-        return _place(in_order, capacity, pool["pool"][0].as_py() << _SEQUENCE_BITS)
+        return place(in_order, pool["pool"][0].as_py() << _SEQUENCE_BITS)
 
     pool = first_pool + F.pmod(F.xxhash64("sequence_id"), F.lit(pools))
     return pieces.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, _PLACED)
@@ -113,6 +118,7 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 0,
     pool_tokens: int = 1 << 23,
+    effort: int | None = DEFAULT_EFFORT,
 ) -> DataFrame:
     """Place every document, followed by ``end_id``, in sequences of at most ``capacity`` tokens.
 
@@ -126,23 +132,38 @@ def pack_documents(
     ``token_ids`` turns them into an array.
 
     ``tokenizer_file`` is read where this is called, and defaults to ``DEFAULT_TOKENIZER`` in the
-    folder ``$TOKENIZER_DIR``. ``pool_tokens`` bounds a task's memory.
+    folder ``$TOKENIZER_DIR``. ``pool_tokens`` bounds a task's memory. The search in a pool takes
+    about ``effort`` steps per piece and then keeps its best packing; with None it goes on until it
+    has proved one to be the best, which can take exponentially long.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_text("utf-8")
     prepare_workers(docs.sparkSession)
-    placed = stage(_pack_within_tasks(docs, definition, capacity, end_id, pool_tokens))
+    place = partial(_place, capacity=capacity, effort=effort)
+    placed = stage(_pack_within_tasks(docs, definition, capacity, end_id, pool_tokens, place))
     loose_tokens, last_sequence = placed.agg(
         F.sum(F.when(~F.col("full"), F.col("length"))), F.max("sequence_id")
     ).first()
     pools = 1 + (loose_tokens or 0) // pool_tokens
     first_pool = 1 + ((last_sequence or 0) >> _SEQUENCE_BITS)
-    repacked = _pack_across_tasks(placed.filter("NOT full"), pools, first_pool, capacity)
+    repacked = _pack_across_tasks(placed.filter("NOT full"), pools, first_pool, place)
     return placed.filter("full").unionByName(repacked).drop("full")
 
 
+def shuffle_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
+    """Put packed sequences into a random order, since the search leaves them by size of piece.
+
+    They get new ids in that order; the hash maps different 64-bit ids to different ones. ``copy``
+    tells apart, from 0, the equal pieces of a document that was packed more than once.
+    """
+    shuffled = pieces.withColumn("sequence_id", F.xxhash64(F.lit(seed), "sequence_id"))
+    copies = Window.partitionBy("doc_id", "piece").orderBy("sequence_id", "offset")
+    numbered = shuffled.withColumn("copy", F.row_number().over(copies) - 1)
+    return numbered.orderBy("sequence_id", "offset")
+
+
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per ``sequence_id``, with its ``ids``, and the ``doc_ids`` and ``offsets`` inside."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

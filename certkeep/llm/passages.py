@@ -1,9 +1,10 @@
 """Finding and removing passages that occur more than once in a corpus.
 
-The suffix index names the sampled suffixes that match another. Their contexts then decide exactly
-which windows repeat:
+The scans of the suffix index give each sampled suffix the length over which it matches the others
+of its run. Long matches are repeats, which settles copies and the inside of every shared passage.
+A run that matches only in its prefix, as at the ends of a passage, is looked into further:
 
-- Equal contexts repeat as a whole. This settles copies and the inside of every shared passage.
+- Equal contexts repeat as a whole.
 - Differing contexts of one prefix are fetched from the texts and compared window by window.
 - A prefix with many differing contexts is compared in parts, which then exchange their distinct
   windows, so that no task sees more than a bounded share of it.
@@ -12,7 +13,6 @@ Contexts and windows are compared by 64-bit hashes, and only with those of the s
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,11 @@ from certkeep.llm.columns import restored, set_aside
 from certkeep.llm.staging import self_cleaning, shuffle_partitions, stage
 from certkeep.llm.suffix_index import SuffixIndex, sample_suffixes
 from certkeep.llm.workers import prepare_workers
+from certkeep.operators.selection import union_all
+from certkeep.operators.skew import lookup
+
+# Fifty short words.
+SHORT_PASSAGE_BYTES = 256
 
 _KEY = ["doc", "version"]
 _SPAN = [*_KEY, "start", "stop"]
@@ -61,8 +66,9 @@ def _matched_suffixes(texts: DataFrame, min_bytes: int, batches: int) -> DataFra
     index = SuffixIndex(shuffle_partitions(texts.sparkSession))
     batch = F.pmod(F.hash(*_KEY), F.lit(batches))
     matches = [index.add(suffixes.filter(batch == i)) for i in range(batches)]
-    prefixes = reduce(DataFrame.unionByName, matches).select("prefix")
-    matched = suffixes.join(stage(prefixes).hint("shuffle_hash"), "prefix", "semi")
+    lengths = stage(union_all(each.select("prefix", "length") for each in matches))
+    shortest = lengths.groupBy("prefix").agg(F.min("length").alias("length"))
+    matched = lookup(suffixes, shortest.hint("shuffle_hash"), ["prefix"], "inner")
     return matched.withColumn("seed", F.xxhash64("prefix")).drop("prefix")
 
 
@@ -184,27 +190,46 @@ def _joined_spans(spans: DataFrame) -> DataFrame:
 def _repeats(texts: DataFrame, min_bytes: int, batches: int, part_size: int) -> DataFrame:
     matched = _matched_suffixes(texts, min_bytes, batches)
     one_place = (F.first(name).alias(name) for name in (*_KEY, "start", "size"))
+    long, short = (matched.filter(f"length {test} {min_bytes}") for test in (">=", "<"))
     contexts = stage(
-        matched.groupBy("seed", "context").agg(F.sum("count").alias("count"), *one_place)
+        short.groupBy("seed", "context").agg(F.sum("count").alias("count"), *one_place)
     )
-    whole = matched.join(contexts.filter("count > 1"), ["seed", "context"], "semi").select(_SPAN)
-    return _joined_spans(whole.unionByName(_partly_repeated(contexts, texts, min_bytes, part_size)))
+    equal = short.join(contexts.filter("count > 1"), ["seed", "context"], "semi")
+    partly = _partly_repeated(contexts, texts, min_bytes, part_size)
+    return _joined_spans(union_all(spans.select(_SPAN) for spans in (long, equal, partly)))
+
+
+@self_cleaning
+def _nested_repeats(texts: DataFrame, shorter: int, longer: int, *settings: int) -> DataFrame:
+    """The repeats of two lengths. Only a text with a long span of the one can have the other."""
+    short = _repeats(texts, shorter, *settings).withColumnRenamed("repeats", "short_repeats")
+    suspects = short.filter(F.exists("short_repeats", lambda one: one.stop - one.start >= longer))
+    suspected = stage(texts.join(suspects.hint("shuffle_hash"), _KEY, "semi"))
+    return short.join(_repeats(suspected, longer, *settings).hint("shuffle_hash"), _KEY, "left")
 
 
-def _with_repeats(docs: DataFrame, min_bytes: int, batches: int, part_size: int) -> DataFrame:
-    """Each input row, set aside, next to its ``repeats``."""
+def _with_repeats(
+    docs: DataFrame, min_bytes: int, batches: int, part_size: int, trim_from: int | None = None
+) -> DataFrame:
+    """Each input row, set aside, next to its ``repeats`` and any ``short_repeats``."""
     if min(min_bytes, batches, part_size) < 1:
         raise ValueError("min_bytes, batches and part_size must be at least 1")
+    if trim_from is not None and not 1 <= trim_from <= min_bytes:
+        raise ValueError("trim_from must be from 1 to min_bytes")
     prepare_workers(docs.sparkSession)
-    found = _repeats(docs.select(*_keys(), "text"), min_bytes, batches, part_size)
+    texts = docs.select(*_keys(), "text")
+    if trim_from is None:
+        found = _repeats(texts, min_bytes, batches, part_size)
+    else:
+        found = _nested_repeats(texts, trim_from, min_bytes, batches, part_size)
     # Spans compress too well to be broadcast by their file size, and texts need no sorting.
     rows = docs.select(*set_aside(docs), *_keys()).join(found.hint("shuffle_hash"), _KEY, "left")
     return rows.withColumn("repeats", F.coalesce("repeats", F.array()))
 
 
-def _remainder(whole_characters: bool) -> Column:
-    def between(text: bytes, spans: list[dict]) -> bytes:
-        edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
+def _remainder(whole_characters: bool, spans: str = "repeats") -> Column:
+    def between(text: bytes, cuts: list[dict]) -> bytes:
+        edges = [0, *(edge for span in cuts for edge in span.values()), len(text)]
         pieces = [text[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
         if whole_characters:
             pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
@@ -217,25 +242,36 @@ def _remainder(whole_characters: bool) -> Column:
 
     # Marked so that the optimizer does not run it a second time for a filter on its result.
     cut = remainder.asNondeterministic()
-    text, has_repeats = F.col("own_text").cast("binary"), F.size("repeats") > 0
+    text, has_repeats = F.col("own_text").cast("binary"), F.size(spans) > 0
     untouched = F.coalesce(text, F.lit(b""))
-    return F.when(has_repeats, cut(F.when(has_repeats, text), "repeats")).otherwise(untouched)
+    return F.when(has_repeats, cut(F.when(has_repeats, text), spans)).otherwise(untouched)
 
 
 def split_repeats(
-    docs: DataFrame, min_bytes: int = 400, batches: int = 4, part_size: int = _CONTEXTS_PER_PART
+    docs: DataFrame,
+    min_bytes: int = 400,
+    batches: int = 4,
+    part_size: int = _CONTEXTS_PER_PART,
+    trim_from: int | None = None,
 ) -> DataFrame:
     """Add ``repeats``, the text's maximal repeated byte spans, and its other bytes as ``kept``.
 
     A byte is repeated if a string of ``min_bytes`` bytes covers it that also starts anywhere else,
     in any document. No occurrence is spared, so there are no ties, and repeated rows are repeats of
-    each other whatever their ids. A null text is empty. All rows and columns stay, except columns
-    with the two names. The result does not depend on the number of ``batches`` that are indexed one
-    after another, nor on ``part_size``, the contexts of one prefix that a task compares at once.
+    each other whatever their ids. A null text is empty, and a very long one is taken whole. All
+    rows and columns stay, except columns with the added names, so an empty table stays empty. The
+    result does not depend on the number of ``batches`` that are indexed one after another, nor on
+    ``part_size``, the contexts of one prefix that a task compares at once.
+
+    With ``trim_from``, also adds ``trimmed``: the text that ``remove_repeats`` leaves at that
+    shorter length, or the empty one.
     """
-    rows = _with_repeats(docs, min_bytes, batches, part_size)
-    own = restored(docs, without=("repeats", "kept"))
-    return rows.select(*own, "repeats", _remainder(whole_characters=False).alias("kept"))
+    rows = _with_repeats(docs, min_bytes, batches, part_size, trim_from)
+    added = {"repeats": F.col("repeats"), "kept": _remainder(whole_characters=False)}
+    if trim_from is not None:
+        added["trimmed"] = _remainder(whole_characters=True, spans="short_repeats").cast("string")
+    own = restored(docs, without=added)
+    return rows.select(*own, *(column.alias(name) for name, column in added.items()))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 4) -> DataFrame:

@@ -6,8 +6,9 @@ alike, so every repeat of that length shows as two sampled suffixes with a commo
 windows that chose a suffix make up its context.
 
 A suffix array is a table sorted by the first ``DEPTH`` bytes, in shards. A run of suffixes that
-agree that far is stored once, with its count, so no passage is frequent enough to swell a shard.
-All arrays are sharded alike: scanning one against another, or merging them, needs no shuffle.
+agree that far is stored once, with its count, one place and the range of its contexts' hashes, so
+no passage is frequent enough to swell a shard. All arrays are sharded alike: scanning one against
+another, or merging them, needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -17,14 +18,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.llm.arrays import eight_bytes, flat_bytes, pack, run_starts, text_batches
 from certkeep.llm.staging import stage_sorted
+from certkeep.operators.selection import union_all
 
 DEPTH = 32
 
+_PLACE = ("doc", "version", "start")
 _SUFFIXES = (
     "prefix binary, count long, context long, doc long, version long, start int, size int, stop int"
 )
@@ -88,10 +91,22 @@ def sample_suffixes(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _runs(*tables: DataFrame) -> DataFrame:
-    """One row per prefix, with its count and the place of one of its contexts."""
-    place = (F.first(name).alias(name) for name in ("doc", "start"))
+    """One row per prefix: its count, its lowest and highest context, and the place of one."""
+    place = (F.first(name).alias(name) for name in (*_PLACE, "size"))
+    contexts = (F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
     rows = reduce(DataFrame.unionByName, tables)
-    return rows.groupBy("prefix").agg(F.sum("count").alias("count"), *place)
+    return rows.groupBy("prefix").agg(F.sum("count").alias("count"), *contexts, *place)
+
+
+def _match_length(contexts_agree: Column) -> Column:
+    return F.when(contexts_agree, F.col("size")).otherwise(F.octet_length("prefix")).alias("length")
+
+
+def _merge_scan(batch: DataFrame, level: DataFrame) -> DataFrame:
+    older = level.select("prefix", F.struct(*_PLACE).alias("older"), "lowest", "highest")
+    met = batch.hint("merge").join(older.toDF("prefix", "older", "low", "high"), "prefix")
+    agree = F.least("lowest", "low") == F.greatest("highest", "high")
+    return met.select("prefix", *_PLACE, _match_length(agree), "older")
 
 
 class Level(NamedTuple):
@@ -117,15 +132,18 @@ class SuffixIndex:
         return list(levels)
 
     def add(self, suffixes: DataFrame) -> DataFrame:
-        """Index a batch, and return its matches.
+        """Index a batch, and return its matches with each older level and with itself.
 
-        These are the runs of older levels whose prefix the batch has too, and the batch's own runs
-        of several suffixes.
+        A match has a place in the batch, one in the level as ``older``, and the ``length`` over
+        which all suffixes of the two runs agree. That is their whole context, and so a long match,
+        or else only the prefix, from which single pairs of them may still agree for long enough.
         """
-        array = self._sorted(_runs(suffixes))
-        scans = [level.array.join(array.hint("merge"), "prefix", "semi") for level in self.levels()]
+        bounds = dict.fromkeys(("lowest", "highest"), F.col("context"))
+        array = self._sorted(_runs(suffixes.withColumns(bounds)))
+        scans = [_merge_scan(array, level.array) for level in self.levels()]
         self._levels.append(Level(1, array))
-        return reduce(DataFrame.unionByName, scans, array.filter("count > 1"))
+        length = _match_length(F.col("lowest") == F.col("highest"))
+        return union_all([array.filter("count > 1").select("prefix", *_PLACE, length), *scans])
 
     def _sorted(self, runs: DataFrame) -> DataFrame:
         return stage_sorted(runs, "prefix", self._shards)

@@ -32,6 +32,9 @@ def assert_exact(docs, size: int, **options) -> None:
     assert len(rows) == docs.count()
     for row in rows:
         assert (list(map(tuple, row.repeats)), row.kept) == expected[row.text]
+    if options.get("trim_from"):
+        expected = brute_force([row.text for row in rows], options["trim_from"])
+        assert all(row.trimmed.encode() == expected[row.text][1] for row in rows)
 
 
 def test_long_repeats_of_every_kind(documents):
@@ -57,12 +60,13 @@ def test_long_repeats_of_every_kind(documents):
     assert_exact(documents(rows).withColumns(clashing), 400, part_size=4)
 
 
-@pytest.mark.parametrize("size, batches, part_size", [(7, 1, 1000), (14, 5, 20)])
-def test_dense_chance_repeats(documents, size, batches, part_size):
+@pytest.mark.parametrize("size, batches, part_size, trim", [(7, 1, 1000, 5), (14, 5, 20, None)])
+def test_dense_chance_repeats(documents, size, batches, part_size, trim):
     chance = random.Random(size)
     letters = "ab" if size > 10 else "abcd"
     texts = ("".join(chance.choices(letters, k=chance.randrange(90))) for _ in range(60))
-    assert_exact(documents(enumerate(texts)), size, batches=batches, part_size=part_size)
+    docs = documents(enumerate([*texts, None]))
+    assert_exact(docs, size, batches=batches, part_size=part_size, trim_from=trim)
 
 
 def test_removal_keeps_characters_whole_and_drops_emptied_rows(documents):
@@ -85,7 +89,7 @@ def test_levels_merge_like_a_binary_counter_and_show_earlier_places(documents):
     matches, shapes = [], []
     for batch in range(len(texts)):
         matched = index.add(suffixes.filter(f"doc = {batch}"))
-        matches.append(sorted(row.doc for row in matched.collect()))
+        matches.append([(row.older.doc, row.length) for row in matched.collect()])
         shapes.append([level.batches for level in index.levels()])
-    assert matches == [[], [], [0], [], [3], [1]]
+    assert matches == [[], [], [(0, 8)], [], [(3, 8)], [(1, 8)]]
     assert shapes == [[1], [2], [2, 1], [4], [4, 1], [4, 2]]
