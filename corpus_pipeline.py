@@ -15,9 +15,6 @@ from certkeep.llm import mixing, near_duplicates, packing, passages, quality
 from certkeep.llm.staging import self_cleaning, stage
 from certkeep.sources.tables import table_path
 
-# Fifty short words.
-MIN_PASSAGE_BYTES = 256
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the folder's labels, rejects."""
@@ -32,7 +29,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long repeated passages, recount ``n_chars`` and drop documents with nothing left."""
-    trimmed = passages.remove_repeats(docs, MIN_PASSAGE_BYTES)
+    trimmed = passages.remove_repeats(docs, passages.SHORT_PASSAGE_BYTES)
     return trimmed.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -46,8 +43,11 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and place each piece with its token ids in a sequence of 2,048 tokens."""
-    return packing.pack_documents(docs)
+    """Tokenize, and place each piece with its token ids in a sequence of 2,048 tokens.
+
+    Sequences come in a random order, and ``copy`` tells the copies of a document apart.
+    """
+    return packing.shuffle_sequences(packing.pack_documents(docs))
 
 
 STAGES = [
