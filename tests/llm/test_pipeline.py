@@ -1,5 +1,7 @@
 """The pipeline on a made-up corpus in which every stage has something to do."""
 
+from itertools import pairwise
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,8 +9,11 @@ import pytest
 import corpus_pipeline
 from tests.llm.texts import prose
 
+# Further columns, named like those that the five operators use or add.
+CLASHING = ("score", "predicted", "kept", "version", "rank", "repeats", "rate", "ids", "task")
 DOCUMENTS = pa.schema(
     {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+    | dict.fromkeys(CLASHING, "string")
 )
 LABELS = pa.schema({"doc_id": "int64", "quality": "int32"})
 PASSAGE = prose(999, 70)
@@ -16,6 +21,7 @@ PASSAGE = prose(999, 70)
 
 def write_corpus(folder, texts: dict[int, str | None], labels: dict[int, int]) -> str:
     rows = [{"doc_id": i, "text": t, "source": "web" if i % 9 else None} for i, t in texts.items()]
+    rows = [row | dict.fromkeys(CLASHING, "mine") for row in rows]
     pq.write_table(pa.Table.from_pylist(rows + rows[:1], DOCUMENTS), folder / "documents.parquet")
     pq.write_table(pa.table([[*labels], [*labels.values()]], LABELS), folder / "labels.parquet")
     return str(folder)
@@ -44,7 +50,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, inputs_see
     junk = {100 + i: clean[i].upper().replace(" ", "!! ") for i in range(40)}
     copies = {200: clean[1], 201: clean[2] + " ka"}
     sharing = {300 + i: f"{prose(300 + i, 120)} {i}{PASSAGE}" for i in range(2)}
-    good = clean | copies | sharing | {400: None, 401: ""}
+    very_long = {500 + i: prose(500 + i, 60_000) for i in range(3)}
+    good = clean | copies | sharing | {400: None, 401: ""} | very_long
     labels = {i: int(i in good) for i in good | junk if i % 4 != 3}
 
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, good | junk, labels)).collect()
@@ -57,7 +64,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, inputs_see
         assert row.text == (good[row.doc_id] and good[row.doc_id].removesuffix(PASSAGE))
         assert row.n_chars == (None if row.text is None else len(row.text))
     assert set(mixed) < set(trimmed) and len(mixed) > len(set(mixed))
+    assert very_long.keys() & {row.doc_id for row in mixed}
     assert sorted(p.doc_id for p in pieces if p.piece == 0) == sorted(row.doc_id for row in mixed)
+    assert len({(p.doc_id, p.copy, p.piece) for p in pieces}) == len(pieces)
+    assert pieces == sorted(pieces, key=lambda p: (p.sequence_id, p.offset))
+    leading = [p.length for p in pieces if p.offset == 0]
+    assert sum(a < b for a, b in pairwise(leading)) > len(set(leading)) / 4
+    assert all(row[name] == "mine" for row in mixed for name in CLASHING)
 
 
 def test_empty_tables(spark, tmp_path):
