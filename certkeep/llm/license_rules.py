@@ -1,9 +1,10 @@
-"""The sentences and rules by which licence notices are recognized.
+"""The sentences and rules by which licences are recognized.
 
-Patterns match normalized sentences: lower case, with every run of other characters than letters
-and digits turned into one space, "licence" spelled "license", and a space at both ends.
+Sentences are compared in normalized form: lower case, "licence" spelled "license", and words,
+colons and copyright signs with one space around each. Everything else is dropped.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 # From the most to the least restrictive; a document's category is that of its strictest licence.
@@ -21,13 +22,24 @@ UNKNOWN = "unknown"
 
 
 class Rule(NamedTuple):
-    """A licence applies where these sentences follow each other; ``NAME?`` may be left out."""
+    """A licence applies where these legal sentences follow each other.
+
+    ``NAME?`` may be left out, and other sentences may come before ``...NAME``.
+    """
 
     license: str
     category: str
     sentences: str
 
 
+class Name(NamedTuple):
+    """The pattern of what a licence is called. A sentence that grants it is named after it."""
+
+    license: str
+    category: str
+    pattern: str
+
+
 # A sentence in which no word begins like one of these is ordinary prose.
 LEGAL_WORDS = (
     "licen[cs] copyright © rights permission redistribut warrant public.domain liable endorse"
@@ -35,90 +47,153 @@ LEGAL_WORDS = (
     " mit(?<=under.mit) mit(?<=under.the.mit) isc\\b"
 ).split()
 
-# A sentence that denies a licence is given this name and no other.
-DENIAL = r" (?:not|never|no longer) (?:\w+ ){0,2}(?:licensed|released|distributed|available) under "
-
-_GRANT = r"(?:under|license|identifier|terms of|governed by|covered by|subject to) (?:\w+ ){0,6}"
-_CC = r" (?:cc by|creative commons (?:by|attribution)) "
-_NC, _ND, _SA = "(?:nc|non ?commercial) ", r"(?:nd|no ?deriv\w*) ", "(?:sa|share ?alike) "
-_GPL = r" (?:(?<!lesser )(?<!library )(?<!affero )general public license|gpl)"
-_VERSION = r"(?: ?v?| (?:\w+ ){1,12}version | version )"
-
-# The standard wording of notices, and of the clauses of short licence texts.
-SENTENCES = {
-    "MIT_GRANT": " permission is hereby granted free of charge to any person obtaining a copy ",
-    "KEEP_NOTICE": " copyright notice and this permission notice shall be included ",
-    "ISC_GRANT": " permission to use copy modify and (?:or )?distribute this software for any ",
-    "BSD_GRANT": " redistribution and use in source and binary forms ",
-    "BSD_SOURCE": " redistributions of source code must retain ",
-    "BSD_BINARY": " redistributions in binary form must reproduce ",
-    "BSD_ADVERT": " all advertising materials mentioning features ",
-    "BSD_ENDORSE": " be used to endorse or promote products ",
-    "UNENCUMBERED": " free and unencumbered software released into the public domain ",
-    "APACHE_2": r" apache (?:software )?(?:license )?(?:version |v ?)?2 ",
-    "MIT": rf" {_GRANT}mit | mit license ",
-    "ISC": rf" {_GRANT}isc | isc license ",
-    "BSD_3": " (?:bsd 3 clause|3 clause bsd|new bsd license) ",
-    "BSD_2": " (?:bsd 2 clause|2 clause bsd|simplified bsd license) ",
-    "MPL_2": r" (?:mozilla public license|mpl) (?:version |v ?)?2 ",
-    "EPL": r" eclipse public license | epl [12] ",
-    "AGPL": r" affero general public license | agpl(?:v3)? ",
-    "LGPL": r" (?:lesser|library) general public license | lgpl(?:v\d)? ",
-    "GPL_3": rf"{_GPL}{_VERSION}3 ",
-    "GPL_2": rf"{_GPL}{_VERSION}2 ",
-    "GPL": rf"{_GPL}(?:v\d)? ",
-    "OR_LATER": r" any later version | \d or later ",
-    "CC_BY_NC_SA": f"{_CC}{_NC}{_SA}",
-    "CC_BY_NC_ND": f"{_CC}{_NC}{_ND}",
-    "CC_BY_NC": f"{_CC}{_NC}(?!{_SA}|{_ND})",
-    "CC_BY_SA": f"{_CC}{_SA}",
-    "CC_BY_ND": f"{_CC}{_ND}",
-    "CC_BY": f"{_CC}(?!{_NC}|{_SA}|{_ND})",
-    "CC_VERSION_4": rf"{_CC}(?:\w+ ){{0,4}}4 0 ",
-    "CC0": " cc0 | creative commons zero ",
-    "PUBLIC_DOMAIN": " (?:is in|placed in|released into|dedicated to) the public domain ",
-    "COPYRIGHT": r" (?:copyright|©) (?:c |© )?(?:19|20)\d\d ",
-    "RIGHTS_RESERVED": " all rights reserved ",
-    "NO_WARRANTY": r" provided (?:\w+ ){0,8}as is | without (?:any )?warrant",
+# Sentences of the published licence texts. "..." stands for wording that varies or goes on.
+CLAUSES = {
+    "GPL_1_TITLE": "GNU General Public License Version 1, February 1989",
+    "GPL_2_TITLE": "GNU General Public License Version 2, June 1991",
+    "GPL_3_TITLE": "GNU General Public License Version 3, 29 June 2007",
+    "AGPL_3_TITLE": "GNU Affero General Public License Version 3, 19 November 2007",
+    "LGPL_2_TITLE": "GNU Library General Public License Version 2, June 1991",
+    "LGPL_2_1_TITLE": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL_3_TITLE": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "GFDL_1_2_TITLE": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL_1_3_TITLE": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GNU_VERBATIM": "Everyone is permitted to copy and distribute verbatim copies of this license"
+    " document, but changing it is not allowed.",
+    "GNU_NO_WARRANTY": "There is no warranty for the ... to the extent permitted by applicable law",
+    "GNU_EMPLOYER": "You should also get your employer (if you work as a programmer) or ... to sign"
+    ' a "copyright disclaimer" for the ..., if necessary.',
+    "GNU_HOPE": "This ... is distributed in the hope that it will be useful, but without any"
+    " warranty ...",
+    "LGPL_3_BASIS": "This version of the GNU Lesser General Public License incorporates the terms"
+    " and conditions of version 3 of the GNU General Public License, ...",
+    "LGPL_3_PROXY": "If the Library as you received it specifies that a proxy can decide ...",
+    "GFDL_PURPOSE": "The purpose of this License is to make a manual, textbook, or other ...",
+    "GFDL_EXAMPLES": "If your document contains nontrivial examples of program code, ...",
+    "APACHE_TITLE": "Apache License Version 2.0, January 2004 ...",
+    "APACHE_TERMS": '"License" shall mean the terms and conditions for use, reproduction, and'
+    " distribution as defined by Sections 1 through 9 of this document.",
+    "APACHE_FEE": "While redistributing the Work or Derivative Works thereof, You may choose to"
+    " offer, and charge a fee for, ...",
+    "APACHE_SEE": "See the License for the specific language governing permissions and limitations"
+    " under the License.",
+    "MPL_DOCUMENT": '"License" means this document.',
+    "MPL_1_CHOICE": "If you do not delete the provisions above, a recipient may use your version of"
+    " this file under either the MPL or ...",
+    "MPL_2_INCOMPATIBLE": 'This Source Code Form is "Incompatible With Secondary Licenses", ...',
+    "ARTISTIC_INTENT": "The intent of this document is to state the conditions under which a"
+    " Package may be copied, ...",
+    "ARTISTIC_PACKAGE": '"Package" refers to the collection of files distributed by the Copyright'
+    " Holder, ...",
+    "CC_NO_LAW_FIRM": "Creative Commons Corporation ... is not a law firm and does not provide ...",
+    "CC0_NO_PARTY": "Affirmer understands and acknowledges that Creative Commons is not a party to"
+    " this document ...",
+    "MIT_GRANT": "Permission is hereby granted, free of charge, to any person obtaining a copy ...",
+    "KEEP_NOTICE": "The above copyright notice and this permission notice ... shall be included in"
+    " all copies ...",
+    "ISC_GRANT": "Permission to use, copy, modify, and ... distribute this software for any purpose"
+    " with or without fee is hereby granted ...",
+    "BSD_GRANT": "Redistribution and use in source and binary forms ... are permitted ...",
+    "BSD_SOURCE": "Redistributions of source code must retain ...",
+    "BSD_BINARY": "Redistributions in binary form must reproduce ...",
+    "BSD_ADVERT": "All advertising materials mentioning features or use of this software must ...",
+    "BSD_ENDORSE": "... be used to endorse or promote products derived from this ...",
+    "UNENCUMBERED": "This is free and unencumbered software released into the public domain.",
+    "UNENCUMBERED_GIFT": "In jurisdictions that recognize copyright laws, the author or authors of"
+    " this software dedicate any and all copyright interest in the software to the public domain.",
+    "NO_WARRANTY": '... is provided ... "as is" ...',
+    "RIGHTS_RESERVED": "All rights reserved.",
 }
 
-_CREATIVE_COMMONS = {
-    "CC-BY-NC-SA": "non_commercial",
-    "CC-BY-NC-ND": "non_commercial",
-    "CC-BY-NC": "non_commercial",
-    "CC-BY-ND": "no_derivatives",
-    "CC-BY-SA": "copyleft",
-    "CC-BY": "permissive",
+# The wording that grants the licence named next, and the words that take such a grant back.
+GRANT = (
+    r"(?:(?:licensed|released|distributed|published|available|provided|offered|shared"
+    r"|redistribute it|modify it)(?: \w+){0,4}? under|(?<=^ )under|covered by|governed by"
+    r"|subject to|license (?:identifier )?:|(?:is|are|placed) in(?= the public domain)"
+    r"|(?:released into|dedicated to)(?= the public domain))"
+)
+DOUBT = r"(?:not|never|no longer|nothing|none|neither|nor|cannot|\w+n t|if|whether|unless)"
+
+_VERSION = r"(?: ?v? ?|(?: \w+){0,12}? version )"
+_LATER = r"(?: \w+){0,8}? (?:or later|any later version)"
+_CC = "(?:cc by|creative commons (?:by|attribution))"
+_CC_TERMS = {
+    "NC": " (?:nc|non ?commercial)",
+    "ND": r" (?:nd|no ?deriv\w*)",
+    "SA": " (?:sa|share ?alike)",
 }
 
-# Earlier rules use up their sentences, so a longer licence comes before one that it contains.
+
+def _numbered(version: str) -> str:
+    return version.replace(".0", "(?: 0)?+").replace(".", " ") + r"(?! \d )"
+
+
+def _gnu(family: str, category: str, name: str, versions: str) -> Iterator[Name]:
+    for version in versions.split():
+        numbered = f"(?:{name}){_VERSION}{_numbered(version)}"
+        yield Name(f"{family}-{version}-or-later", category, numbered + _LATER)
+        yield Name(f"{family}-{version}", category, f"{numbered}(?!{_LATER})")
+    yield Name(family, category, rf"(?:{name})(?!{_VERSION}\d)")
+
+
+def _creative_commons(category: str, *terms: str) -> Iterator[Name]:
+    family, further = "-".join(["CC-BY", *terms]), "|".join(_CC_TERMS.values())
+    name = _CC + "".join(_CC_TERMS[term] for term in terms) + f"(?!(?:{further}) )"
+    yield Name(f"{family}-4.0", category, f"{name} 4 0")
+    yield Name(family, category, rf"{name}(?! 4 0)(?: \d \d)?")
+
+
+# The usual names of licences.
+NAMES = (
+    *_gnu("GPL", "copyleft", "general public license|gpl", "1.0 2.0 3.0"),
+    *_gnu("AGPL", "copyleft", "affero general public license|agpl", "3.0"),
+    *_gnu("LGPL", "weak_copyleft", "(?:lesser|library) general public license|lgpl", "2.0 2.1 3.0"),
+    *_gnu("GFDL", "copyleft", "free documentation license", "1.2 1.3"),
+    Name("MPL-1.1", "weak_copyleft", "(?:mozilla public license|mpl) (?:version |v ?)?1 1"),
+    Name("MPL-2.0", "weak_copyleft", "(?:mozilla public license|mpl) (?:version |v ?)?2(?: 0)?"),
+    Name("EPL", "weak_copyleft", r"(?:eclipse public license|epl)(?: (?:version |v ?)?\d 0)?"),
+    Name("Apache-2.0", "permissive", "apache (?:software )?(?:license )?(?:version |v ?)?2(?: 0)?"),
+    Name("MIT", "permissive", "mit"),
+    Name("ISC", "permissive", "isc"),
+    Name("BSD-3-Clause", "permissive", "bsd 3 clause|3 clause bsd|new bsd"),
+    Name("BSD-2-Clause", "permissive", "bsd 2 clause|2 clause bsd|simplified bsd"),
+    *_creative_commons("non_commercial", "NC", "SA"),
+    *_creative_commons("non_commercial", "NC", "ND"),
+    *_creative_commons("non_commercial", "NC"),
+    *_creative_commons("no_derivatives", "ND"),
+    *_creative_commons("copyleft", "SA"),
+    *_creative_commons("permissive"),
+    Name("CC0-1.0", "public_domain", "(?:cc0|creative commons zero)(?: 1 0)?"),
+    Name("Public-Domain", "public_domain", "public domain"),
+)
+
+_GNU_BODY = "...GNU_VERBATIM ...GNU_NO_WARRANTY? ...GNU_EMPLOYER?"
+_GFDL_BODY = "...GNU_VERBATIM ...GFDL_PURPOSE ...GFDL_EXAMPLES?"
+
+# Earlier rules use up their sentences and all between them. So a whole licence text comes first:
+# the other licences that it names, and the sample notice at its end, grant nothing.
 RULES = (
+    Rule("GPL-1.0", "copyleft", f"GPL_1_TITLE {_GNU_BODY}"),
+    Rule("GPL-2.0", "copyleft", f"GPL_2_TITLE {_GNU_BODY}"),
+    Rule("GPL-3.0", "copyleft", f"GPL_3_TITLE {_GNU_BODY}"),
+    Rule("AGPL-3.0", "copyleft", f"AGPL_3_TITLE {_GNU_BODY}"),
+    Rule("LGPL-2.0", "weak_copyleft", f"LGPL_2_TITLE {_GNU_BODY}"),
+    Rule("LGPL-2.1", "weak_copyleft", f"LGPL_2_1_TITLE {_GNU_BODY}"),
+    Rule("LGPL-3.0", "weak_copyleft", "LGPL_3_TITLE ...LGPL_3_BASIS ...LGPL_3_PROXY?"),
+    Rule("GFDL-1.2", "copyleft", f"GFDL_1_2_TITLE {_GFDL_BODY}"),
+    Rule("GFDL-1.3", "copyleft", f"GFDL_1_3_TITLE {_GFDL_BODY}"),
+    Rule("MPL-2.0", "weak_copyleft", "MPL-2.0 ...MPL_DOCUMENT ...MPL_2_INCOMPATIBLE?"),
+    Rule("MPL-1.1", "weak_copyleft", "MPL-1.1 ...MPL_DOCUMENT ...MPL_1_CHOICE?"),
+    Rule("Apache-2.0", "permissive", "APACHE_TITLE ...APACHE_TERMS ...APACHE_FEE? ...APACHE_SEE?"),
+    Rule("Artistic-1.0", "weak_copyleft", "ARTISTIC_INTENT ARTISTIC_PACKAGE ...NO_WARRANTY?"),
+    Rule("CC0-1.0", "public_domain", "CC0-1.0 CC_NO_LAW_FIRM ...CC0_NO_PARTY?"),
     Rule("BSD-4-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ADVERT BSD_ENDORSE"),
     Rule("BSD-3-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSE"),
     Rule("BSD-2-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY NO_WARRANTY"),
-    Rule("MIT", "permissive", "MIT? COPYRIGHT? MIT_GRANT COPYRIGHT? KEEP_NOTICE NO_WARRANTY"),
-    Rule("ISC", "permissive", "ISC_GRANT COPYRIGHT? NO_WARRANTY"),
-    Rule("Unlicense", "public_domain", "UNENCUMBERED PUBLIC_DOMAIN"),
-    Rule("AGPL-3.0", "copyleft", "AGPL"),
-    Rule("LGPL", "weak_copyleft", "LGPL"),
-    Rule("GPL-3.0-or-later", "copyleft", "GPL_3 GPL OR_LATER NO_WARRANTY? GPL? GPL?"),
-    Rule("GPL-2.0-or-later", "copyleft", "GPL_2 GPL OR_LATER NO_WARRANTY? GPL? GPL?"),
-    Rule("GPL-3.0", "copyleft", "GPL_3 GPL NO_WARRANTY? GPL? GPL?"),
-    Rule("GPL-2.0", "copyleft", "GPL_2 GPL NO_WARRANTY? GPL? GPL?"),
-    Rule("GPL", "copyleft", "GPL"),
-    Rule("MPL-2.0", "weak_copyleft", "MPL_2"),
-    Rule("EPL", "weak_copyleft", "EPL"),
-    Rule("Apache-2.0", "permissive", "APACHE_2"),
-    Rule("MIT", "permissive", "MIT"),
-    Rule("ISC", "permissive", "ISC"),
-    Rule("BSD-3-Clause", "permissive", "BSD_3"),
-    Rule("BSD-2-Clause", "permissive", "BSD_2"),
-    *(
-        Rule(name + version, category, name.replace("-", "_") + sentence)
-        for version, sentence in (("-4.0", " CC_VERSION_4"), ("", ""))
-        for name, category in _CREATIVE_COMMONS.items()
-    ),
-    Rule("CC0-1.0", "public_domain", "CC0 PUBLIC_DOMAIN?"),
-    Rule("Public-Domain", "public_domain", "PUBLIC_DOMAIN"),
+    Rule("MIT", "permissive", "MIT_GRANT KEEP_NOTICE NO_WARRANTY"),
+    Rule("ISC", "permissive", "ISC_GRANT NO_WARRANTY"),
+    Rule("Unlicense", "public_domain", "UNENCUMBERED UNENCUMBERED_GIFT"),
+    *(Rule(name, category, f"{name} GNU_HOPE") for name, category, _ in NAMES if "GPL" in name),
+    *(Rule(name, category, name) for name, category, _ in NAMES),
     Rule("All-Rights-Reserved", RESERVED, "RIGHTS_RESERVED"),
 )

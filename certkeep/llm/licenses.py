@@ -1,72 +1,101 @@
 """Licence scans by sentence rules, in built-in Spark functions and without a shuffle.
 
-A text is cut into sentences. Those with legal wording are normalized and replaced by the names of
-the known sentences that they contain. The sequence of names is then matched against ordered rules.
+A text is cut into sentences. Each one with legal wording is normalized and identified as a whole:
+as a clause of a known licence text, or as a sentence that grants licences by name. Merely naming
+one grants nothing. The sequence of identifiers is then matched against ordered rules.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from certkeep.functions.text import first_match
 from certkeep.llm.license_rules import (
     CATEGORIES,
-    DENIAL,
+    CLAUSES,
+    DOUBT,
+    GRANT,
     LEGAL_WORDS,
+    NAMES,
     RESERVED,
     RULES,
-    SENTENCES,
     UNKNOWN,
+    Name,
     Rule,
 )
 
 # Closing punctuation, except in "v. 2.0", or a line that is empty apart from comment marks.
-_SENTENCE_END = r"(?=[.!?:\n])(?:[.!?](?<![ ,][vV]\.)\s|:[ \t\r]*+\n|\n[ \t\r#*/;-]*+\n)"
+SENTENCE_END = r"(?=[.!?:\n])(?:[.!?](?<![ ,][vV]\.)\s|:[ \t\r]*+\n|\n[ \t\r#*/;-]*+\n)"
 # Looking ahead for a first letter spares most positions the trial of every word.
 _FIRST_LETTERS = "".join(sorted({word[0] for word in LEGAL_WORDS}))
-_LEGAL = f"(?i)(?=[{_FIRST_LETTERS}])(?<![a-z])(?:{'|'.join(LEGAL_WORDS)})"
+LEGAL = f"(?i)(?=[{_FIRST_LETTERS}])(?<![a-z])(?:{'|'.join(LEGAL_WORDS)})"
+DENIAL = rf" {DOUBT} (?:\w+ ){{0,6}}{GRANT} "
+_BEFORE_NAME = "(?:(?:the|a|an|terms|and|conditions|of|either|both|gnu) )*"
+_AFTER_NAME = "(?:(?:license|international|universal|unported|only) )*"
+# No licence text has more legal sentences than this.
+_LONGEST_GAP = 200
+
+
+def clause_pattern(clause: str) -> str:
+    """Matches a normalized sentence that is the clause, perhaps after a heading without a stop."""
+    parts = clause.lower().removeprefix("...").split("...")
+    fixed = ("".join(f"{word} " for word in re.findall(r"[^\W_]+|[:©]", part)) for part in parts)
+    return " " + ".{0,900}?(?<= )".join(fixed) + "$"
+
+
+def grant_pattern(name: Name) -> str:
+    """Matches a normalized sentence that grants a licence, or that is nothing but its name."""
+    named = f"{_BEFORE_NAME}(?:{name.pattern}) "
+    return rf" {GRANT} (?:(?:\w+ ){{1,8}}?(?:or|and) )?{named}|(?:^|:) {named}{_AFTER_NAME}$"
 
 
 def _normalized(sentence: Column) -> Column:
-    words = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), r"[^\p{L}\p{N}©]+", " ")
+    padded = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), "[:©]", " $0 ")
+    words = F.regexp_replace(padded, r"[^\p{L}\p{N}:©]+", " ")
     lowered = F.translate(words, ascii_uppercase, ascii_lowercase)
     return F.replace(lowered, F.lit("licenc"), F.lit("licens"))
 
 
-def sentence_ids(text: Column | str, sentences: Mapping[str, str] = SENTENCES) -> Column:
-    """The names of a text's legal sentences, in order.
+def sentence_ids(
+    text: Column | str, clauses: Mapping[str, str] = CLAUSES, names: Sequence[Name] = NAMES
+) -> Column:
+    """The identifiers of a text's legal sentences, in order.
 
-    A legal sentence that matches no pattern is ``UNKNOWN``, and one that denies a licence is
-    ``DENIAL``. A sentence that matches several patterns gives their names in catalogue order.
+    A sentence is the first clause that it matches. Otherwise it is a ``DENIAL`` if it denies or
+    questions a grant, the licences that it grants, in the order of ``names``, or else ``UNKNOWN``.
     """
 
-    def names(sentence: Column) -> Column:
-        known = F.array_compact(
-            F.array(*(F.when(sentence.rlike(pattern), name) for name, pattern in sentences.items()))
-        )
-        return F.when(sentence.rlike(DENIAL), F.array(F.lit("DENIAL"))).otherwise(known)
+    def identified(sentence: Column) -> Column:
+        is_clause = {key: sentence.rlike(clause_pattern(clause)) for key, clause in clauses.items()}
+        known = first_match(is_clause | {"DENIAL": sentence.rlike(DENIAL)})
+        granted = (F.when(sentence.rlike(grant_pattern(name)), name.license) for name in names)
+        return F.coalesce(known, F.concat_ws(" ", *granted))
 
-    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(_LEGAL))
-    named = F.transform(F.transform(legal, _normalized), names)
-    filled = F.transform(
-        named, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.array(F.lit("UNKNOWN")))
-    )
-    return F.coalesce(F.flatten(filled), F.array())
+    def listed(ids: Column) -> Column:
+        return F.split(F.when(ids != "", ids).otherwise("UNKNOWN"), " ")
+
+    legal = F.filter(F.split(text, SENTENCE_END), lambda sentence: sentence.rlike(LEGAL))
+    named = F.transform(F.transform(F.transform(legal, _normalized), identified), listed)
+    return F.coalesce(F.flatten(named), F.array())
 
 
 def _rule_pattern(rule: Rule) -> str:
-    return "".join(
-        f"(?:<{name[:-1]}>)?" if name.endswith("?") else f"<{name}>"
-        for name in rule.sentences.split()
-    )
+    def step(name: str) -> str:
+        gap = f"(?:<[^>]++>){{0,{_LONGEST_GAP}}}?" if name.startswith("...") else ""
+        return f"(?:{gap}<{re.escape(name.strip('.?'))}>)" + "?" * name.endswith("?")
+
+    return "".join(map(step, rule.sentences.split()))
 
 
 def matching_rules(ids: Column, rules: Sequence[Rule] = RULES) -> Column:
-    """The rules that a sequence of sentence names satisfies, strictest category first."""
+    """The rules that identifiers satisfy: those of several sentences first, then the strictest."""
     ranks = (*CATEGORIES, RESERVED)
     table = [
         F.struct(
+            F.lit(" " not in rule.sentences).alias("is_single_sentence"),
             F.lit(ranks.index(rule.category)).alias("rank"),
             F.lit(rule.license).alias("license"),
             F.lit(rule.category).alias("category"),
@@ -90,25 +119,31 @@ def matching_rules(ids: Column, rules: Sequence[Rule] = RULES) -> Column:
 
 
 def scan_licenses(
-    docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES
+    docs: DataFrame,
+    clauses: Mapping[str, str] = CLAUSES,
+    names: Sequence[Name] = NAMES,
+    rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
-    """Add ``sentence_ids``, all ``licenses`` found, the strictest ``license`` and its ``category``.
+    """Add ``sentence_ids``, all ``licenses``, the best attested ``license`` and the ``category``.
+
+    A rule of several sentences outranks a single one; then the stricter licence comes first, and
+    ties go by name. The category is the strictest of all. "All rights reserved" decides only where
+    no licence is granted. Legal wording that satisfies no rule gives a null licence of category
+    ``unknown``. Other texts, null and empty ones included, get category ``none``.
 
-    "All rights reserved" decides only where no licence is granted; ties go by name. Legal wording
-    that satisfies no rule gives a null licence of category ``unknown``. Other texts, null and empty
-    ones included, get category ``none``. Every row is scanned on its own and stays, repeated or
-    not, and columns with the four names are replaced.
+    Every row is scanned whole and on its own, however long, and stays, repeated or not. An empty
+    table stays empty, and columns with the four names are replaced.
     """
-    strictest = F.get("licenses", 0)
+    by_strictness = F.arrays_zip("licenses.rank", "licenses.category")
     otherwise = F.when(F.size("sentence_ids") > 0, UNKNOWN).otherwise("none")
     return (
-        docs.withColumn("sentence_ids", sentence_ids("text", sentences))
+        docs.withColumn("sentence_ids", sentence_ids("text", clauses, names))
         .withColumn("licenses", matching_rules(F.col("sentence_ids"), rules))
         .withColumns(
             {
                 "licenses": F.array_distinct("licenses.license"),
-                "license": strictest.license,
-                "category": F.coalesce(strictest.category, otherwise),
+                "license": F.get("licenses", 0).license,
+                "category": F.coalesce(F.array_min(by_strictness).category, otherwise),
             }
         )
     )

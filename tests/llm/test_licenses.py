@@ -1,5 +1,11 @@
+import re
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
+from certkeep.llm import licenses
+from certkeep.llm.license_rules import CLAUSES, NAMES, RULES
 from certkeep.llm.licenses import scan_licenses
 from tests.llm.texts import ODD_TEXTS, prose
 
@@ -29,7 +35,7 @@ CASES = {
     MIT: (["MIT"], "permissive"),
     GPL: (["GPL-2.0-or-later"], "copyleft"),
     "Licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft"),
-    "Under the GNU Lesser General Public License, version 3.": (["LGPL"], "weak_copyleft"),
+    "Under the GNU Lesser General Public License, version 3.": (["LGPL-3.0"], "weak_copyleft"),
     "Subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
     "RELEASED UNDER THE MIT LICENCE!!": (["MIT"], "permissive"),
     "SPDX-License-Identifier: MIT OR Apache-2.0": (["Apache-2.0", "MIT"], "permissive"),
@@ -37,11 +43,75 @@ CASES = {
     "Creative Commons Attribution-ShareAlike 3.0": (["CC-BY-SA"], "copyleft"),
     "All rights reserved.": (["All-Rights-Reserved"], "proprietary"),
     "This is not licensed under the MIT License.": ([], "unknown"),
+    "This file is not covered by the MIT License.": ([], "unknown"),
+    "Nothing here is in the public domain.": ([], "unknown"),
+    "The Apache 2 web server crashed.": ([], "unknown"),
+    "We compared the MIT License with the GNU General Public License, version 3.": ([], "unknown"),
+    "This poem is in the public domain.": (["Public-Domain"], "public_domain"),
+    f"{MIT} The logo is licensed under CC BY-SA 4.0.": (["MIT", "CC-BY-SA-4.0"], "copyleft"),
     "Ask us for a licence.": ([], "unknown"),
     "Er kommt mit dem Rad, as is usual.": ([], "none"),
     f"{prose(0, 200_000)}.\nApache License, Version 2.0": (["Apache-2.0"], "permissive"),
     **dict.fromkeys(ODD_TEXTS, ([], "none")),
 }
+# The licence texts that Debian systems carry, with the names that differ from their files'.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+RENAMED = {"Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"}
+
+
+def plain_ids(text: str | None) -> list[str]:
+    ids = []
+    for sentence in re.split(licenses.SENTENCE_END, text or ""):
+        if re.search(licenses.LEGAL, sentence):
+            words = re.findall(r"[^\W_]+|[:©]", sentence.lower().replace("licenc", "licens"))
+            normal = f" {' '.join(words)} "
+            known = [k for k, c in CLAUSES.items() if re.search(licenses.clause_pattern(c), normal)]
+            known += ["DENIAL"] if re.search(licenses.DENIAL, normal) else []
+            granted = [n.license for n in NAMES if re.search(licenses.grant_pattern(n), normal)]
+            ids += known[:1] or granted or ["UNKNOWN"]
+    return ids
+
+
+def match_end(steps: list[str], ids: list, at: int) -> int | None:
+    """Where a rule's steps end if they begin at a place, taking each as early as possible."""
+    if not steps:
+        return at
+    for place in range(at, len(ids) if steps[0].startswith("...") else min(at + 1, len(ids))):
+        if ids[place] is None:
+            break
+        if ids[place] == steps[0].strip(".?") and (end := match_end(steps[1:], ids, place + 1)):
+            return end
+    return match_end(steps[1:], ids, at) if steps[0].endswith("?") else None
+
+
+def plain_licenses(ids: list) -> set[str]:
+    found = set()
+    for rule in RULES:
+        for start in range(len(ids)):
+            if end := match_end(rule.sentences.split(), ids, start):
+                ids = [*ids[:start], *[None] * (end - start), *ids[end:]]
+                found.add(rule.license)
+    return found
+
+
+def assert_equals_plain_version(row) -> None:
+    assert row.sentence_ids == plain_ids(row.text)
+    assert set(row.licenses) == plain_licenses(row.sentence_ids)
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="needs the system's licence texts")
+def test_whole_licence_texts_get_their_own_licence(documents):
+    paths = [path for path in sorted(SYSTEM_TEXTS.iterdir()) if not path.is_symlink()]
+    names = [RENAMED.get(path.name, re.sub(r"-\d$", r"\g<0>.0", path.name)) for path in paths]
+    texts = [path.read_text() for path in paths]
+
+    rows = sorted(scan_licenses(documents(enumerate([*texts, "\n\n".join(texts)]))).collect())
+
+    granted = [set(row.licenses) - {"All-Rights-Reserved"} for row in rows]
+    assert granted == [*({name} for name in names), set(names)]
+    assert [row.license for row in rows[:-1]] == names
+    for row in rows:
+        assert_equals_plain_version(row)
 
 
 def test_notices_are_recognized(documents):
@@ -51,6 +121,7 @@ def test_notices_are_recognized(documents):
     for row in rows:
         assert (row.licenses, row.category) == CASES[row.text], row.sentence_ids
         assert row.license == next(iter(row.licenses), None)
+        assert_equals_plain_version(row)
     evidence = next(row.sentence_ids for row in rows if row.text == MIT)
     assert evidence == ["MIT_GRANT", "KEEP_NOTICE", "NO_WARRANTY"]
 
