@@ -3,9 +3,14 @@
 One pass over a text gives the hash of each of its prefixes. From those, the hash of any span takes
 constant time, and the longest common extension of two positions is a binary search. Positions
 count code points. Three primes give 96 bits, enough against accidents but not against forgery.
+
+A fingerprint holds a text's length, its hash, and a sketch of all spans of ``SPAN`` code points:
+their hashes are dealt into ``SLOTS`` slots, and each keeps a trace of its lowest. Two fingerprints
+thus tell both whether their texts are equal and about how much of them is, wherever it lies.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +25,11 @@ from certkeep.llm.workers import prepare_workers
 PRIMES = (4_294_967_291, 4_294_967_279, 4_294_967_231)
 BASES = (2_654_435_761, 2_246_822_519, 3_266_489_917)
 
+SPAN = 12
+SLOTS = 64
+
+_DIGEST_BYTES = 16
+_NO_SPAN = 2**32 - 1
 _MODULI = np.array(PRIMES, np.uint64)[:, None]
 _STRIDE = 1 << 16
 _PORTION_BYTES = 1 << 22
@@ -86,6 +96,27 @@ class PrefixHashes:
         parts = np.vstack([self.lengths.astype(np.uint64), self.spans(0, self.lengths)])
         return [row.tobytes().hex() for row in parts.T.astype(">u4")]
 
+    def _sketches(self) -> np.ndarray:
+        """Per text and slot, 16 bits of the lowest span hash under the first prime."""
+        prefixes, prime, inverses = self._prefixes[0], _MODULI[0, 0], self._hasher.inverse_powers
+        count, inside = len(self.lengths), np.maximum(self.lengths - SPAN + 1, 0)
+        # Spans that run over the end of a text go to an extra row.
+        rows = np.stack([np.arange(count), np.full(count, count)], axis=1).astype(np.int32)
+        first_slots = np.repeat(SLOTS * rows, np.stack([inside, self.lengths - inside]).T.ravel())
+        lowest = np.full((count + 1) * SLOTS, _NO_SPAN, np.uint32)
+        for first in range(0, len(prefixes) - SPAN, _STRIDE):
+            ends = prefixes[first + SPAN : first + SPAN + _STRIDE]
+            shifted = _reduce(ends + prime - prefixes[first : first + len(ends)], prime)
+            scale = inverses(np.array([first]))[0, 0]
+            in_stride = _reduce(shifted * inverses.small[0, : len(ends)], prime)
+            hashes = _reduce(in_stride * scale, prime).astype(np.uint32)
+            np.minimum.at(lowest, first_slots[first : first + len(ends)] + hashes % SLOTS, hashes)
+        return (lowest.reshape(-1, SLOTS)[:-1] // SLOTS).astype(">u2")
+
+    def fingerprints(self) -> list[str]:
+        """Each text's digest and sketch, in hexadecimal digits."""
+        return [head + row.tobytes().hex() for head, row in zip(self.digests(), self._sketches())]
+
 
 def _reduce(values: np.ndarray, prime: np.uint64) -> np.ndarray:
     """``values % prime``; numpy vectorizes division by a constant, but not the remainder."""
@@ -106,7 +137,7 @@ def _extension(
     return low
 
 
-def _likeness(left: PrefixHashes, right: PrefixHashes) -> np.ndarray:
+def _shared_ends(left: PrefixHashes, right: PrefixHashes) -> np.ndarray:
     shorter = np.minimum(left.lengths, right.lengths)
     longer = np.maximum(left.lengths, right.lengths)
     head = _extension(left, 0, right, 0, shorter)
@@ -125,25 +156,26 @@ def _texts(*columns: Column | str) -> Column:
 
 
 def compare(text: Column | str, *others: Column | str) -> Column:
-    """Fingerprint some texts of a row, and say how much each is like the first.
+    """Fingerprint some texts of a row, and find how far each agrees with the first at both ends.
 
     Gives a struct of two arrays with one entry per argument: ``fingerprints``, which are equal for
-    equal texts, and ``likeness``, the share of the longer text that the common beginning and the
-    common ending cover. A null counts as the empty text, and two empty texts have likeness 1.
+    equal texts, and ``shared_ends``, the share of the longer text that the common beginning and the
+    common ending cover. A null counts as the empty text, and two empty texts share all. Texts of
+    any length are taken whole. As a column, this leaves every row and other column as it is.
     """
     prepare_workers(SparkSession.active())
 
-    @F.arrow_udf("fingerprints array<string>, likeness array<double>")
+    @F.arrow_udf("fingerprints array<string>, shared_ends array<double>")
     def compare_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = Hasher()
         for batch in batches:
-            digests, likeness = [], []
+            prints, shares = [], []
             for _, texts in _hashed(batch.flatten(), hasher):
-                digests.append(np.transpose([each.digests() for each in texts]).ravel())
-                likeness.append(np.transpose([_likeness(texts[0], each) for each in texts]).ravel())
+                prints += chain(*zip(*(each.fingerprints() for each in texts)))
+                shares += chain(*zip(*(_shared_ends(texts[0], each).tolist() for each in texts)))
             bounds = np.arange(len(batch) + 1) * batch.type.num_fields
-            fields = [list_column(np.concatenate(parts), bounds) for parts in (digests, likeness)]
-            yield pa.StructArray.from_arrays(fields, ["fingerprints", "likeness"])
+            fields = [list_column(values, bounds) for values in (prints, shares)]
+            yield pa.StructArray.from_arrays(fields, ["fingerprints", "shared_ends"])
 
     return compare_texts(_texts(text, *others))
 
@@ -153,35 +185,74 @@ def fingerprint(text: Column | str) -> Column:
     return compare(text)["fingerprints"][0]
 
 
-def common_extension(
-    left: Column | str, left_at: Column, right: Column | str, right_at: Column
-) -> Column:
-    """For how many code points two texts agree, from positions counted from 0.
+def likeness(one: Column | str, other: Column | str) -> Column:
+    """From two fingerprints alone: about what share of their spans the texts have in common.
 
-    It is 0 if a text or position is null, or a position lies outside its text.
+    It is 1 only for equal texts, and null if a fingerprint is. A text that is shorter than a span
+    has nothing in common with any other.
+    """
+
+    @F.arrow_udf("double")
+    def estimate(ones: pa.Array, others: pa.Array) -> pa.Array:
+        head, blank = _DIGEST_BYTES // 2, "00" * (_DIGEST_BYTES + 2 * SLOTS)
+        digits = ("".join(side.fill_null(blank).to_pylist()) for side in (ones, others))
+        a, b = (np.frombuffer(bytes.fromhex(each), ">u2").reshape(len(ones), -1) for each in digits)
+        filled = np.minimum(a, b)[:, head:] < 0xFFFF
+        agreeing = (filled & (a == b)[:, head:]).sum(axis=1)
+        share = 2 * agreeing / (filled.sum(axis=1) + agreeing + 1)
+        known = np.asarray(ones.is_valid()) & np.asarray(others.is_valid())
+        return pa.array(np.where((a == b).all(axis=1), 1.0, share), mask=~known)
+
+    return estimate(one, other)
+
+
+def _at_positions(answer: Callable[..., np.ndarray], texts: Column, *numbers: Column) -> Column:
+    """``answer`` for two texts, a position in each, the room after both and further numbers.
+
+    A position that is null or outside its text leaves no room.
     """
 
     @F.arrow_udf("long")
-    def extend(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def ask(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         hasher = Hasher()
-        for texts, *positions in batches:
-            at = np.array([each.fill_null(-1).to_numpy() for each in positions], np.int64)
-            found = np.zeros(len(texts), np.int64)
-            for part, (one, other) in _hashed(texts.flatten(), hasher):
-                lengths = np.array([one.lengths, other.lengths])
-                starts = np.where(at[:, part] < 0, lengths, np.minimum(at[:, part], lengths))
-                most = (lengths - starts).min(axis=0)
-                found[part] = _extension(one, starts[0], other, starts[1], most)
+        for pairs, given in batches:
+            values = np.array([each.fill_null(-1).to_numpy() for each in given.flatten()], np.int64)
+            found = np.zeros(len(pairs), np.int64)
+            for part, (one, other) in _hashed(pairs.flatten(), hasher):
+                lengths, at = np.array([one.lengths, other.lengths]), values[:2, part]
+                starts = np.where(at < 0, lengths, np.minimum(at, lengths))
+                room = (lengths - starts).min(axis=0)
+                found[part] = answer(one, starts[0], other, starts[1], room, *values[2:, part])
             yield pa.array(found)
 
-    return extend(_texts(left, right), left_at.cast("long"), right_at.cast("long"))
+    return ask(texts, F.struct(*(n.cast("long").alias(f"n{i}") for i, n in enumerate(numbers))))
+
+
+def common_extension(
+    left: Column | str, left_at: Column, right: Column | str, right_at: Column
+) -> Column:
+    """For how many code points two texts agree, from positions counted from 0.
+
+    It is 0 if a text or position is null, or a position lies outside its text.
+    """
+    return _at_positions(_extension, _texts(left, right), left_at, right_at)
 
 
 def spans_equal(
     left: Column | str, left_at: Column, right: Column | str, right_at: Column, size: Column
 ) -> Column:
-    """Whether both texts hold the same ``size`` code points at these positions."""
-    return common_extension(left, left_at, right, right_at) >= size
+    """Whether both texts hold the same ``size`` code points at these positions, by one comparison.
+
+    Spans of size 0 are always equal. Others are not if any argument is null, or if one of them does
+    not lie within its text.
+    """
+
+    def equal(one: PrefixHashes, one_at, other: PrefixHashes, other_at, room, wanted) -> np.ndarray:
+        fitting = wanted.clip(0, room)
+        agree = one.spans(one_at, fitting) == other.spans(other_at, fitting)
+        return (fitting == wanted) & agree.all(axis=0)
+
+    return _at_positions(equal, _texts(left, right), left_at, right_at, size) > 0
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ LONG = prose(1, 13_000)
 TEXTS = [*ODD_TEXTS, "\x00", "abcabc", "abc", "abXabc", LONG, LONG[:70_000] + "!" + LONG[70_001:]]
 
 
-def likeness(one: str, other: str) -> float:
+def shared_ends(one: str, other: str) -> float:
     head = len(commonprefix([one, other]))
     tail = len(commonprefix([one[head:][::-1], other[head:][::-1]]))
     return (head + tail) / max(len(one), len(other)) if one or other else 1.0
@@ -29,14 +29,31 @@ def test_digests_are_the_polynomial_wherever_a_text_lies():
     assert hashes.digests() == [digest(text or "") for text in TEXTS]
 
 
-def test_likeness_is_the_common_beginning_and_ending(spark):
+def test_shared_ends_are_the_common_beginning_and_ending(spark):
     pairs = spark.createDataFrame(list(product(TEXTS, TEXTS)), "text0 string, text string")
     for one, other, result in pairs.select("*", fingerprints.compare("text0", "text")).collect():
         one, other = one or "", other or ""
-        assert result.likeness == [1.0, likeness(one, other)]
+        assert result.shared_ends == [1.0, shared_ends(one, other)]
         assert (len(set(result.fingerprints)) == 1) == (one == other)
 
 
+def test_likeness_follows_from_two_stored_fingerprints(spark):
+    def spans(text: str) -> set[str]:
+        return {text[at : at + 12] for at in range(len(text) - 11)}
+
+    edits = [f"!{LONG[1:-1]}!", LONG[40_000:] + LONG[:40_000], LONG[:30_000], LONG.upper()]
+    texts = [LONG, *edits, LONG, None, "short"]
+    prints = fingerprints.PrefixHashes(pa.array(texts), fingerprints.Hasher()).fingerprints()
+    pairs = [*((prints[0], each) for each in prints[1:]), prints[-2:], prints[-2:-1] * 2]
+    stored = spark.createDataFrame([*pairs, (None, prints[0])], "one string, other string")
+
+    found = [value for (value,) in stored.select(fingerprints.likeness("one", "other")).collect()]
+
+    for estimate, one, other in zip(found, [spans(LONG)] * 4, map(spans, edits)):
+        assert abs(estimate - 2 * len(one & other) / (len(one) + len(other))) < 0.15
+    assert 0.95 < found[0] < 1 and found[4:] == [1, 0, 0, 0, 1, None]
+
+
 def test_extensions_and_span_equality(spark):
     left, right, places = "abé😀abé😀x", "é😀abé😀y", [None, -1, 0, 2, 4, 7, 9, 50]
     rows = spark.createDataFrame(list(product(places, places)), "i int, j int")
