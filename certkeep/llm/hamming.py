@@ -5,11 +5,14 @@ in turn, each time one bit further from the query's segment. A code that ``s`` p
 found differs from the query in at least ``s`` bits, so a query is finished once its k-th best
 verified distance is below ``s`` (Norouzi, Punjani and Fleet, 2012).
 
-Rows are dealt into shards and queries into blocks. A task indexes one shard and searches it for one
-block, and the shards' answers are merged.
+Rows are dealt into shards. A task indexes its shard once and lets the queries stream through it in
+blocks, verifying no code twice for one query. The shards' answers are then merged.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,8 @@ from certkeep.llm.arrays import bounds_of, flat_bytes, portions, ranges, run_sta
 from certkeep.llm.workers import prepare_workers
 
 _PROBES_AT_ONCE = 1 << 18
+# A block of queries notes for each of them and each code whether it has been verified.
+_MARKS_AT_ONCE = 1 << 27
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.int32()})
 
 
@@ -81,6 +86,7 @@ class MultiIndex:
         self._bounds = np.append(np.flatnonzero(run_starts(*words[self._rows].T)), len(codes))
         distinct = codes[self._rows[self._bounds[:-1]]]
         self._words = _as_words(distinct)
+        self.verified = 0
         self._bit_count = 8 * codes.shape[1]
         segment_count = -(-self._bit_count // max(8, len(distinct).bit_length()))
         self._segments = [
@@ -90,19 +96,27 @@ class MultiIndex:
 
     def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The distances and numbers of each query's ``k`` nearest rows; earlier rows win ties."""
-        words = _as_words(queries)
+        size = max(1, _MARKS_AT_ONCE // len(self._words))
+        blocks = (queries[first : first + size] for first in range(0, len(queries), size))
+        return np.divmod(np.concatenate([self._best(each, k) for each in blocks]), self._row_count)
+
+    def _best(self, queries: np.ndarray, k: int) -> np.ndarray:
+        words, seen = _as_words(queries), np.zeros((len(queries), len(self._words)), bool)
         # An entry is distance * row count + row, so that one number orders by both.
         best = np.full((len(queries), k), (self._bit_count + 1) * self._row_count) + np.arange(k)
         unfinished, probes = np.arange(len(queries)), 0
         while len(unfinished):
             radius, turn = divmod(probes, len(self._segments))
             for askers, found in self._segments[turn].probe(queries[unfinished], radius):
-                askers = unfinished[askers]
+                is_new = ~seen[unfinished[askers], found]
+                askers, found = unfinished[askers[is_new]], found[is_new]
+                seen[askers, found] = True
+                self.verified += len(found)
                 differing = np.bitwise_count(words[askers] ^ self._words[found])
                 self._keep_best(best, askers, found, differing.sum(axis=1, dtype=np.int64))
             probes += 1
             unfinished = unfinished[best[unfinished, -1] // self._row_count >= probes]
-        return np.divmod(best, self._row_count)
+        return best
 
     def _keep_best(self, best, askers, found, distances) -> None:
         k, floors = best.shape[1], distances * self._row_count
@@ -119,22 +133,36 @@ class MultiIndex:
         best[touched] = entries[order][firsts[:, None] + np.arange(k)]
 
 
-def _search_shard(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    if not len(rows) or not len(queries):
-        return _NEIGHBOURS.empty_table()
-    rows, k = rows.sort_by("vec_id"), min(k, len(rows))
-    codes, asked = (flat_bytes(side["code"])[0].reshape(len(side), -1) for side in (rows, queries))
-    distances, found = MultiIndex(codes).search(asked, k)
-    askers = queries["query_id"].take(np.repeat(np.arange(len(queries)), k))
-    return pa.table([askers, rows["vec_id"].take(found.ravel()), distances.ravel()], _NEIGHBOURS)
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Sorted batches, cut wherever the shard changes or its queries begin."""
+    for batch in batches:
+        keys = [np.asarray(batch[name]) for name in ("width", "shard", "is_query")]
+        for start, stop in pairwise([*np.flatnonzero(run_starts(*keys)), len(batch)]):
+            yield (keys[0][start], keys[1][start]), batch[start:stop]
+
+
+def _codes(side: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return flat_bytes(side["code"])[0].reshape(len(side), -1)
+
+
+def _search_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    for _, parts in groupby(_by_shard(batches), itemgetter(0)):
+        held, index = [], None
+        for _, part in parts:
+            if not part["is_query"][0].as_py():
+                held.append(part)
+            elif held:
+                if index is None:
+                    rows = pa.concat_batches(held).sort_by("id")
+                    index = MultiIndex(_codes(rows))
+                distances, found = index.search(_codes(part), min(k, len(rows)))
+                askers = part["id"].take(np.repeat(np.arange(len(part)), found.shape[1]))
+                nearest = [askers, rows["id"].take(found.ravel()), distances.ravel()]
+                yield pa.record_batch(nearest, schema=_NEIGHBOURS)
 
 
 def nearest_codes(
-    rows: DataFrame,
-    queries: DataFrame,
-    k: int = 10,
-    shard_rows: int = 1 << 21,
-    block_queries: int = 1 << 17,
+    rows: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 1 << 21
 ) -> DataFrame:
     """The ``k`` rows (``vec_id``, ``code``) nearest to each query (``query_id``, ``code``).
 
@@ -142,37 +170,27 @@ def nearest_codes(
     and a query that is itself a row finds itself. Codes are compared only with codes of their own
     length. Rows and queries with a null id, or a null or empty code, take no part. A repeated row
     can fill several ranks; queries that share an id share one list. Other columns are ignored, and
-    an empty side gives no rows. ``shard_rows`` and ``block_queries`` bound a task's memory.
+    an empty side gives no rows. ``shard_rows`` bounds a task's memory.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
 
-    def usable(side: DataFrame, key: str) -> DataFrame:
-        named = side.select(F.col(key).cast("long"), "code", F.octet_length("code").alias("width"))
-        return named.filter(F.col(key).isNotNull() & (F.col("width") > 0))
-
-    def dealt(key: str, count: int) -> Column:
-        return F.pmod(F.hash(key), F.lit(count))
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    def usable(side: DataFrame, key: str, is_query: bool, shard: Column) -> DataFrame:
+        named = side.select(F.col(key).cast("long").alias("id"), "code").dropna()
+        named = (named.distinct() if is_query else named).withColumn("shard", shard)
+        marks = {"width": F.octet_length("code"), "is_query": F.lit(is_query)}
+        return named.withColumns(marks).filter("width > 0")
 
     prepare_workers(rows.sparkSession)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, -(-queries.count() // block_queries))
-    shards = max(-(-cores // blocks), -(-rows.count() // shard_rows))
-    rows = usable(rows, "vec_id").withColumn("block", every(blocks))
-    queries = usable(queries, "query_id").distinct().withColumn("shard", every(shards))
-    sides = (
-        rows.withColumn("shard", dealt("vec_id", shards)),
-        queries.withColumn("block", dealt("query_id", blocks)),
-    )
-    # A fixed number of tasks: the shuffle is small next to the search, so merging by size misleads.
-    tasks, cell = min(shards * blocks, 256 * cores) * 2, ("width", "shard", "block")
-    row_cells, query_cells = (side.repartition(tasks, *cell).groupBy(*cell) for side in sides)
-    found = row_cells.cogroup(query_cells).applyInArrow(
-        lambda some_rows, some_queries: _search_shard(some_rows, some_queries, k),
-        "query_id long, vec_id long, distance int",
+    # At least a task per core: the shuffle is small next to the search, so its size misleads.
+    shards = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // shard_rows))
+    own, every = F.pmod(F.hash("id"), F.lit(shards)), F.expr(f"explode(sequence(0, {shards - 1}))")
+    found = (
+        usable(rows, "vec_id", False, own)
+        .unionByName(usable(queries, "query_id", True, every))
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("shard", "width", "is_query")
+        .mapInArrow(partial(_search_shards, k=k), "query_id long, vec_id long, distance int")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")

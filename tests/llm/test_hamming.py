@@ -18,13 +18,16 @@ def clustered_codes(count: int, width: int) -> np.ndarray:
 def test_index_has_full_recall_and_breaks_ties_by_row(count, width, k):
     codes = clustered_codes(count, width)
     queries = np.concatenate([codes[:30], ~codes[:3]])
-    distances, rows = MultiIndex(codes).search(queries, k)
+    index = MultiIndex(codes)
+    distances, rows = index.search(queries, k)
+    assert index.verified <= len(queries) * len(np.unique(codes, axis=0))
     exact = np.bitwise_count(queries[:, None] ^ codes).sum(axis=2)
     assert (rows == np.argsort(exact, axis=1, kind="stable")[:, :k]).all()
     assert (distances == np.sort(exact, axis=1)[:, :k]).all()
 
 
-def test_shards_and_blocks_merge_to_the_exact_answer(spark):
+def test_shards_and_blocks_merge_to_the_exact_answer(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
     rows = [(7 * i - 50, code.tobytes()) for i, code in enumerate(clustered_codes(300, 4))]
     rows += [rows[5], (9000, b"\x01"), (9001, b"\x03")]
     unusable = [(None, rows[0][1]), (9002, None), (9003, b"")]
@@ -40,7 +43,6 @@ def test_shards_and_blocks_merge_to_the_exact_answer(spark):
         spark.createDataFrame(queries + queries[:1] + unusable + [(1, b"no match")], QUERIES),
         k=5,
         shard_rows=70,
-        block_queries=8,
     )
     assert sorted(found.collect()) == sorted(expected)
 
