@@ -24,7 +24,8 @@ _LEVELS = 64
 _BUCKET_RATIO = 3.0
 _EM_STEPS = 300
 _SCORES = (
-    "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
+    "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double,"
+    " score_by_others double"
 )
 
 
@@ -68,6 +69,20 @@ class _Mixture(NamedTuple):
         return sum(w[which] * p for w, p in zip(weights.T, [uniform, *estimates.by_order]))
 
 
+def _without_own(
+    block: Block, counted: list[tuple[np.ndarray, np.ndarray]], totals: Totals
+) -> _Estimates:
+    """The estimates for a block's training tokens, each with its own document deleted."""
+    training = block.training[block.owner]
+    estimates = _Estimates(training.sum())
+    contexts = totals.tokens - np.diff(block.bounds)[block.owner]
+    for which, counts in counted:
+        others = counts - block.own_counts(which)
+        estimates.add_order(others[training], contexts[training])
+        contexts = block.before(others, totals.docs - 1)
+    return estimates
+
+
 def _held_out_counts(row: pa.Table, answers: pa.Table, totals: Totals, order: int) -> pa.Table:
     """A block's training tokens as the other documents predict them, counted per cell.
 
@@ -75,15 +90,8 @@ def _held_out_counts(row: pa.Table, answers: pa.Table, totals: Totals, order: in
     has a bounded number of cells however large the corpus is.
     """
     block = Block(row)
-    training = block.training[block.owner]
-    estimates = _Estimates(training.sum())
-    contexts = totals.tokens - np.diff(block.bounds)[block.owner]
-    for n in range(1, order + 1):
-        which, counts = token_counts(block, answers, n)
-        counts -= block.own_counts(which)
-        estimates.add_order(counts[training], contexts[training])
-        contexts = block.before(counts, totals.docs - 1)
-
+    counted = [token_counts(block, answers, n) for n in range(1, order + 1)]
+    estimates = _without_own(block, counted, totals)
     keys = estimates.buckets
     for estimate in estimates.by_order:
         keys = keys * _LEVELS + (2 - np.frexp(estimate)[1]) * (estimate > 0)
@@ -128,12 +136,16 @@ def _scores(row: pa.Table, answers: pa.Table, totals: Totals, mixture: _Mixture)
     block = Block(row)
     estimates = _Estimates(len(block.owner))
     contexts = np.full(len(block.owner), totals.tokens)
-    counts = [token_counts(block, answers, n)[1] for n in range(1, mixture.order + 1)]
+    counted = [token_counts(block, answers, n) for n in range(1, mixture.order + 1)]
+    counts = [of_order for _, of_order in counted]
     for of_order in counts:
         estimates.add_order(of_order, contexts)
         contexts = block.before(of_order, totals.docs)
     base = (counts[0] + ADDED_COUNT) / (totals.tokens + ADDED_COUNT * (totals.vocabulary + 1))
-    mixed = mixture.probabilities(estimates, 1 / (totals.vocabulary + 1))
+    uniform, training = 1 / (totals.vocabulary + 1), block.training[block.owner]
+    mixed = mixture.probabilities(estimates, uniform)
+    by_others = mixed.copy()
+    by_others[training] = mixture.probabilities(_without_own(block, counted, totals), uniform)
     return pa.table(
         {
             "doc_id": block.doc_ids,
@@ -142,6 +154,7 @@ def _scores(row: pa.Table, answers: pa.Table, totals: Totals, mixture: _Mixture)
             "n_known": item_sums(np.sign(counts[0]), block.bounds),
             "base_score": item_sums(np.log10(base), block.bounds),
             "score": item_sums(np.log10(mixed), block.bounds),
+            "score_by_others": item_sums(np.log10(by_others), block.bounds),
         }
     )
 
@@ -154,9 +167,11 @@ def score_documents(docs: DataFrame, training: Column, order: int = 3) -> DataFr
     end token alone. Returns per row: ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (seen in
     training), ``train_tokens``, and the log10 probabilities ``score`` and ``base_score``. The base
     is the unigram model with 0.1 added to each count. Both leave room for one unknown word.
+    ``score_by_others`` leaves out the row's own counts, so it compares across all documents.
 
     Repeated rows count and are scored each time, whatever their ids. Without training text every
-    token is the unknown word, with probability 1. Other columns are ignored.
+    token is the unknown word, with probability 1. Texts of any length are taken whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")

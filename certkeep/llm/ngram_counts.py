@@ -5,6 +5,10 @@ are tokenized into blocks of a few megabytes. A block sends each of its distinct
 its own count, to the shard that owns that range of hashes. The shard adds up and answers with the
 totals alone, in the order asked. The most frequent word thus weighs no more than any other, and no
 count table is broadcast or collected. N-grams are told apart by 64-bit hashes.
+
+Nobody writes to more than ``FAN_OUT`` addresses. With more shards than that, relays in between each
+merge the questions of some blocks about a range of shards, so messages grow with the input and not
+with its square.
 """
 
 from collections.abc import Iterator
@@ -13,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +36,14 @@ from certkeep.llm.staging import stage
 from certkeep.llm.words import lowercase_word_hashes
 from certkeep.llm.workers import prepare_workers
 
+FAN_OUT = 4096
+
 _END, _START = 0, 1
 _BLOCK_BYTES = 6 << 20
 _TOKENS_PER_SHARD = 3 << 19
 _COUNTS = "small binary, large binary"
+_QUESTIONS = f"shard int, block long, hashes binary, {_COUNTS}"
+_ANSWERS = f"shard int, block long, distinct long, {_COUNTS}"
 _BLOCKS = (
     "doc_ids array<long>, training binary, bounds binary, vocabulary binary, tokens binary,"
     " n_tokens long, train_tokens long, train_docs long"
@@ -123,31 +132,61 @@ def _read_counts(rows: pa.Table) -> np.ndarray:
     return counts
 
 
+def _questions(asker: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
+    """Sorted hashes with their counts, in one message for each of so many ranges that has any."""
+    shard = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+    bounds = np.append(np.flatnonzero(run_starts(shard)), len(shard))
+    address = {"shard": shard[bounds[:-1]], "block": pa.repeat(asker, len(bounds) - 1)}
+    return pa.table(address | {"hashes": pack(hashes, bounds)} | _count_columns(counts, bounds))
+
+
 def _ask(batches: Iterator[pa.RecordBatch], n: int, shards: int) -> Iterator[pa.RecordBatch]:
     for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
         block = Block(row)
         hashes, which = block.ngrams(n)
         counts = np.bincount(which[block.training[block.owner]], minlength=len(hashes))
-        shard = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
-        bounds = np.append(np.flatnonzero(run_starts(shard)), len(shard))
-        yield pa.record_batch(
-            {
-                "shard": shard[bounds[:-1]],
-                "block": pa.repeat(row["block"][0], len(bounds) - 1),
-                "hashes": pack(hashes, bounds),
-                **_count_columns(counts, bounds),
-            }
-        )
+        yield from _questions(row["block"][0], hashes, counts, shards).to_batches()
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    hashes, bounds = unpack(questions["hashes"], np.uint64)
-    which = distinct_hashes(hashes)[1]
-    totals = np.bincount(which, _read_counts(questions)).astype(np.int64)
+def _merged(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes asked for, their summed counts, and which of them each entry is."""
+    hashes, which = distinct_hashes(unpack(questions["hashes"], np.uint64)[0])
+    return hashes, np.bincount(which, _read_counts(questions)).astype(np.int64), which
+
+
+def _answers(questions: pa.Table, totals: np.ndarray, counted: int) -> pa.Table:
+    """The ``totals`` of all entries; the first answer also says how many n-grams were counted."""
     distinct = np.zeros(len(questions), np.int64)
-    distinct[0] = np.count_nonzero(totals)
+    distinct[0] = counted
     address = {"shard": questions["shard"], "block": questions["block"], "distinct": distinct}
-    return pa.table(address | _count_columns(totals[which], bounds))
+    bounds = bounds_of(pc.binary_length(questions["hashes"]).to_numpy() // 8)
+    return pa.table(address | _count_columns(totals, bounds))
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    _, totals, which = _merged(questions)
+    return _answers(questions, totals[which], np.count_nonzero(totals))
+
+
+def _hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    totals = _read_counts(answers.sort_by("shard"))[_merged(questions)[2]]
+    return _answers(questions, totals, answers["distinct"].to_numpy().sum())
+
+
+def _exchange(questions: DataFrame, ranges: int, shards: int) -> DataFrame:
+    """Answer questions that are addressed to ``ranges`` of hashes, using at least ``shards``."""
+    if ranges >= shards:
+        by_shard = questions.repartitionById(ranges, "shard").groupBy("shard")
+        return by_shard.applyInArrow(_answer, _ANSWERS)
+    relays = -(-shards // ranges)
+    finer = ranges * min(relays, FAN_OUT)
+    relay = F.col("shard").cast("long") * relays + F.pmod(F.xxhash64("block"), F.lit(relays))
+    waiting = stage(questions.withColumn("relay", relay)).groupBy("relay")
+    passed_on = waiting.applyInArrow(
+        lambda some: _questions(some["relay"][0], *_merged(some)[:2], finer), _QUESTIONS
+    )
+    answers = stage(_exchange(passed_on, finer, shards))
+    return waiting.cogroup(answers.groupBy("block")).applyInArrow(_hand_back, _ANSWERS)
 
 
 def token_counts(block: Block, answers: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,16 +212,9 @@ def count_ngrams(
     shards = max(cores, all_tokens // _TOKENS_PER_SHARD)
 
     def answers_for(n: int) -> DataFrame:
-        return stage(
-            blocks.mapInArrow(
-                lambda batches: _ask(batches, n, shards),
-                f"shard int, block long, hashes binary, {_COUNTS}",
-            )
-            .repartitionById(shards, "shard")
-            .groupBy("shard")
-            .applyInArrow(_answer, f"shard int, block long, distinct long, {_COUNTS}")
-            .withColumn("n", F.lit(n))
-        )
+        ranges = min(shards, FAN_OUT)
+        questions = blocks.mapInArrow(lambda batches: _ask(batches, n, ranges), _QUESTIONS)
+        return stage(_exchange(questions, ranges, shards).withColumn("n", F.lit(n)))
 
     answers = [answers_for(n) for n in range(order, 0, -1)]
     vocabulary = answers[-1].agg(F.sum("distinct")).first()[0] or 0

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from certkeep.llm import ngram_counts
 from certkeep.llm.interpolation import mixture_weights, score_documents
 from tests.llm.texts import ODD_TEXTS, prose, words_of
 
@@ -50,8 +51,9 @@ class PlainModel:
             estimates.append((self.ngrams[ngram] - own_ngrams[ngram]) / max(seen, 1))
         return tuple(bucket), estimates
 
-    def score(self, text: str | None) -> float:
-        cases = (self.estimate(each, Counter(), Counter()) for each in trigrams(text))
+    def score(self, text: str | None, delete: bool = False) -> float:
+        deleted = self.count([text] * delete)
+        cases = (self.estimate(each, *deleted) for each in trigrams(text))
         return sum(math.log10(self.weights.get(b, self.even(b)) @ p) for b, p in cases)
 
 
@@ -77,10 +79,19 @@ def test_scores_equal_those_of_a_plain_model(documents):
         assert (row.n_tokens, row.n_known) == (len(counts), np.count_nonzero(counts))
         assert row.base_score == pytest.approx(base, rel=1e-9)
         assert row.score == pytest.approx(plain.score(text), rel=0.02)
+        assert row.score_by_others == pytest.approx(plain.score(text, row.training), rel=0.02)
     held_out = [row for row in scored if not row.training]
     assert sum(row.score for row in held_out) > 0.6 * sum(row.base_score for row in held_out)
 
 
+def test_relays_change_no_score(documents, monkeypatch):
+    docs = documents(enumerate(map(phrases, range(80)))).repartition(6)
+    direct = score_documents(docs, F.col("doc_id") > 9, order=2).collect()
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", 3)
+    monkeypatch.setattr(ngram_counts, "_TOKENS_PER_SHARD", 200)
+    assert sorted(score_documents(docs, F.col("doc_id") > 9, order=2).collect()) == sorted(direct)
+
+
 def test_expectation_maximisation_finds_the_true_mixture():
     sources = np.array([[0.7, 0.1], [0.2, 0.2], [0.1, 0.7]])
     weights = mixture_weights(sources, 1e6 * sources @ [0.25, 0.75], np.array([0.5, 0.5]))
@@ -89,5 +100,5 @@ def test_expectation_maximisation_finds_the_true_mixture():
 
 def test_without_training_text_and_without_rows(documents):
     (row,) = score_documents(documents([(1, "two words")]), F.lit(False), order=2).collect()
-    assert tuple(row) == (1, False, 3, 0, 0.0, 0.0, 0)
+    assert tuple(row) == (1, False, 3, 0, 0.0, 0.0, 0.0, 0)
     assert score_documents(documents([]), F.lit(True), order=1).collect() == []
