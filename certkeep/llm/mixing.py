@@ -111,7 +111,7 @@ def mix_sources(
 ) -> DataFrame:
     """A shuffled corpus in which each source has its target share of the bytes, in expectation.
 
-    See ``repetition_rates`` for the targets and ``replicate`` for the rows. An empty table gives
-    an empty one.
+    See ``repetition_rates`` for the targets and ``replicate`` for the rows. Texts of any length are
+    copied whole, and an empty table gives an empty one.
     """
     return replicate(docs, repetition_rates(docs, weights, exponent, epochs), seed)

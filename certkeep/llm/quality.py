@@ -147,7 +147,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     """Add ``score``, the chance of label 1, and ``predicted``: 1 from the threshold on, else 0.
 
     Columns of those names are replaced. A null text scores as the empty one. Every row is judged
-    on its whole text alone and stays, repeated or not.
+    on its whole text alone, however long, and stays, repeated or not. An empty table stays empty.
     """
     scored = docs.withColumn("score", _score(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -1,8 +1,10 @@
 """The corpus jobs with their production settings, on the sample tables."""
 
 import os
+import re
 import struct
 import zlib
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,7 @@ from tokenizers import Tokenizer
 from certkeep import cli, plain_sql
 from certkeep.llm import jobs
 from certkeep.llm.packing import DEFAULT_TOKENIZER
+from tests.llm.test_pii import plain_spans
 
 
 def table(folder: str, name: str, column: str) -> dict:
@@ -24,7 +27,8 @@ def table(folder: str, name: str, column: str) -> dict:
 
 def stated(name: str, folder: str) -> list[tuple]:
     with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for view in ("documents", "benchmark"):
+            database.read_parquet(f"{folder}/{view}.parquet").create_view(view)
         database.create_function("crc32", lambda s: zlib.crc32(s.encode()), ["VARCHAR"], "BIGINT")
         return sorted(database.sql(plain_sql.statement(name)).fetchall())
 
@@ -39,6 +43,23 @@ def test_near_duplicate_groups_equal_their_sql(spark, small_folder):
     assert sorted(groups.collect()) == stated("near_duplicate_groups", small_folder)
 
 
+def test_benchmark_matches_equal_their_sql(spark, sample_folder):
+    matches = jobs.benchmark_matches(spark, sample_folder)
+    assert sorted(matches.collect()) == stated("benchmark_matches", sample_folder)
+
+
+def test_personal_data_is_listed_and_other_documents_are_left_alone(spark, sample_folder):
+    texts = table(sample_folder, "documents", "text")
+    for row in jobs.personal_data(spark, sample_folder).collect():
+        text, spans = texts[row.doc_id], row.spans.split(",") if row.spans else []
+        matched = [":".join(map(str, span)) for span in plain_spans(text)]
+        assert row.base_sha256 == sha256(",".join(matched).encode()).hexdigest()
+        assert sum(row[1:5]) == len(matched) and row.n_spans == len(spans)
+        cards = [f"card:{m.start()}:{m.end()}" for m in re.finditer(r"\b[0-9]{16}\b", text)]
+        assert set(matched) <= set(spans) and (len(matched) > 0 or set(cards) <= set(spans))
+        assert bool(spans) == bool(matched or cards or 'token = "' in text.lower())
+
+
 def test_counts_equal_their_sql_and_the_model_beats_the_base(spark, sample_folder):
     scores = jobs.language_model_scores(spark, sample_folder)
     counted = scores.drop("score").withColumn("base_score", F.round("base_score", 4))

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -39,6 +40,21 @@ def test_copies_follow_the_poisson_distribution(spark, documents):
     assert np.std(copies["high"]) == pytest.approx(30, abs=7)
 
 
+def test_each_count_is_the_poisson_quantile_of_its_documents_hash(spark, documents):
+    def quantile(draw: float, rate: float) -> int:
+        masses = (math.exp(n * math.log(rate) - rate - math.lgamma(n + 1)) for n in range(9999))
+        return next(n for n, total in enumerate(accumulate(masses)) if total > draw)
+
+    docs = corpus(documents, low=300, mid=60, high=9)
+    rates = {"low": 0.4, "mid": 7.0, "high": 800.0}
+    hashed = docs.select("doc_id", "source", F.xxhash64(F.xxhash64(F.lit(5), "doc_id", "text")))
+    expected = {n: quantile(h % 2**64 / 2**64, rates[source]) for n, source, h in hashed.collect()}
+
+    mixed = replicate(docs, spark.createDataFrame(rates.items(), ["source", "rate"]), seed=5)
+
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter(expected)
+
+
 def test_the_shuffle_depends_on_the_seed_and_not_on_the_partitioning(documents):
     docs = corpus(documents, web=200, books=100)
     mixed = mix_sources(docs)

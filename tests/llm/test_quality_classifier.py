@@ -1,11 +1,14 @@
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from certkeep.llm import quality
+from certkeep.llm import quality, random_indexing
 from certkeep.llm.learning import sigmoid
 from certkeep.llm.random_indexing import DIMENSIONS, learn_word_vectors
+from certkeep.llm.words import split_words
 from tests.llm.texts import ODD_TEXTS, prose
 
 
@@ -36,6 +39,42 @@ def test_held_out_documents_are_judged_right(documents, model):
     assert sorted(kept) == [(row.doc_id, row.text, "mine") for row in scored if row.predicted]
 
 
+def table_rows(text: str | None) -> list[list[int]]:
+    return [rows.tolist() for rows in random_indexing._table_rows(split_words(pa.array([text])))]
+
+
+def test_word_vectors_equal_adding_up_neighbours_one_by_one(documents):
+    texts = [*map(sample_text, range(30)), *ODD_TEXTS]
+    places = random_indexing._index_vectors(0).T
+    sums = np.zeros((len(places), DIMENSIONS))
+    for rows in (rows for text in texts for rows in table_rows(text or "")):
+        for left, right in pairwise(rows):
+            sums[left, places[right]] += [1, -1, 1, -1]
+            sums[right, places[left]] += [1, -1, 1, -1]
+    seen = sums.any(axis=1)
+    units = sums[seen] / np.linalg.norm(sums[seen], axis=1, keepdims=True)
+    centred = units - units.mean(axis=0)
+    sums[seen] = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+
+    assert np.allclose(learn_word_vectors(documents(enumerate(texts))).table, sums, atol=1e-6)
+
+
+def test_scores_equal_a_plain_pooling_and_network(model):
+    def plain_score(text: str) -> float:
+        features, network = [], model.network
+        for rows in table_rows(text):
+            mean = sum(model.vectors.table[row] for row in rows) / len(rows)
+            repeats = sum(one == other for one, other in pairwise(rows))
+            features += [*mean, np.sqrt(mean @ mean), repeats / len(rows), len({*rows}) / len(rows)]
+        inputs = ([*features, np.log(1 + len(rows))] - network._centre) / network._spread
+        first, first_bias, second, (second_bias,) = network.weights
+        units = [max(0, inputs.clip(-8, 8) @ own + bias) for own, bias in zip(first.T, first_bias)]
+        return 1 / (1 + np.exp(-(units @ second + second_bias) / model.temperature))
+
+    texts = [sample_text(i) for i in range(500, 520)]
+    assert model.probabilities(pa.array(texts)) == pytest.approx([*map(plain_score, texts)], 1e-4)
+
+
 def test_odd_rows_get_a_score(documents, model):
     texts = [*ODD_TEXTS, prose(1, 200_000), "x"]
     scored = quality.score_quality(documents((None, text) for text in texts), model).collect()
