@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+TUNE_WORKERS = "spark.certkeep.tuneWorkers"
+
 _ENVIRONMENT = {
     # Working arrays live for milliseconds. Mapping fresh pages for each costs more than the work on
     # them, above all in virtual machines, so numpy and Arrow reuse one heap of ordinary pages.
@@ -15,6 +17,11 @@ _ENVIRONMENT = {
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Apply the settings to functions planned from now on, unless ``spark.executorEnv`` does."""
-    for name, value in _ENVIRONMENT.items():
-        spark.sparkContext.environment.setdefault(name, value)
+    """Apply the settings to all Python functions that this application plans from now on.
+
+    A caller keeps any single one by naming it in ``spark.executorEnv``, and all of them by setting
+    ``TUNE_WORKERS`` to false.
+    """
+    if spark.conf.get(TUNE_WORKERS, "true").lower() == "true":
+        for name, value in _ENVIRONMENT.items():
+            spark.sparkContext.environment.setdefault(name, value)
