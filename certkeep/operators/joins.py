@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, EMPLOYEE_ID, EXPIRY, REQUEST_ID, REQUEST_STATUSES
 from certkeep.functions.labels import is_active
-from certkeep.operators.pruning import few_keys, is_among, narrowed
+from certkeep.operators.pruning import is_among, key_filter, narrowed
 from certkeep.operators.skew import lacking, lookup, matching, top_per_key
 from certkeep.sources.tables import Tables
 
@@ -77,16 +77,16 @@ def named_people(t: Tables) -> DataFrame:
 
 
 def requests_of(t: Tables, batch: DataFrame) -> DataFrame:
-    """The requests, narrowed to the employees of a small batch if they are stored by key."""
+    """The requests, narrowed to the employees of a batch if they are stored by key."""
     return t.requests if t.keyed_requests is None else narrowed(t.requests, batch, EMPLOYEE_ID)
 
 
 def requests_around(t: Tables, batch: DataFrame) -> DataFrame:
     """Likewise for a batch that names requests by id: those, and all others of their employees."""
-    ids = t.keyed_requests and few_keys(batch, REQUEST_ID)
-    if ids is None:
+    keyed = t.keyed_requests
+    if keyed is None or (is_named := key_filter(t.requests, batch, REQUEST_ID)) is None:
         return t.requests
-    owners = t.keyed_requests.owners.where(is_among(REQUEST_ID, ids))
+    owners = matching(keyed.owners.where(is_named), batch, [REQUEST_ID])
     return requests_of(t, owners.select(EMPLOYEE_ID).distinct())
 
 
@@ -210,7 +210,8 @@ def active_requests(requests: DataFrame) -> DataFrame:
 def semi_join_active(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows whose employee has an active request for their course.
 
-    The employees of a small batch become a filter on the scan, which prunes buckets and row groups.
+    Their employees first become a filter on the scan of the requests: a list that prunes buckets
+    and row groups or, for a larger batch, a Bloom filter.
     """
     return matching(rows, active_requests(narrowed(requests, rows, EMPLOYEE_ID)), EMPLOYEE_COURSE)
 

@@ -1,12 +1,20 @@
-"""Turning the keys of a small batch into a filter that a scan can use to skip most of a table."""
+"""Turning the keys of a batch into a filter that rules out most of a table before any shuffle."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A larger batch reaches into so many files that it is simply joined with the whole table.
+from certkeep.sources.scratch import checkpoint
+
+# A batch with more rows reaches into so many files that listing its keys would skip few.
 SMALL_BATCH = 4096
+# A smaller table is shuffled in less time than it takes to build a Bloom filter.
+LARGE_TABLE_BYTES = 1 << 30
+
+# At four keys per word, about one absent key in a hundred passes. The filter is at most 16 MB.
+_KEYS_PER_WORD = 4
+_MAX_WORDS = 1 << 21
 
 
 def is_among(column: str, numbers: Iterable[int]) -> Column:
@@ -15,17 +23,41 @@ def is_among(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
-def few_keys(batch: DataFrame, key: str) -> set[int] | None:
-    """The non-null values of an integer column, or None if the batch is not small."""
+def key_filter(table: DataFrame, batch: DataFrame, key: str) -> Column | None:
+    """A condition that holds wherever a batch names the integer ``key``; None if none would pay.
+
+    A small batch's keys are listed, so the scan skips partitions, buckets and row groups without
+    any. A larger batch's go into a Bloom filter, which drops rows as soon as they are read.
+    """
     values = batch.select(key).limit(SMALL_BATCH + 1).collect()
-    return {value for (value,) in values} - {None} if len(values) <= SMALL_BATCH else None
+    if len(values) <= SMALL_BATCH:
+        return is_among(key, (value for (value,) in values if value is not None))
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < LARGE_TABLE_BYTES:
+        return None
+    words = 1 + batch.agg(F.approx_count_distinct(key)).first()[0] // _KEYS_PER_WORD
+    return _bloom_filter(batch, key, words) if words <= _MAX_WORDS else None
 
 
 def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """A part of the table that has every row whose ``key`` the batch names; all of it at worst.
 
-    Callers go on to join on the key, so the size of the batch changes only what is read:
-    partitions, buckets and row groups without any of a small batch's keys are skipped.
+    Callers go on to join on the key, so the size of the batch changes only what is read.
     """
-    keys = few_keys(batch, key)
-    return table if keys is None else table.where(is_among(key, keys))
+    condition = key_filter(table, batch, key)
+    return table if condition is None else table.where(condition)
+
+
+def _bloom_filter(batch: DataFrame, key: str, words: int) -> Column:
+    """Each key sets three bits of one word. Spark adds such a filter only for tiny batches."""
+    hashed = f"xxhash64(bigint({key}))"
+    word = F.expr(f"int(pmod({hashed}, {words}))")
+    bits = F.expr(" | ".join(f"(1L << int({hashed} >> {shift} & 63))" for shift in (46, 52, 58)))
+    unset = batch.sparkSession.range(words).selectExpr("int(id)", "0L")
+    filled = (
+        batch.select(word.alias("word"), bits.alias("bits"))
+        .union(unset)
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).bits)
+    )
+    return F.get(checkpoint(filled).scalar(), word).bitwiseAND(bits) == bits

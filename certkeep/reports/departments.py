@@ -69,6 +69,7 @@ def eligible_employees(t: Tables, course_code: str | None = None) -> DataFrame:
     people = joins.active_employees(t).select(EMPLOYEE_ID)
     wanted = F.col("is_mandatory") if course_code is None else F.col("course_code") == course_code
     courses = t.courses.where(wanted)
-    relevant = t.requests.join(courses, "course_code", "left_semi")
+    if t.keyed_requests is None:
+        t = t.replacing(requests=t.requests.join(courses, "course_code", "left_semi"))
     candidates = joins.for_each_course(people, courses)
-    return joins.anti_join_active(candidates, relevant).select("course_code", EMPLOYEE_ID)
+    return joins.without_active(candidates, t).select("course_code", EMPLOYEE_ID)

@@ -40,7 +40,9 @@ def read_buckets(spark: SparkSession, path: str, ddl: str, key: str, buckets: in
     layout = f"USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
     with _borrowed_name(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({ddl}) {layout} LOCATION :path", {"path": path})
-        return spark.table(name)
+        rows = spark.table(name)
+    # Only columns that no longer carry the table's name keep their partitioning through a union.
+    return rows.toDF(*rows.columns)
 
 
 def materialize_by(rows: DataFrame, key: str) -> DataFrame:

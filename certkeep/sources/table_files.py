@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certkeep.domain import EMPLOYEE_ID
+from certkeep.domain import EMPLOYEE_ID, REQUEST_ID
 from certkeep.operators.pruning import is_among
 from certkeep.operators.selection import union_all
 from certkeep.operators.skew import top_per_key
@@ -69,11 +69,24 @@ class TableFiles:
         """The present rows by employee. Only those written since the layout are shuffled."""
         if (keyed := self.keyed) is None:
             return None
-        clustered = self._untouched(keyed.read_buckets(spark))
-        later = [*map(self._untouched, self._read_parts(spark)), *self._read_overwritten(spark)]
-        if later:
+        buckets, parts = keyed.read_buckets(spark), self._read_parts(spark)
+        overwritten = self._read_overwritten(spark)
+
+        def dealt_in(clustered: DataFrame, later: list[DataFrame]) -> DataFrame:
+            if not later:
+                return clustered
             ordinary = union_all(later).where(~is_among(EMPLOYEE_ID, keyed.crowded))
-            clustered = clustered.unionByName(ordinary.repartition(keyed.buckets, EMPLOYEE_ID))
+            return union_all([clustered, ordinary.repartition(keyed.buckets, EMPLOYEE_ID)])
+
+        if EMPLOYEE_ID in self.key:
+            # No request has changed its employee, so each meets its patch in its own bucket.
+            patches = (rows.withColumn("is_patch", F.lit(True)) for rows in overwritten)
+            versions = dealt_in(buckets, [*parts, *patches])
+            newest = top_per_key(versions, [EMPLOYEE_ID, REQUEST_ID], [F.desc("is_patch")])
+            clustered = newest.drop("is_patch")
+        else:
+            later = [*map(self._untouched, parts), *overwritten]
+            clustered = dealt_in(self._untouched(buckets), later)
         owners = keyed.read_owners(spark, *self.parts, *self.patches)
         return KeyedRequests(clustered, keyed.crowded, owners)
 

@@ -17,7 +17,7 @@ from certkeep.sources import store as store_module
 from certkeep.sources.store import open_tables
 from certkeep.streaming import jobs as streams
 from certkeep.workflows import jobs, writes
-from tests.samples import RUN, TODAY, course, day, employee, item, request, review, row
+from tests.samples import RUN, TODAY, course, employee, item, request, review, row
 
 REPORTS = {
     "compliance": lambda t: departments.department_compliance(t, TODAY, ADMINISTRATOR),
@@ -60,14 +60,13 @@ def plain_plans(configure):
 
 @pytest.mark.parametrize("changed", [False, True], ids=["as published", "after jobs"])
 def test_published_reports_never_shuffle_the_requests(
-    spark, sample_folder, output, plain_plans, configure, changed
+    spark, messy_folder, output, plain_plans, configure, changed
 ):
-    publish.publish_tables(Store(spark, output, sample_folder), sample_folder)
+    publish.publish_tables(Store(spark, output, messy_folder), messy_folder)
     if changed:
-        jobs.enroll_employees(spark, sample_folder, output)
-        jobs.expire_certifications(spark, sample_folder, output, cutoff=day(-80))
-    # As at scale: a patch is small enough to broadcast, but the employees are not.
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10k" if changed else "-1"})
+        jobs.enroll_employees(spark, messy_folder, output)
+        jobs.expire_certifications(spark, messy_folder, output)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     t = open_tables(spark, output)
 
     for report in REPORTS.values():
@@ -76,6 +75,16 @@ def test_published_reports_never_shuffle_the_requests(
         assert same_rows(report(t), report(t.replacing(requests=t.requests)))
 
 
+def test_patched_requests_can_be_used_twice_in_one_query(spark, messy_folder, output):
+    publish.index_requests(Store(spark, output, messy_folder))
+    jobs.expire_certifications(spark, messy_folder, output)
+    t = open_tables(spark, output)
+
+    summary, plain = (REPORTS["summary"](each) for each in (t, t.replacing(requests=t.requests)))
+
+    assert same_rows(summary.union(summary), plain.union(plain))
+
+
 def test_a_crowded_employee_is_spread_out_and_changes_no_report(
     spark, messy_folder, output, monkeypatch
 ):
@@ -144,6 +153,7 @@ def test_lookups_follow_every_commit(
     spark, folder_with, output, monkeypatch, small_batch, max_patches
 ):
     monkeypatch.setattr(pruning, "SMALL_BATCH", small_batch)
+    monkeypatch.setattr(pruning, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(store_module, "MAX_PATCHES", max_patches)
     stored = [request(1, 1, "A", "Failed"), *(request(n, 3, "A", "Pending") for n in (2, 3))]
     store = Store(spark, output, folder_with(requests=stored, employees=[employee(2)]))
@@ -179,3 +189,15 @@ def test_the_search_for_active_requests_by_hand_and_in_its_plan(
     assert sorted(r.cmd_id for r in enrolled.collect()) == [10, 11]
     pruned = r"EqualTo\(business_employee_id,1\).*SelectedBucketsCount: 1 out of"
     assert re.search(pruned, plan_of(enrolled))
+
+
+def test_a_larger_batch_prunes_a_large_table_by_a_bloom_filter(spark, monkeypatch, plan_of):
+    table, batch = spark.range(-500_000, 500_000), spark.range(-500_000, 500_000, 100)
+    assert pruning.narrowed(table, batch, "id") is table
+
+    monkeypatch.setattr(pruning, "LARGE_TABLE_BYTES", 1 << 20)
+    left = pruning.narrowed(table, batch.selectExpr("int(id)"), "id")
+
+    named, total = left.selectExpr("count_if(id % 100 = 0)", "count(*)").first()
+    assert named == 10_000 and total < 25_000
+    assert "Join" not in plan_of(left)
