@@ -5,6 +5,7 @@ product, the second on the reversed bytes, and every slice of features is contig
 states are squashed by the softsign (Glorot and Bengio, 2010), which costs a fraction of a ``tanh``.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -79,6 +80,24 @@ class ByteGru:
             inputs[t, 0, h:-1] = inputs[length - 1 - t, 1, h:-1] = self.embeddings.take(symbols, 1)
         return inputs, [self._advance(inputs[t], inputs[t + 1, :, :h]) for t in range(length)]
 
+    def _states(
+        self, ahead: np.ndarray, back: np.ndarray, start: np.ndarray | float
+    ) -> Iterator[np.ndarray]:
+        """The states after each byte of both directions, in one array that callers may alter."""
+        h, table = self.hidden, np.ascontiguousarray(self.embeddings.T)
+        inputs = np.ones((2, self.recurrent.shape[2], len(ahead)), self.recurrent.dtype)
+        state, embedded = inputs[:, :h], inputs[:, h:-1].swapaxes(1, 2)
+        state[:] = start
+        for symbols in np.stack([ahead.T, back.T], axis=1).copy():
+            embedded[:] = table.take(symbols, axis=0)
+            self._advance(inputs, state)
+            yield state
+
+    def run_up(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The two states at a place, from reading only the bytes before it and those after it."""
+        *_, state = self._states(before, after[:, ::-1], 0)
+        return state
+
     def read(
         self, windows: np.ndarray, sizes: np.ndarray, entering: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -87,27 +106,21 @@ class ByteGru:
         Sizes must rise. The states, as (direction, feature, window), start from ``entering``: the
         forward one before the first byte, the backward one after the last.
         """
-        h, (count, length) = self.hidden, windows.shape
-        symbols, leaving = np.ascontiguousarray(windows.T), np.empty_like(entering)
-        inputs = np.ones((2, self.recurrent.shape[2], count), self.recurrent.dtype)
-        votes = np.empty((length, *self.output.shape[:2], count), inputs.dtype)
-        state = inputs[:, :h]
-        state[:] = entering
+        (count, length), leaving = windows.shape, np.empty_like(entering)
+        votes = np.empty((length, *self.output.shape[:2], count), self.output.dtype)
         edges = np.searchsorted(sizes, np.arange(length + 2)).tolist()
         of_size = {size: slice(*edges[size : size + 2]) for size in np.unique(sizes).tolist()}
-        for t in range(length):
-            if beginning := of_size.get(length - t):
-                state[1, :, beginning] = entering[1, :, beginning]
-            self.embeddings.take(symbols[t], 1, inputs[0, h:-1], "clip")
-            self.embeddings.take(symbols[-1 - t], 1, inputs[1, h:-1], "clip")
-            self._advance(inputs, state)
-            np.matmul(self.output, state, out=votes[t])
-            if ending := of_size.get(t + 1):
+        for done, state in enumerate(self._states(windows, windows[:, ::-1], entering), 1):
+            np.matmul(self.output, state, out=votes[done - 1])
+            if ending := of_size.get(done):
                 leaving[0, :, ending] = state[0, :, ending]
-        leaving[1] = state[1]
-        shares = softmax(votes[:, 0] + votes[::-1, 1] + self.output_bias, axis=1)
-        shares *= np.arange(length)[:, None, None] < sizes
-        return shares.sum(axis=0).T, leaving
+            if beginning := of_size.get(length - done):
+                state[1, :, beginning] = entering[1, :, beginning]
+        leaving[1], totals = state[1], 0
+        for places in np.array_split(np.arange(length), 1 + length // 32):
+            shares = softmax(votes[places, 0] + votes[-1 - places, 1] + self.output_bias, axis=1)
+            totals += (shares * (places[:, None, None] < sizes)).sum(axis=0)
+        return totals.T, leaving
 
     def _label(self, inputs: np.ndarray) -> np.ndarray:
         votes = self.output @ inputs[1:, :, : self.hidden]

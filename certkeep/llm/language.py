@@ -29,11 +29,11 @@ WINDOW = 64
 
 _LETTER = r"\p{L}"
 _WINDOWS_PER_STEP = 64
-_STRETCH = 2048
+_STRETCH = 4096
 _STRETCHES_AT_ONCE = 512
-_VOTES_AT_ONCE = 1 << 22
+_VOTES_AT_ONCE = 1 << 23
 # A state is guessed from this many bytes before it, and counts as right within rounding errors.
-_RUN_UP = 96
+_RUN_UP = 320
 _TOLERANCE = 1e-4
 _TEXT_BYTES_AT_ONCE = 32 << 20
 
@@ -56,19 +56,17 @@ class LanguageModel:
         windows, lengths = _windows(data, _STRETCH), np.diff(text_bounds)
         bounds = bounds_of(-(-lengths // _STRETCH))
         text = owners(bounds)
-        starts = text_bounds[text] + _STRETCH * ranges(0, np.diff(bounds))
-        sizes = np.minimum(text_bounds[text + 1] - starts, _STRETCH)
+        counts = np.diff(bounds)
+        starts = text_bounds[text] + lengths[text] * ranges(0, counts) // counts[text]
+        sizes = np.diff(starts, append=len(data))
         left = np.flatnonzero(text[1:] == text[:-1])
         right = left + 1
 
         entering, leaving = self._blank_states(len(starts)), self._blank_states(len(starts))
-        run_ups = (
-            (right, starts[right] - _RUN_UP, np.full(len(left), _RUN_UP)),
-            (left, starts[right], np.minimum(sizes[right], _RUN_UP)),
-        )
-        for direction, (receivers, *span) in enumerate(run_ups):
-            _, guesses = self._read(windows, *span, self._blank_states(len(left)))
-            entering[receivers, direction] = guesses[:, direction]
+        for first in range(0, len(left), _STRETCHES_AT_ONCE):
+            some = right[first : first + _STRETCHES_AT_ONCE]
+            around = (windows[starts[some] + shift, :_RUN_UP] for shift in (-_RUN_UP, 0))
+            entering[some, 0], entering[some - 1, 1] = self.network.run_up(*around).swapaxes(1, 2)
 
         totals, stale = np.zeros((len(starts), len(self.languages))), np.arange(len(starts))
         while len(stale):

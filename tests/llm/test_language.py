@@ -71,8 +71,9 @@ def test_prediction_equals_one_long_reading(model, monkeypatch, slow_to_forget):
         model = LanguageModel(tuple(NAMES), ByteGru(3, 5, 4, np.random.default_rng(0)))
         model.network.recurrent[:, :5, -1] = 200
         monkeypatch.setattr(language, "_STRETCH", 128)
+        monkeypatch.setattr(language, "_RUN_UP", 32)
     mixed = " ".join(prose(n, 300, SYLLABLES[name]) for n, name in enumerate(NAMES))
-    texts = ["X", mixed, "ka" * 1024, "Ak" * 1024 + "ж", prose(1, 30)]
+    texts = ["X", mixed, "ka" * 2048, "Ak" * 2048 + "ж", prose(1, 30)]
 
     expected = [plain_probabilities(model.network, text) for text in texts]
 
