@@ -16,10 +16,14 @@ from certkeep.llm.span_features import CUE
 
 
 class Style(NamedTuple):
-    """How the values of one kind are written, and the wording that they appear in."""
+    """How the values of one kind are written, and the wording that they appear in.
+
+    ``bare_forms`` speak for themselves, so they also appear without that wording.
+    """
 
     forms: tuple[str, ...]
     settings: tuple[str, ...] = ("{}",)
+    bare_forms: tuple[str, ...] = ()
 
 
 _ENDING = "<com|org|net|de|fr|es|io|edu>"
@@ -67,8 +71,9 @@ STYLES = {
     ),
     "national_id": Style(("###-##-####",), ("{}", "<SSN|SSN:|social security number> {}")),
     "secret": Style(
-        ("*{32,64}", "~{10,40}#~~", "<sk|pk|key><-|_>~{20,40}#"),
+        ("*{32,64}", "*{10,31}", "~{10,40}#~~"),
         (f'{_KEY}< = |=|: >"{{}}"', f"{_KEY}< = |=|: >'{{}}'", f"{_KEY}<=|: >{{}}", "Bearer {}"),
+        ("<sk|pk|ghp><-|_>~{20,40}#", "AKIA" + "<^|^|^|#>" * 16),
     ),
     "person": Style(
         (r"\W", r"\W \W", r"\W \W", r"\W <^. |\W->\W"),
@@ -119,11 +124,16 @@ def _filled(form: str, words: Sequence[str], random: Random) -> str:
 def labelled_sentence(passage: str, random: Random) -> tuple[str, list[Span]]:
     """Some words of a passage with one or two values among them, and the personal ones' spans.
 
-    Words of the passage that hold a cue are left out, since nobody has labelled them.
+    Words of the passage that hold a cue are left out, since nobody has labelled them. A third of
+    the others give way to random letters, so that the model learns to expect unknown words.
     """
-    context = [word for word in passage.split() if not re.search(CUE, word)]
-    words = [word for word in context if word.isalpha() and len(word) > 2]
-    words.append("".join(random.choices(ascii_lowercase, k=random.randint(3, 9))))
+
+    def unknown() -> str:
+        return "".join(random.choices(ascii_lowercase, k=random.randint(3, 9)))
+
+    plain = (word for word in passage.split() if not re.search(CUE, word))
+    context = [unknown() if random.random() < 1 / 3 else word for word in plain]
+    words = [word for word in context if word.isalpha() and len(word) > 2] + [unknown()]
 
     def filler() -> list[str]:
         count = random.randint(0, _CONTEXT_WORDS)
@@ -134,8 +144,10 @@ def labelled_sentence(passage: str, random: Random) -> tuple[str, list[Span]]:
     for _ in range(random.choice((1, 1, 2))):
         kind = random.choice(KINDS) if random.random() < 0.6 else None
         style = STYLES[kind] if kind else random.choice(HARMLESS)
-        lead, tail = random.choice(style.settings).split("{}")
-        parts = [_filled(form, words, random) for form in (lead, random.choice(style.forms), tail)]
+        form = random.choice(style.forms + style.bare_forms)
+        is_bare = form in style.bare_forms and random.random() < 0.7
+        lead, tail = ("{}" if is_bare else random.choice(style.settings)).split("{}")
+        parts = [_filled(each, words, random) for each in (lead, form, tail)]
         if kind not in ("email", "person", "address") and random.random() < 0.1:
             parts = [part.upper() for part in parts]
         text += " ".join([*filler(), parts[0]])

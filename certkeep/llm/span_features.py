@@ -15,10 +15,10 @@ from certkeep.llm.arrays import bounds_of, extend_hash, item_sums, ranges, scram
 
 MAX_TOKENS = 16
 MAX_BLANKS = 7
-# Digits, plain and spelled-out parts of addresses, and the wording before a name. The cue is the
-# token in which a match ends.
+# Digits, plain and spelled-out parts of addresses, the start of an access key, and the wording
+# before a name. The cue is the token in which a match ends.
 CUE = (
-    r"[0-9]+|@|[(\[]at[)\]]| dot [a-z]"
+    r"[0-9]+|@|[(\[]at[)\]]| dot [a-z]|AKIA"
     r"|(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear|Name:|name is)\.? [^\x00-\x40a-z]"
 )
 
