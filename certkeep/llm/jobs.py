@@ -46,7 +46,7 @@ def repeated_passages(
     ``n_removed_from_text`` bytes in all.
     """
     docs = _table(spark, folder).select("doc_id", "text")
-    docs = passages.split_repeats(docs, min_bytes, trim_from=min(trim_from, min_bytes))
+    docs = passages.split_repeats(docs, min_bytes, trim_from=trim_from)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.select(
         "doc_id",

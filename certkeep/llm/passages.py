@@ -12,7 +12,7 @@ A run that matches only in its prefix, as at the ends of a passage, is looked in
 Contexts and windows are compared by 64-bit hashes, and only with those of the same prefix.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +43,9 @@ from certkeep.operators.skew import lookup
 SHORT_PASSAGE_BYTES = 256
 
 _KEY = ["doc", "version"]
-_SPAN = [*_KEY, "start", "stop"]
-_SPANS = "doc long, version long, start int, stop int"
+_CONTEXT = [*_KEY, "start", "size", "beyond"]
+_SPAN = [*_KEY, "start", "stop", "least"]
+_SPANS = "doc long, version long, start int, stop int, least int"
 _WINDOW = np.dtype(
     [("hash", "u8"), ("seed", "i8"), ("doc", "i8"), ("version", "i8"), ("start", "i4")]
 )
@@ -61,8 +62,8 @@ def _keys() -> list[Column]:
 
 
 @self_cleaning
-def _matched_suffixes(texts: DataFrame, min_bytes: int, batches: int) -> DataFrame:
-    suffixes = stage(sample_suffixes(texts, min_bytes))
+def _matched_suffixes(texts: DataFrame, min_bytes: int, reach: int, batches: int) -> DataFrame:
+    suffixes = stage(sample_suffixes(texts, min_bytes, reach))
     index = SuffixIndex(shuffle_partitions(texts.sparkSession))
     batch = F.pmod(F.hash(*_KEY), F.lit(batches))
     matches = [index.add(suffixes.filter(batch == i)) for i in range(batches)]
@@ -100,9 +101,11 @@ def _window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
-def _windows(contexts: pa.Table, size: int) -> np.ndarray:
+def _windows(contexts: pa.Table, size: int, sampled: int) -> np.ndarray:
+    """The windows of a size that start where a context's own, of the ``sampled`` size, do."""
     data, bounds = flat_bytes(contexts["content"])
-    counts = np.diff(bounds) - size + 1
+    last_size = np.maximum(size, sampled + contexts["beyond"].to_numpy())
+    counts = (np.diff(bounds) - last_size + 1).clip(min=0)
     hashes = []
     for some in portions(bounds, _BYTES_HASHED_AT_ONCE):
         first, last = bounds[some.start], bounds[some.stop]
@@ -130,19 +133,22 @@ def _repeated(windows: np.ndarray, size: int) -> pa.Table:
     doc, version, start = (windows[name][repeated] for name in _SPAN[:3])
     opens = run_starts(doc, version, start - np.arange(len(start)))
     stop = start[np.roll(opens, -1)] + size
-    return pa.table([doc[opens], version[opens], start[opens], stop], _SPAN)
+    least = np.full_like(stop, size)
+    return pa.table([doc[opens], version[opens], start[opens], stop, least], _SPAN)
 
 
-def _distinct_by_shard(windows: np.ndarray, shards: int) -> pa.Table:
+def _distinct_by_shard(windows: np.ndarray, size: int, shards: int) -> pa.Table:
     order, first = _in_order(windows)
     distinct = windows[order[first]]
     shard = (distinct["hash"] % np.uint64(shards)).astype(np.int64)
     names, sizes = np.unique(shard, return_counts=True)
     parcels = pack(distinct[np.argsort(shard)], bounds_of(sizes))
-    return pa.table({"shard": names, "windows": parcels})
+    return pa.table({"shard": names, "size": np.full_like(names, size), "windows": parcels})
 
 
-def _partly_repeated(contexts: DataFrame, texts: DataFrame, size: int, part_size: int) -> DataFrame:
+def _partly_repeated(
+    contexts: DataFrame, texts: DataFrame, sizes: Sequence[int], part_size: int
+) -> DataFrame:
     """The windows that differing contexts of one prefix have in common."""
     seeds = stage(
         contexts.groupBy("seed")
@@ -153,78 +159,82 @@ def _partly_repeated(contexts: DataFrame, texts: DataFrame, size: int, part_size
     total, split = seeds.agg(F.sum("rivals"), F.sum(F.expr("if(parts > 1, rivals, 0)"))).first()
     cells, shards = (1 + (count or 0) // (2 * part_size) for count in (total, split))
     cell = F.pmod(F.xxhash64("seed", F.pmod("context", "parts")), F.lit(cells)).alias("cell")
-    rivals = contexts.join(seeds, "seed").select("seed", *_KEY, "start", "size", "parts", cell)
+    rivals = contexts.join(seeds, "seed").select("seed", *_CONTEXT, "parts", cell)
     rivals = stage(_with_content(rivals, texts))
 
-    within_parts = rivals.groupBy("cell").applyInArrow(
-        lambda some: _repeated(_windows(some, size), size), _SPANS
-    )
+    def compared(some: pa.Table) -> pa.Table:
+        return pa.concat_tables(_repeated(_windows(some, n, sizes[0]), n) for n in sizes)
+
+    def sent_out(some: pa.Table) -> pa.Table:
+        parcels = (_distinct_by_shard(_windows(some, n, sizes[0]), n, shards) for n in sizes)
+        return pa.concat_tables(parcels)
+
+    def received(sent: pa.Table) -> pa.Table:
+        return _repeated(unpack(sent["windows"], _WINDOW)[0], sent["size"][0].as_py())
+
+    within_parts = rivals.groupBy("cell").applyInArrow(compared, _SPANS)
     across_parts = (
         rivals.filter("parts > 1")
         .groupBy("cell")
-        .applyInArrow(
-            lambda some: _distinct_by_shard(_windows(some, size), shards),
-            "shard long, windows binary",
-        )
-        .groupBy("shard")
-        .applyInArrow(lambda sent: _repeated(unpack(sent["windows"], _WINDOW)[0], size), _SPANS)
+        .applyInArrow(sent_out, "shard long, size long, windows binary")
+        .groupBy("shard", "size")
+        .applyInArrow(received, _SPANS)
     )
     return stage(within_parts).unionByName(stage(across_parts))
 
 
-def _joined_spans(spans: DataFrame) -> DataFrame:
-    """Each document's spans as one sorted array, with those that touch or overlap made one."""
-    in_order = Window.partitionBy(_KEY).orderBy("start")
+def _joined_spans(spans: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
+    """Each document's spans as a sorted array per length; those that touch or overlap are one."""
+    in_order = Window.partitionBy(*_KEY, "least").orderBy("start")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    arrays = (
+        F.sort_array(F.collect_list(F.when(F.col("least") == least, F.col("span")))).alias(name)
+        for name, least in lengths.items()
+    )
     return (
-        spans.withColumn("opens", F.col("start") > reached)
+        spans.repartition(*_KEY)
+        .withColumn("opens", F.col("start") > reached)
         .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy(*_KEY, "run")
+        .groupBy(*_KEY, "least", "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("stop").alias("stop")).alias("span"))
         .groupBy(_KEY)
-        .agg(F.sort_array(F.collect_list("span")).alias("repeats"))
+        .agg(*arrays)
     )
 
 
 @self_cleaning
-def _repeats(texts: DataFrame, min_bytes: int, batches: int, part_size: int) -> DataFrame:
-    matched = _matched_suffixes(texts, min_bytes, batches)
-    one_place = (F.first(name).alias(name) for name in (*_KEY, "start", "size"))
-    long, short = (matched.filter(f"length {test} {min_bytes}") for test in (">=", "<"))
+def _repeats(
+    texts: DataFrame, lengths: Mapping[str, int], batches: int, part_size: int
+) -> DataFrame:
+    """A column of repeated spans for each of one or two least ``lengths``, from a single index."""
+    sizes = sorted(set(lengths.values()))
+    shorter, longer = sizes[0], sizes[-1]
+    matched = _matched_suffixes(texts, shorter, longer - shorter, batches)
+    one_place = (F.first(name).alias(name) for name in _CONTEXT)
+    long, short = (matched.filter(f"length {test} {shorter}") for test in (">=", "<"))
     contexts = stage(
         short.groupBy("seed", "context").agg(F.sum("count").alias("count"), *one_place)
     )
     equal = short.join(contexts.filter("count > 1"), ["seed", "context"], "semi")
-    partly = _partly_repeated(contexts, texts, min_bytes, part_size)
-    return _joined_spans(union_all(spans.select(_SPAN) for spans in (long, equal, partly)))
-
-
-@self_cleaning
-def _nested_repeats(texts: DataFrame, shorter: int, longer: int, *settings: int) -> DataFrame:
-    """The repeats of two lengths. Only a text with a long span of the one can have the other."""
-    short = _repeats(texts, shorter, *settings).withColumnRenamed("repeats", "short_repeats")
-    suspects = short.filter(F.exists("short_repeats", lambda one: one.stop - one.start >= longer))
-    suspected = stage(texts.join(suspects.hint("shuffle_hash"), _KEY, "semi"))
-    return short.join(_repeats(suspected, longer, *settings).hint("shuffle_hash"), _KEY, "left")
+    whole = (
+        long.unionByName(equal)
+        .withColumn("least", F.explode(F.lit(sizes)))
+        .filter("size >= least")
+        .withColumn("stop", F.expr(f"if(least = {shorter}, stop - beyond, stop)"))
+    )
+    partly = _partly_repeated(contexts, texts, sizes, part_size)
+    return _joined_spans(whole.select(_SPAN).unionByName(partly), lengths)
 
 
-def _with_repeats(
-    docs: DataFrame, min_bytes: int, batches: int, part_size: int, trim_from: int | None = None
-) -> DataFrame:
-    """Each input row, set aside, next to its ``repeats`` and any ``short_repeats``."""
-    if min(min_bytes, batches, part_size) < 1:
-        raise ValueError("min_bytes, batches and part_size must be at least 1")
-    if trim_from is not None and not 1 <= trim_from <= min_bytes:
-        raise ValueError("trim_from must be from 1 to min_bytes")
+def _with_repeats(docs: DataFrame, batches: int, part_size: int, **lengths: int) -> DataFrame:
+    """Each input row, set aside, next to its repeats of the named least lengths."""
+    if min(batches, part_size, *lengths.values()) < 1:
+        raise ValueError("lengths, batches and part_size must be at least 1")
     prepare_workers(docs.sparkSession)
-    texts = docs.select(*_keys(), "text")
-    if trim_from is None:
-        found = _repeats(texts, min_bytes, batches, part_size)
-    else:
-        found = _nested_repeats(texts, trim_from, min_bytes, batches, part_size)
+    found = _repeats(docs.select(*_keys(), "text"), lengths, batches, part_size)
     # Spans compress too well to be broadcast by their file size, and texts need no sorting.
     rows = docs.select(*set_aside(docs), *_keys()).join(found.hint("shuffle_hash"), _KEY, "left")
-    return rows.withColumn("repeats", F.coalesce("repeats", F.array()))
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in lengths})
 
 
 def _remainder(whole_characters: bool, spans: str = "repeats") -> Column:
@@ -264,9 +274,10 @@ def split_repeats(
     ``part_size``, the contexts of one prefix that a task compares at once.
 
     With ``trim_from``, also adds ``trimmed``: the text that ``remove_repeats`` leaves at that
-    shorter length, or the empty one.
+    other length, or the empty one. One index serves both lengths.
     """
-    rows = _with_repeats(docs, min_bytes, batches, part_size, trim_from)
+    trimming = {} if trim_from is None else {"short_repeats": trim_from}
+    rows = _with_repeats(docs, batches, part_size, repeats=min_bytes, **trimming)
     added = {"repeats": F.col("repeats"), "kept": _remainder(whole_characters=False)}
     if trim_from is not None:
         added["trimmed"] = _remainder(whole_characters=True, spans="short_repeats").cast("string")
@@ -279,7 +290,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 4) -> D
 
     Rows that lose their whole text go. Null and empty texts stay, as do all other columns.
     """
-    rows = _with_repeats(docs, min_bytes, batches, _CONTEXTS_PER_PART)
+    rows = _with_repeats(docs, batches, _CONTEXTS_PER_PART, repeats=min_bytes)
     untouched = F.size("repeats") == 0
     text = F.when(untouched, F.col("own_text")).otherwise(F.col("kept").cast("string"))
     return (

@@ -29,7 +29,8 @@ DEPTH = 32
 
 _PLACE = ("doc", "version", "start")
 _SUFFIXES = (
-    "prefix binary, count long, context long, doc long, version long, start int, size int, stop int"
+    "prefix binary, count long, context long, doc long, version long, start int, size int,"
+    " stop int, beyond int"
 )
 
 
@@ -46,7 +47,7 @@ def _chosen_suffixes(data: np.ndarray, choices: int, depth: int) -> np.ndarray:
     return ranks.astype(np.uint32)
 
 
-def _sample(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+def _sample(docs: pa.RecordBatch, min_bytes: int, reach: int) -> pa.RecordBatch:
     data, bounds = flat_bytes(docs["text"])
     depth = min(DEPTH, (min_bytes + 1) // 2)
     chosen = _chosen_suffixes(data, min_bytes - depth + 1, depth)
@@ -55,6 +56,8 @@ def _sample(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     doc = np.searchsorted(bounds, cuts[:-1], "right") - 1
     inside = cuts[:-1] < windows_end[doc]
     doc, start, stop = doc[inside], cuts[:-1][inside], cuts[1:][inside] + min_bytes - 1
+    beyond = np.minimum(reach, bounds[doc + 1] - stop)
+    stop += beyond
     view, spans = memoryview(data), zip(start.tolist(), stop.tolist())
     context = np.array([xxhash.xxh3_64_intdigest(view[a:b]) for a, b in spans], np.uint64)
 
@@ -72,19 +75,22 @@ def _sample(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
             "start": (start[first] - origin).astype(np.int32),
             "size": (stop - start)[first].astype(np.int32),
             "stop": (stop[first + count - 1] - origin).astype(np.int32),
+            "beyond": beyond[first].astype(np.int32),
         }
     )
 
 
-def sample_suffixes(docs: DataFrame, min_bytes: int) -> DataFrame:
+def sample_suffixes(docs: DataFrame, min_bytes: int, reach: int = 0) -> DataFrame:
     """The sampled suffixes of texts keyed by ``doc`` and ``version``.
 
     Each has its ``prefix`` and the hash of its ``context``, the ``size`` bytes from ``start``. A
-    ``count`` above 1 says that this context recurs without a gap until ``stop``.
+    ``count`` above 1 says that this context recurs without a gap until ``stop``. Contexts go on
+    ``beyond`` their last window by ``reach`` bytes, or to the end of the text, so that they also
+    decide about windows that are so much longer.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_sample(batch, min_bytes) for batch in text_batches(batches, 1 << 17))
+        return (_sample(batch, min_bytes, reach) for batch in text_batches(batches, 1 << 17))
 
     long_enough = docs.filter(F.octet_length("text") >= min_bytes)
     return long_enough.select("doc", "version", "text").mapInArrow(sample, _SUFFIXES)

@@ -34,7 +34,8 @@ def assert_exact(docs, size: int, **options) -> None:
         assert (list(map(tuple, row.repeats)), row.kept) == expected[row.text]
     if options.get("trim_from"):
         expected = brute_force([row.text for row in rows], options["trim_from"])
-        assert all(row.trimmed.encode() == expected[row.text][1] for row in rows)
+        for row in rows:
+            assert row.trimmed == expected[row.text][1].decode(errors="ignore")
 
 
 def test_long_repeats_of_every_kind(documents):
@@ -57,7 +58,7 @@ def test_long_repeats_of_every_kind(documents):
     ]
     rows = [*enumerate(texts), (None, prose(7, 99)), (0, prose(8, 99)), *[(900, prose(9, 99))] * 2]
     clashing = {name: F.lit("clash") for name in ("doc", "version", "row", "kept", "Repeats")}
-    assert_exact(documents(rows).withColumns(clashing), 400, part_size=4)
+    assert_exact(documents(rows).withColumns(clashing), 400, part_size=4, trim_from=256)
 
 
 @pytest.mark.parametrize("size, batches, part_size, trim", [(7, 1, 1000, 5), (14, 5, 20, None)])
