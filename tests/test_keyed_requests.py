@@ -114,6 +114,14 @@ def test_a_lookup_reads_few_row_groups(spark, folder_with, output, plain_plans,
     found, scanned = rows_scanned(lookups.requests_by_employee(t, list(range(1, 8000, 400))))
     assert found == 0 and scanned <= len(LARGE) / 10, "Bloom filters rule out absent employees"
 
+    session = spark.newSession()
+    for setting in ("spark.sql.adaptive.enabled", "spark.sql.maxMetadataStringLength"):
+        session.conf.set(setting, spark.conf.get(setting))
+    plans.register_tables(session, output)
+    session.sql("SET VAR caller_login = 'app_Emp_2500'")
+    found, scanned = rows_scanned(session.table("my_self_service"))
+    assert found == 10 and 0 < scanned <= 500 * (spark.sparkContext.defaultParallelism + 1)
+
 
 def test_small_batches_open_only_their_own_buckets(spark, folder_with, output):
     folder = folder_with(
