@@ -98,7 +98,7 @@ def document_languages(spark: SparkSession, folder: str, folds: int = 5) -> Data
 def language_model_scores(spark: SparkSession, folder: str, folds: int = 10) -> DataFrame:
     """Score every document with a trigram model of the corpus, keeping one fold out of it."""
     scores = interpolation.score_documents(_table(spark, folder), ~is_held_out(folds))
-    figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "score_by_others")
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), *figures)
 
 

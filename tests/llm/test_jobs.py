@@ -62,7 +62,7 @@ def test_personal_data_is_listed_and_other_documents_are_left_alone(spark, sampl
 
 def test_counts_equal_their_sql_and_the_model_beats_the_base(spark, sample_folder):
     scores = jobs.language_model_scores(spark, sample_folder)
-    counted = scores.drop("score").withColumn("base_score", F.round("base_score", 4))
+    counted = scores.select(*scores.columns[:5], F.round("base_score", 4))
     assert sorted(counted.collect()) == stated("unigram_scores", sample_folder)
     base, model = scores.filter("held_out").agg(F.sum("base_score"), F.sum("score")).first()
     assert base < model < 0
