@@ -2,8 +2,9 @@
 
 Only written rows are judged, against the table as it would become, so old faulty rows stay. Value
 rules look at the whole of a written row; ``not_null``, ``too_long``, ``unknown_parent`` and
-``duplicate_key`` only at the values that are set. The rules of one row cost no further scan. The
-``RELATIONAL`` ones add joins, so a workflow that has just made the same tests waives them.
+``duplicate_key`` only at the values that are set. No row may go that ``has_children``. The rules of
+one row cost no further scan. The ``RELATIONAL`` ones add joins, so a workflow that has just made
+the same tests waives them.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from certkeep.domain import ACTIVE_STATUSES, EMPLOYEE_COURSE
 from certkeep.functions.labels import is_legal_transition
 from certkeep.operators.joins import requests_around, requests_of
+from certkeep.operators.mutations import BLOCKED, delete_where
 from certkeep.operators.skew import flag_matches, lookup, matching
 from certkeep.rules import BAD_TRANSITION, DUPLICATE_ACTIVE, FUTURE_ENROLLMENT
 from certkeep.sources.changes import Changes
@@ -26,8 +28,11 @@ NOT_NULL = "not_null"
 TOO_LONG = "too_long"
 UNKNOWN_PARENT = "unknown_parent"
 DUPLICATE_KEY = "duplicate_key"
+HAS_CHILDREN = "has_children"
 
-RELATIONAL = frozenset({UNKNOWN_PARENT, DUPLICATE_KEY, DUPLICATE_ACTIVE.name, BAD_TRANSITION.name})
+RELATIONAL = frozenset(
+    {UNKNOWN_PARENT, HAS_CHILDREN, DUPLICATE_KEY, DUPLICATE_ACTIVE.name, BAD_TRANSITION.name}
+)
 # What a workflow waives for rows that copy or quote stored values, which may be faulty already.
 DERIVED = RELATIONAL | {TOO_LONG}
 # What a workflow waives that sets only the status of a request, whatever its dates and score.
@@ -72,6 +77,8 @@ def judge_write(t: Tables, name: str, changes: Changes) -> Judged:
     rows, waived = changes.rows(name), changes.waived.get(name, ())
     if name not in CONSTRAINED or changes.loaded_by:
         return Judged(rows)
+    if HAS_CHILDREN not in waived:
+        _require_no_new_orphans(t, name, changes)
     write = _Write(t, SPECS[name], changes)
     faults = {rule: test() for rule, test in write.tests().items() if rule not in waived}
     if not faults:
@@ -81,6 +88,23 @@ def judge_write(t: Tables, name: str, changes: Changes) -> Judged:
     return Judged(write.rows.selectExpr(*rows.columns, broken), list(faults))
 
 
+def _require_no_new_orphans(t: Tables, name: str, changes: Changes) -> None:
+    """Rows that go are not written, so these are counted beforehand."""
+    key, merge = SPECS[name].id_column, changes.merge.get(name)
+    if name in changes.replace:
+        displaced = t[name]
+    elif merge is not None and merge.retract is not None:
+        displaced = matching(t[name], merge.retract, merge.key)
+    else:
+        return
+    gone = displaced.join(changes.rows(name).select(key), key, "left_anti")
+    outcomes = delete_where(t.replacing(**{**changes.replace, name: gone}), name, F.lit(True))
+    parents = outcomes.where(F.col("outcome") == BLOCKED).select(SPECS[name].columns)
+    if count := parents.count():
+        listed = parents.withColumn("broken_rules", F.lit([HAS_CHILDREN]))
+        raise WriteRefused(name, {HAS_CHILDREN: count}, listed)
+
+
 def _any(conditions: Iterable[str]) -> str:
     return f"({' OR '.join(conditions) or 'false'})"
 
