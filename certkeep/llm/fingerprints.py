@@ -28,11 +28,10 @@ BASES = (2_654_435_761, 2_246_822_519, 3_266_489_917)
 SPAN = 12
 SLOTS = 64
 
-_DIGEST_BYTES = 16
-_NO_SPAN = 2**32 - 1
+_NO_SPAN, _EMPTY_SLOT = 2**32 - 1, "ffff"
 _MODULI = np.array(PRIMES, np.uint64)[:, None]
 _STRIDE = 1 << 16
-_PORTION_BYTES = 1 << 22
+_PORTION_BYTES = 1 << 21
 _RANGES_PER_PARTITION = 8
 
 
@@ -192,18 +191,23 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     has nothing in common with any other.
     """
 
-    @F.arrow_udf("double")
-    def estimate(ones: pa.Array, others: pa.Array) -> pa.Array:
-        head, blank = _DIGEST_BYTES // 2, "00" * (_DIGEST_BYTES + 2 * SLOTS)
-        digits = ("".join(side.fill_null(blank).to_pylist()) for side in (ones, others))
-        a, b = (np.frombuffer(bytes.fromhex(each), ">u2").reshape(len(ones), -1) for each in digits)
-        filled = np.minimum(a, b)[:, head:] < 0xFFFF
-        agreeing = (filled & (a == b)[:, head:]).sum(axis=1)
-        share = 2 * agreeing / (filled.sum(axis=1) + agreeing + 1)
-        known = np.asarray(ones.is_valid()) & np.asarray(others.is_valid())
-        return pa.array(np.where((a == b).all(axis=1), 1.0, share), mask=~known)
-
-    return estimate(one, other)
+    def slots(of: Column | str) -> Column:
+        return F.regexp_extract_all(F.right(of, F.lit(4 * SLOTS)), F.lit("...."), 0)
+
+    def tallies(filled: Column, agreeing: Column) -> Column:
+        return F.struct(filled.cast("int").alias("filled"), agreeing.cast("int").alias("agreeing"))
+
+    def compared(a: Column, b: Column) -> Column:
+        filled = F.least(a, b) != _EMPTY_SLOT
+        return tallies(filled, filled & (a == b))
+
+    share = F.aggregate(
+        F.zip_with(slots(one), slots(other), compared),
+        tallies(F.lit(0), F.lit(0)),
+        lambda sums, slot: tallies(sums.filled + slot.filled, sums.agreeing + slot.agreeing),
+        lambda sums: 2 * sums.agreeing / (sums.filled + sums.agreeing + 1),
+    )
+    return F.when(F.concat(one) == F.concat(other), 1.0).otherwise(share)
 
 
 def _at_positions(answer: Callable[..., np.ndarray], texts: Column, *numbers: Column) -> Column:
