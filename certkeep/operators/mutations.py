@@ -51,10 +51,13 @@ def insert_if_absent(
     return append_rows(table, absent_rows(table, rows, keys), spec, now)
 
 
-def absent_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that ``insert_if_absent`` adds, with their ids."""
+def absent_rows(
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], after: int | None = None
+) -> DataFrame:
+    """The rows that ``insert_if_absent`` adds, with ids ``after`` one, by default the largest."""
     absent = top_per_key(lacking(rows, table, keys), keys, rows.columns)
-    return absent if table.columns[0] in absent.columns else assign_ids(absent, table, *keys)
+    has_ids = table.columns[0] in absent.columns
+    return absent if has_ids else assign_ids(absent, table, *keys, after=after)
 
 
 def update_where(table: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:
@@ -72,6 +75,18 @@ def update_by_key(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return update_where(joined, F.isnotnull("_new"), values).selectExpr(*table.columns)
 
 
+def references_to(t: Tables, name: str) -> DataFrame:
+    """A table's key once for each row that refers to it, with that row's ``child_table``."""
+    key = SPECS[name].id_column
+    children = [
+        t[child.name].selectExpr(f"{column} AS {key}", f"'{child.name}' AS child_table")
+        for child in SPECS.values()
+        for column, parent in child.foreign_keys.items()
+        if parent == name
+    ]
+    return union_all(children or [t[name].selectExpr(key, "'' AS child_table").limit(0)])
+
+
 def delete_where(t: Tables, name: str, condition: Column, counted: str | None = None) -> DataFrame:
     """Every row of a table with its ``child_count`` and the ``outcome`` of deleting by condition.
 
@@ -80,14 +95,8 @@ def delete_where(t: Tables, name: str, condition: Column, counted: str | None =
     ``child_count``, though all children block.
     """
     key = SPECS[name].id_column
-    children = [
-        t[child.name].selectExpr(f"{column} AS {key}", f"{counted in (None, child.name)} AS counts")
-        for child in SPECS.values()
-        for column, parent in child.foreign_keys.items()
-        if parent == name
-    ]
-    no_children = t[name].selectExpr(key, "true AS counts").limit(0)
-    counts = union_all([no_children, *children]).groupBy(key).agg(F.count_if("counts").alias("n"))
+    is_counted = F.lit(True) if counted is None else F.col("child_table") == counted
+    counts = references_to(t, name).groupBy(key).agg(F.count_if(is_counted).alias("n"))
     outcome = first_match({BLOCKED: condition & F.isnotnull("n"), DELETED: condition}, KEPT)
     return t[name].join(counts, key, "left").select(
         *t[name].columns, outcome.alias("outcome"), F.coalesce("n", F.lit(0)).alias("child_count")

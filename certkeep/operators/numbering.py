@@ -82,6 +82,9 @@ def last_id(table: DataFrame) -> int:
     return table.agg(F.max(table.columns[0])).first()[0] or 0
 
 
-def assign_ids(rows: DataFrame, existing: DataFrame, *order_by: Column | str) -> DataFrame:
-    """Give new rows the ids that follow, without gaps, the last one of ``existing``."""
-    return Ordered.by(rows, *order_by).numbered(**{existing.columns[0]: last_id(existing)})
+def assign_ids(
+    rows: DataFrame, existing: DataFrame, *order_by: Column | str, after: int | None = None
+) -> DataFrame:
+    """Give new rows gapless ids that come ``after`` one, by default the last of ``existing``."""
+    after = last_id(existing) if after is None else after
+    return Ordered.by(rows, *order_by).numbered(**{existing.columns[0]: after})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from certkeep.domain import ACTIVE_STATUSES, EMPLOYEE_COURSE
 from certkeep.functions.labels import is_legal_transition
 from certkeep.operators.joins import requests_around, requests_of
-from certkeep.operators.mutations import BLOCKED, delete_where
+from certkeep.operators.mutations import references_to
 from certkeep.operators.skew import flag_matches, lookup, matching
 from certkeep.rules import BAD_TRANSITION, DUPLICATE_ACTIVE, FUTURE_ENROLLMENT
 from certkeep.sources.changes import Changes
@@ -89,22 +89,32 @@ def judge_write(t: Tables, name: str, changes: Changes) -> Judged:
 
 
 def _require_no_new_orphans(t: Tables, name: str, changes: Changes) -> None:
-    """Rows that go are not written, so these are counted beforehand."""
+    """Rows that go are not written, so these are counted beforehand.
+
+    Children count as the same commit leaves them: those that it adds do, those that it deletes not.
+    """
     key, merge = SPECS[name].id_column, changes.merge.get(name)
-    if name in changes.replace:
-        displaced = t[name]
-    elif merge is not None and merge.retract is not None:
-        displaced = matching(t[name], merge.retract, merge.key)
-    else:
+    if name not in changes.replace and (merge is None or merge.retract is None):
         return
+    afterwards = Tables(lambda table: changes.applied_to(table, t[table]))
+    displaced, children = t[name], references_to(afterwards, name)
+    if merge is not None:
+        if key in merge.key:
+            displaced = _stored_around(t, name, merge.retract)
+            children = matching(children, merge.retract, [key])
+        displaced = matching(displaced, merge.retract, merge.key)
     gone = displaced.join(changes.rows(name).select(key), key, "left_anti")
-    outcomes = delete_where(t.replacing(**{**changes.replace, name: gone}), name, F.lit(True))
-    parents = outcomes.where(F.col("outcome") == BLOCKED).select(SPECS[name].columns)
+    parents = matching(gone, children, [key]).select(SPECS[name].columns)
     if count := parents.count():
         listed = parents.withColumn("broken_rules", F.lit([HAS_CHILDREN]))
         raise WriteRefused(name, {HAS_CHILDREN: count}, listed)
 
 
+def _stored_around(t: Tables, name: str, batch: DataFrame) -> DataFrame:
+    """A table, or as much of it as a batch can name by id."""
+    return requests_around(t, batch) if name == REQUESTS.name else t[name]
+
+
 def _any(conditions: Iterable[str]) -> str:
     return f"({' OR '.join(conditions) or 'false'})"
 
@@ -159,8 +169,7 @@ class _Write:
         return self._columns is None or any(column in self._columns for column in columns)
 
     def _stored(self, name: str) -> DataFrame:
-        """A table, or as much of it as the written rows can name by id."""
-        return requests_around(self._t, self._given) if name == REQUESTS.name else self._t[name]
+        return _stored_around(self._t, name, self._given)
 
     def _join_stored(self) -> None:
         if "stored" not in self.rows.columns:

@@ -15,7 +15,8 @@ class Merge:
     """Rows to insert or overwrite by ``key``. Rows in ``retract`` go, unless ``rows`` has them.
 
     ``columns`` names the values that are set, if the rows only carry the others along. Without it,
-    a check of the write has to compare them with the stored rows to find out.
+    a check of the write has to compare them with the stored rows to find out. With it, whatever
+    ``retract`` holds beside the key must be the stored values.
     """
 
     rows: DataFrame
@@ -23,6 +24,11 @@ class Merge:
     retract: DataFrame | None = None
     columns: Collection[str] | None = None
 
+    @classmethod
+    def deleting(cls, stored_rows: DataFrame, key: Sequence[str]) -> Merge:
+        """The removal of some whole rows of a table. Only their keys are written."""
+        return cls(stored_rows.limit(0), key, retract=stored_rows, columns=())
+
     def as_patch(self) -> DataFrame:
         patch = self.rows.withColumn("is_retracted", F.lit(False))
         if self.retract is None:
@@ -31,7 +37,9 @@ class Merge:
         return patch.unionByName(retracted, allowMissingColumns=True)
 
     def leaves_alone(self, column: str) -> bool:
-        return self.retract is None and self.columns is not None and column not in self.columns
+        """Whether every row, retracted ones too, is known to hold its stored value there."""
+        is_carried = self.retract is None or column in self.retract.columns
+        return is_carried and self.columns is not None and column not in self.columns
 
 
 @dataclass(frozen=True)
@@ -88,3 +96,12 @@ class Changes:
         """The rows that are written to a table, in whichever way."""
         merged = {table: merge.rows for table, merge in self.merge.items()}
         return {**self.replace, **self.append, **merged}[name]
+
+    def applied_to(self, name: str, stored: DataFrame) -> DataFrame:
+        """A table as it would be after these changes."""
+        if name in self.append:
+            return stored.unionByName(self.append[name])
+        if merge := self.merge.get(name):
+            touched = merge.as_patch().select(*merge.key)
+            return stored.join(touched, list(merge.key), "left_anti").unionByName(merge.rows)
+        return self.replace.get(name, stored)

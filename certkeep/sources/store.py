@@ -51,6 +51,7 @@ class _Part(NamedTuple):
     path: str
     rows: int
     last_id: int | None
+    retired_id: int | None
 
 
 class Store:
@@ -100,7 +101,8 @@ class Store:
         last_ids |= {name: f.last_id for name, f in self._files.items() if f.last_id is not None}
         requests = self._files.get(REQUESTS.name)
         keyed = requests and partial(requests.read_keyed, self.spark)
-        return Tables(partial(self._read, self._files, watch=watch), last_ids, keyed)
+        retired_ids = {name: files.retired_id for name, files in self._files.items()}
+        return Tables(partial(self._read, self._files, watch=watch), last_ids, keyed, retired_ids)
 
     def __contains__(self, name: str) -> bool:
         return name in self._files
@@ -280,13 +282,15 @@ class Store:
         self, name: str, judged: Judged, partition_by: str | None = None, keyed: bool = False
     ) -> TableFiles:
         rows = judged.rows.drop("broken_rules") if judged.rules else judged.rows
+        retired_id = self._files[name].retired_id if name in self else None
+        emptied = TableFiles(dict(rows.dtypes), retired_id=retired_id)
         if name != REQUESTS.name or not (keyed or self._is_keyed(name)):
             part = self._write_part(name, judged, partition_by)
-            return TableFiles(dict(rows.dtypes), [part.path], last_id=part.last_id)
+            return replace(emptied, parts=[part.path], last_id=part.last_id)
         if judged.rules:
             rows = self.spark.read.schema(rows.schema).parquet(self._write_part(name, judged).path)
         layout, last_id = KeyedFiles.write(rows, self._new_path(name))
-        return TableFiles(dict(rows.dtypes), keyed=layout, last_id=last_id)
+        return replace(emptied, keyed=layout, last_id=last_id)
 
     def _append(self, name: str, files: TableFiles, judged: Judged) -> TableFiles | None:
         part = self._write_part(name, judged)
@@ -296,15 +300,21 @@ class Store:
     def _merge(
         self, name: str, files: TableFiles, judged: Judged, merge: Merge
     ) -> TableFiles | None:
-        rows = replace(merge, rows=judged.rows).as_patch()
-        patch = self._write_part(name, Judged(rows, judged.rules))
-        if not patch.rows:
-            return None
-        key, last_id = list(merge.key), _last_id(files, patch) if merge.retract is None else None
+        key = list(merge.key)
         # While no patch moves a request to another employee, a filter on that reaches them all.
         if files.keyed and merge.leaves_alone(EMPLOYEE_ID) and list(files.key) != key:
             key.append(EMPLOYEE_ID)
-        files = replace(files, patches=[*files.patches, patch.path], key=key, last_id=last_id)
+        rows = replace(merge, rows=judged.rows, key=key).as_patch()
+        patch = self._write_part(name, Judged(rows, judged.rules))
+        if not patch.rows:
+            return None
+        files = replace(
+            files,
+            patches=[*files.patches, patch.path],
+            key=key,
+            last_id=_last_id(files, patch),
+            retired_id=max({files.retired_id, patch.retired_id} - {None}, default=None),
+        )
         if len(files.patches) < MAX_PATCHES:
             return files
         if files.patched_share(self.spark) > MAX_PATCHED_SHARE:
@@ -325,13 +335,16 @@ class Store:
             rows, options = rows.sortWithinPartitions(EMPLOYEE_ID), skipping_options(EMPLOYEE_ID)
         figures = [F.expr("count(*) AS rows"), *judged.tallies()]
         if name in SPECS and SPECS[name].fields[0].type == "bigint":
-            figures.append(F.expr(f"coalesce(max({SPECS[name].id_column}), 0) AS last_id"))
+            key = SPECS[name].id_column
+            figures.append(F.expr(f"coalesce(max({key}), 0) AS last_id"))
+            if "is_retracted" in rows.columns:
+                figures.append(F.expr(f"max(if(is_retracted, {key}, NULL)) AS retired_id"))
         observation = Observation()
         writer = rows.observe(observation, *figures).write.options(**options)
         writer.parquet(path, partitionBy=partition_by)
         observed = observation.get
         judged.require_sound(name, observed, path)
-        return _Part(path, observed["rows"], observed.get("last_id"))
+        return _Part(path, observed["rows"], observed.get("last_id"), observed.get("retired_id"))
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:

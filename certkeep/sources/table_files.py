@@ -24,7 +24,8 @@ class TableFiles:
     Rows lie in ``pinned`` input files, in a ``keyed`` layout and in plain ``parts``. ``origin``
     describes the input that the table started from. ``loaded_by`` is kept only as long as it holds
     nothing that loading that again would lose. ``changed_by`` gives, for each stage that has ever
-    written a row, the version of the store in which it last did.
+    written a row, the version of the store in which it last did. ``retired_id`` is the largest id
+    that was ever deleted.
     """
 
     columns: Mapping[str, str]
@@ -36,6 +37,7 @@ class TableFiles:
     origin: str | None = None
     loaded_by: str | None = None
     last_id: int | None = None
+    retired_id: int | None = None
     changed_by: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
@@ -70,7 +72,6 @@ class TableFiles:
         if (keyed := self.keyed) is None:
             return None
         buckets, parts = keyed.read_buckets(spark), self._read_parts(spark)
-        overwritten = self._read_overwritten(spark)
 
         def dealt_in(clustered: DataFrame, later: list[DataFrame]) -> DataFrame:
             if not later:
@@ -80,12 +81,12 @@ class TableFiles:
 
         if EMPLOYEE_ID in self.key:
             # No request has changed its employee, so each meets its patch in its own bucket.
-            patches = (rows.withColumn("is_patch", F.lit(True)) for rows in overwritten)
-            versions = dealt_in(buckets, [*parts, *patches])
-            newest = top_per_key(versions, [EMPLOYEE_ID, REQUEST_ID], [F.desc("is_patch")])
-            clustered = newest.drop("is_patch")
+            versions = dealt_in(buckets, [*parts, self.read_latest_patches(spark)])
+            patch_first = [F.asc_nulls_last("is_retracted")]
+            newest = top_per_key(versions, [EMPLOYEE_ID, REQUEST_ID], patch_first)
+            clustered = newest.where("is_retracted IS NOT TRUE").drop("is_retracted")
         else:
-            later = [*map(self._untouched, parts), *overwritten]
+            later = [*map(self._untouched, parts), *self._read_overwritten(spark)]
             clustered = dealt_in(self._untouched(buckets), later)
         owners = keyed.read_owners(spark, *self.parts, *self.patches)
         return KeyedRequests(clustered, keyed.crowded, owners)

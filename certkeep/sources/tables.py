@@ -92,9 +92,10 @@ class Tables:
         load: Callable[[str], DataFrame],
         last_ids: Mapping[str, int] | None = None,
         load_keyed: Callable[[], KeyedRequests | None] | None = None,
+        retired_ids: Mapping[str, int | None] | None = None,
     ):
         self._load, self._load_keyed = load, load_keyed
-        self._last_ids = last_ids or {}
+        self._last_ids, self._retired_ids = last_ids or {}, retired_ids or {}
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -104,9 +105,13 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables, with some of them swapped for the given frames."""
+
+        def load(name: str) -> DataFrame:
+            return frames[name] if name in frames else self[name]
+
         last_ids = {name: last for name, last in self._last_ids.items() if name not in frames}
         keyed = None if "requests" in frames else lambda: self.keyed_requests
-        return Tables(lambda name: frames[name] if name in frames else self[name], last_ids, keyed)
+        return Tables(load, last_ids, keyed, self._retired_ids)
 
     @cached_property
     def keyed_requests(self) -> KeyedRequests | None:
@@ -119,8 +124,13 @@ class Tables:
         return set(self._opened)
 
     def last_id(self, name: str) -> int:
-        """A table's largest id, or 0. The table is scanned only if no commit has noted it."""
-        return self._last_ids[name] if name in self._last_ids else last_id(self[name])
+        """A table's largest id, or 0. The table is scanned only if no commit has noted it.
+
+        Deleted rows count: logs and late commands still name them, so no new row may get their id.
+        """
+        present = self._last_ids[name] if name in self._last_ids else last_id(self[name])
+        retired = self._retired_ids.get(name)
+        return present if retired is None else max(present, retired)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -94,7 +94,8 @@ def stream_expiry_warnings(
     store = Store(spark, output, folder)
 
     def warn(items: DataFrame) -> Changes:
-        numbered = assign_ids(items, store.read("notifications"), "queue_id")
+        t = store.tables
+        numbered = assign_ids(items, t.notifications, "queue_id", after=t.last_id("notifications"))
         return send(expiry_warnings(numbered), Run.on(today))
 
     feed = stream_table(spark, folder, "expiry_queue", pace.files_per_batch)

@@ -393,11 +393,24 @@ def purge_requests(
 ) -> DataFrame:
     """Delete old closed requests that nothing refers to; return every request's outcome."""
     store = Store(spark, output, folder)
-    changes = upkeep.purge_requests(store.tables, before=months_back(today, keep_months))
-    store.commit("purge_requests", changes)
+    with workspace(spark):
+        changes = upkeep.purge_requests(store.tables, before=months_back(today, keep_months))
+        store.commit("purge_requests", changes)
     return changes.details.select(REQUEST_ID, "outcome", "child_count")
 
 
+@logs_failures
+@tidy
+def remove_duplicate_requests(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Delete exact second entries of an attempt that nothing refers to; list all second entries."""
+    store = Store(spark, output, folder)
+    changes = upkeep.remove_duplicate_requests(store.tables)
+    store.commit("remove_duplicate_requests", changes)
+    return changes.details.select(REQUEST_ID, "original_id", "outcome", "child_count")
+
+
 @logs_failures
 def upsert_training_register(
     spark: SparkSession,
@@ -421,11 +434,11 @@ def upsert_training_register(
 
 def _write_directly(
     write: Callable[..., Changes], store: Store, table: str, rows: str, run: Run
-) -> DataFrame:
+) -> Changes:
     with failures_logged(store.spark, store.root, write.__name__, run, unless=(WriteRefused,)):
         changes = write(store.tables, table, store.spark.read.parquet(rows), run)
         store.commit(write.__name__, changes)
-    return changes.rows(table)
+    return changes
 
 
 @tidy
@@ -439,7 +452,7 @@ def insert_rows(
 ) -> DataFrame:
     """Add the ``rows`` at a Parquet path to a table, all or none; return them as stored."""
     store = Store(spark, output, folder)
-    return _write_directly(writes.insert_rows, store, table, rows, Run.on(today))
+    return _write_directly(writes.insert_rows, store, table, rows, Run.on(today)).rows(table)
 
 
 @tidy
@@ -454,7 +467,21 @@ def update_rows(
 ) -> DataFrame:
     """Write the ``rows`` at a Parquet path over those with their keys, all or none; return them."""
     store = Store(spark, output, folder)
-    return _write_directly(writes.update_rows, store, table, rows, Run.on(today, login))
+    return _write_directly(writes.update_rows, store, table, rows, Run.on(today, login)).rows(table)
+
+
+@tidy
+def delete_rows(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    rows: str,
+    output: str | None = None,
+    today: date = DEFAULT_DAY,
+) -> DataFrame:
+    """Delete what the ``rows`` at a Parquet path name by key, all or none; return what went."""
+    store = Store(spark, output, folder)
+    return _write_directly(writes.delete_rows, store, table, rows, Run.on(today)).details
 
 
 @logs_failures

@@ -1,17 +1,19 @@
-"""Bulk maintenance of the stored tables: loading, backfilling and purging."""
+"""Bulk maintenance of the stored tables: loading, backfilling, purging and removing copies."""
 
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_ID, EXPIRED, FAILED, REQUEST_ID
 from certkeep.operators import mutations
 from certkeep.operators.joins import department_on, for_each_course
 from certkeep.operators.skew import lookup
+from certkeep.quality.consistency import duplicate_requests
 from certkeep.quality.write_rules import ALL_RULES, DERIVED, STATUS_ONLY
 from certkeep.run import Run
 from certkeep.sources.changes import Changes, Merge
-from certkeep.sources.schemas import REQUIREMENTS
+from certkeep.sources.schemas import REQUESTS, REQUIREMENTS
 from certkeep.sources.scratch import materialize
 from certkeep.sources.tables import Tables
 
@@ -20,7 +22,7 @@ def insert_missing_requirements(t: Tables, run: Run) -> Changes:
     """Make each mandatory course a requirement of each department that does not list it yet."""
     wanted = for_each_course(t.departments.select("department_id"), t.courses.where("is_mandatory"))
     keys = REQUIREMENTS.unique_keys["department_course"]
-    absent = mutations.absent_rows(t.requirements, wanted, keys)
+    absent = mutations.absent_rows(t.requirements, wanted, keys, t.last_id("requirements"))
     added = mutations.conform(absent, REQUIREMENTS, run.now)
     return Changes(append={"requirements": added}, waived={"requirements": DERIVED})
 
@@ -59,14 +61,29 @@ def purge_requests(t: Tables, before: date) -> Changes:
     """
     is_old = F.col("request_status").isin(FAILED, EXPIRED) & (F.col("exam_date") < before)
     judged = mutations.delete_where(t, "requests", is_old, counted="expiry_queue")
-    outcome = F.col("outcome")
+    matches = materialize(judged.where(F.col("outcome") != mutations.KEPT))
+    blocked = matches.where(F.col("outcome") == mutations.BLOCKED).select(REQUEST_ID, "child_count")
+    return _deletion(matches) | Changes(replace={"blocked_requests": blocked}, details=judged)
+
+
+def remove_duplicate_requests(t: Tables) -> Changes:
+    """Delete each exact second entry of an attempt, unless something refers to it.
+
+    A copy that differs from its original may hold the true result, so it is ``kept`` for someone to
+    look at. The details are all second entries with their ``original_id``, their ``outcome`` and
+    their queue items and reviews in ``child_count``.
+    """
+    copies = duplicate_requests(t.requests).select(REQUEST_ID, "original_id", "is_exact_copy")
+    suspects = t.replacing(requests=t.requests.join(copies, REQUEST_ID))
+    judged = materialize(mutations.delete_where(suspects, "requests", F.col("is_exact_copy")))
+    return _deletion(judged) | Changes(details=judged)
+
+
+def _deletion(judged: DataFrame) -> Changes:
+    """A patch that removes the requests which ``delete_where`` has found free to go."""
+    gone = judged.where(F.col("outcome") == mutations.DELETED).select(REQUESTS.columns)
     return Changes(
-        replace={
-            "requests": judged.where(outcome != mutations.DELETED).drop("outcome", "child_count"),
-            "blocked_requests": judged.where(outcome == mutations.BLOCKED).select(
-                REQUEST_ID, "child_count"
-            ),
-        },
-        details=judged,
+        merge={"requests": Merge.deleting(gone, [REQUEST_ID])},
+        counts={"deleted": gone.count()},
         waived={"requests": ALL_RULES},
     )

@@ -66,6 +66,8 @@ def test_published_reports_never_shuffle_the_requests(
     if changed:
         jobs.enroll_employees(spark, messy_folder, output)
         jobs.expire_certifications(spark, messy_folder, output)
+        jobs.purge_requests(spark, messy_folder, output, keep_months=3)
+        assert Store(spark, output).affected_counts("purge_requests")["deleted"] > 0
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     t = open_tables(spark, output)
 
