@@ -71,6 +71,8 @@ class Store:
         self._checks_source = source is not None
         self._inputs_read: dict[str, Sequence[FileIdentity]] = {}
         self._opened: set[str] = set()
+        # What the snapshots of this version know, so that the next commit can note it for good.
+        self._last_ids: dict[str, int] = {}
         names = (name for name in self._folder.names("commits") if name.endswith(".json"))
         self.version = max((int(name.removesuffix(".json")) for name in names), default=0)
         self._files: dict[str, TableFiles] = {}
@@ -97,7 +99,8 @@ class Store:
         Pinned files are checked when a table is opened and before a commit. With ``watch``, which
         suits views that stay open for long, every query checks them as well.
         """
-        last_ids = {spec.name: 0 for spec in JOB_TABLES if spec.name not in self}
+        last_ids = self._last_ids
+        last_ids |= {spec.name: 0 for spec in JOB_TABLES if spec.name not in self}
         last_ids |= {name: f.last_id for name, f in self._files.items() if f.last_id is not None}
         requests = self._files.get(REQUESTS.name)
         keyed = requests and partial(requests.read_keyed, self.spark)
@@ -226,6 +229,7 @@ class Store:
         manifest = {"stage": stage, "source": self._source, "tables": tables, "stages": stages}
         self._folder.create_text(_manifest_name(self.version + 1), json.dumps(manifest, indent=1))
         self._files, self._stages, self.version = files, stages, self.version + 1
+        self._last_ids = {}
         log.info("%s committed version %d of %s %s", stage, self.version, self.root, note["counts"])
 
     def _read(self, listed: Mapping[str, TableFiles], name: str, watch: bool = False) -> DataFrame:
@@ -274,6 +278,7 @@ class Store:
         judged = judge_write(t, name, changes)
         if files is None:
             return self._replace(name, judged, changes.partition_by.get(name), changes.keyed)
+        files = replace(files, last_id=self._last_ids.get(name))
         if name in changes.append:
             return self._append(name, files, judged)
         return self._merge(name, files, judged, changes.merge[name])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, MutableMapping, Sequence
 from functools import cached_property, partial
 from itertools import chain
 
@@ -84,18 +84,20 @@ def fingerprint(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
 class Tables:
     """The tables that an operator works on, as ``t.requests`` or ``t["requests"]``.
 
-    A table is opened on first use, so a job needs only the files that it reads.
+    A table is opened on first use, so a job needs only the files that it reads. Each largest id
+    that has to be scanned for is added to ``last_ids``.
     """
 
     def __init__(
         self,
         load: Callable[[str], DataFrame],
-        last_ids: Mapping[str, int] | None = None,
+        last_ids: MutableMapping[str, int] | None = None,
         load_keyed: Callable[[], KeyedRequests | None] | None = None,
         retired_ids: Mapping[str, int | None] | None = None,
     ):
         self._load, self._load_keyed = load, load_keyed
-        self._last_ids, self._retired_ids = last_ids or {}, retired_ids or {}
+        self._last_ids = {} if last_ids is None else last_ids
+        self._retired_ids = retired_ids or {}
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -109,7 +111,7 @@ class Tables:
         def load(name: str) -> DataFrame:
             return frames[name] if name in frames else self[name]
 
-        last_ids = {name: last for name, last in self._last_ids.items() if name not in frames}
+        last_ids = {name: last for name, last in dict(self._last_ids).items() if name not in frames}
         keyed = None if "requests" in frames else lambda: self.keyed_requests
         return Tables(load, last_ids, keyed, self._retired_ids)
 
@@ -128,8 +130,9 @@ class Tables:
 
         Deleted rows count: logs and late commands still name them, so no new row may get their id.
         """
-        present = self._last_ids[name] if name in self._last_ids else last_id(self[name])
-        retired = self._retired_ids.get(name)
+        if name not in self._last_ids:
+            self._last_ids[name] = last_id(self[name])
+        present, retired = self._last_ids[name], self._retired_ids.get(name)
         return present if retired is None else max(present, retired)
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -75,6 +75,14 @@ def test_a_file_that_changes_during_a_job_stops_its_commit(spark, folder, output
     assert Store(spark, output).version == 0
 
 
+def test_the_last_id_of_pinned_files_is_looked_for_only_once(spark, folder, output, spark_jobs_of):
+    jobs.enroll_employees(spark, folder, output)
+    t = Store(spark, output).tables
+
+    assert spark_jobs_of(lambda: t.last_id("requests")) == 0
+    assert t.last_id("requests") == 2
+
+
 def test_a_compacted_table_needs_no_input_file(spark, folder, output):
     jobs.enroll_employees(spark, folder, output)
     live = plans.compact_tables(spark, folder, output).collect()
