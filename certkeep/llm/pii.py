@@ -3,7 +3,8 @@
 Patterns find well-formed email and IP addresses, card numbers and international phone numbers. A
 semi-Markov conditional random field adds what they cannot: disguised addresses, national phone
 formats, mistyped cards, account numbers, secrets, names, streets and birth dates. It scores every
-candidate segment as a whole, and chooses all boundaries and types together.
+candidate segment as a whole, and chooses all boundaries and types together. A name, secret or birth
+date that it has found is also marked wherever else its text has it.
 
 Texts are independent, so finding shuffles nothing. The model's size is bounded by its examples.
 """
@@ -18,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from certkeep.llm.arrays import bounds_of, text_portions
+from certkeep.llm.arrays import bounds_of, ranges, text_portions
 from certkeep.llm.learning import bounded_sample, drawn_windows
 from certkeep.llm.pii_examples import KINDS, labelled_sentence
+from certkeep.llm.pii_mentions import mentions
 from certkeep.llm.pii_patterns import Span, pattern_spans
 from certkeep.llm.semi_markov import OUTSIDE, Examples, SemiMarkovField
 from certkeep.llm.span_features import CUE, TokenizedTexts
@@ -34,6 +36,23 @@ _PASSAGE_CHARS = 120
 # A feature value gets its own weight if this many true segments have it, or this many of any kind.
 _MIN_TRUE_SEGMENTS = 2
 _MIN_SEGMENTS = 40
+# This share of the segments has its exact shape hidden in training, to prepare for new shapes.
+_SHAPE_DROPOUT = 0.3
+# Far above any weight between neighbouring types, so that those never cost a mention its place.
+_MENTION_SCORE = 1000.0
+
+
+class _Occupied:
+    """The tokens that some segments cover."""
+
+    def __init__(self, tokens: TokenizedTexts, first: np.ndarray, last: np.ndarray):
+        is_taken = np.zeros(len(tokens.starts), bool)
+        is_taken[ranges(first, last + 1 - first)] = True
+        self._taken_before = bounds_of(is_taken)
+
+    def spares(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Whether each of these segments is wholly free."""
+        return self._taken_before[first] == self._taken_before[last + 1]
 
 
 @dataclass(frozen=True)
@@ -44,30 +63,41 @@ class PiiModel:
     field: SemiMarkovField
 
     def further_spans(self, texts: Sequence[str], known: Sequence[list[Span]]) -> list[list[Span]]:
-        """For each text, the best labelling of what its ``known`` spans leave free."""
+        """For each text, the best labelling of what its ``known`` spans leave free.
+
+        Further mentions of the values in it then fill what is still free, the longest first.
+        """
         tokens, found = TokenizedTexts(texts), [[] for _ in texts]
-        is_taken = np.zeros(len(tokens.starts), bool)
-        for _, first, last in _in_tokens(tokens, known):
-            is_taken[first : last + 1] = True
-        taken_before, viable = bounds_of(is_taken), []
+        taken = np.array([span[1:] for span in _in_tokens(tokens, known)], np.int64).reshape(-1, 2)
+        labelled = self._best_labelling(tokens, _Occupied(tokens, *taken.T))
+        again = mentions(tokens, labelled)
+        again = again[:, _Occupied(tokens, *np.hstack([taken.T, labelled[:2]])).spares(*again[:2])]
+        sizes = again[1] + 1 - again[0]
+        again = again[:, self.field.decode(*again, _MENTION_SCORE * sizes**2)]
+
+        first, last, label = np.hstack([labelled, again])
+        text = tokens.text_of[first]
+        places = np.stack([tokens.starts[first], tokens.stops[last]]) - tokens.origins[text]
+        for number, kind, *span in np.vstack([text, label, places]).T.tolist():
+            found[number].append((KINDS[kind], *span))
+        return found
+
+    def _best_labelling(self, tokens: TokenizedTexts, occupied: _Occupied) -> np.ndarray:
+        """The field's segments, as columns of first token, last token and type."""
+        viable = []
         for first, last in tokens.candidates():
-            is_free = taken_before[first] == taken_before[last + 1]
+            is_free = occupied.spares(first, last)
             first, last = first[is_free], last[is_free]
             scores = self.field.scores(_numbered(tokens.features(first, last), self.vocabularies))
             row, label = np.nonzero(self.field.is_viable(scores))
             viable.append((first[row], last[row], label, scores[row, label]))
         if not viable:
-            return found
+            return np.zeros((3, 0), np.int64)
         first, last, label, score = map(np.concatenate, zip(*viable))
         # Counting line breaks as tokens keeps the segments of different lines from touching.
         breaks = tokens.lines[first]
         chosen = self.field.decode(first + breaks, last + 1 + breaks, label, score)
-        start, stop = tokens.starts[first[chosen]], tokens.stops[last[chosen]]
-        text = np.searchsorted(tokens.origins, start, "right") - 1
-        rows = [text, label[chosen], start - tokens.origins[text], stop - tokens.origins[text]]
-        for number, kind, *span in np.stack(rows, axis=1).tolist():
-            found[number].append((KINDS[kind], *span))
-        return found
+        return np.stack([first, last, label])[:, chosen]
 
     def findings(self, texts: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
         """Each text's spans by kind and start, with whether a pattern found them."""
@@ -131,11 +161,14 @@ def fit_pii_model(
         np.union1d(frequent(values[is_true], _MIN_TRUE_SEGMENTS), frequent(values, _MIN_SEGMENTS))
         for values in features
     ]
-    text = np.searchsorted(tokens.origins, tokens.starts[first], "right") - 1
+    text = tokens.text_of[first]
     place = first - np.searchsorted(tokens.starts, tokens.origins)[text]
-    examples = Examples(text, place, last + 1 - first, _numbered(features, vocabularies), label)
+    random = np.random.default_rng(seed)
+    shapes, *others = features
+    shown = [shapes * (random.random(len(shapes)) >= _SHAPE_DROPOUT), *others]
+    examples = Examples(text, place, last + 1 - first, _numbered(shown, vocabularies), label)
     field = SemiMarkovField(sum(len(known) + 1 for known in vocabularies), len(KINDS))
-    field.fit(examples, steps, np.random.default_rng(seed))
+    field.fit(examples, steps, random)
     return PiiModel(vocabularies, field)
 
 

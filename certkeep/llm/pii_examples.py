@@ -1,8 +1,8 @@
 """Labelled sentences for a corpus that comes without labels: random values in its own wording.
 
-In a form, ``#`` is a digit, ``^`` a capital, ``*`` a hexadecimal digit and ``~`` a letter or digit;
-``{m,n}`` repeats the sign before it. ``\\w`` is a word of the corpus, ``\\W`` a capitalised one and
-``<a|b>`` a choice. In a setting, ``{}`` marks the place of the value.
+In a form, ``#`` is a digit, ``^`` a capital, ``&`` a small letter, ``*`` a hexadecimal digit and
+``~`` a letter or digit; ``{m,n}`` repeats the sign before it. ``\\w`` is a word of the corpus,
+``\\W`` a capitalised one and ``<a|b>`` a choice. In a setting, ``{}`` marks the place of the value.
 """
 
 import re
@@ -27,6 +27,7 @@ class Style(NamedTuple):
 
 
 _ENDING = "<com|org|net|de|fr|es|io|edu>"
+_MAILBOX = r"<\w|\w.\w|&.\w|&&.\w|\w##>"
 _MONTH = "<January|February|March|April|May|June|July|August|September|October|November|December>"
 _YEAR = "<19|20>##"
 _DATES = (
@@ -42,14 +43,17 @@ _KEY = "<token|secret|password|passwd|api_key|apikey|access_key|auth_token>"
 STYLES = {
     "email": Style(
         (
-            rf"\w<|.\w|##> <[at]|(at)|@> \w.{_ENDING}",
-            rf"\w<|.\w|##><[at]|(at)|@>\w.{_ENDING}",
-            rf"\w<|.\w> <[at] \w [dot]|(at) \w (dot)|at \w dot> {_ENDING}",
+            rf"{_MAILBOX} <[at]|(at)|@> \w.{_ENDING}",
+            rf"{_MAILBOX}<[at]|(at)|@>\w.{_ENDING}",
+            rf"{_MAILBOX} <[at] \w [dot]|(at) \w (dot)|at \w dot> {_ENDING}",
         ),
         ("{}", "<email|mail|contact>: {}", "write to {}"),
     ),
     "ip": Style(
-        ("2###" + ":*{3,4}" * 7, "<2001|2a02|fe80>:<|*{3,4}:|*{3,4}:*{2,4}:>:<|*{2,4}:>*{1,4}"),
+        (
+            "2###" + ":*{3,4}" * 7,
+            "<2001|2a02|fe80>:" + "<|*{2,4}:>" * 2 + ":" + "<|*{2,4}:>" * 3 + "*{1,4}",
+        ),
         ("{}", "<from|host|IP|address> {}"),
     ),
     "card": Style(
@@ -66,7 +70,7 @@ STYLES = {
         ("{}", "<call|phone|Tel.|tel:|mobile:|fax> {}"),
     ),
     "bank_account": Style(
-        ("^^#{18,24}", "^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##"),
+        ("^^##<#{16,22}|^^^^#{10,14}>", "^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##"),
         ("{}", "<IBAN|IBAN:|account> {}"),
     ),
     "national_id": Style(("###-##-####",), ("{}", "<SSN|SSN:|social security number> {}")),
@@ -76,7 +80,7 @@ STYLES = {
         ("<sk|pk|ghp><-|_>~{20,40}#", "AKIA" + "<^|^|^|#>" * 16),
     ),
     "person": Style(
-        (r"\W", r"\W \W", r"\W \W", r"\W <^. |\W->\W"),
+        (r"\W", r"\W \W", r"\W \W", r"\W <^. |\W->\W", r"\W-\W<| \W>"),
         ("<Mr|Mrs|Ms|Dr|Prof|Sr|Sra><.|> {}", "<Herr|Frau|Mme|Dear|Name:|my name is> {}"),
     ),
     "address": Style(
@@ -84,16 +88,25 @@ STYLES = {
             r"#{1,4} \W<| \W> <Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd>",
             r"#{1,3} <rue|avenue|boulevard> \W",
             r"<Calle|Avenida|Via> \W #{1,3}",
+            r"\W<straße|strasse|weg|allee> #{1,3}",
         ),
         ("{}", "<at|address:|lives at> {}"),
     ),
-    "birth_date": Style(_DATES, ("<born|born on|DOB|DOB:|date of birth:|birthday> {}",)),
+    "birth_date": Style(
+        _DATES,
+        (
+            "<born|born on|birthday> {}",
+            "<DOB|DOB:|date of birth:> {}",
+            "<geboren am|né le|née le|nacido el|nacida el> {}",
+            "am {} geboren",
+        ),
+    ),
 }
 KINDS = tuple(STYLES)
 
 # Numbers and names that say nothing about a person.
 HARMLESS = (
-    Style(_DATES, ("{}", "<on|since|updated|published|date:> {}")),
+    Style(_DATES, ("{}", "<on|since|updated|published|date:|am|le|el> {}")),
     Style(("#{1,4}", "#{5,13}", _YEAR, f"({_YEAR})", f"{_YEAR}-{_YEAR}", "[#{1,2}]", "#<st|th>")),
     Style(("#{1,3}<.|,>#{1,6}", "<$|€>#{1,3}<|,###|.##>", "#{1,3},###,###", "#{1,3}<%| km| MB>")),
     Style(("#.#{1,2}<|.#{1,3}>", "#"), ("<version|Version|section|page|Table> {}", "v{}")),
@@ -104,7 +117,13 @@ HARMLESS = (
     Style((r"\w dot \w", r"@\w", r'\w = <#{1,5}|"\w#">', r"\W \W<|,> \W #.#", "^^ ^^-^^ #.#")),
 )
 
-_ALPHABETS = {"#": digits, "^": ascii_uppercase, "*": hexdigits[:16], "~": ascii_letters + digits}
+_ALPHABETS = {
+    "#": digits,
+    "^": ascii_uppercase,
+    "&": ascii_lowercase,
+    "*": hexdigits[:16],
+    "~": ascii_letters + digits,
+}
 _CHOICE = re.compile("<([^<>]*)>")
 _SIGN = re.compile(r"([#^*~])(?:\{(\d+),(\d+)\})?|\\([wW])")
 _CONTEXT_WORDS = 4

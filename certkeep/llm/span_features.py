@@ -28,6 +28,8 @@ _CODE_POINTS = 0x110000
 # Where the classes of length begin, for words of letters and for anything else.
 _WORD_LENGTHS = (2, 3, 24)
 _LENGTHS = (2, 3, 5, 8, 12, 16, 24, 32, 48)
+# These letters from its end tell what a compound such as "Lindenweg" is.
+_ENDING = (1, 2, 3)
 _STARTS_AT_ONCE = 1 << 13
 
 
@@ -45,7 +47,7 @@ class TokenizedTexts:
     """The tokens of some texts, laid end to end as lines; text ``i`` starts at ``origins[i]``."""
 
     def __init__(self, texts: Sequence[str]):
-        joined = "\n" + "\n".join(texts) + "\n"
+        joined = self._joined = "\n" + "\n".join(texts) + "\n"
         self.origins = 1 + bounds_of([len(text) + 1 for text in texts])
         points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.int64)
         present = np.flatnonzero(np.bincount(points))
@@ -56,6 +58,7 @@ class TokenizedTexts:
         self.starts = 1 + np.flatnonzero((classes[1:] != _SPACE) & ~continues)
         self.stops = 1 + np.flatnonzero((classes[:-1] != _SPACE) & ~continues)
         self.lines = np.searchsorted(np.flatnonzero(points == ord("\n")), self.starts)
+        self.text_of = np.searchsorted(self.origins, self.starts, "right") - 1
         cue_ends = [match.end() for match in re.finditer(CUE, joined)]
         self._cues = np.unique(np.searchsorted(self.stops, cue_ends))
 
@@ -64,6 +67,7 @@ class TokenizedTexts:
         self._digits = item_sums((classes[inked] == _DIGIT).astype(np.int64), bounds)
         # Setting this bit makes A to Z lower case.
         self._words = item_sums(scramble((points[inked] | 0x20) + (ranges(0, sizes) << 21)), bounds)
+        self._endings = _hashed(*(points[np.maximum(self.stops - n, self.starts)] for n in _ENDING))
         self._made_of = np.bitwise_or.reduceat(classes, self.starts).astype(np.int64)
         self._kinds = np.where(
             initial == _MARK, points[self.starts], _CODE_POINTS + self._made_of
@@ -80,6 +84,15 @@ class TokenizedTexts:
         counted += [self._made_of >= _UPPER, *(self._kinds == ord(mark) for mark in "@.:")]
         self._totals = np.stack([bounds_of(each) for each in counted])
 
+    def spelled(self, first: int, last: int) -> str:
+        """The text of one segment."""
+        return self._joined[self.starts[first] : self.stops[last]]
+
+    def namesakes(self, tokens: Sequence[int]) -> np.ndarray:
+        """The tokens that share their text and, but for its case, their word with one of these."""
+        words = _hashed(self._words, self.text_of)
+        return np.flatnonzero(np.isin(words, words[tokens]))
+
     def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The first and last tokens of all candidate segments, in order, a portion at a time."""
         starts = np.unique((self._cues[:, None] - np.arange(MAX_TOKENS)).clip(min=0))
@@ -94,7 +107,7 @@ class TokenizedTexts:
             yield np.repeat(first, counts), ranges(cue, counts)
 
     def features(self, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
-        """One hashed value per segment for each of a fixed list of features."""
+        """One hashed value per segment for each of a fixed list of features, its shape first."""
         whole = self._whole(first, last)
         return [_hashed(*parts) for parts in (*whole, *self._edge(first, -1), *self._edge(last, 1))]
 
@@ -111,6 +124,7 @@ class TokenizedTexts:
             (*(count.clip(max=4) for count in marks), blanks > 0),
             (lower, blanks),
             (self._shapes[first], self._shapes[last], blanks > 0),
+            (self._endings[first], self._kinds[first], self._kinds[last], last - first),
         ]
 
     def _pattern(self, values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from certkeep.llm.pii import find_pii, mask_pii, train_pii_model
 from certkeep.llm.pii_examples import labelled_sentence
 from certkeep.llm.pii_patterns import pattern_spans
 from certkeep.llm.semi_markov import OUTSIDE, Examples, SemiMarkovField
+from tests.llm.marked_sentences import marked_sentences
 from tests.llm.texts import ODD_TEXTS, prose
 
 SEGMENTS = [(first, size) for first in range(6) for size in (1, 2, 3) if first + size <= 6]
@@ -105,6 +106,13 @@ def test_held_out_sentences_get_their_exact_spans(model):
     assert right > 0.95 * sum(map(len, found)) and right > 0.95 * sum(map(len, spans))
 
 
+def test_accuracy_on_everyday_wording(model):
+    texts, marked = zip(*marked_sentences())
+    found = [{span[:3] for span in spans} for spans in model.findings(pa.array(texts))]
+    right = sum(len(ours & true) for ours, true in zip(found, marked))
+    assert right >= 0.9 * sum(map(len, found)) and right >= 0.85 * sum(map(len, marked))
+
+
 def test_sentences_written_by_hand_are_masked(documents, model):
     masked = {
         "Ask jo.doe [at] example [dot] org, please.": "Ask <EMAIL>, please.",
@@ -133,6 +141,27 @@ def test_sentences_written_by_hand_are_masked(documents, model):
     assert [text for _, text in sorted(found)] == list(expected.values())
 
 
+def test_a_value_is_masked_wherever_its_own_text_repeats_it(documents, model):
+    masked = {
+        "Quill wrote.\nWe met Dr. Ada Quill there, and Ada Quill liked Quills.\nThanks, Ada": (
+            "<PERSON> wrote.\nWe met Dr. <PERSON> there, and <PERSON> liked Quills.\n"
+            "Thanks, <PERSON>"
+        ),
+        "Quill has 2 pens.": "Quill has 2 pens.",
+        "Ask Mr. Will Stroud today.\nWill he come? Stroud will, says Stroud@example.com": (
+            "Ask Mr. <PERSON> today.\nWill he come? <PERSON> will, says <EMAIL>"
+        ),
+        'password = "a1b2c3d4e5f6a7b8c9d0"\nlogin(a1b2c3d4e5f6a7b8c9d0)': (
+            'password = "<SECRET>"\nlogin(<SECRET>)'
+        ),
+        "born on 3 May 1984 here\nIt rained on 3 May 1984 and on 3 May 1985.": (
+            "born on <BIRTH_DATE> here\nIt rained on <BIRTH_DATE> and on 3 May 1985."
+        ),
+    }
+    found = mask_pii(documents(enumerate(masked)).coalesce(1), model).collect()
+    assert [text for _, text in sorted(found)] == list(masked.values())
+
+
 def test_odd_rows_and_very_long_texts(documents, model):
     head = prose(1, 200_000) + " " + "7" * 50_000 + " " + "a" * 50_000 + "\n" + "1, " * 20_000
     rows = [(None, text) for text in ODD_TEXTS] + [(1, "SSN 000-12-3456")] * 2
