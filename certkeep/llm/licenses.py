@@ -33,8 +33,10 @@ SENTENCE_END = r"(?=[.!?:\n])(?:[.!?](?<![ ,][vV]\.)\s|:[ \t\r]*+\n|\n[ \t\r#*/;
 _FIRST_LETTERS = "".join(sorted({word[0] for word in LEGAL_WORDS}))
 LEGAL = f"(?i)(?=[{_FIRST_LETTERS}])(?<![a-z])(?:{'|'.join(LEGAL_WORDS)})"
 DENIAL = rf" {DOUBT} (?:\w+ ){{0,6}}{GRANT} "
-_BEFORE_NAME = "(?:(?:the|a|an|terms|and|conditions|of|either|both|gnu) )*"
-_AFTER_NAME = "(?:(?:license|international|universal|unported|only) )*"
+# Java repeats a lazy atomic group in a loop. A plain group takes stack frames for every repeat, so
+# a long run of these words would overflow the stack.
+_BEFORE_NAME = "(?>(?:the|a|an|terms|and|conditions|of|either|both|gnu) )*?"
+_AFTER_NAME = "(?>(?:license|international|universal|unported|only) )*?"
 # No licence text has more legal sentences than this.
 _LONGEST_GAP = 200
 

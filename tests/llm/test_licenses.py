@@ -128,3 +128,16 @@ def test_notices_are_recognized(documents):
 
 def test_empty_table(documents):
     assert scan_licenses(documents([])).collect() == []
+
+
+def test_long_runs_of_the_words_around_a_name_are_scanned_whole(documents):
+    # Degenerate texts, made up for the test.
+    before, after = "the terms of " * 10_000, " license only" * 10_000
+    expected = {
+        f"{before}copyright": [],
+        f"Released under {before}MIT License.": ["MIT"],
+        f"License: {before}MIT{after}": ["MIT"],
+        f"MIT{after} at last": [],
+    }
+    rows = scan_licenses(documents(enumerate(expected))).collect()
+    assert {row.text: row.licenses for row in rows} == expected
