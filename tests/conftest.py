@@ -7,6 +7,7 @@ import pytest
 from certkeep.session import build_session
 from certkeep.sources.tables import Tables
 from tests.samples import messy_company, write_tables
+from tests.shuffles import shuffled_rows
 
 
 @pytest.fixture(scope="session")
@@ -102,3 +103,27 @@ def spark_jobs_of(spark):
         return len(context.statusTracker().getJobIdsForGroup(group))
 
     return count
+
+
+@pytest.fixture
+def shuffles(spark, configure, monkeypatch) -> list[int]:
+    """The rows of each shuffle behind what a test writes, checkpoints or counts.
+
+    Only tiny tables are broadcast, so that the plans are those of a far larger input.
+    """
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "1k"})
+    sizes, kind = [0], type(spark.range(0))
+
+    def measured(action):
+        def run(rows):
+            copy = rows.select("*")
+            copy._jdf.collect()
+            sizes.extend(shuffled_rows(copy._jdf.queryExecution().executedPlan()))
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(kind, "write", property(measured(kind.write.fget)))
+    for name in ("checkpoint", "count"):
+        monkeypatch.setattr(kind, name, measured(getattr(kind, name)))
+    return sizes
