@@ -4,6 +4,7 @@ import pytest
 
 from certkeep import Store
 from certkeep.operators import bitmaps
+from certkeep.operators.numbering import join_in_order
 from certkeep.workflows import writes
 from tests.samples import RUN, request
 from tests.shuffles import FEW, NAMED, STORED
@@ -50,3 +51,17 @@ def test_a_direct_update_shuffles_only_its_own_requests(spark, folder_with, outp
 
     assert attempts == [(NAMED, {"duplicate_active": 1}, 0), (NAMED - 1, {}, NAMED - 1)]
     assert max(shuffles) < FEW
+
+
+def test_joins_and_the_sort_after_them_share_one_shuffle(spark, plan_of):
+    rows, left, right = (
+        spark.createDataFrame([(key, n) for n, key in enumerate(keys)], f"id long, {name} long")
+        for name, keys in dict(a=[3, 1, 1, None, 2], b=[1, 1, None, 9], c=[1, 3]).items()
+    )
+
+    joined = join_in_order(rows, "id", left, right).orderBy("id")
+
+    assert plan_of(joined).count("Exchange") == 1
+    found, plain = joined.collect(), rows.join(left, "id", "left").join(right, "id", "left")
+    assert [r.id for r in found] == [None, 1, 1, 1, 1, 2, 3]
+    assert sorted(found, key=repr) == sorted(plain.collect(), key=repr)
