@@ -5,8 +5,8 @@ import pytest
 from certkeep import Store
 from certkeep.operators import bitmaps
 from certkeep.operators.numbering import join_in_order
-from certkeep.workflows import writes
-from tests.samples import RUN, request
+from certkeep.workflows import reviews, writes
+from tests.samples import RUN, item, request, review
 from tests.shuffles import FEW, NAMED, STORED
 
 ID = "training_request_id"
@@ -65,3 +65,18 @@ def test_joins_and_the_sort_after_them_share_one_shuffle(spark, plan_of):
     found, plain = joined.collect(), rows.join(left, "id", "left").join(right, "id", "left")
     assert [r.id for r in found] == [None, 1, 1, 1, 1, 2, 3]
     assert sorted(found, key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_reviews_shuffle_only_their_own_items_and_requests(spark, folder_with, output, shuffles):
+    folder = folder_with(
+        requests=STORED,
+        expiry_queue=[item(number, number) for number in range(len(STORED))],
+        review_commands=[review(number, number // 2, "Waived") for number in range(NAMED)],
+    )
+    store = Store(spark, output, folder)
+    t = store.tables
+
+    counts = store.commit("review", reviews.apply_reviews(t, t.review_commands, RUN))
+
+    assert counts == {"reviewed": NAMED / 2, "reviews_refused": NAMED / 2}
+    assert max(shuffles) < FEW
