@@ -5,6 +5,7 @@ import pytest
 from certkeep import Store
 from certkeep.operators import bitmaps
 from certkeep.operators.numbering import join_in_order
+from certkeep.reports import lookups
 from certkeep.workflows import reviews, writes
 from tests.samples import RUN, item, request, review
 from tests.shuffles import FEW, NAMED, STORED
@@ -80,3 +81,12 @@ def test_reviews_shuffle_only_their_own_items_and_requests(spark, folder_with, o
 
     assert counts == {"reviewed": NAMED / 2, "reviews_refused": NAMED / 2}
     assert max(shuffles) < FEW
+
+
+def test_large_lookups_shuffle_only_what_they_find(spark, tables_with, shuffles):
+    t = tables_with(requests=STORED)
+    keys = spark.range(5000).selectExpr(f"id {ID}", "id business_employee_id", "'A' course_code")
+
+    assert lookups.requests_by_id(t, keys).count() == 5000
+    assert lookups.requests_by_employee(t, keys).count() == 5000
+    assert max(shuffles) < FEW
