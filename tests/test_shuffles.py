@@ -5,7 +5,7 @@ import pytest
 from certkeep import Store
 from certkeep.operators import bitmaps
 from certkeep.operators.numbering import join_in_order
-from certkeep.reports import lookups
+from certkeep.reports import audit_trail, lookups
 from certkeep.workflows import reviews, writes
 from tests.samples import RUN, item, request, review
 from tests.shuffles import FEW, NAMED, STORED
@@ -90,3 +90,16 @@ def test_large_lookups_shuffle_only_what_they_find(spark, tables_with, shuffles)
     assert lookups.requests_by_id(t, keys).count() == 5000
     assert lookups.requests_by_employee(t, keys).count() == 5000
     assert max(shuffles) < FEW
+
+
+def test_the_audit_trail_shuffles_only_the_requests_in_the_log(spark, tables_with, shuffles):
+    stored = tables_with(requests=STORED).requests
+    text = "concat('TrainingRequestID=', id, ' status changed from [Failed] to [Expired] by x')"
+    log = spark.range(NAMED).selectExpr(
+        "id AS error_log_id", "'Audit' AS log_category", f"{text} AS error_message"
+    )
+
+    trail = audit_trail.request_audit_trail(log, stored, stored)
+
+    assert trail.where("gap_after AND NOT gap_before").count() == NAMED
+    assert max(shuffles) < FEW
