@@ -6,8 +6,8 @@ from certkeep import Store
 from certkeep.operators import bitmaps
 from certkeep.operators.numbering import join_in_order
 from certkeep.reports import audit_trail, lookups
-from certkeep.workflows import reviews, writes
-from tests.samples import RUN, item, request, review
+from certkeep.workflows import exams, reviews, writes
+from tests.samples import RUN, item, request, review, row
 from tests.shuffles import FEW, NAMED, STORED
 
 ID = "training_request_id"
@@ -103,3 +103,14 @@ def test_the_audit_trail_shuffles_only_the_requests_in_the_log(spark, tables_wit
 
     assert trail.where("gap_after AND NOT gap_before").count() == NAMED
     assert max(shuffles) < FEW
+
+
+def test_results_shuffle_only_their_own_requests(spark, folder_with, output, shuffles):
+    results = [row("exam_results", n, n, request_status="Expired") for n in range(NAMED)]
+    store = Store(spark, output, folder_with(requests=STORED, exam_results=results))
+    t = store.tables
+
+    counts = store.commit("record", exams.record_exam_results(t, t.exam_results, RUN))
+
+    assert counts == {"exams_recorded": NAMED, "exams_refused": 0}
+    assert max(shuffles) < FEW
