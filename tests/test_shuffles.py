@@ -6,8 +6,8 @@ from certkeep import Store
 from certkeep.operators import bitmaps
 from certkeep.operators.numbering import join_in_order
 from certkeep.reports import audit_trail, lookups
-from certkeep.workflows import exams, reviews, writes
-from tests.samples import RUN, item, request, review, row
+from certkeep.workflows import exams, expiry, reviews, writes
+from tests.samples import RUN, day, item, request, review, row
 from tests.shuffles import FEW, NAMED, STORED
 
 ID = "training_request_id"
@@ -114,3 +114,13 @@ def test_results_shuffle_only_their_own_requests(spark, folder_with, output, shu
 
     assert counts == {"exams_recorded": NAMED, "exams_refused": 0}
     assert max(shuffles) < FEW
+
+
+def test_a_sweep_does_not_shuffle_what_is_queued_already(tables_with, shuffles):
+    lapsed = [request(number, 1, "A", "Expired", day(-9)) for number in range(len(STORED))]
+    queue = [item(number, number) for number in (*range(NAMED, len(lapsed)), 10**12)]
+
+    swept = expiry.sweep(tables_with(requests=lapsed, expiry_queue=queue), RUN)
+
+    assert swept.counts == {"expired": 0, "queued": NAMED}
+    assert max(shuffles) < FEW
