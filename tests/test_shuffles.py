@@ -6,7 +6,7 @@ from certkeep import Store
 from certkeep.operators import bitmaps
 from certkeep.operators.numbering import join_in_order
 from certkeep.reports import audit_trail, lookups
-from certkeep.workflows import exams, expiry, reviews, writes
+from certkeep.workflows import enrollment, exams, expiry, reviews, writes
 from tests.samples import RUN, day, item, request, review, row
 from tests.shuffles import FEW, NAMED, STORED
 
@@ -124,3 +124,17 @@ def test_a_sweep_does_not_shuffle_what_is_queued_already(tables_with, shuffles):
 
     assert swept.counts == {"expired": 0, "queued": NAMED}
     assert max(shuffles) < FEW
+
+
+def test_enrollments_do_not_shuffle_the_requests_of_other_courses(tables_with, shuffles):
+    t = tables_with(
+        requests=[request(n, n % NAMED, str(n // NAMED), "Pending") for n in range(len(STORED))],
+        employees=[row("employees", n, current_flag=True) for n in range(NAMED)],
+        courses=[row("courses", "0")],
+        enrollment_commands=[row("enrollment_commands", n, n, "0") for n in range(NAMED)],
+    )
+
+    judged = enrollment.validate_enrollments(t, t.enrollment_commands, RUN.today)
+
+    assert judged.where("rule = 'already_active'").count() == NAMED
+    assert max(shuffles) < FEW
