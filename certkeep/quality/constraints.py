@@ -1,6 +1,6 @@
 """Checks of the columns, value rules and keys that ``sources.schemas`` declares."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from certkeep.domain import EMPLOYEE_COURSE, REQUEST_ID
 from certkeep.functions.text import translate
+from certkeep.operators.bitmaps import is_small
 from certkeep.operators.joins import conflicting_requests
 from certkeep.operators.selection import one_row_per_finding, union_all
 from certkeep.operators.skew import flag_matches
@@ -15,6 +16,9 @@ from certkeep.rules import Rule, RuleViolation
 from certkeep.sources.schemas import SPECS, Field, TableSpec
 from certkeep.sources.tables import Tables
 
+# About the most distinct keys that one task counts, and so holds in memory.
+KEYS_PER_TASK = 1 << 20
+
 
 def enforce(violations: DataFrame, check: str, strict: bool = True) -> DataFrame:
     """Return a check's findings; in strict mode, raise with the first one found instead."""
@@ -68,6 +72,21 @@ def check_row_rules(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return one_row_per_finding(rows, "rule", row_faults(spec)).select(*_row_name(spec), "rule")
 
 
+def _count_keys(keys: DataFrame, tasks: int) -> DataFrame:
+    """Each key with its ``count``.
+
+    Nearly every key is unique, so a task holds as many as it reads, and Spark would size its tasks
+    by compressed bytes. Here their number is given. Counting per input partition first keeps a hot
+    key from reaching one task whole.
+    """
+    columns = keys.columns
+    if tasks == 1:
+        return keys.groupBy(*columns).count()
+    dealt = keys.withColumn("_source", F.spark_partition_id())
+    shares = dealt.repartition(tasks, *dealt.columns).groupBy(*dealt.columns).count()
+    return shares.repartition(tasks, *columns).groupBy(*columns).agg(F.sum("count").alias("count"))
+
+
 def check_unique_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The key values that more than one row holds. A key with a null in it is skipped."""
     primary = {"primary": (spec.id_column,)} if spec.keyed else {}
@@ -78,10 +97,9 @@ def check_unique_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
         )
         for key_name, columns in {**primary, **spec.unique_keys}.items()
     ]
+    tasks = 1 if is_small(rows) else rows.count() * len(keys) // KEYS_PER_TASK + 1
     return (
-        rows.select(F.inline(F.array(*keys)))
-        .groupBy("key_name", "parts")
-        .count()
+        _count_keys(rows.select(F.inline(F.array(*keys))), tasks)
         .where("count > 1 AND parts = array_compact(parts)")
         .select(
             F.lit(spec.name).alias("table_name"),
